@@ -17,15 +17,15 @@ ARRIVALS = 3
 
 def arrivals(rows: DataFrame, arrived_at: str, count: int = ARRIVALS) -> Iterator[DataFrame]:
     """All rows in `count` consecutive periods of similar size. Rows of one moment stay together."""
-    shares = [step / count for step in range(count)]
+    shares = [step / count for step in range(1, count + 1)]
     quantiles = F.percentile_approx(F.unix_micros(arrived_at), shares, 100)
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or []))[1:]
+    cuts = sorted(set(rows.agg(quantiles).first()[0] or []))[:-1]
     for start, end in pairwise([None, *cuts, None]):
         period = rows
         if start is not None:
-            period = period.where(F.col(arrived_at) >= F.timestamp_micros(F.lit(start)))
+            period = period.where(F.col(arrived_at) > F.timestamp_micros(F.lit(start)))
         if end is not None:
-            period = period.where(F.col(arrived_at) < F.timestamp_micros(F.lit(end)))
+            period = period.where(F.col(arrived_at) <= F.timestamp_micros(F.lit(end)))
         yield period
 
 
