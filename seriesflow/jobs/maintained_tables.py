@@ -168,8 +168,10 @@ class FeatureTables:
         flagged = self.sensor_days.read().unionByName(
             masks.withColumn("touched", F.lit(True)), allowMissingColumns=True
         )
-        days = flagged.groupBy(*_SENSOR_DAY).agg(
-            F.bit_count(F.bit_or("hours")).alias("rows"), F.max("touched").alias("touched")
+        days = (
+            flagged.repartition("sensor_id")
+            .groupBy(*_SENSOR_DAY)
+            .agg(F.bit_count(F.bit_or("hours")).alias("rows"), F.max("touched").alias("touched"))
         )
         # Positions are those of a day's last row, which is up to 23 rows after its first.
         reach = schemas.LAG_COUNT + 23

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.errors import TableStateError
 from seriesflow.jobs import etl, features, predict, train
 from seriesflow.jobs.layout import Layout
+from seriesflow.session import job_settings
 from seriesflow.streaming import raw_files
 
 log = logging.getLogger(__name__)
@@ -23,12 +24,11 @@ def run(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """
     layout = Layout(output)
     try:
-        stream = raw_files.keep_tables_current(spark, raw, output)
+        with job_settings(spark):
+            raw_files.keep_tables_current(spark, raw, output).awaitTermination()
     except TableStateError as reason:
         log.warning("rebuilding from all files: %s", reason)
         etl.run(spark, raw, output)
         features.run(spark, layout.hourly, layout.features)
-    else:
-        stream.awaitTermination()
     train.run(spark, layout.features, layout.models, layout.metrics)
     return predict.run(spark, layout.features, layout.models, output)

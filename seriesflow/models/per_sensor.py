@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import metrics
 from seriesflow.models import ridge
-from seriesflow.models.regressors import PENALTY, PREDICTION
+from seriesflow.models.regressors import PENALTY, PREDICTION, linear_estimate
 from seriesflow.operators import lags, split
 from seriesflow.schemas import LAG_COUNT
 
@@ -34,7 +34,7 @@ def evaluate(models: DataFrame, hourly: DataFrame) -> DataFrame:
     return (
         _feature_rows(hourly, split.TEST)
         .join(models, "sensor_id")
-        .withColumn(PREDICTION, ridge.estimate(F.col("intercept"), F.col("coefficients")))
+        .withColumn(PREDICTION, linear_estimate(F.col("intercept"), F.col("coefficients")))
         .groupBy("sensor_id", "train_rows")
         .agg(F.count("*").alias("test_rows"), *metrics.regression_metrics())
     )

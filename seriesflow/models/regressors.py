@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError, MissingInputError
 from seriesflow.schemas import HOURLY_INPUTS
-from seriesflow.session import cached
+from seriesflow.session import cached, in_parallel
 from seriesflow.sources.storage import Folder
 from seriesflow.sources.tables import local_table
 
@@ -40,8 +43,10 @@ TOP_INPUTS = 10
 _VECTOR = "input_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
 
-# Every task of a forest keeps a histogram for each open node, so its rows should be many.
+# Every task of a forest shuffles a histogram for each open node, so its rows should be many.
 _FOREST_TASK_ROWS = range(2_000, 2_000_000)
+# The histograms of one pass. Spark's default of 256 MB makes nearly every update a cache miss.
+_FOREST_HISTOGRAM_MB = 32
 
 
 def model_name(alias: str) -> str:
@@ -58,43 +63,64 @@ def complete_rows(features: DataFrame, inputs: Sequence[str] = HOURLY_INPUTS) ->
     return features.dropna(subset=[*inputs, LABEL])
 
 
-def _assembler(inputs: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)
+def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Complete rows as label and vector. An array is converted faster than an assembler runs."""
+    return rows.select(LABEL, array_to_vector(F.array(*inputs)).alias(_VECTOR))
+
+
+def _with_inputs(model: Model, inputs: Sequence[str]) -> PipelineModel:
+    return PipelineModel([VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR), model])
 
 
 def fit_linear(
     train: DataFrame, inputs: Sequence[str] = HOURLY_INPUTS, penalty: float = PENALTY
 ) -> PipelineModel:
-    """Ridge regression on standardised inputs, solved exactly from one aggregation."""
-    assembler = _assembler(inputs)
+    """Ridge regression on the standardised inputs of complete rows, solved exactly."""
     regression = LinearRegression(regParam=penalty, solver="normal", **_COLUMNS)
-    return PipelineModel([assembler, regression.fit(assembler.transform(train))])
+    return _with_inputs(regression.fit(_examples(train, inputs)), inputs)
 
 
 def fit_forest(
     train: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> PipelineModel:
-    """A random forest on hourly feature rows.
-
-    Bagging draws by partition and position, so the rows are first put in a fixed arrangement.
-    The same rows then give the same forest whatever their files, and after a lost executor too.
-    """
-    assembler = _assembler(HOURLY_INPUTS)
-    key = ["sensor_id", "datetime"]
-    arranged = train.repartition(_forest_tasks(train), *key).sortWithinPartitions(*key)
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True, **_COLUMNS
+    """A random forest on complete hourly feature rows."""
+    return fit_forests(train, [(trees, max_depth)], seed)[0]
+
+
+def fit_forests(
+    train: DataFrame, sizes: Sequence[tuple[int, int]], seed: int = SEED
+) -> list[PipelineModel]:
+    """One forest for each number of trees and depth, all from one cached copy of the rows."""
+    forest = partial(
+        RandomForestRegressor,
+        seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=_FOREST_HISTOGRAM_MB,
+        **_COLUMNS,
     )
-    with cached(assembler.transform(arranged).select(_VECTOR, LABEL)) as vectors:
-        return PipelineModel([assembler, forest.fit(vectors)])
+    with cached(_examples(_arranged(train), HOURLY_INPUTS)) as vectors:
+        fits = [
+            partial(forest(numTrees=trees, maxDepth=depth).fit, vectors) for trees, depth in sizes
+        ]
+        fitted = in_parallel(train.sparkSession, fits)
+    return [_with_inputs(model, HOURLY_INPUTS) for model in fitted]
+
 
+def _arranged(train: DataFrame) -> DataFrame:
+    """Feature rows spread evenly over the tasks, in a fixed order with similar rows together.
 
-def _forest_tasks(train: DataFrame) -> int:
-    """One task per core, as far as that keeps each task's rows within bounds."""
+    Bagging draws by partition and position, so the same rows give the same forest whatever their
+    files, and after a lost executor too. Similar rows update the same histograms, which is faster.
+    """
     rows = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
     fewest = math.ceil(rows / _FOREST_TASK_ROWS.stop)
-    return max(1, fewest, min(cores, rows // _FOREST_TASK_ROWS.start))
+    tasks = max(1, fewest, min(cores, rows // _FOREST_TASK_ROWS.start))
+    level = F.floor(3 * F.log2(2 * F.col("lag_1") + F.col("lag_2") + F.col("lag_3")))
+    key = ["sensor_id", "datetime"]
+    return train.repartition(tasks, *key).sortWithinPartitions(
+        level, F.floor(F.col("hour") / 4), "lag_24", *key
+    )
 
 
 def fit(name: str, train: DataFrame) -> PipelineModel:
@@ -102,8 +128,21 @@ def fit(name: str, train: DataFrame) -> PipelineModel:
     return fit_linear(train) if name == LINEAR else fit_forest(train)
 
 
+def linear_estimate(
+    intercept: Column | float,
+    coefficients: Column | Sequence[float],
+    inputs: Sequence[str] = HOURLY_INPUTS,
+) -> Column:
+    """A linear model's estimate, with its terms given as columns or as numbers."""
+    products = (F.col(name) * coefficients[position] for position, name in enumerate(inputs))
+    return sum(products, F.lit(intercept))
+
+
 def score(model: PipelineModel, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
-    """Add the model's estimate to `rows`."""
+    """Add the model's estimate to `rows`. A linear one becomes plain, code-generated arithmetic."""
+    if is_linear(model):
+        intercept, *coefficients = linear_terms(model).values()
+        return rows.withColumn(output, linear_estimate(intercept, coefficients, inputs_of(model)))
     return model.transform(rows).drop(_VECTOR).withColumnRenamed(PREDICTION, output)
 
 
@@ -121,6 +160,10 @@ def inputs_of(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def is_linear(model: PipelineModel) -> bool:
+    return isinstance(model.stages[-1], LinearRegressionModel)
+
+
 def linear_terms(model: PipelineModel) -> dict[str, float]:
     """The `intercept` and each input's coefficient, on the inputs' own scale."""
     regression = model.stages[-1]

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.metrics import CONSTANT_TOLERANCE
@@ -81,7 +81,7 @@ class Moments:
 def moments_by(rows: DataFrame, key: str, inputs: Sequence[str] = HOURLY_INPUTS) -> DataFrame:
     """One row of packed `moments` per value of `key`, which must not be null."""
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, moments binary"
-    numbers = [F.col(name).cast("double") for name in (*inputs, LABEL)]
+    numbers = [F.col(name).cast("double").alias(f"_{name}") for name in (*inputs, LABEL)]
     partials = rows.select(key, *numbers).mapInArrow(_partial_moments, schema)
     return partials.repartition(key).sortWithinPartitions(key).mapInArrow(_merged_moments, schema)
 
@@ -94,14 +94,10 @@ def fit_by(
     return moments_by(rows, key, inputs).mapInArrow(partial(_solved, penalty), schema)
 
 
-def estimate(
-    intercept: Column | float,
-    coefficients: Column | Sequence[float],
-    inputs: Sequence[str] = HOURLY_INPUTS,
-) -> Column:
-    """A model's estimate, with its terms given as columns or as numbers."""
-    products = (F.col(name) * coefficients[position] for position, name in enumerate(inputs))
-    return sum(products, F.lit(intercept))
+def collect_moments(rows: DataFrame, key: str) -> dict[object, Moments]:
+    """The moments of a few groups, such as months, in the order of their keys."""
+    found = sorted(moments_by(rows, key).collect())
+    return {group: Moments.from_bytes(packed) for group, packed in found}
 
 
 def _packed(key: pa.Field, groups: dict[object, Moments]) -> pa.RecordBatch:
@@ -149,9 +145,3 @@ def _solved(penalty: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             [batch.column(0), *map(pa.array, zip(*models))],
             names=[batch.field(0).name, "train_rows", "intercept", "coefficients"],
         )
-
-
-def collect_moments(rows: DataFrame, key: str) -> dict[object, Moments]:
-    """The moments of a few groups, such as months, in the order of their keys."""
-    found = sorted(moments_by(rows, key).collect())
-    return {group: Moments.from_bytes(packed) for group, packed in found}

@@ -37,7 +37,8 @@ def linear_penalties(train: DataFrame, penalties: Sequence[float] = PENALTIES) -
     by_month = split.train(train).withColumn("month_start", utc.month_start("datetime"))
     moments = reduce(ridge.Moments.merge, ridge.collect_moments(by_month, "month_start").values())
     estimates = {
-        float(penalty): ridge.estimate(*moments.solve(penalty)[1:]) for penalty in penalties
+        float(penalty): regressors.linear_estimate(*moments.solve(penalty)[1:])
+        for penalty in penalties
     }
     scores = evaluation.compare(split.test(train), estimates, "penalty")
     return evaluation.mark_best(_report(scores, split, "penalty"), F.desc("penalty"))
@@ -48,10 +49,9 @@ def forest_sizes(
 ) -> DataFrame:
     """The validation error for each number of trees and depth. Ties go to the smaller forest."""
     split = find_split(train).require_both_sides()
-    forests = {
-        f"{trees}x{depth}": regressors.fit_forest(split.train(train), trees, depth)
-        for trees, depth in product(tree_counts, depths)
-    }
+    sizes = list(product(tree_counts, depths))
+    fitted = regressors.fit_forests(split.train(train), sizes)
+    forests = {f"{trees}x{depth}": model for (trees, depth), model in zip(sizes, fitted)}
     size = F.split("model", "x").cast("array<int>")
     scores = evaluation.evaluate(forests, split.test(train)).withColumns(
         {"trees": size[0], "max_depth": size[1]}

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesflow.jobs import etl, features
 from seriesflow.jobs.layout import Layout
 from seriesflow.operators import cleaning, lags, rollups
 from seriesflow.operators.split import Split, find_split
 from seriesflow.sources import feeds
 from seriesflow.sources.storage import work_folder
-from seriesflow.sources.tables import materialize
+from seriesflow.sources.tables import materialize, write_table
 
 
 def new_layout(spark: SparkSession, label: str) -> Layout:
@@ -33,14 +32,16 @@ def stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_feature_table(spark: SparkSession, data_dir: str, label: str) -> Layout:
-    """A new output folder that holds the hourly and feature tables of the flat feed."""
+    """A new output folder that holds the feature table of the flat feed."""
     layout = new_layout(spark, label)
-    etl.write_hourly(valid_readings(spark, data_dir), layout.hourly)
-    features.run(spark, layout.hourly, layout.features)
+    write_table(lags.row_lags(hourly_rows(spark, data_dir)), layout.features)
     return layout
 
 
 def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
-    """The feature rows of the flat feed, computed once, and their chronological split."""
-    rows = materialize(lags.row_lags(hourly_rows(spark, data_dir)), "features")
+    """The feature rows of the flat feed and their chronological split.
+
+    Only the hourly means are stored: lagging them anew costs less than writing 24 copies of each.
+    """
+    rows = lags.row_lags(stored_hours(spark, data_dir))
     return rows, find_split(rows)

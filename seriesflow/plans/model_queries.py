@@ -11,13 +11,12 @@ from seriesflow.operators.split import find_split
 from seriesflow.plans import shared_sql as sql
 from seriesflow.plans.inputs import split_features, stored_hours, valid_readings
 from seriesflow.sources.storage import work_folder
-from seriesflow.sources.tables import local_table, write_table
+from seriesflow.sources.tables import local_table, materialize, write_table
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of simple forecasts: the bar that a trained model must clear."""
-    features = lags.row_lags(stored_hours(spark, data_dir))
-    return evaluation.baselines(features, find_split(features))
+    return evaluation.baselines(*split_features(spark, data_dir))
 
 
 BASELINE_METRICS_SQL = f"""
@@ -94,7 +93,7 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_24_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's next 24 hours, from the linear model fed with its own estimates."""
-    features, split = split_features(spark, data_dir)
-    model = regressors.fit_linear(split.require_both_sides().train(features))
-    totals = rollups.hourly_totals(valid_readings(spark, data_dir))
+    totals = materialize(rollups.hourly_totals(valid_readings(spark, data_dir)), "hourly")
+    features = lags.row_lags(rollups.hourly_means(totals))
+    model = regressors.fit_linear(find_split(features).require_both_sides().train(features))
     return forecasting.forecast(model, forecasting.recent_hours(totals))

@@ -1,16 +1,21 @@
-"""Session helpers. No function of the library depends on the session's time zone or master."""
+"""Session helpers. No result of the library depends on the session's time zone or master."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Result = TypeVar("Result")
+
 BROADCAST_ROWS = 200_000
+PARALLEL_STEPS = 4
 
 
 @contextmanager
@@ -26,16 +31,35 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Defaults that suit many small raw files and tables with many partition folders."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_settings(
+        spark,
+        {
+            # Unlike INT96, this type has statistics, so time filters skip row groups.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # List paths in one wave of tasks instead of one task per path.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # Let a task read up to 512 small files instead of 32.
+            "spark.sql.files.openCostInBytes": "256k",
+            # Few shuffled bytes can become wide rows or many files: keep such stages parallel.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            # Size the partitions of cached results adaptively too.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        },
+    )
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with default_settings(rows.sparkSession, coalesce):
+    with job_settings(rows.sparkSession):
         rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -43,6 +67,13 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps as concurrent Spark jobs, so that each fills the others' pauses."""
+    with job_settings(spark), ThreadPoolExecutor(PARALLEL_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

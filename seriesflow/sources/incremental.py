@@ -15,14 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.errors import TableStateError
+from seriesflow.session import job_settings
 from seriesflow.sources.storage import Folder, TemporaryFolder
-from seriesflow.sources.tables import (
-    as_struct,
-    clustered,
-    io_settings,
-    read_table,
-    write_table,
-)
+from seriesflow.sources.tables import as_struct, clustered, read_table, write_table
 
 SENSOR_BUCKETS = 8
 
@@ -83,7 +78,7 @@ class PartitionedTable:
             paths = [f"{self.path}/{name}" for name in self._stored(partitions)]
         if not paths:
             return self._no_rows()
-        with io_settings(self.spark):
+        with job_settings(self.spark):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             return reader.parquet(*paths).select(*self.schema.names)
 
@@ -102,7 +97,7 @@ class PartitionedTable:
         """Replace the whole table (`static`) or the folders that `rows` fall into (`dynamic`)."""
         folders = self._folder_columns()
         arranged = clustered(rows.select(*self.schema.names), folders, self.order_by)
-        with io_settings(rows.sparkSession):
+        with job_settings(rows.sparkSession):
             writer = arranged.write.mode("overwrite").partitionBy(*folders)
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
         if overwrite_mode == "static":

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -12,32 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seriesflow.errors import MissingInputError
-from seriesflow.session import default_settings
+from seriesflow.session import job_settings
 from seriesflow.sources.storage import Folder, work_folder
 
 
-def io_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Defaults for reading and writing tables with many partition folders."""
-    return default_settings(
-        spark,
-        {
-            # Unlike INT96, this type has statistics, so time filters skip row groups.
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # A small write to many folders is bound by opening files: keep it parallel.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-            # List folders in one wave of tasks instead of one task per folder.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
-        },
-    )
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The declared columns of a Parquet table."""
     if not Folder(spark, path).exists():
         raise MissingInputError(f"there is no table at {path}")
-    with io_settings(spark):
+    with job_settings(spark):
         reader = spark.read.schema(schema)
         return reader.parquet(path).select(*as_struct(schema).names)
 
@@ -58,7 +40,7 @@ def arrival_options(max_files: int | None) -> dict[str, str]:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a table with `rows` as they are partitioned and ordered now."""
-    with io_settings(rows.sparkSession):
+    with job_settings(rows.sparkSession):
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)

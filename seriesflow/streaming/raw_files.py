@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesflow import schemas
@@ -103,8 +104,8 @@ def _store(checked: DataFrame, raw: str, output: str, load_id: str) -> DataFrame
     quarantine = quarantine_table(spark, output)
     known = quarantine.read_others(load_id, ["empty"])
     newly_empty = raw_folder.read_empty(spark, raw).join(known, "file_path", "left_anti")
-    all_files = checked.unionByName(_checked(newly_empty))
-    quarantine.append(raw_documents.faulty_files(all_files), load_id)
+    faulty = raw_documents.faulty_files(checked)
+    quarantine.append(faulty.unionByName(newly_empty.withColumn("reason", F.lit("empty"))), load_id)
 
     readings = raw_documents.clean_readings(checked)
     clean_table(spark, output).append(readings, load_id)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesflow.session import job_settings
 from seriesflow.sources import raw_folder
-from seriesflow.sources.tables import io_settings, watch_table
+from seriesflow.sources.tables import watch_table
 
 ARRIVALS = 3
 
@@ -37,16 +38,17 @@ def replay_table(
     count: int = ARRIVALS,
 ) -> None:
     """Deliver `rows` to the folder `inbox` in order of arrival, running `job` after each part."""
-    for arrival in arrivals(rows, arrived_at, count):
-        with io_settings(rows.sparkSession):
+    with job_settings(rows.sparkSession):
+        for arrival in arrivals(rows, arrived_at, count):
             arrival.write.mode("append").parquet(inbox)
-        job(watch_table(rows.sparkSession, inbox, rows.schema)).awaitTermination()
+            job(watch_table(rows.sparkSession, inbox, rows.schema)).awaitTermination()
 
 
 def replay_files(
     files: DataFrame, raw: str, job: Callable[[], StreamingQuery], count: int = ARRIVALS
 ) -> None:
     """Land archived files in the folder `raw` by `modified_at`, running `job` after each part."""
-    for arrival in arrivals(files, "modified_at", count):
-        raw_folder.land(arrival, raw)
-        job().awaitTermination()
+    with job_settings(files.sparkSession):
+        for arrival in arrivals(files, "modified_at", count):
+            raw_folder.land(arrival, raw)
+            job().awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesflow.errors import InvalidSettingError
 from seriesflow.jobs import train
 from seriesflow.jobs.maintained_tables import FeatureTables
 from seriesflow.models import evaluation, forecasting, regressors
@@ -44,6 +45,8 @@ def update_forecasts(
     beside the forecast, are therefore all the history that even the latest reading needs.
     """
     model = regressors.load(measurements.sparkSession, linear_model)
+    if not regressors.is_linear(model):
+        raise InvalidSettingError(f"{linear_model} holds no linear model")
 
     def apply(readings: DataFrame, load_id: str) -> None:
         table = _forecast_table(readings.sparkSession, path)
