@@ -17,7 +17,7 @@ from seriesflow.models.regressors import FOREST, LINEAR
 from seriesflow.operators import cleaning
 from seriesflow.operators.deliveries import AVAILABILITY_LAG_HOURS
 from seriesflow.plans.catalog import all_queries
-from seriesflow.session import job_settings
+from seriesflow.session import job_settings, session_builder
 from seriesflow.sources.tables import read_table, watch_table, write_table
 from seriesflow.streaming import polling, raw_files, readings, retraining, serving
 from seriesflow.streaming.runner import POLL_SECONDS
@@ -256,7 +256,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("seriesflow").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("seriesflow").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         with job_settings(spark):
             args.handler(spark, args)

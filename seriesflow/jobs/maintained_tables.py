@@ -7,6 +7,7 @@ Every row records in `load_id` the load that last changed it.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from seriesflow.functions import utc
 from seriesflow.jobs.layout import Layout
 from seriesflow.operators import deliveries, lags, rollups
 from seriesflow.operators.deliveries import READING_KEY
-from seriesflow.session import broadcast_if_small, cached
+from seriesflow.session import broadcast_if_small, cached, in_parallel
 from seriesflow.sources.incremental import MergeTable
 
 FIRST_LOAD = "first"
@@ -120,7 +121,7 @@ class FeatureTables:
 
     A changed hour changes its own feature row and the 24 after it, and these need the 24 hours
     before it. Across a gap such neighbours can lie on any date. `sensor_days` records, as a bit
-    mask, which hours of each day a sensor has, so they are found without scanning the history.
+    mask, which hours of each day a sensor has, so they are found without reading the hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -143,9 +144,13 @@ class FeatureTables:
 
     def rebuild(self, readings: DataFrame) -> None:
         with cached(HourlyTable.increment(readings, FIRST_LOAD)) as hours:
-            self.hourly.table.overwrite(hours)
-            self.sensor_days.overwrite(_merge_masks(_hour_masks(hours)))
-            self.features.overwrite(lags.row_lags(hours, F.col("load_id"), F.col("date")))
+            contents = {
+                self.hourly.table: hours,
+                self.sensor_days: _merge_masks(_hour_masks(hours)),
+                self.features: lags.row_lags(hours, F.col("load_id"), F.col("date")),
+            }
+            writes = [partial(table.overwrite, rows) for table, rows in contents.items()]
+            in_parallel(readings.sparkSession, writes)
 
     def merge(self, readings: DataFrame, load_id: str) -> list[date]:
         """Add clean readings; return the dates on which feature rows were inserted or replaced."""
@@ -153,16 +158,21 @@ class FeatureTables:
             dates = self.hourly.table.partitions_of(hours)
             if not dates:
                 return []
-            self.hourly.add_hours(hours, load_id, dates)
             masks = _hour_masks(hours)
-            self.sensor_days.merge(
-                load_id,
-                {day.replace(day=1) for day in dates},
-                lambda stored: _merge_masks(stored.unionByName(masks)),
-            )
+            updates = [
+                partial(self.hourly.add_hours, hours, load_id, dates),
+                partial(self._add_masks, masks, load_id, dates),
+            ]
+            in_parallel(readings.sparkSession, updates)
             with cached(self._days_around(masks)) as days:
                 return self._refresh_features(days, load_id)
 
+    def _add_masks(self, masks: DataFrame, load_id: str, dates: list[date]) -> None:
+        months = {day.replace(day=1) for day in dates}
+        self.sensor_days.merge(
+            load_id, months, lambda stored: _merge_masks(stored.unionByName(masks))
+        )
+
     def _days_around(self, masks: DataFrame) -> DataFrame:
         """The sensor-days that can hold a row within 24 rows of one in `masks`."""
         flagged = self.sensor_days.read().unionByName(

@@ -13,7 +13,11 @@ from functools import partial
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +49,8 @@ _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTI
 
 # Every task of a forest shuffles a histogram for each open node, so its rows should be many.
 _FOREST_TASK_ROWS = range(2_000, 2_000_000)
-# The histograms of one pass. Spark's default of 256 MB makes nearly every update a cache miss.
-_FOREST_HISTOGRAM_MB = 32
+# The histograms of one pass: more of them mean fewer passes, but also more cache misses.
+_FOREST_HISTOGRAM_MB = 128
 
 
 def model_name(alias: str) -> str:
@@ -65,7 +69,9 @@ def complete_rows(features: DataFrame, inputs: Sequence[str] = HOURLY_INPUTS) ->
 
 def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Complete rows as label and vector. An array is converted faster than an assembler runs."""
-    return rows.select(LABEL, array_to_vector(F.array(*inputs)).alias(_VECTOR))
+    # Without the vector's declared length, a fit would run the rows' plan once more to look at it.
+    length = {"ml_attr": {"num_attrs": len(inputs)}}
+    return rows.select(LABEL, array_to_vector(F.array(*inputs)).alias(_VECTOR, metadata=length))
 
 
 def _with_inputs(model: Model, inputs: Sequence[str]) -> PipelineModel:
@@ -75,8 +81,11 @@ def _with_inputs(model: Model, inputs: Sequence[str]) -> PipelineModel:
 def fit_linear(
     train: DataFrame, inputs: Sequence[str] = HOURLY_INPUTS, penalty: float = PENALTY
 ) -> PipelineModel:
-    """Ridge regression on the standardised inputs of complete rows, solved exactly."""
-    regression = LinearRegression(regParam=penalty, solver="normal", **_COLUMNS)
+    """Ridge regression on the standardised inputs of complete rows, solved exactly in one pass.
+
+    `LinearRegression` gives the same model, but reads the rows again for a training summary.
+    """
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=penalty, **_COLUMNS)
     return _with_inputs(regression.fit(_examples(train, inputs)), inputs)
 
 
@@ -161,7 +170,7 @@ def inputs_of(model: PipelineModel) -> list[str]:
 
 
 def is_linear(model: PipelineModel) -> bool:
-    return isinstance(model.stages[-1], LinearRegressionModel)
+    return isinstance(model.stages[-1], GeneralizedLinearRegressionModel)
 
 
 def linear_terms(model: PipelineModel) -> dict[str, float]:

@@ -65,7 +65,7 @@ def consolidate(measurements: DataFrame, pages: DataFrame, polls: DataFrame) ->
     rank = F.array_position(names, F.col("source")).cast("int")
     valid = cleaning.clean(_stacked(measurements, pages, polls), "received_at", "source")
     return (
-        valid.groupBy(*deliveries.READING_KEY)
+        deliveries.by_reading(valid)
         .agg(
             F.max(F.struct("received_at", "pm25", (-rank).alias("priority"))).alias("winner"),
             F.bit_or(F.call_function("shiftleft", F.lit(1), rank)).alias("seen_in"),

@@ -6,11 +6,11 @@ moment the greatest value counts, so that no result depends on the order of the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seriesflow.functions import utc
-from seriesflow.operators.ordered_groups import OrderedGroups, highest, lowest, total
+from seriesflow.operators.ordered_groups import OrderedGroups, after, before
 
 READING_KEY = ("sensor_id", "datetime")
 
@@ -18,11 +18,16 @@ READING_KEY = ("sensor_id", "datetime")
 AVAILABILITY_LAG_HOURS = 24
 
 
+def by_reading(readings: DataFrame) -> GroupedData:
+    """The deliveries of each reading. Picking a winner sorts them, which is faster time first."""
+    return readings.groupBy("datetime", "sensor_id")
+
+
 def newest(readings: DataFrame, **aggregates: Column) -> DataFrame:
     """The newest delivery of each reading, with any further aggregates over all of them."""
     extra = [column.alias(name) for name, column in aggregates.items()]
     return (
-        readings.groupBy(*READING_KEY)
+        by_reading(readings)
         .agg(F.max(F.struct("received_at", "pm25")).alias("winner"), *extra)
         .select(*READING_KEY, "winner.pm25", "winner.received_at", *aggregates)
     )
@@ -32,7 +37,7 @@ def earliest(readings: DataFrame) -> DataFrame:
     """The first delivery of each reading."""
     first = F.min(F.struct("received_at", (-F.col("pm25")).alias("negated")))
     return (
-        readings.groupBy(*READING_KEY)
+        by_reading(readings)
         .agg(first.alias("winner"))
         .select(*READING_KEY, (-F.col("winner.negated")).alias("pm25"), "winner.received_at")
     )
@@ -40,12 +45,14 @@ def earliest(readings: DataFrame) -> DataFrame:
 
 def versions(readings: DataFrame) -> DataFrame:
     """The history of each reading whose value changed: what was known from when until when."""
-    groups = OrderedGroups.measure(readings, READING_KEY, "received_at")
-    received = readings.groupBy(*READING_KEY, "received_at").agg(F.max("pm25").alias("pm25"))
-    compared = groups.before(received, previous=highest(F.struct("received_at", "pm25")))
+    delivery = [*READING_KEY, "received_at"]
+    groups = OrderedGroups.measure(readings, READING_KEY, "received_at", merged_by=delivery)
+    received = readings.groupBy(*delivery).agg(F.max("pm25").alias("pm25"))
+    compared = groups.running(received, previous=before(F.max, F.struct("received_at", "pm25")))
     changes = compared.where(~F.col("pm25").eqNullSafe(F.col("previous.pm25"))).drop("previous")
-    numbered = groups.before(changes, earlier=total(F.lit(1)))
-    history = groups.after(numbered, known_until=lowest(F.col("received_at")))
+    history = groups.running(
+        changes, earlier=before(F.sum, F.lit(1)), known_until=after(F.min, F.col("received_at"))
+    )
     return history.where(F.col("earlier").isNotNull() | F.col("known_until").isNotNull()).select(
         *READING_KEY,
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
@@ -60,8 +67,8 @@ def missed_by_cursor(readings: DataFrame) -> DataFrame:
 
     A repeated delivery cannot move the cursor, so the first deliveries alone decide.
     """
-    groups = OrderedGroups.measure(readings, ["sensor_id"], "received_at")
-    arrivals = groups.before(earliest(readings), latest_known=highest(F.col("datetime")))
+    groups = OrderedGroups.measure(readings, ["sensor_id"], "received_at", merged_by=READING_KEY)
+    arrivals = groups.running(earliest(readings), latest_known=before(F.max, F.col("datetime")))
     return arrivals.select(
         *READING_KEY,
         "pm25",

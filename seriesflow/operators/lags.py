@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesflow.functions import metrics, utc
+from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.operators.ordered_groups import OrderedGroups
 from seriesflow.schemas import LAG_COLUMNS, LAG_COUNT
 
@@ -82,8 +83,8 @@ def daily_lags(daily: DataFrame) -> DataFrame:
 
 def reading_lags(readings: DataFrame) -> DataFrame:
     """The 24 lags at each sensor's own rate. Readings of one instant count as their mean."""
-    series = OrderedGroups.measure(readings, ["sensor_id"], "datetime")
-    points = readings.groupBy("sensor_id", "datetime").agg(F.avg("pm25").alias("pm25"))
+    series = OrderedGroups.measure(readings, ["sensor_id"], "datetime", merged_by=READING_KEY)
+    points = readings.groupBy(*READING_KEY).agg(F.avg("pm25").alias("pm25"))
     return series.lags(points, "pm25", LAG_COLUMNS).where(F.col(LAG_COLUMNS[-1]).isNotNull())
 
 

@@ -1,179 +1,174 @@
 """Window functions over time that stay parallel when one group holds much of the data.
 
 A plain window sends a whole group to one task, and adaptive execution cannot split it. Here the
-crowded groups are cut into blocks of time. Each block is windowed on its own and receives a small
-carry from the blocks before it, so the results equal those of the plain window. Ordinary groups
-stay whole, and without crowded groups the plan is the plain window.
+crowded groups are cut into blocks of time. Each block is windowed on its own, together with a few
+stand-in rows for the rest of its group, so the results equal those of the plain window. Ordinary
+groups stay whole, and without crowded groups the plan is the plain window.
 
 Series that are rolled up to hours or days don't need this: the calendar bounds their length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions import utc
+from seriesflow.session import cached
 
-BLOCK_ROWS_SETTING = "spark.seriesflow.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+# A group of more rows than this is crowded.
+CROWDED_ROWS_SETTING = "spark.seriesflow.crowdedRows"
+DEFAULT_CROWDED_ROWS = 100_000
 
-# A crowded group is cut into days, a crowded day into minutes, and so on down to one instant.
-_WIDTHS = (utc.DAY, utc.MINUTE, 10_000, 1)
-# Sizes are counted per hash slot, which bounds their number however many groups there are.
-_SLOTS = 1 << 16
-# Rows of one instant have no order among them, so a crowded instant is dealt out to lanes.
-_LANES = 256
+# Blocks are far smaller than a crowded group, so that hashing them to tasks evens out.
+_SAMPLES_PER_CROWD = 100
+_SAMPLES_PER_BLOCK = 5
+_MOST_BLOCKS = 8_192
+# Only so many groups are cut. Each of the others holds less than this fraction of all rows.
+_MOST_CROWDED_GROUPS = 2_048
 
 
 class Running(NamedTuple):
-    """An aggregate of `column` whose results over two sets of rows can be combined."""
+    """`F.sum`, `F.min` or `F.max` of a column over the rows on one side of the current row."""
 
+    aggregate: Callable[[str], Column]
     column: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    direction: int
 
+    def over(self, name: str, group: Sequence[str], position: Column) -> Column:
+        """The aggregate of `name`. A row without a position counts for all others in its group."""
+        ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_first(position * self.direction))
+        return self.aggregate(name).over(ordered.rangeBetween(Window.unboundedPreceding, -1))
 
-def total(column: Column) -> Running:
-    return Running(column, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
+def before(aggregate: Callable[[str], Column], column: Column) -> Running:
+    """An aggregate over the strictly earlier rows; null where there are none."""
+    return Running(aggregate, column, 1)
 
-def highest(column: Column) -> Running:
-    return Running(column, F.max, F.greatest)
 
-
-def lowest(column: Column) -> Running:
-    return Running(column, F.min, F.least)
+def after(aggregate: Callable[[str], Column], column: Column) -> Running:
+    """An aggregate over the strictly later rows; null where there are none."""
+    return Running(aggregate, column, -1)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows with equal `keys`, ordered by the timestamp `time`. None may be null.
+    """Groups of rows with equal `keys`, ordered by the timestamp `time`, which is never null.
 
-    `crowded[depth]` lists the hash slots whose blocks are cut once more. The cuts decide only how
-    the work is spread, never the result.
+    The groups whose hash is in `crowded` are cut at the instants `cuts`. A crowded instant is a
+    block of its own; its rows have no order among them and are dealt out to several `lanes`. All
+    this decides only how the work is spread, never the result.
     """
 
     keys: tuple[str, ...]
     time: str
-    crowded: tuple[tuple[int, ...], ...] = ()
+    crowded: tuple[int, ...] = ()
+    cuts: tuple[int, ...] = ()
+    lanes: tuple[int, ...] = (1,)
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], time: str) -> OrderedGroups:
-        """Find the cuts for data shaped like `rows`, with one counting scan per depth."""
-        groups = cls(tuple(keys), time)
-        limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        for depth in range(len(_WIDTHS)):
-            sizes = rows.groupBy(groups._slot(depth).alias("slot")).agg(F.count("*").alias("n"))
-            large = F.collect_list(F.when(F.col("n") > limit, F.struct("slot", "n")))
-            row_count, candidates = sizes.agg(F.sum("n"), large).first()
-            # In a huge table every slot is large; only those well above the average are crowded.
-            limit = max(limit, 4 * (row_count or 0) // _SLOTS)
-            slots = tuple(sorted(slot for slot, size in candidates if size > limit))
-            if not slots:
-                break
-            groups = replace(groups, crowded=(*groups.crowded, slots))
-            rows = rows.where(groups._is_crowded(depth))
-        return groups
-
-    def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add aggregates over each row's strictly earlier rows; null where there are none."""
-        return self._running(rows, aggregates, direction=1)
-
-    def after(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add aggregates over each row's strictly later rows; null where there are none."""
-        return self._running(rows, aggregates, direction=-1)
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, merged_by: Sequence[str] = ()
+    ) -> OrderedGroups:
+        """Choose the cuts from a sample, as a range partitioner does.
+
+        Rows that will be `merged_by` some columns before they are windowed count as one.
+        """
+        limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+        sampled_limit = min(_SAMPLES_PER_CROWD, limit)
+        drawn = rows.sample(sampled_limit / limit, seed=0)
+        if merged_by:
+            drawn = drawn.dropDuplicates(list(merged_by))
+        places = drawn.select(F.xxhash64(*keys).alias("group"), F.unix_micros(time).alias("micros"))
+        with cached(places) as sample:
+            large = sample.groupBy("group").count().where(F.col("count") > sampled_limit)
+            sizes = dict(large.orderBy(F.desc("count"), "group").take(_MOST_CROWDED_GROUPS))
+            if not sizes:
+                return cls(tuple(keys), time)
+            blocks = min(math.ceil(sum(sizes.values()) / _SAMPLES_PER_BLOCK), _MOST_BLOCKS)
+            shares = [step / blocks for step in range(blocks + 1)]
+            quantiles = F.percentile_approx("micros", shares, 10 * blocks)
+            found = Counter(sample.where(F.col("group").isin(*sizes)).agg(quantiles).first()[0])
+        cuts = sorted({*found, *(micros + 1 for micros, repeats in found.items() if repeats > 1)})
+        lanes = [1, *(found.get(micros, 1) for micros in cuts)]
+        return cls(tuple(keys), time, tuple(sizes), tuple(cuts), tuple(lanes))
+
+    def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
+        """Add aggregates over the rows `before` or `after` each row."""
+        values = rows.withColumns({name: run.column for name, run in aggregates.items()})
+        blocks = values.withColumn("_block", self._block()).withColumn("_lane", self._lane(rows))
+        if self.crowded:
+            blocks = blocks.unionByName(self._carries(values, aggregates), allowMissingColumns=True)
+        place, position = [*self.keys, "_block", "_lane"], F.unix_micros(self.time)
+        results = [run.over(name, place, position).alias(name) for name, run in aggregates.items()]
+        return blocks.select(*rows.columns, *results).where(F.col(self.time).isNotNull())
 
     def lags(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
         """Add `column` of the 1st, 2nd, ... preceding row under `names`. Times must be distinct."""
         blocks = rows.withColumns({"_block": self._block(), "_own": F.lit(True)})
         if self.crowded:
-            lead_ins = self._lead_ins(blocks, column, len(names))
+            lead_ins = self._lead_ins(rows, column, len(names))
             blocks = blocks.unionByName(lead_ins, allowMissingColumns=True)
         window = Window.partitionBy(*self.keys, "_block").orderBy(self.time)
         lagged = {name: F.lag(column, offset).over(window) for offset, name in enumerate(names, 1)}
         return blocks.withColumns(lagged).where("_own").drop("_block", "_own")
 
-    def _start(self, depth: int) -> Column:
-        """Start of a row's block after `depth` cuts; null for a group that is left whole."""
-        if depth == 0:
-            return F.lit(None).cast("bigint")
-        return utc.floor_micros(self.time, _WIDTHS[depth - 1])
+    def _is_crowded(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.crowded)
 
-    def _slot(self, depth: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys, self._start(depth)), F.lit(_SLOTS))
+    def _block(self) -> Column:
+        """The number of cuts up to a row's time, by binary search; 0 in a group that is whole."""
+        if not self.crowded:
+            return F.lit(0)
+        cuts = _array_of(self.cuts)
 
-    def _is_crowded(self, depth: int) -> Column:
-        return self._slot(depth).isin(*self.crowded[depth])
+        def advance(passed: Column, step: Column) -> Column:
+            is_passed = F.get(cuts, passed + step - 1) <= F.unix_micros(self.time)
+            return F.when(is_passed, passed + step).otherwise(passed)
 
-    def _by_depth(self, value_at: Callable[[int], Column]) -> Column:
-        """`value_at` the depth to which a row's part of its group is cut."""
-        value = value_at(len(self.crowded))
-        for depth in reversed(range(len(self.crowded))):
-            value = F.when(self._is_crowded(depth), value).otherwise(value_at(depth))
-        return value
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        return F.when(self._is_crowded(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
 
-    def _block(self) -> Column:
-        return self._by_depth(self._start)
-
-    def _running(
-        self, rows: DataFrame, aggregates: dict[str, Running], direction: int
-    ) -> DataFrame:
-        blocks = rows.withColumn("_block", self._block())
-        place = [*self.keys, "_block"]
-        if len(self.crowded) == len(_WIDTHS):
-            lanes = self._by_depth(lambda depth: F.lit(_LANES if depth == len(_WIDTHS) else 1))
-            carries = self._carries(blocks.withColumn("_lanes", lanes), aggregates, direction)
-            every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-            carries = carries.withColumn("_lane", every_lane)
-            blocks = blocks.withColumn("_lane", F.spark_partition_id() % lanes)
-            place.append("_lane")
-        elif self.crowded:
-            carries = self._carries(blocks.withColumn("_lanes", F.lit(1)), aggregates, direction)
-
-        window = _strictly_preceding(place, F.unix_micros(self.time) * direction)
-        result = blocks.withColumns(
-            {name: run.aggregate(run.column).over(window) for name, run in aggregates.items()}
-        )
-        if self.crowded:
-            combined = {
-                name: run.combine(F.col(name), F.col(f"_carry_{name}"))
-                for name, run in aggregates.items()
-            }
-            result = result.join(carries, place, "left").withColumns(combined)
-        return result.select(*rows.columns, *aggregates)
-
-    def _carries(
-        self, blocks: DataFrame, aggregates: dict[str, Running], direction: int
-    ) -> DataFrame:
-        """Per block of a crowded group, the aggregates over all blocks that precede it."""
+    def _lane_count(self) -> Column:
+        return F.get(_array_of(self.lanes), "_block")
+
+    def _lane(self, rows: DataFrame) -> Column:
+        """The lane of each row. The partition keeps exact copies as spread out as they came."""
+        if max(self.lanes) == 1:
+            return F.lit(0)
+        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._lane_count())
+
+    def _crowded_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_crowded()).withColumn("_block", self._block())
+
+    def _carries(self, values: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        """For each block and lane, one row without a time that stands for all other blocks."""
         summaries = (
-            blocks.where(self._is_crowded(0))
-            .groupBy(*self.keys, "_block", "_lanes")
-            .agg(*[run.aggregate(run.column).alias(name) for name, run in aggregates.items()])
+            self._crowded_blocks(values)
+            .groupBy(*self.keys, "_block")
+            .agg(*[run.aggregate(name).alias(name) for name, run in aggregates.items()])
+        )
+        carried = summaries.withColumns(
+            {name: run.over(name, self.keys, F.col("_block")) for name, run in aggregates.items()}
         )
-        window = _strictly_preceding(self.keys, F.col("_block") * direction)
-        carried = [
-            run.aggregate(F.col(name)).over(window).alias(f"_carry_{name}")
-            for name, run in aggregates.items()
-        ]
-        return summaries.select(*self.keys, "_block", "_lanes", *carried)
-
-    def _lead_ins(self, blocks: DataFrame, column: str, count: int) -> DataFrame:
+        return carried.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+
+    def _lead_ins(self, rows: DataFrame, column: str, count: int) -> DataFrame:
         """For each block of a crowded group, copies of the `count` rows that precede it."""
         newest_first = Window.partitionBy(*self.keys, "_block").orderBy(F.desc(self.time))
         tails = (
-            blocks.where(self._is_crowded(0))
+            self._crowded_blocks(rows)
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= count)
             .groupBy(*self.keys, "_block")
             .agg(F.collect_list(F.struct(self.time, column)).alias("tail"))
         )
-        # No block is empty, so `count` blocks always reach back far enough.
+        # Every block here has a row, so `count` blocks always reach back far enough.
         preceding = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(-count, -1)
         earlier = F.sort_array(F.flatten(F.collect_list("tail").over(preceding)), asc=False)
         return tails.withColumn("lead_in", F.slice(earlier, 1, count)).select(
@@ -181,5 +176,6 @@ class OrderedGroups:
         )
 
 
-def _strictly_preceding(keys: Sequence[str], position: Column) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+def _array_of(numbers: Sequence[int]) -> Column:
+    """An array literal from one call to the JVM, where `F.lit` would make several per number."""
+    return F.expr(f"array({', '.join(map(str, numbers))})")

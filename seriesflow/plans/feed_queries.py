@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.functions import utc
 from seriesflow.jobs import exports
-from seriesflow.operators import combining, envelopes, polls, pulls
+from seriesflow.operators import combining, envelopes, polls, pulls, run_requests
 from seriesflow.plans import shared_sql as sql
 from seriesflow.sources import feeds
 from seriesflow.sources.storage import work_folder
@@ -101,7 +101,7 @@ FROM feed WHERE datetime IS NOT NULL GROUP BY 1, 2, 3
 def select_requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 rows of the flat feed that some run's sensor list and date bounds ask for."""
     measurements = feeds.measurements(spark, data_dir)
-    return pulls.requested_readings(measurements, feeds.ingest_runs(spark, data_dir))
+    return run_requests.requested_readings(measurements, feeds.ingest_runs(spark, data_dir))
 
 
 def _bound_sql(column: str, if_open: str) -> str:

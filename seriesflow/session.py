@@ -14,10 +14,23 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS_SETTING = "spark.seriesflow.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 PARALLEL_STEPS = 4
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that can be chosen only when a session starts."""
+    return (
+        SparkSession.builder.appName("seriesflow")
+        .config("spark.ui.enabled", "false")
+        # One micro-batch needs more generated classes than the default of 100 keeps.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the Python line of every expression triples the time to build a wide plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the user has set."""
@@ -44,7 +57,7 @@ def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
             # Let a task read up to 512 small files instead of 32.
             "spark.sql.files.openCostInBytes": "256k",
             # Few shuffled bytes can become wide rows or many files: keep such stages parallel.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
             # Size the partitions of cached results adaptively too.
             "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         },
@@ -62,9 +75,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many short rows, such as keys or time ranges, may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a stored or cached table of short rows, and mark it for broadcast if it is small."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if keys.count() <= broadcast_limit(keys.sparkSession) else keys
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -90,7 +90,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise InvalidSettingError(
                 "set spark.checkpoint.dir to a folder that all executors can reach"
             )

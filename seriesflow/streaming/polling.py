@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow.functions import utc
 from seriesflow.operators import polls as poll_operators
 from seriesflow.operators.deliveries import AVAILABILITY_LAG_HOURS
-from seriesflow.session import cached
+from seriesflow.session import cached, in_parallel
 from seriesflow.sources import raw_folder
 from seriesflow.sources.incremental import AppendTable, MergeTable, sensor_bucket
 from seriesflow.streaming.runner import for_each_load
@@ -53,15 +55,17 @@ def land_polls(
     """
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        log = poll_log(batch.sparkSession, output)
+        spark = batch.sparkSession
+        log = poll_log(spark, output)
         date = utc.date_of("polled_at")
         known = log.read_others(load_id, log.partitions_of(batch.withColumn("date", date)))
         unseen = batch.dropDuplicates(["poll_id"]).join(known, "poll_id", "left_anti")
         outcomes = poll_operators.outcomes(unseen, fallback, save_empty, lag_hours)
-        with cached(_with_paths(outcomes.withColumn("date", date), known)) as new:
-            raw_folder.land(new.where(F.col("file_path").isNotNull()), raw)
-            log.append(new, load_id)
-            _move_cursors(cursor_table(batch.sparkSession, output), new, load_id)
+        with cached(outcomes.withColumn("date", date)) as new:
+            placed = _with_paths(new, known)
+            land = partial(raw_folder.land, placed.where(F.col("file_path").isNotNull()), raw)
+            in_parallel(spark, [land, partial(log.append, placed, load_id)])
+            _move_cursors(cursor_table(spark, output), new, load_id)
 
     return for_each_load(polls, apply, checkpoint, every_seconds)
 

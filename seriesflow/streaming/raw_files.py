@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from seriesflow.errors import TableStateError
 from seriesflow.jobs.layout import Layout
 from seriesflow.jobs.maintained_tables import FeatureTables
 from seriesflow.operators import raw_documents
-from seriesflow.session import cached
+from seriesflow.session import cached, in_parallel
 from seriesflow.sources import raw_folder
 from seriesflow.sources.incremental import AppendTable, PartitionedTable
 from seriesflow.sources.storage import Folder
@@ -42,7 +43,7 @@ def append_clean_readings(
 
     def apply(files: DataFrame, load_id: str) -> None:
         with cached(_checked(files)) as checked:
-            _store(checked, raw, output, load_id)
+            in_parallel(files.sparkSession, _appends(checked, raw, output, load_id))
 
     checkpoint = _checkpoint(spark, output, "clean", [])
     return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
@@ -62,11 +63,13 @@ def keep_tables_current(
     """
 
     def apply(files: DataFrame, load_id: str) -> None:
+        session = files.sparkSession
         with cached(_checked(files)) as checked:
-            readings = _store(checked, raw, output, load_id)
-            changed = FeatureTables(files.sparkSession, output).merge(readings, load_id)
+            readings = raw_documents.clean_readings(checked)
+            merge = partial(FeatureTables(session, output).merge, readings, load_id)
+            changed, *_ = in_parallel(session, [merge, *_appends(checked, raw, output, load_id)])
         if changed and on_new_features:
-            on_new_features(files.sparkSession, load_id)
+            on_new_features(session, load_id)
 
     checkpoint = _checkpoint(spark, output, "features", FeatureTables(spark, output).tables)
     return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
@@ -98,15 +101,19 @@ def _checked(files: DataFrame) -> DataFrame:
     return raw_documents.with_faults(raw_documents.parse(files))
 
 
-def _store(checked: DataFrame, raw: str, output: str, load_id: str) -> DataFrame:
-    """Quarantine a batch's faulty files, append its clean readings, and return these."""
+def _appends(checked: DataFrame, raw: str, output: str, load_id: str) -> list[Callable[[], None]]:
+    """The steps that append a batch's clean readings and quarantine its faulty files."""
+    clean = clean_table(checked.sparkSession, output)
+    return [
+        partial(clean.append, raw_documents.clean_readings(checked), load_id),
+        partial(_quarantine, checked, raw, output, load_id),
+    ]
+
+
+def _quarantine(checked: DataFrame, raw: str, output: str, load_id: str) -> None:
     spark = checked.sparkSession
-    quarantine = quarantine_table(spark, output)
-    known = quarantine.read_others(load_id, ["empty"])
+    table = quarantine_table(spark, output)
+    known = table.read_others(load_id, ["empty"])
     newly_empty = raw_folder.read_empty(spark, raw).join(known, "file_path", "left_anti")
     faulty = raw_documents.faulty_files(checked)
-    quarantine.append(faulty.unionByName(newly_empty.withColumn("reason", F.lit("empty"))), load_id)
-
-    readings = raw_documents.clean_readings(checked)
-    clean_table(spark, output).append(readings, load_id)
-    return readings
+    table.append(faulty.unionByName(newly_empty.withColumn("reason", F.lit("empty"))), load_id)

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from seriesflow.operators.ordered_groups import BLOCK_ROWS_SETTING
+from seriesflow.operators.ordered_groups import CROWDED_ROWS_SETTING
+from seriesflow.session import BROADCAST_ROWS_SETTING, default_settings, session_builder
 from tests import builders, odd_rows
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -19,12 +20,11 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -48,6 +48,13 @@ def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> s
 @pytest.fixture
 def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     """Treat every group of more than a few rows as crowded."""
-    spark.conf.set(BLOCK_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+    with default_settings(spark, {CROWDED_ROWS_SETTING: "5"}):
+        yield
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to be broadcast."""
+    limits = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, limits):
+        yield

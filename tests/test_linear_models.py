@@ -4,10 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from seriesflow.errors import EmptySplitError
 from seriesflow.functions.metrics import regression_metrics
-from seriesflow.models import ridge
+from seriesflow.models import regressors, ridge
+from seriesflow.operators import lags, rollups
 from seriesflow.plans import batch_jobs, model_queries, streams
 from seriesflow.schemas import DAILY_INPUTS, HOURLY_INPUTS
 from seriesflow.sources.tables import local_table
@@ -43,6 +46,14 @@ def test_coefficients(spark, data_dir, model):
     assert_same_rows(model_queries.linear_coefficients(spark, data_dir), expected, TOLERANCE)
 
 
+def test_the_one_pass_fit_equals_the_usual_spark_regression(spark):
+    rows = lags.row_lags(rollups.hourly(builders.clean(spark, builders.series("a", range(90)))))
+    vectors = VectorAssembler(inputCols=HOURLY_INPUTS, outputCol="features").transform(rows)
+    usual = LinearRegression(labelCol="pm25", regParam=0.1).fit(vectors)
+    terms = regressors.linear_terms(regressors.fit_linear(rows))
+    assert list(terms.values()) == pytest.approx([usual.intercept, *usual.coefficients])
+
+
 def test_predictions_of_the_saved_model(spark, data_dir, valid):
     expected = brute_force.linear_predictions(valid)
     assert_same_rows(batch_jobs.predict_linear_job(spark, data_dir), expected, TOLERANCE)

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators.ordered_groups import OrderedGroups, highest, lowest, total
+from seriesflow.operators.ordered_groups import OrderedGroups, after, before
 from seriesflow.session import default_settings
 from seriesflow.sources.tables import local_table
 from tests.builders import at
@@ -11,13 +11,13 @@ from tests.comparing import as_tuples
 
 SCHEMA = "key string, time timestamp, value bigint"
 
-# Offsets in microseconds of a crowded group, by the number of cuts that it needs.
+# The offsets in microseconds of one group's rows.
 CROWDS = {
-    0: [0, 1, 2],
-    1: [step * 40_000_000_000 for step in range(-10, 10)],
-    2: [step * 40_000_000 for step in range(-20, 20)],
-    3: [step * 7_000 for step in range(-20, 20)],
-    4: [*range(-10, 10), 5_000_000, 900_000_000_000],
+    "few": [0, 1, 2],
+    "over days": [step * 40_000_000_000 for step in range(-10, 10)],
+    "over minutes": [step * 40_000_000 for step in range(-20, 20)],
+    "within a second": [step * 7_000 for step in range(-20, 20)],
+    "burst": [*range(-10, 10), 5_000_000, 900_000_000_000],
 }
 
 
@@ -28,29 +28,33 @@ def crowd(offsets):
 
 
 @pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("cuts", CROWDS)
-def test_running_aggregates_equal_brute_force(spark, cuts):
-    ties = CROWDS[cuts][:1] * (30 if cuts == 4 else 1)
-    rows = crowd(CROWDS[cuts] + ties)
+@pytest.mark.parametrize("shape", CROWDS)
+def test_running_aggregates_equal_brute_force(spark, shape):
+    ties = CROWDS[shape][:1] * (30 if shape == "burst" else 1)
+    rows = crowd(CROWDS[shape] + ties)
     table = local_table(spark, rows, SCHEMA).repartition(4, "value")
     groups = OrderedGroups.measure(table, ["key"], "time")
     value = F.col("value")
-    result = groups.after(groups.before(table, a=total(value), b=highest(value)), c=lowest(value))
+    result = groups.running(
+        table, a=before(F.sum, value), b=before(F.max, value), c=after(F.min, value)
+    )
 
     expected = []
     for key, time, own in rows:
         earlier = [v for k, t, v in rows if k == key and t < time]
         later = [v for k, t, v in rows if k == key and t > time]
-        before = (sum(earlier), max(earlier)) if earlier else (None, None)
-        expected.append((key, time, own, *before, min(later, default=None)))
-    assert len(groups.crowded) == cuts
+        so_far = (sum(earlier), max(earlier)) if earlier else (None, None)
+        expected.append((key, time, own, *so_far, min(later, default=None)))
+    assert len(groups.crowded) == (shape != "few")
+    assert len(groups.cuts) >= len(CROWDS[shape]) // 5
+    assert sum(lanes > 1 for lanes in groups.lanes) == (shape == "burst")
     assert as_tuples(result) == sorted(expected, key=lambda row: row[:3])
 
 
 @pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("cuts", CROWDS)
-def test_lags_reach_across_several_blocks(spark, cuts):
-    rows = sorted(crowd(CROWDS[cuts]))
+@pytest.mark.parametrize("shape", CROWDS)
+def test_lags_reach_across_several_blocks(spark, shape):
+    rows = sorted(crowd(CROWDS[shape]))
     table = local_table(spark, rows, SCHEMA)
     names = [f"lag_{offset}" for offset in range(1, 8)]
     result = OrderedGroups.measure(table, ["key"], "time").lags(table, "value", names)
@@ -67,7 +71,8 @@ def test_no_task_gets_most_of_a_crowded_group(spark, seconds_apart):
     rows = spark.range(200_000, numPartitions=32).select(
         F.lit("hot").alias("key"), F.timestamp_seconds(F.col("id") * seconds_apart).alias("time")
     )
-    counted = OrderedGroups.measure(rows, ["key"], "time").before(rows, n=total(F.lit(1)))
+    groups = OrderedGroups.measure(rows, ["key"], "time")
+    counted = groups.running(rows, n=before(F.sum, F.lit(1)))
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
     assert max(size for _, size, _ in tasks) < 70_000

@@ -32,7 +32,13 @@ def test_all_lags_come_from_one_window_over_aggregated_rows(plan_of):
     assert "partial_sum" in plan and "Python" not in plan
 
 
-def test_requested_ranges_are_matched_without_a_join(plan_of):
+def test_a_few_requested_ranges_filter_the_feed_without_a_shuffle(plan_of):
+    plan = plan_of(feed_queries.select_requested_readings)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_many_requested_ranges_are_matched_without_a_join(plan_of):
     assert "Join" not in plan_of(feed_queries.select_requested_readings)
 
 
