@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow import schemas
 from seriesflow.errors import SeriesflowError
-from seriesflow.jobs import chain, eda, etl, features, ingest, predict, refresh, train
+from seriesflow.jobs import (
+    chain,
+    daily_model,
+    eda,
+    etl,
+    exports,
+    features,
+    ingest,
+    predict,
+    refresh,
+    train,
+    views,
+)
 from seriesflow.jobs.maintained_tables import FeatureTables, HourlyTable, LatestReadings
 from seriesflow.models.regressors import FOREST, LINEAR
 from seriesflow.operators import cleaning
@@ -101,6 +113,22 @@ def _predict_best(spark: SparkSession, args: Arguments) -> None:
     predict.preview(scored).show(truncate=False)
 
 
+def _daily_model(spark: SparkSession, args: Arguments) -> None:
+    """Train a linear model on the clean table's daily means, and score every day."""
+    scored = daily_model.run(read_table(spark, args.clean, schemas.CLEAN), args.output)
+    print(f"predictions: {scored.count()} rows")
+
+
+def _export_envelopes(spark: SparkSession, args: Arguments) -> None:
+    """Write flat readings as lines of JSON, one envelope per sensor and day."""
+    exports.write_envelopes(read_table(spark, args.measurements, schemas.MEASUREMENTS), args.output)
+
+
+def _export_vectors(spark: SparkSession, args: Arguments) -> None:
+    """Write model-ready training and test sets from the hourly table."""
+    exports.write_training_sets(read_table(spark, args.hourly, schemas.HOURLY), args.output)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run the whole batch chain, or resume it where it stopped."""
     for stage, counts in chain.run(spark, args.data, args.output, args.stage, args.restart).items():
@@ -148,6 +176,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _show_or_write(all_queries()[args.name](spark, args.data), args.output)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL query over the tables of an output folder, such as pm25_clean."""
+    views.register(spark, args.tables)
+    _show_or_write(spark.sql(args.statement), args.output)
+
+
 def _valid_readings(spark: SparkSession, path: str) -> DataFrame:
     return cleaning.clean(read_table(spark, path, schemas.MEASUREMENTS), "received_at")
 
@@ -177,6 +211,7 @@ _REQUIRED_OPTIONS = {
     "pages": "table of fetched pages",
     "raw": "the raw JSON folder",
     "runs": "table of the runs' settings",
+    "tables": "the output folder of earlier jobs",
     "target": "the maintained table; for features, the folder of its tables",
 }
 
@@ -212,6 +247,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--model-type", default="lr", help="lr (the default) or rf"
     )
     command("predict-best", _predict_best, "features", "models", "metrics", "output")
+    command("daily-model", _daily_model, "clean", "output")
+    command("export-envelopes", _export_envelopes, "measurements", "output")
+    command("export-vectors", _export_vectors, "hourly", "output")
     run = command("run", _run, "data", "output")
     run.add_argument("--stage", choices=chain.STAGES, help="run only this stage")
     run.add_argument("--restart", action="store_true", help="start over instead of resuming")
@@ -227,7 +265,12 @@ def build_parser() -> argparse.ArgumentParser:
     serve.add_argument("kind", choices=MODEL_STREAMS)
     for streaming_command in (poll, watch, stream, serve):
         _add_schedule(streaming_command)
-    _add_queries(command("query", _query, "data"))
+    query = command("query", _query, "data")
+    _add_queries(query)
+    sql = command("sql", _sql, "tables")
+    sql.add_argument("statement")
+    for asking in (query, sql):
+        asking.add_argument("--output", help="write the result here instead of showing its start")
     return parser
 
 
@@ -246,7 +289,6 @@ def _add_schedule(command: argparse.ArgumentParser) -> None:
 def _add_queries(command: argparse.ArgumentParser) -> None:
     queries = all_queries()
     command.add_argument("name", choices=queries, metavar="name")
-    command.add_argument("--output", help="write the result here instead of showing its start")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name:28} {query.__doc__}" for name, query in queries.items())
 

@@ -149,7 +149,7 @@ STREAM_LAG_FEATURES_SQL = LAG_FEATURES_SQL
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend that the stream has kept current."""
     path = _replay_measurements(spark, data_dir, readings.update_daily_trend)
-    return read_table(spark, path, readings.DAILY_TREND)
+    return read_table(spark, path, schemas.DAILY_TREND)
 
 
 STREAM_DAILY_TREND_SQL = DAILY_TREND_SQL

@@ -41,11 +41,21 @@ POLLS = (
 
 # Stored tables.
 CLEAN = "sensor_id string, datetime timestamp, pm25 double, date date"
+QUARANTINE = "file_path string, reason string, body string"
 HOURLY = "sensor_id string, datetime timestamp, hour int, day_of_week int, month int, pm25 double"
 FEATURES = (
     "sensor_id string, datetime timestamp, pm25 double, hour int, day_of_week int, month int, "
     + ", ".join(f"{name} double" for name in LAG_COLUMNS)
 )
+DAILY_TREND = "date date, pm25_avg double, n bigint, pm25_avg_7d double"
+STATISTICS = {
+    "daily_trend": DAILY_TREND,
+    "weekday_stats": (
+        "day_of_week int, n bigint, "
+        "pm25_avg double, pm25_median double, pm25_min double, pm25_max double"
+    ),
+    "weekly_trend": "year int, week_of_year int, pm25_avg double, n bigint",
+}
 METRICS = "model string, rmse double, mae double, r2 double"
 PREDICTIONS = (
     "sensor_id string, datetime timestamp, date date, actual_pm25 double, predicted_pm25 double"

@@ -63,9 +63,12 @@ def land_polls(
         outcomes = poll_operators.outcomes(unseen, fallback, save_empty, lag_hours)
         with cached(outcomes.withColumn("date", date)) as new:
             placed = _with_paths(new, known)
-            land = partial(raw_folder.land, placed.where(F.col("file_path").isNotNull()), raw)
-            in_parallel(spark, [land, partial(log.append, placed, load_id)])
-            _move_cursors(cursor_table(spark, output), new, load_id)
+            raw_folder.land(placed.where(F.col("file_path").isNotNull()), raw)
+            records = [
+                partial(log.append, placed, load_id),
+                partial(_move_cursors, cursor_table(spark, output), new, load_id),
+            ]
+            in_parallel(spark, records)
 
     return for_each_load(polls, apply, checkpoint, every_seconds)
 

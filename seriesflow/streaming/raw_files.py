@@ -27,7 +27,7 @@ def clean_table(spark: SparkSession, output: str) -> AppendTable:
 
 
 def quarantine_table(spark: SparkSession, output: str) -> AppendTable:
-    schema = "file_path string, reason string, body string, load_id string"
+    schema = f"{schemas.QUARANTINE}, load_id string"
     path = Layout(output).quarantine
     return AppendTable(spark, path, schema, partition_by="reason", order_by=["file_path"])
 

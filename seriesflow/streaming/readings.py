@@ -24,7 +24,6 @@ from seriesflow.streaming.runner import for_each_load, start
 SILENCE_HOURS = 24
 
 CLOSED_HOURS = "sensor_id string, datetime timestamp, pm25 double, n bigint"
-DAILY_TREND = "date date, pm25_avg double, n bigint, pm25_avg_7d double"
 SENSOR_STATUS = (
     "sensor_id string, readings bigint, last_datetime timestamp, last_pm25 double, "
     "next_from timestamp, is_silent boolean"

@@ -1,9 +1,12 @@
+import json
+import shlex
+
 import pytest
 
 from seriesflow import cli
 from seriesflow.plans.catalog import all_queries
 from tests import builders
-from tests.builders import at, readings, series
+from tests.builders import at, envelope, readings, series
 
 
 @pytest.fixture
@@ -11,7 +14,8 @@ def run(spark, tmp_path, capsys):
     """Run a command line in which `@` stands for the test's folder; return what it printed."""
 
     def run_command(line, status=0):
-        assert cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()]) == status
+        words = [word.replace("@", f"{tmp_path}/") for word in shlex.split(line)]
+        assert cli.main(words) == status
         printed = capsys.readouterr()
         return printed.out + printed.err
 
@@ -60,6 +64,28 @@ def test_the_incremental_and_streaming_commands(spark, tmp_path, run):
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in tables} == tables
 
 
+def test_the_commands_over_stored_tables(spark, tmp_path, run):
+    days = range(0, 240, 2)
+    builders.write_file(tmp_path / "raw/sensor_a_1.json", envelope("a", readings("a", days)))
+    builders.write_file(tmp_path / "raw/sensor_b_1.json", envelope("b", readings("b", range(34))))
+    assert "no tables" in run("sql --tables @ 'SELECT 1'", status=1)
+    run("etl --raw @raw --output @")
+    run("eda --clean @pm25_clean --output @eda")
+
+    assert "predictions: 10 rows" in run("daily-model --clean @pm25_clean --output @")
+    run("export-vectors --hourly @pm25_hourly --output @vectors")
+    assert spark.read.parquet(str(tmp_path / "vectors/side=train")).count() == 8
+    statement = "SELECT count(*) FROM pm25_clean JOIN daily_trend USING (date) WHERE n > 12"
+    assert "|58 " in run(f"sql --tables @ '{statement}'")
+
+
+def test_envelopes_are_exported(tmp_path, run):
+    builders.deliver(tmp_path / "feed", "measurements", series("a", range(30)))
+    run("export-envelopes --measurements @feed --output @export")
+    texts = [path.read_text() for path in (tmp_path / "export").glob("*.json")]
+    assert sorted(json.loads(line)["count"] for line in "".join(texts).splitlines()) == [6, 24]
+
+
 def test_a_query_is_shown_or_written(spark, tmp_path, run):
     builders.write_feeds(tmp_path, measurements=series("a", range(3)))
     assert "2024-03-08" in run("query daily_trend --data @")

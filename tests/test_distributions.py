@@ -95,6 +95,10 @@ def test_sketches_on_the_feed(spark, data_dir, valid):
     assert_volumes(as_tuples(data_quality.ingest_volume_approx(spark, data_dir)), valid)
 
 
+def test_an_empty_feed_has_an_overall_volume_of_zero(spark):
+    assert as_tuples(distributions.volume_estimates(clean(spark, []))) == [("all", "all", 0, 0, 0)]
+
+
 def test_sketches_beyond_the_size_at_which_they_are_exact(spark):
     readings = spark.range(200_000, numPartitions=5).select(
         (F.col("id") % 40_000).cast("string").alias("sensor_id"),
