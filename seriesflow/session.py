@@ -81,8 +81,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a stored or cached table of short rows, and mark it for broadcast if it is small."""
-    return F.broadcast(keys) if keys.count() <= broadcast_limit(keys.sparkSession) else keys
+    """Count stored or cached short rows; have a join broadcast them if few, else shuffle them."""
+    is_small = keys.count() <= broadcast_limit(keys.sparkSession)
+    return keys.hint("broadcast" if is_small else "merge")
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -146,12 +146,18 @@ class MergeTable(PartitionedTable):
         """
         if not partitions or self.has_applied(load_id):
             return
-        interrupted = self._interrupted_load(allowed=load_id)
+        names = sorted(map(str, partitions))
         own_copy = TemporaryFolder(self.spark, f"{self.path}/{_JOURNAL}")
-        copy_name = interrupted["copy"] if interrupted else self._copy_aside(partitions, own_copy)
-        if not interrupted:
-            self._folder.write_note(_LATEST_LOAD, {"load_id": load_id, "copy": copy_name})
-        self._write(combine(self._read_copy(copy_name)), "dynamic")
+        entry = self._interrupted_load(allowed=load_id)
+        if entry is None:
+            copy_name = self._copy_aside(partitions, own_copy)
+            entry = {"load_id": load_id, "partitions": names, "copy": copy_name}
+            self._folder.write_note(_LATEST_LOAD, entry)
+        elif entry["partitions"] != names:
+            raise TableStateError(
+                f"load {load_id!r} of {self.path} was interrupted; complete it with the same rows"
+            )
+        self._write(combine(self._read_copy(entry["copy"])), "dynamic")
         self._folder.touch(self._receipt(load_id))
         own_copy.remove()
 

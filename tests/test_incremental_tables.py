@@ -60,6 +60,16 @@ def test_no_other_change_is_allowed_while_a_merge_is_unfinished(table):
         table.replace([MONDAY], table.read([]))
 
 
+def test_an_unfinished_merge_cannot_go_on_into_partitions_that_it_has_not_copied(table):
+    with pytest.raises(Stop), stop_after_write(table.path):
+        add_increment(table)
+    other_rows = local_table(table.spark, [("z", 9, MONDAY)], SCHEMA)
+    with pytest.raises(TableStateError, match="same rows"):
+        table.upsert(other_rows, ["key"], "load/1", [MONDAY])
+    add_increment(table)
+    assert as_tuples(table.read()) == MERGED
+
+
 def test_replacing_empties_the_partitions_without_new_rows(spark, table):
     table.replace([TUESDAY, WEDNESDAY], local_table(spark, [("z", 9, WEDNESDAY)], SCHEMA))
     assert as_tuples(table.read()) == [("a", 1, MONDAY), ("z", 9, WEDNESDAY)]
