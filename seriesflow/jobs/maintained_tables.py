@@ -198,8 +198,10 @@ class FeatureTables:
         context = stored.join(broadcast_if_small(days), list(_SENSOR_DAY), "left_semi")
         with_lags = lags.series_window().rowsBetween(-schemas.LAG_COUNT, 0)
         is_affected = F.max(F.col("load_id") == load_id).over(with_lags).alias("is_affected")
-        affected = lags.row_lags(context, F.col("date"), is_affected).where("is_affected")
-        with cached(affected.drop("is_affected").withColumn("load_id", F.lit(load_id))) as rows:
+        # Only the narrow hours are cached; the wide feature rows go straight to their table.
+        with cached(context.select(*READING_KEY, "pm25", "date", is_affected)) as hours:
+            rows = lags.row_lags(hours, F.col("date"), F.col("is_affected")).where("is_affected")
+            rows = rows.drop("is_affected").withColumn("load_id", F.lit(load_id))
             dates = self.features.partitions_of(rows)
             self.features.upsert(rows, READING_KEY, load_id, dates)
         return dates

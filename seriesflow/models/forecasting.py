@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions import utc
+from seriesflow.functions import metrics, utc
 from seriesflow.models import regressors
+from seriesflow.operators.split import Split
 from seriesflow.schemas import CALENDAR_COLUMNS, LAG_COLUMNS, LAG_COUNT
 
 HORIZON_HOURS = 24
@@ -61,3 +62,35 @@ def forecast(model: PipelineModel, recent: DataFrame, hours: int = HORIZON_HOURS
     return recent.select("sensor_id", "recent", estimates).select(
         "sensor_id", step.alias("step"), _hour_after(step).alias("datetime"), regressors.PREDICTION
     )
+
+
+def errors_by_step(
+    model: PipelineModel, totals: DataFrame, split: Split, hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """How the forecast's error grows with each `step`, next to that of repeating the last value.
+
+    A forecast starts from every hour of the test period, and is scored on the `n` hours that came.
+    """
+    series = Window.partitionBy("sensor_id").orderBy(utc.hour_number("datetime"))
+    listed = F.collect_list(F.struct("datetime", "pm25_sum", "n"))
+    origins = totals.withColumns(
+        {
+            "recent": F.reverse(listed.over(series.rowsBetween(1 - LAG_COUNT, 0))),
+            "upcoming": listed.over(series.rangeBetween(1, hours)),
+        }
+    )
+    step = (utc.hour_number("target.datetime") - utc.hour_number("datetime")).cast("int")
+    actual, estimate = F.col("target.pm25_sum") / F.col("target.n"), F.get("estimates", step - 1)
+    return (
+        split.test(origins)
+        .where(F.size("recent") == LAG_COUNT)
+        .withColumn("estimates", _next_values(model, hours))
+        .withColumn("target", F.explode("upcoming"))
+        .groupBy(step.alias("step"))
+        .agg(
+            F.count("*").alias("n"),
+            metrics.rmse(actual, estimate).alias("rmse"),
+            metrics.mae(actual, estimate).alias("mae"),
+            metrics.rmse(actual, F.col("pm25_sum") / F.col("n")).alias("last_value_rmse"),
+        )
+    )

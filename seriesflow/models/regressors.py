@@ -47,10 +47,12 @@ TOP_INPUTS = 10
 _VECTOR = "input_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
 
-# Every task of a forest shuffles a histogram for each open node, so its rows should be many.
-_FOREST_TASK_ROWS = range(2_000, 2_000_000)
+# A forest's tasks share the rows, but each adds a whole set of histograms to the shuffle. So their
+# number grows with the square root of the rows, until a task holds as many as it can cache.
+_FOREST_ONE_TASK_ROWS = 200
+_FOREST_MOST_TASK_ROWS = 2_000_000
 # The histograms of one pass: more of them mean fewer passes, but also more cache misses.
-_FOREST_HISTOGRAM_MB = 128
+_FOREST_HISTOGRAM_MB = 64
 
 
 def model_name(alias: str) -> str:
@@ -123,8 +125,8 @@ def _arranged(train: DataFrame) -> DataFrame:
     """
     rows = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
-    fewest = math.ceil(rows / _FOREST_TASK_ROWS.stop)
-    tasks = max(1, fewest, min(cores, rows // _FOREST_TASK_ROWS.start))
+    balanced = min(cores, math.isqrt(rows // _FOREST_ONE_TASK_ROWS))
+    tasks = max(1, balanced, math.ceil(rows / _FOREST_MOST_TASK_ROWS))
     level = F.floor(3 * F.log2(2 * F.col("lag_1") + F.col("lag_2") + F.col("lag_3")))
     key = ["sensor_id", "datetime"]
     return train.repartition(tasks, *key).sortWithinPartitions(
@@ -180,9 +182,13 @@ def linear_terms(model: PipelineModel) -> dict[str, float]:
     return {"intercept": regression.intercept, **dict(coefficients)}
 
 
-def top_inputs(spark: SparkSession, forest: PipelineModel, count: int = TOP_INPUTS) -> DataFrame:
-    """The inputs with the greatest share of the forest's variance reduction."""
+def ranked_inputs(forest: PipelineModel, count: int = TOP_INPUTS) -> list[tuple[str, float]]:
+    """The inputs with the greatest share of the forest's variance reduction, and that share."""
     shares = zip(inputs_of(forest), forest.stages[-1].featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda entry: -entry[1])[:count]
-    rows = [(rank, *entry) for rank, entry in enumerate(ranked, 1)]
+    return sorted(shares, key=lambda entry: -entry[1])[:count]
+
+
+def top_inputs(spark: SparkSession, forest: PipelineModel, count: int = TOP_INPUTS) -> DataFrame:
+    """`ranked_inputs` as a table."""
+    rows = [(rank, *entry) for rank, entry in enumerate(ranked_inputs(forest, count), 1)]
     return local_table(spark, rows, "rank_no int, feature string, importance double")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.jobs import daily_model as daily_model_job
 from seriesflow.models import evaluation, forecasting, per_sensor, regressors, tuning
 from seriesflow.operators import lags, rollups
-from seriesflow.operators.split import find_split
+from seriesflow.operators.split import Split, find_split
 from seriesflow.plans import shared_sql as sql
 from seriesflow.plans.inputs import split_features, stored_hours, valid_readings
 from seriesflow.sources.storage import work_folder
@@ -91,9 +92,20 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.forest_sizes(split.train(features))
 
 
-def forecast_24_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's next 24 hours, from the linear model fed with its own estimates."""
+def _forecaster(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, Split]:
+    """The linear model, the hourly totals that it continues, and its split."""
     totals = materialize(rollups.hourly_totals(valid_readings(spark, data_dir)), "hourly")
     features = lags.row_lags(rollups.hourly_means(totals))
-    model = regressors.fit_linear(find_split(features).require_both_sides().train(features))
+    split = find_split(features).require_both_sides()
+    return regressors.fit_linear(split.train(features)), totals, split
+
+
+def forecast_24_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's next 24 hours, from the linear model fed with its own estimates."""
+    model, totals, _ = _forecaster(spark, data_dir)
     return forecasting.forecast(model, forecasting.recent_hours(totals))
+
+
+def forecast_errors_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead the 24-hour forecast can be trusted, judged on the test period."""
+    return forecasting.errors_by_step(*_forecaster(spark, data_dir))

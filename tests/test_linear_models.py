@@ -131,6 +131,33 @@ def test_forecast_feeds_on_its_own_estimates(spark, data_dir, valid, model):
     assert_same_rows(model_queries.forecast_24_hours(spark, data_dir), expected, TOLERANCE)
 
 
+def test_forecast_errors_by_step(spark, tmp_path):
+    rows = [
+        *builders.series("a", [*range(60), 60.5, 61, 64, 83, 88]),
+        *builders.series(None, [*range(38, 63), 62, 66]),
+        builders.measurement("a", builders.at(65), -999.0),
+    ]
+    valid = brute_force.valid(rows)
+    train, test = brute_force.split(brute_force.features(valid))
+    hours = brute_force.means(valid)
+    forecasts = [
+        brute_force.forecasts(Ridge(train), known, 24).assign(last=origin.pm25)
+        for origin in hours[hours.datetime >= test.datetime.min()].itertuples()
+        if len(known := hours.query("sensor_id == @origin.sensor_id").loc[: origin.Index]) >= 24
+    ]
+    expected = pd.DataFrame(
+        {
+            "step": step,
+            "n": len(scored),
+            **scores(scored.pm25, scored.predicted_pm25),
+            "last_value_rmse": scores(scored.pm25, scored["last"])["rmse"],
+        }
+        for step, scored in pd.concat(forecasts).merge(hours).groupby("step")
+    ).drop(columns="r2")
+    folder = builders.write_feeds(tmp_path, measurements=rows)
+    assert_same_rows(model_queries.forecast_errors_by_step(spark, folder), expected, TOLERANCE)
+
+
 def test_streamed_forecasts(spark, data_dir, valid, model):
     expected = brute_force.forecasts(model, valid, 1).drop(columns="step")
     assert_same_rows(streams.stream_next_hour_forecast(spark, data_dir), expected, TOLERANCE)

@@ -3,7 +3,12 @@ from unittest import mock
 import pytest
 
 from seriesflow.errors import InvalidSettingError
-from seriesflow.session import broadcast_if_small, default_settings, in_parallel
+from seriesflow.session import (
+    BROADCAST_ROWS_SETTING,
+    broadcast_if_small,
+    default_settings,
+    in_parallel,
+)
 from seriesflow.sources.storage import work_folder
 
 
@@ -21,10 +26,11 @@ def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     assert finished == [5]
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_a_table_beyond_the_limit_is_not_broadcast(spark):
-    keys = spark.range(3)
-    assert broadcast_if_small(keys) is keys
+@pytest.mark.parametrize(("rows", "join"), [(3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_table_beyond_the_limit_is_not_broadcast(spark, capsys, rows, join):
+    with default_settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        spark.range(9).join(broadcast_if_small(spark.range(rows)), "id").explain()
+    assert join in capsys.readouterr().out
 
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):

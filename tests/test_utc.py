@@ -22,7 +22,7 @@ PARSED = {
     # The session's zone skips this time of day.
     "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     **dict.fromkeys([None, "", "n/a", "10:00:00", "2024", "2024-3-5"]),
-    **dict.fromkeys(["2024-02-30T10:00:00Z", "2024-03-05T25:00"]),
+    **dict.fromkeys(["2024-02-30T10:00:00Z", "2024-03-05T25:00", "0000-01-01T00:00:00Z"]),
 }
 
 
