@@ -22,12 +22,13 @@ def write_envelopes(
 
 def write_training_sets(hourly: DataFrame, path: str) -> DataFrame:
     """Overwrite `path` with the gap-free feature rows as label and vector, one folder per side."""
-    features = lags.gap_free_lags(hourly)
-    vectors = features.select(
-        "sensor_id",
-        "datetime",
-        F.col("pm25").alias("label"),
-        F.array(*schemas.HOURLY_INPUTS).alias("features"),
-        find_split(features).side().alias("side"),
-    )
-    return write_table(vectors, path, ["side"])
+    with lags.cached_series(hourly, "pm25") as series:
+        features = lags.gap_free_lags(series)
+        vectors = features.select(
+            "sensor_id",
+            "datetime",
+            F.col("pm25").alias("label"),
+            F.array(*schemas.HOURLY_INPUTS).alias("features"),
+            find_split(features).side().alias("side"),
+        )
+        return write_table(vectors, path, ["side"])

@@ -6,6 +6,8 @@ rows a year to its window. Only `reading_lags` has to split long series.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from seriesflow.functions import metrics, utc
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.operators.ordered_groups import OrderedGroups
 from seriesflow.schemas import LAG_COLUMNS, LAG_COUNT
+from seriesflow.session import cached
 
 
 def series_window(time: str = "datetime") -> WindowSpec:
@@ -20,6 +23,15 @@ def series_window(time: str = "datetime") -> WindowSpec:
     return Window.partitionBy("sensor_id").orderBy(time)
 
 
+def cached_series(hourly: DataFrame, *values: str) -> AbstractContextManager[DataFrame]:
+    """Cache hourly `values` by sensor and in time order, for work that passes over them repeatedly.
+
+    Lagging them then takes no shuffle and no sort, and costs less than keeping 24 copies of each.
+    """
+    narrow = hourly.select(*READING_KEY, *values)
+    return cached(narrow.repartition("sensor_id").sortWithinPartitions(*READING_KEY))
+
+
 def hours_since_row(offset: int) -> Column:
     """Hours between an hourly row and the sensor's row `offset` places earlier."""
     earlier = F.lag("datetime", offset).over(series_window())

@@ -8,7 +8,7 @@ from seriesflow.jobs import exports
 from seriesflow.operators import lags, rollups
 from seriesflow.operators.split import describe_split
 from seriesflow.plans import shared_sql as sql
-from seriesflow.plans.inputs import hourly_rows, stored_hours, valid_readings
+from seriesflow.plans.inputs import hourly_rows, valid_readings
 from seriesflow.schemas import LAG_COLUMNS
 from seriesflow.sources.storage import work_folder
 
@@ -84,7 +84,7 @@ FROM range(1, 25) AS every_lag(lag_hours) LEFT JOIN paired USING (lag_hours) GRO
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written training and test sets: gap-free rows as a label and a vector of 27 inputs."""
-    hourly = stored_hours(spark, data_dir)
+    hourly = hourly_rows(spark, data_dir)
     return exports.write_training_sets(hourly, work_folder(spark, "training-sets"))
 
 

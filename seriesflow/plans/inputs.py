@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.jobs.layout import Layout
@@ -9,7 +12,7 @@ from seriesflow.operators import cleaning, lags, rollups
 from seriesflow.operators.split import Split, find_split
 from seriesflow.sources import feeds
 from seriesflow.sources.storage import work_folder
-from seriesflow.sources.tables import materialize, write_table
+from seriesflow.sources.tables import write_table
 
 
 def new_layout(spark: SparkSession, label: str) -> Layout:
@@ -25,10 +28,9 @@ def hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.hourly(valid_readings(spark, data_dir))
 
 
-def stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly means, computed once for queries that pass over them several times."""
-    means = hourly_rows(spark, data_dir).select("sensor_id", "datetime", "pm25")
-    return materialize(means, "hourly")
+def cached_hours(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """The hourly means, computed once for the length of a block."""
+    return lags.cached_series(hourly_rows(spark, data_dir), "pm25")
 
 
 def with_feature_table(spark: SparkSession, data_dir: str, label: str) -> Layout:
@@ -38,10 +40,9 @@ def with_feature_table(spark: SparkSession, data_dir: str, label: str) -> Layout
     return layout
 
 
-def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
-    """The feature rows of the flat feed and their chronological split.
-
-    Only the hourly means are stored: lagging them anew costs less than writing 24 copies of each.
-    """
-    rows = lags.row_lags(stored_hours(spark, data_dir))
-    return rows, find_split(rows)
+@contextmanager
+def split_features(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, Split]]:
+    """The feature rows over `cached_hours`, and their chronological split."""
+    with cached_hours(spark, data_dir) as hourly:
+        rows = lags.row_lags(hourly)
+        yield rows, find_split(rows)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,15 @@ from seriesflow.models import evaluation, forecasting, per_sensor, regressors, t
 from seriesflow.operators import lags, rollups
 from seriesflow.operators.split import Split, find_split
 from seriesflow.plans import shared_sql as sql
-from seriesflow.plans.inputs import split_features, stored_hours, valid_readings
+from seriesflow.plans.inputs import cached_hours, split_features, valid_readings
 from seriesflow.sources.storage import work_folder
-from seriesflow.sources.tables import local_table, materialize, write_table
+from seriesflow.sources.tables import local_table, materialize
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of simple forecasts: the bar that a trained model must clear."""
-    return evaluation.baselines(*split_features(spark, data_dir))
+    with split_features(spark, data_dir) as (features, split):
+        return materialize(evaluation.baselines(features, split), "baselines")
 
 
 BASELINE_METRICS_SQL = f"""
@@ -41,18 +45,18 @@ FROM errors GROUP BY model
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's published intercept and 27 coefficients; none without training rows."""
-    features, split = split_features(spark, data_dir)
     terms = {}
-    if split.train_rows:
-        terms = regressors.linear_terms(regressors.fit_linear(split.train(features)))
+    with split_features(spark, data_dir) as (features, split):
+        if split.train_rows:
+            terms = regressors.linear_terms(regressors.fit_linear(split.train(features)))
     table = local_table(spark, terms.items(), "term string, coefficient double")
-    return write_table(table.coalesce(1), work_folder(spark, "coefficients"))
+    return materialize(table.coalesce(1), "coefficients")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten inputs that matter most to the random forest."""
-    features, split = split_features(spark, data_dir)
-    forest = regressors.fit_forest(split.require_both_sides().train(features))
+    with split_features(spark, data_dir) as (features, split):
+        forest = regressors.fit_forest(split.require_both_sides().train(features))
     return regressors.top_inputs(spark, forest)
 
 
@@ -63,49 +67,56 @@ def daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of one stored linear model per sensor."""
-    hourly = stored_hours(spark, data_dir)
-    models = write_table(per_sensor.fit(hourly), work_folder(spark, "sensor-models"))
-    return per_sensor.evaluate(models, hourly)
+    with cached_hours(spark, data_dir) as hourly:
+        models = materialize(per_sensor.fit(hourly), "sensor-models")
+        return materialize(per_sensor.evaluate(models, hourly), "sensor-metrics")
 
 
 def errors_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared linear model's test error for each sensor."""
-    features, split = split_features(spark, data_dir)
-    model = regressors.fit_linear(split.require_both_sides().train(features))
-    return evaluation.errors_by_sensor(model, split.test(features))
+    with split_features(spark, data_dir) as (features, split):
+        model = regressors.fit_linear(split.require_both_sides().train(features))
+        return materialize(evaluation.errors_by_sensor(model, split.test(features)), "errors")
 
 
 def backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the linear model would have done had it been retrained at the start of every month."""
-    return evaluation.monthly_backtest(lags.row_lags(stored_hours(spark, data_dir)))
+    with cached_hours(spark, data_dir) as hourly:
+        return materialize(evaluation.monthly_backtest(lags.row_lags(hourly)), "backtest")
 
 
 def tune_linear_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's validation error for four penalties."""
-    features, split = split_features(spark, data_dir)
-    return tuning.linear_penalties(split.train(features))
+    with split_features(spark, data_dir) as (features, split):
+        return materialize(tuning.linear_penalties(split.train(features)), "penalties")
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the standard forest and of three smaller ones."""
-    features, split = split_features(spark, data_dir)
-    return tuning.forest_sizes(split.train(features))
+    with split_features(spark, data_dir) as (features, split):
+        return materialize(tuning.forest_sizes(split.train(features)), "forest-sizes")
 
 
-def _forecaster(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, Split]:
+@contextmanager
+def _forecaster(
+    spark: SparkSession, data_dir: str
+) -> Iterator[tuple[PipelineModel, DataFrame, Split]]:
     """The linear model, the hourly totals that it continues, and its split."""
-    totals = materialize(rollups.hourly_totals(valid_readings(spark, data_dir)), "hourly")
-    features = lags.row_lags(rollups.hourly_means(totals))
-    split = find_split(features).require_both_sides()
-    return regressors.fit_linear(split.train(features)), totals, split
+    hourly = rollups.hourly_totals(valid_readings(spark, data_dir))
+    with lags.cached_series(hourly, "pm25_sum", "n") as totals:
+        features = lags.row_lags(rollups.hourly_means(totals))
+        split = find_split(features).require_both_sides()
+        yield regressors.fit_linear(split.train(features)), totals, split
 
 
 def forecast_24_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's next 24 hours, from the linear model fed with its own estimates."""
-    model, totals, _ = _forecaster(spark, data_dir)
-    return forecasting.forecast(model, forecasting.recent_hours(totals))
+    with _forecaster(spark, data_dir) as (model, totals, _):
+        recent = forecasting.recent_hours(totals)
+        return materialize(forecasting.forecast(model, recent), "forecasts")
 
 
 def forecast_errors_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead the 24-hour forecast can be trusted, judged on the test period."""
-    return forecasting.errors_by_step(*_forecaster(spark, data_dir))
+    with _forecaster(spark, data_dir) as (model, totals, split):
+        return materialize(forecasting.errors_by_step(model, totals, split), "forecast-errors")

@@ -42,8 +42,8 @@ def _replay_measurements(
 
 
 def _saved_linear_model(spark: SparkSession, data_dir: str) -> str:
-    features, split = split_features(spark, data_dir)
-    model = regressors.fit_linear(split.require_both_sides().train(features))
+    with split_features(spark, data_dir) as (features, split):
+        model = regressors.fit_linear(split.require_both_sides().train(features))
     path = work_folder(spark, "linear-model")
     train.save_model(spark, model, split, path)
     return path

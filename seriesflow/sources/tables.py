@@ -60,7 +60,7 @@ def write_by_date(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into the shared work folder, for plans that read them repeatedly."""
+    """Compute `rows` now into a new table in the shared work folder, which cuts their lineage."""
     return write_table(rows, work_folder(rows.sparkSession, label))
 
 

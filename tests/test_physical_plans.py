@@ -2,7 +2,7 @@
 
 import pytest
 
-from seriesflow.plans import feature_queries, feed_queries, landing_folder, statistics
+from seriesflow.plans import feature_queries, feed_queries, inputs, landing_folder, statistics
 from seriesflow.session import default_settings
 
 
@@ -32,6 +32,13 @@ def test_all_lags_come_from_one_window_over_aggregated_rows(plan_of):
     assert "partial_sum" in plan and "Python" not in plan
 
 
+def test_further_passes_over_the_features_neither_shuffle_nor_sort(spark, data_dir, plan_of):
+    with inputs.split_features(spark, data_dir) as (features, _):
+        above_cache, _ = plan_of(lambda *_: features).split("InMemoryTableScan", 1)
+    assert "Window" in above_cache
+    assert "Exchange" not in above_cache and "Sort" not in above_cache
+
+
 def test_a_few_requested_ranges_filter_the_feed_without_a_shuffle(plan_of):
     plan = plan_of(feed_queries.select_requested_readings)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
