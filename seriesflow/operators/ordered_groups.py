@@ -29,6 +29,8 @@ DEFAULT_CROWDED_ROWS = 100_000
 _SAMPLES_PER_CROWD = 100
 _SAMPLES_PER_BLOCK = 5
 _MOST_BLOCKS = 8_192
+# All groups share the cuts. One that these would shred into a few rows per block stays whole.
+_MOST_BLOCKS_PER_SAMPLE = 10
 # Only so many groups are cut. Each of the others holds less than this fraction of all rows.
 _MOST_CROWDED_GROUPS = 2_048
 
@@ -90,13 +92,14 @@ class OrderedGroups:
             sizes = dict(large.orderBy(F.desc("count"), "group").take(_MOST_CROWDED_GROUPS))
             if not sizes:
                 return cls(tuple(keys), time)
-            blocks = min(math.ceil(sum(sizes.values()) / _SAMPLES_PER_BLOCK), _MOST_BLOCKS)
+            blocks = min(math.ceil(max(sizes.values()) / _SAMPLES_PER_BLOCK), _MOST_BLOCKS)
+            crowded = [group for group, n in sizes.items() if blocks <= n * _MOST_BLOCKS_PER_SAMPLE]
             shares = [step / blocks for step in range(blocks + 1)]
             quantiles = F.percentile_approx("micros", shares, 10 * blocks)
-            found = Counter(sample.where(F.col("group").isin(*sizes)).agg(quantiles).first()[0])
+            found = Counter(sample.where(F.col("group").isin(crowded)).agg(quantiles).first()[0])
         cuts = sorted({*found, *(micros + 1 for micros, repeats in found.items() if repeats > 1)})
         lanes = [1, *(found.get(micros, 1) for micros in cuts)]
-        return cls(tuple(keys), time, tuple(sizes), tuple(cuts), tuple(lanes))
+        return cls(tuple(keys), time, tuple(crowded), tuple(cuts), tuple(lanes))
 
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add aggregates over the rows `before` or `after` each row."""

@@ -66,6 +66,17 @@ def test_lags_reach_across_several_blocks(spark, shape):
     assert as_tuples(result) == expected
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_a_small_crowd_next_to_a_huge_one_stays_whole(spark):
+    rows = spark.range(2_000).select(
+        (F.col("id") % 200 == 0).alias("key"), F.timestamp_seconds("id").alias("time")
+    )
+    groups = OrderedGroups.measure(rows, ["key"], "time")
+    counted = groups.running(rows, n=before(F.sum, F.lit(1)))
+    assert len(groups.crowded) == 1
+    assert as_tuples(counted.groupBy("key").max("n")) == [(False, 1_989), (True, 9)]
+
+
 @pytest.mark.parametrize("seconds_apart", [60, 0])
 def test_no_task_gets_most_of_a_crowded_group(spark, seconds_apart):
     rows = spark.range(200_000, numPartitions=32).select(
