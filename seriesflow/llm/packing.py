@@ -11,7 +11,7 @@ Only a census of sizes, with at most two rows per possible length, reaches the c
 from __future__ import annotations
 
 import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
@@ -81,10 +81,10 @@ def pack_pieces(
             break
         if max(waiting) > capacity:
             raise InvalidSettingError(f"a piece of {max(waiting)} does not fit into {capacity}")
-        routes, opening_ranks = _plan_ranges(waiting, gaps, capacity, range_pieces)
+        routes, openings = _plan_ranges(waiting, gaps, capacity)
         useful = state.where(F.col("size") >= min(waiting))
         ranged = _with_range(useful, routes, range_pieces, salt=len(placed))
-        sweep = _range_sweep(capacity, last_opening_range=(opening_ranks - 1) // range_pieces)
+        sweep = _range_sweep(capacity, range_pieces, openings)
         swept = ranged.where("range IS NOT NULL").groupBy("range").applyInArrow(sweep, _STATE)
         state = materialize(swept.union(ranged.where("range IS NULL").drop("range")), "packing")
         placed.append(state.where("offset IS NOT NULL"))
@@ -146,97 +146,112 @@ def _with_range(state: DataFrame, routes: list[_Route], range_pieces: int, salt:
     )
 
 
-def _plan_ranges(
-    waiting: Mapping[int, int], gaps: Mapping[int, int], capacity: int, range_pieces: int
-) -> tuple[list[_Route], int]:
-    """Routes for all pieces and the gaps they need, and how many pieces may open new sequences.
-
-    Long pieces open sequences and leave gaps. The shortest ones are held back for these, as far as
-    the gaps can be expected to take them.
-    """
-    routes, rank, opening_ranks = [], 0, 1
-    unclaimed, gap_sizes = dict(gaps), sorted(gaps)
-    shortest = min(waiting)
-    last_range_start = (sum(waiting.values()) - 1) // range_pieces * range_pieces
-    # The volume of the pieces still to come, less that of the useful gaps left by earlier ones.
-    surplus = float(sum(size * count for size, count in waiting.items()))
+class _GapCounts:
+    """How many gaps there are of each size."""
 
-    def cost(size: int, gap: int) -> float:
-        rest = gap % size
-        return size + (rest / (gap // size) if rest >= shortest else 0)
+    def __init__(self, counts: Mapping[int, int]) -> None:
+        self.counts = Counter(counts)
+        self._sizes = sorted(counts)
 
-    for size, count in sorted(waiting.items(), reverse=True):
-        routes.append(_Route(False, size, 0.0, 1.0, rank, count))
-        end = rank + count
-        while rank < end and (at := bisect.bisect_left(gap_sizes, size)) < len(gap_sizes):
-            gap = gap_sizes[at]
-            # No range follows the last, so that one may claim more gaps than it is likely to need.
-            per_gap = 1 if rank >= last_range_start else gap // size
-            claimed = min(unclaimed[gap], -((rank - end) // per_gap))
-            served = min(claimed * per_gap, end - rank)
-            high = unclaimed[gap] / gaps[gap]
-            unclaimed[gap] -= claimed
-            routes.append(_Route(True, gap, unclaimed[gap] / gaps[gap], high, rank, served))
-            if not unclaimed[gap]:
-                del gap_sizes[at]
-            rank, surplus = rank + served, surplus - served * cost(size, gap)
-        if surplus > 0:
-            opening_ranks = min(end, rank + int(surplus / cost(size, capacity)) + 1)
-        rank, surplus = end, surplus - (end - rank) * cost(size, capacity)
-    return routes, opening_ranks
-
-
-class _Gaps:
-    """The open sequences of one range, by the room that they have left."""
-
-    def __init__(self) -> None:
-        self._sizes: list[int] = []
-        self._sequences: dict[int, list[int]] = defaultdict(list)
-
-    def add(self, size: int, sequence_id: int) -> None:
-        if size:
-            if not self._sequences[size]:
+    def add(self, size: int, count: int) -> None:
+        if size and count:
+            if not self.counts[size]:
                 bisect.insort(self._sizes, size)
-            self._sequences[size].append(sequence_id)
+            self.counts[size] += count
 
-    def take_successor(self, length: int) -> tuple[int, int] | None:
-        """Remove and return the smallest gap that holds `length`, with its sequence."""
+    def remove(self, size: int, count: int) -> None:
+        self.counts[size] -= count
+        if not self.counts[size]:
+            del self._sizes[bisect.bisect_left(self._sizes, size)]
+
+    def successor(self, length: int) -> int | None:
+        """The size of the smallest gap that holds `length`."""
         at = bisect.bisect_left(self._sizes, length)
-        if at == len(self._sizes):
-            return None
-        size = self._sizes[at]
-        if len(self._sequences[size]) == 1:
-            del self._sizes[at]
-        return size, self._sequences[size].pop()
+        return self._sizes[at] if at < len(self._sizes) else None
+
+
+def _plan_ranges(
+    waiting: Mapping[int, int], gaps: Mapping[int, int], capacity: int
+) -> tuple[list[_Route], list[tuple[int, int]]]:
+    """Routes for the pieces and their gaps, and how many sequences may open up to each rank.
 
-    def __iter__(self) -> Iterator[tuple[int, int]]:
-        return ((size, found) for size in self._sizes for found in self._sequences[size])
+    Pieces for which no gap exists yet get no new sequence either, as long as the gaps that this
+    superstep will leave can hold them in the next.
+    """
+    routes, openings, rank, opened = [], [(0, 0)], 0, 0
+    present, coming = _GapCounts(gaps), _GapCounts({})
+    for size, count in sorted(waiting.items(), reverse=True):
+        routes.append(_Route(False, size, 0.0, 1.0, rank, count))
+        while count:
+            source = next((pool for pool in (present, coming) if pool.successor(size)), None)
+            room = source.successor(size) if source else capacity
+            per_gap = room // size
+            served = min(count, source.counts[room] * per_gap) if source else count
+            filled, stragglers = divmod(served, per_gap)
+            used = filled + bool(stragglers)
+            if source is present:
+                low, high = present.counts[room] - used, present.counts[room]
+                routes.append(_Route(True, room, low / gaps[room], high / gaps[room], rank, served))
+            if source:
+                source.remove(room, used)
+            else:
+                opened += used
+            coming.add(room % size, filled)
+            coming.add(room - stragglers * size, used - filled)
+            rank, count = rank + served, count - served
+            openings.append((rank, opened))
+    return routes, openings
 
 
-def _range_sweep(capacity: int, last_opening_range: int) -> Callable[[pa.Table], pa.Table]:
+def _range_sweep(
+    capacity: int, range_pieces: int, openings: list[tuple[int, int]]
+) -> Callable[[pa.Table], pa.Table]:
     names = ["piece_key", "size", "sequence_id", "offset"]
+    ranks, opened = np.array(openings).T
 
     def sweep(rows: pa.Table) -> pa.Table:
-        may_open = rows["range"][0].as_py() <= last_opening_range
+        first_rank = rows["range"][0].as_py() * range_pieces
+        n_pieces = len(rows) - rows["piece_key"].null_count
+        own_ranks = np.linspace(first_rank, min(first_rank + range_pieces, ranks[-1]), n_pieces + 1)
+        # A sole range has no other to wait for, so each of its pieces may open a sequence.
+        is_sole = ranks[-1] <= range_pieces
+        allowed = own_ranks if is_sole else np.ceil(np.interp(own_ranks, ranks, opened))
         # Nulls sort last, so at each size the gaps come before the pieces.
         order = [("size", "descending"), ("sequence_id", "ascending"), ("piece_key", "ascending")]
-        ranked = rows.sort_by(order).select(names[:3]).to_pydict()
-        gaps, results = _Gaps(), []
-        for piece_key, size, sequence_id in zip(*ranked.values()):
-            if piece_key is None:
-                gaps.add(size, sequence_id)
-            elif found := gaps.take_successor(size) or may_open and (capacity, piece_key):
-                room, sequence_id = found
-                results.append((piece_key, size, sequence_id, capacity - room))
-                gaps.add(room - size, sequence_id)
-            else:
-                results.append((piece_key, size, None, None))
-        results += [(None, size, sequence_id, None) for size, sequence_id in gaps]
-        return pa.table([pa.array(column, pa.int64()) for column in zip(*results)], names=names)
+        ranked = zip(*rows.sort_by(order).select(names[:3]).to_pydict().values())
+        results = zip(*_best_fit(ranked, capacity, iter(np.diff(allowed).tolist())))
+        return pa.table([pa.array(column, pa.int64()) for column in results], names=names)
 
     return sweep
 
 
+def _best_fit(ranked: Iterable[tuple], capacity: int, grants: Iterator[float]) -> Iterator[tuple]:
+    """Sweep gaps and pieces by descending size, and yield the rows of the next state.
+
+    With each piece, the next of `grants` adds to the number of sequences that may be opened.
+    """
+    gaps, sequences, quota = _GapCounts({}), defaultdict(list), 0
+    for piece_key, size, sequence_id in ranked:
+        quota += 0 if piece_key is None else next(grants)
+        if piece_key is None:
+            left = size
+        elif room := gaps.successor(size):
+            gaps.remove(room, 1)
+            sequence_id, left = sequences[room].pop(), room - size
+            yield piece_key, size, sequence_id, capacity - room
+        elif quota > 0:
+            sequence_id, left, quota = piece_key, capacity - size, quota - 1
+            yield piece_key, size, sequence_id, 0
+        else:
+            left = 0
+            yield piece_key, size, None, None
+        if left:
+            gaps.add(left, 1)
+            sequences[left].append(sequence_id)
+    for size, open_ones in sequences.items():
+        yield from ((None, size, sequence_id, None) for sequence_id in open_ones)
+
+
 def _cut(
     tokenizer: SharedTokenizer,
     end_id: int,
