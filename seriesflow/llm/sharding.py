@@ -26,6 +26,8 @@ from seriesflow.sources.tables import materialize, write_table
 LOADS = ("n_bytes", "n_tokens", "n_rows")
 # How much each load counts in the dot product. Where not all can be even, bytes prevail.
 PRIORITIES = (16.0, 1.0, 1.0)
+# The share of a shard's bytes that may be traded for evener tokens and rows.
+BYTE_SLACK = 0.005
 LANE_GROUPS = 50_000
 # A group is heavy above this share of one shard in any load. So there are at most 3 * 64 per shard.
 HEAVY_SHARE = 1 / 64
@@ -76,7 +78,8 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
 
 
 def _lane_packer(capacity: np.ndarray, residual: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    proportions = residual / np.maximum(residual.sum(axis=0), np.finfo(float).tiny)
+    room = np.maximum(residual, 0)
+    proportions = room / np.maximum(room.sum(axis=0), np.finfo(float).tiny)
 
     def pack_lane(groups: pa.Table) -> pa.Table:
         return _place(groups, capacity, proportions * _shares(groups, capacity).sum(axis=0))
@@ -89,12 +92,18 @@ def _shares(groups: pa.Table, capacity: np.ndarray) -> np.ndarray:
 
 
 def _place(groups: pa.Table, capacity: np.ndarray, residual: np.ndarray) -> pa.Table:
-    """Place groups by the dot-product rule, and lower `residual` by their loads, down to 0."""
+    """Place groups by the dot-product rule, and lower `residual` by their loads.
+
+    A shard competes for a group if it has room for its bytes, or nearly as much room as any.
+    """
     groups = groups.sort_by("group")
     loads = _shares(groups, capacity)
-    weighted = loads * PRIORITIES
+    weighted, byte_room = loads * PRIORITIES, residual[:, 0]
+    slack = BYTE_SLACK * byte_room.mean()
     shards = np.empty(len(loads), np.int32)
     for at in np.argsort(-weighted.sum(axis=1), kind="stable"):
-        shards[at] = shard = (residual @ weighted[at]).argmax()
-        residual[shard] = np.maximum(residual[shard] - loads[at], 0)
+        competes = byte_room >= min(loads[at, 0], byte_room.max() - slack)
+        products = np.maximum(residual, 0) @ weighted[at]
+        shards[at] = np.where(competes, products, -1).argmax()
+        residual[shards[at]] -= loads[at]
     return pa.table({"group": groups["group"], "shard": shards})
