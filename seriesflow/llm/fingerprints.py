@@ -40,8 +40,9 @@ class Sketcher:
     def sketch(self, text: Column) -> Column:
         """The sketch of the lower-cased words of a whole text.
 
-        A text with fewer words than a shingle is one shingle, even a null or empty one. A text with
-        no hash under the threshold retains its smallest, so short texts can still be told apart.
+        A text with fewer words than a shingle is one shingle. One with no hash under the threshold
+        retains its smallest, so short texts can still be told apart. Texts that are null or have no
+        word all get the largest possible hash, which vanishes in any merge.
         """
         lowered = F.lower(F.coalesce(text, F.lit("")))
         words = F.transform(F.regexp_extract_all(lowered, F.lit(WORD), 0), lambda w: F.xxhash64(w))
@@ -82,7 +83,8 @@ class Sketcher:
             return F.shiftrightunsigned(F.xxhash64(*members), 1)
 
         last_start = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last_start), shingle)
+        hashes = F.transform(F.sequence(F.lit(0), last_start), shingle)
+        return F.when(F.size(words) > 0, hashes).otherwise(F.lit([_LARGEST_HASH]))
 
     def _retained(self, hashes: Column) -> Column:
         return let(
