@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def is_ok(http_status: Column) -> Column:
     return http_status.eqNullSafe(HTTP_OK)
 
 
+def is_finite(value: Column | str) -> Column:
+    """Whether a number is neither infinite nor NaN, which Spark ranks above infinity."""
+    return F.abs(value) < math.inf
+
+
 def record_count(results: Column) -> Column:
     """Length of a results list, 0 for none. Reads only one leaf column of the list."""
     return F.coalesce(F.array_size(results["value"]), F.lit(0)).cast("bigint")
@@ -52,6 +59,11 @@ def nested(value: Column, parameter: Column, period_label: Column, time_text: Co
 
 
 def json_text(document: Column) -> Column:
-    """JSON as the service writes it: nulls spelled out, and NaN as a bare word."""
+    """JSON as the service writes it: nulls spelled out, and NaN as a bare word.
+
+    JSON has no word for infinity, so that becomes a number too large for a double.
+    """
     text = F.to_json(document, {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, r'"value":"(NaN|-?Infinity)"', '"value":$1')
+    for word, number in {"NaN": "NaN", "Infinity": "1e999", "-Infinity": "-1e999"}.items():
+        text = F.replace(text, F.lit(f'"value":"{word}"'), F.lit(f'"value":{number}'))
+    return text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -29,11 +30,12 @@ def path_statistics(files: DataFrame) -> DataFrame:
     """Per JSON path and type: how often and in how many files it occurs, and from when to when.
 
     Documents nest to any depth, which no column expression can follow, so each one is reduced to
-    its path counts in Python. Only those counts reach the aggregation.
+    its path counts in Python. Only those counts reach the aggregation. A document with more levels
+    than Python's parser can follow, some thousands, fails the job with the file's path.
     """
     per_file = (
         files.where(file_names.is_sensor_file("file_path"))
-        .select("modified_at", "body")
+        .select("modified_at", "file_path", "body")
         .mapInArrow(
             _path_rows, "modified_at timestamp, json_path string, json_type string, n bigint"
         )
@@ -46,12 +48,20 @@ def path_statistics(files: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths(body: str) -> Counter[tuple[str, str]]:
+def _only_nan(word: str) -> float:
+    if word != "NaN":
+        raise ValueError(f"{word} is not JSON")
+    return math.nan
+
+
+def _count_paths(file_path: str, body: str) -> Counter[tuple[str, str]]:
     counts: Counter[tuple[str, str]] = Counter()
     try:
-        pending = [("$", json.loads(body, parse_int=float))]
-    except (ValueError, RecursionError):
+        pending = [("$", json.loads(body, parse_int=float, parse_constant=_only_nan))]
+    except ValueError:
         return counts
+    except RecursionError:
+        raise RecursionError(f"{file_path} is nested too deeply to list its paths") from None
     while pending:
         path, value = pending.pop()
         counts[path, _JSON_TYPES[type(value)]] += 1
@@ -66,8 +76,8 @@ def _path_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [
             (row, path, json_type, count)
-            for row, body in enumerate(batch["body"])
-            for (path, json_type), count in _count_paths(body.as_py()).items()
+            for row, (name, body) in enumerate(zip(batch["file_path"], batch["body"]))
+            for (path, json_type), count in _count_paths(name.as_py(), body.as_py()).items()
         ]
         if found:
             rows, paths, json_types, counts = map(list, zip(*found))
