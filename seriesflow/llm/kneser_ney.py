@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import spare_name, text_or_empty, with_fields
-from seriesflow.llm.text_arrays import flat_bytes, owners, per_text, scramble, slices
+from seriesflow.llm.text_arrays import flat_bytes, owners, per_text, scramble, slices, sorted_search
 from seriesflow.sources.tables import materialize
 
 ORDER = 4
@@ -240,10 +240,7 @@ def _log_probabilities(
     hashes, weights = arrays
 
     def find(wanted: np.ndarray, otherwise: float) -> np.ndarray:
-        # Searching in ascending order keeps the array's relevant part in the processor's cache.
-        ascending = np.argsort(wanted)
-        places = np.empty_like(ascending)
-        places[ascending] = np.searchsorted(hashes, wanted[ascending])
+        places = sorted_search(hashes, wanted)
         return np.where(hashes[places] == wanted, weights[places].astype(np.float64), otherwise)
 
     def probabilities(tagged: np.ndarray, length: int) -> np.ndarray:

@@ -97,13 +97,25 @@ def is_ascii_letter(data: np.ndarray) -> np.ndarray:
     return (lowered >= ord("a")) & (lowered <= ord("z"))
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string or binary value, the same in every process."""
+    spelled = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
+def sorted_search(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `np.searchsorted`, but in sorted order, which keeps a large array's part in the cache."""
+    order = np.argsort(wanted)
+    places = np.empty_like(order)
+    places[order] = np.searchsorted(ascending, wanted[order])
+    return places
+
+
 def words(texts: pa.Array) -> Words:
     """A 64-bit hash and the code points of each word. Every distinct word is hashed once."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = parts.flatten().dictionary_encode()
-    spelled = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    codes = coded.indices.to_numpy()
+    hashes, codes = hash_each(coded.dictionary), coded.indices.to_numpy()
     lengths = pc.utf8_length(coded.dictionary).to_numpy()[codes]
     is_word = lengths > 0
     counts = count_per_text(is_word, parts.offsets.to_numpy())

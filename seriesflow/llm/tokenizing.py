@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,14 +15,14 @@ from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.text_arrays import (
     binary_array,
     flat_bytes,
+    hash_each,
     is_ascii_letter,
     is_space,
-    offsets_of,
+    sorted_search,
 )
 
-REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 120
-_PIECES_PER_CALL = 10_000
+REMEMBERED_BYTES = 96 << 20
+_TEXTS_PER_CALL = 1_000
 # Every kind of place where `_cuts` cuts, next to characters that tokenizers treat specially.
 _PROBE = "It's 12 345.\n\n  Éa, ß  b... c,d.e ́f\t\r\n ΑΣ ΑΣ. x.'s <|endoftext|>  a.\n{ }\n"
 
@@ -35,6 +35,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class _Memory:
+    """Pieces of text with their ids, found through sorted hashes: a quarter of a dict's size."""
+
+    def __init__(self) -> None:
+        # Row 0 is the empty piece, under a hash that ends every search.
+        self.pieces = self.ids = pa.array([b""])
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._rows = np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self.pieces, self.ids, self._hashes, self._rows))
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each piece, and whether it really holds that piece."""
+        rows = self._rows[sorted_search(self._hashes, hashes)]
+        return rows, pc.equal(self.pieces.take(rows), pieces).to_numpy(zero_copy_only=False)
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """Remember new pieces, and return their rows."""
+        rows, order = len(self.pieces) + np.arange(len(pieces)), np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        return rows
+
+
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, only faster.
 
@@ -49,8 +78,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memory = _Memory()
         probe = pa.array([_PROBE])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._tokenize([_PROBE])[0])
 
@@ -69,29 +97,29 @@ class Encoder:
         data, text_offsets = flat_bytes(texts)
         cuts = _cuts(data, text_offsets)
         coded = binary_array(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        packed, byte_offsets = flat_bytes(self._packed_ids(distinct).take(coded.indices))
+        packed, byte_offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return packed.view("<u4"), byte_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _packed_ids(self, pieces: np.ndarray) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        packed = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[start : start + _PIECES_PER_CALL]
-            new = pieces[places].tolist()
-            ids, offsets = self._tokenize(new)
-            packed[places] = binary_array(ids, offsets).to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, packed[places]))
-            self._known_bytes += ids.nbytes + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        return pa.array(packed, pa.large_binary())
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces, as one binary value."""
+        if self._memory.nbytes > REMEMBERED_BYTES:
+            self._memory = _Memory()
+        hashes = hash_each(pieces)
+        rows, is_known = self._memory.find(pieces, hashes)
+        if not is_known.all():
+            new = pieces.filter(~is_known)
+            ids = binary_array(*self._tokenize(new.cast(pa.string()).to_pylist()))
+            rows[~is_known] = self._memory.add(new, hashes[~is_known], ids)
+        return self._memory.ids.take(rows)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(itertools.chain.from_iterable(lists), "<u4")
-        return ids, offsets_of(np.fromiter(map(len, lists), np.int64))
+        ids, offsets = [], [0]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return np.array(ids, "<u4"), np.array(offsets)
 
 
 class SharedTokenizer:
