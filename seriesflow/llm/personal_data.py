@@ -30,13 +30,13 @@ _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 class Recognizer:
     """One kind of personal data.
 
-    Every match of `pattern` holds one of the strings in `needs`; texts without any are not searched.
+    Every match of `pattern` holds one of the characters in `needs`; other texts are not searched.
     `score` is what a valid match gets before its surroundings count.
     """
 
     kind: str
     pattern: str
-    needs: Sequence[str]
+    needs: str
     score: float
     context_words: Sequence[str]
     is_valid: Callable[[Column], Column] = lambda match: F.lit(True)
@@ -143,7 +143,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"[(0-9](?<![\w+][ .-]?[(0-9]{2}|[0-9][ .-]?[(0-9])[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",
+        r"[(0-9](?<![\w+][ .-]?\([0-9]|[\w+][0-9]|[0-9][ .-]?[(0-9])"
+        r"[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",
         needs=_DIGITS,
         score=0.3,
         context_words=("phone", "tel", "call", "mobile", "fax"),
@@ -173,14 +174,21 @@ def find_personal_data(
 ) -> DataFrame:
     """Add or replace `spans`: `kind`, `start`, `end` and `score` of all finds in the whole `text`.
 
-    Positions count code points from 0, and ends are exclusive. Spans are ordered by recognizer, then
+    Positions count code points from 0, and ends are exclusive. Spans come by recognizer, then
     by start. Those of one kind are its leftmost matches and never overlap; a match that fails its
     validator is dropped, and no part of it is tried again. Spans of different kinds may overlap.
 
-    Each input row gives one output row with all its other columns. A null or empty text has no spans.
+    Every row stays, with all its other columns. A null or empty text has no spans.
     """
     text = text_or_empty()
-    proposed = F.concat(*[_spans(text, recognizer) for recognizer in recognizers])
+    needs = sorted({recognizer.needs for recognizer in recognizers})
+    tests = [F.exists(F.lit(list(some)), lambda one: F.contains(text, one)) for some in needs]
+
+    def propose(has: Column) -> Column:
+        found = [F.when(has[needs.index(r.needs)], _spans(text, r)) for r in recognizers]
+        return F.flatten(F.array_compact(F.array(*found)))
+
+    proposed = let(F.array(*tests), propose)
     return docs.withColumn("spans", F.filter(proposed, lambda span: span["score"] >= min_score))
 
 
@@ -191,11 +199,15 @@ def redact(found: DataFrame) -> DataFrame:
     without spans, null ones included, stay as they are.
     """
     text, spans = F.col("text"), F.col("spans")
-    return found.withColumn("text", F.when(F.size(spans) > 0, _redacted(text, spans)).otherwise(text))
+    redacted = F.when(F.size(spans) > 0, _redacted(text, spans))
+    return found.withColumn("text", redacted.otherwise(text))
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
-    """The matches and the gaps between them tile the text, so their lengths give the positions."""
+    """The spans of one kind, with a null score if invalid; null if there is no match.
+
+    The matches and the gaps between them tile the text, so their lengths give the positions.
+    """
 
     def locate(tiles: Column) -> Column:
         gaps, matches = tiles["gaps"], tiles["matches"]
@@ -214,9 +226,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
         tiles = F.struct(F.split(text, recognizer.pattern).alias("gaps"), matches.alias("matches"))
         return F.when(F.size(matches) > 0, let(tiles, locate).cast(_SPANS))
 
-    is_possible = F.exists(F.lit(list(recognizer.needs)), lambda needed: F.contains(text, needed))
-    matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return F.coalesce(F.when(is_possible, let(matches, from_matches)), F.array().cast(_SPANS))
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), from_matches)
 
 
 def _score(recognizer: Recognizer, nearby: Column) -> Column:
@@ -233,7 +243,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         def between(start: Column, end: Column) -> Column:
             # The decoder swallows one byte order mark, so that none of the text's own is lost.
-            marked = F.concat(F.lit(b"\0\0\xfe\xff"), F.substr(wide, 4 * start + 1, 4 * (end - start)))
+            part = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            marked = F.concat(F.lit(b"\0\0\xfe\xff"), part)
             return F.decode(marked, "UTF-32")
 
         def join(covered: Column) -> Column:
