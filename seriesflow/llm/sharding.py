@@ -69,14 +69,22 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
     shares = [F.col(load) / float(room) for load, room in zip(LOADS, capacity)]
     is_heavy = F.greatest(*shares) > HEAVY_SHARE
 
-    residual = np.ones((n_shards, len(LOADS)))
-    heavy = _place(groups.where(is_heavy).toArrow(), capacity, residual)
+    heavy = groups.where(is_heavy).toArrow()
+    residual = np.tile(_fill_levels(_shares(heavy, capacity), n_shards), (n_shards, 1))
+    heavy = _place(heavy, capacity, residual)
     lane = F.pmod(F.xxhash64("group"), F.lit(max(math.ceil(n_groups / lane_groups), 1)))
     light = groups.where(~is_heavy).groupBy(lane)
     placed = light.applyInArrow(_lane_packer(capacity, residual), _PLACES)
     return placed.union(groups.sparkSession.createDataFrame(heavy, _PLACES))
 
 
+def _fill_levels(heavy: np.ndarray, n_shards: int) -> np.ndarray:
+    """How full the other shards will get in each load, if some groups overfill theirs alone."""
+    largest = -np.sort(-heavy, axis=0)[: n_shards - 1]
+    other_shards = n_shards - np.arange(1, len(largest) + 1)
+    return ((n_shards - largest.cumsum(axis=0)) / other_shards[:, None]).min(axis=0, initial=1.0)
+
+
 def _lane_packer(capacity: np.ndarray, residual: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     room = np.maximum(residual, 0)
     proportions = room / np.maximum(room.sum(axis=0), np.finfo(float).tiny)

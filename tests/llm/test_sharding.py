@@ -47,7 +47,8 @@ def test_lanes_balance_bytes_tokens_and_rows_together(spark):
     draw = random.Random(5)
     sizes = [int(draw.lognormvariate(7, 1.2)) for _ in range(20_000)]
     rows = [(n, str(n), size, size // draw.choice([1, 6])) for n, size in enumerate(sizes)]
-    placed = sharding.assign_shards(local_table(spark, rows, LOADED), 16, lane_groups=5_000).collect()
+    table = local_table(spark, rows, LOADED)
+    placed = sharding.assign_shards(table, 16, lane_groups=5_000).collect()
     assert len(placed) == len(rows)
     for load, tolerance in [("n_bytes", 1.01), ("n_tokens", 1.02), (None, 1.02)]:
         assert max(totals(placed, load)) <= tolerance * min(totals(placed, load))
@@ -63,7 +64,7 @@ def test_a_group_with_a_third_of_the_rows_leaves_the_bytes_even(spark):
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_in_its_order(spark, tmp_path):
-    rows = [(1, "a", 5, 1), (1, "a", 5, 1), (None, None, None, None), (2, None, -4, 0), (3, "b", 5, 1)]
+    rows = [*[(1, "a", 5, 1)] * 2, (None, None, None, None), (2, None, -4, 0), (3, "b", 5, 1)]
     table = local_table(spark, rows, LOADED).selectExpr("*", "'x' AS shard", "'x' AS placed_group")
     written = sharding.write_shards(sharding.assign_shards(table, 2), str(tmp_path)).collect()
     assert Counter(row[:4] for row in written) == Counter(rows)
