@@ -34,7 +34,12 @@ _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 
 
 def judge_quality(
-    docs: DataFrame, *, fence: float = 3.0, min_factor: float = 1.35, order: int = kneser_ney.ORDER
+    docs: DataFrame,
+    *,
+    trusted: DataFrame | None = None,
+    fence: float = 3.0,
+    min_factor: float = 1.35,
+    order: int = kneser_ney.ORDER,
 ) -> DataFrame:
     """Decide for each row of `doc_id`, `text` and `lang` whether it is `kept`.
 
@@ -44,7 +49,8 @@ def judge_quality(
 
     Texts fall into two halves by their hash, and each is scored by the Kneser-Ney model of its
     language's other half. All texts are thus counted, yet none is flattered by a model that has
-    seen it or its exact copies.
+    seen it or its exact copies. Junk that is common in the corpus looks ordinary to such a model;
+    to reject that too, have the models learn from a `trusted` corpus instead.
 
     Each input row gives one output row, whatever its id, and other columns are ignored. A null
     `lang` is a language of its own. A null or empty text fails the rules. A perplexity on the edge
@@ -52,7 +58,7 @@ def judge_quality(
     """
     half = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
     rows = docs.select("doc_id", "lang", "text")
-    models = kneser_ney.fit(rows, F.xxhash64("lang", half), order)
+    models = kneser_ney.fit(rows if trusted is None else trusted, F.xxhash64("lang", half), order)
     scored = kneser_ney.with_perplexity(rows, models, F.xxhash64("lang", 1 - half))
     scored = materialize(with_text_counts(scored).drop("text"), "quality")
 
