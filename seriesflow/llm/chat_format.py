@@ -29,7 +29,7 @@ FORMATTED = "conv_id long, block long, part int, input_ids array<int>, loss_mask
 
 
 class ChatTemplate:
-    """Turns to ids and back. Decoding needs a tokenizer that loses nothing, such as a byte-level one.
+    """Turns to ids and back. Decoding needs a lossless tokenizer, such as a byte-level one.
 
     The loss covers the content of `trained_roles`, and with `train_on_end` also their `</turn>`.
     """
@@ -57,7 +57,7 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def assemble(self, roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def assemble(self, roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The ids and the loss mask of all turns end to end, and the turns' offsets."""
         encoder = self._tokenizer.encoder()
         role_ids, role_offsets = encoder.encode(self.escape(roles))
@@ -102,7 +102,7 @@ def format_conversations(
     turn numbers, and continues in a new part after the turn that reaches `part_tokens`. Its rows in
     the order of `block` and `part` are the whole conversation; no turn is ever cut or dropped.
 
-    A null role or text counts as empty. Null turn numbers come last, in a null block. Turns with one
+    A null role or text counts as empty. Null turn numbers come last, in a null block. Turns of one
     number are ordered by role and text, and repeated rows are all kept. Rows with a null `conv_id`
     form one conversation. Other columns are ignored, and an empty table gives an empty result.
     """

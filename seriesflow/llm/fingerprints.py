@@ -34,7 +34,7 @@ class Sketcher:
         return _LARGEST_HASH // self.scale
 
     def with_sketch(self, docs: DataFrame) -> DataFrame:
-        """Add or replace `sketch`. Each row gives one row with all its columns; nothing shuffles."""
+        """Add or replace `sketch`. Each row stays, with all its columns; nothing is shuffled."""
         return docs.withColumn("sketch", self.sketch(F.col("text")))
 
     def sketch(self, text: Column) -> Column:

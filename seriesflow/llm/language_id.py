@@ -67,7 +67,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Profiles:
-    """`ranks[g, l]` is the rank of `grams[g]` in `languages[l]`; a last row stands for the unseen."""
+    """`ranks[g, l]` is the rank of `grams[g]` in `languages[l]`; a last row is for the unseen."""
 
     languages: list[str]
     grams: np.ndarray

@@ -41,7 +41,7 @@ def plan_mix(
 ) -> DataFrame:
     """Per source: `source_size`, `target`, complete `epochs`, and the `cutoff` key with its `seed`.
 
-    `docs` has `doc_id`, `source`, `size` and `quality`; it is read several times, so store it first.
+    `docs` has `doc_id`, `source`, `size` and `quality`; it is read twice, so store it first.
     The sources divide `share` of all sizes by the `weight` in `weights`. No target exceeds
     `max_epochs` times its source's size, and the excess is shared out among the others by weight.
 
@@ -58,8 +58,9 @@ def plan_mix(
     drawn = totals_before(draws, {"before": F.col("size")}, ["key"], within=["source"])
     drawn, goal = _with_source_row(drawn, targets)
     # The document at the end of the budget is taken if that comes nearer than leaving it.
-    fits = F.col("before") + F.col("size") / 2 < goal["target"] - goal["epochs"] * goal["source_size"]
-    cutoffs = drawn.groupBy(goal.alias("goal")).agg(F.max(F.when(fits, F.col("key"))).alias("cutoff"))
+    budget = goal["target"] - goal["epochs"] * goal["source_size"]
+    taken_key = F.when(F.col("before") + F.col("size") / 2 < budget, F.col("key"))
+    cutoffs = drawn.groupBy(goal.alias("goal")).agg(F.max(taken_key).alias("cutoff"))
     return materialize(cutoffs.select("goal.*", "cutoff", F.lit(seed).alias("seed")), "mix")
 
 

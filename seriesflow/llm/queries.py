@@ -67,7 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the four core kinds of personal data, and all spans."""
+    """Per document, counts and a digest of the four core kinds of personal data, and all spans."""
     core_kinds = [recognizer.kind for recognizer in personal_data.CORE_RECOGNIZERS]
 
     def spans_of(*kinds: str) -> Column:
