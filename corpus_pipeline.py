@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns of `documents`, and ignore any others. An empty table stays empty throughout.
+last return the columns of `documents`, and ignore any others. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the texts in one of the labelled languages, and fill in missing labels.
 
     A text goes if it is null, has no letter or is far from every language. If no row has a label,
-    no language is known and all go. Repeated rows and rows without an id are judged like any other.
+    only the texts without a letter go. Repeated rows and rows without an id fare like any other.
     """
-    judged = language_id.identify_language(docs.select(COLUMNS), language_id.learn_profiles(docs))
+    docs = docs.select(COLUMNS)
+    profiles = materialize(language_id.learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.identify_language(docs, profiles)
     accepted = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
