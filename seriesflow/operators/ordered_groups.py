@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.session import cached
+from seriesflow.sources.tables import materialize
 
 # A group of more rows than this is crowded.
 CROWDED_ROWS_SETTING = "spark.seriesflow.crowdedRows"
@@ -103,6 +104,7 @@ class OrderedGroups:
 
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add aggregates over the rows `before` or `after` each row."""
+        rows = self._computed_once(rows)
         values = rows.withColumns({name: run.column for name, run in aggregates.items()})
         blocks = values.withColumn("_block", self._block()).withColumn("_lane", self._lane(rows))
         if self.crowded:
@@ -113,6 +115,7 @@ class OrderedGroups:
 
     def lags(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
         """Add `column` of the 1st, 2nd, ... preceding row under `names`. Times must be distinct."""
+        rows = self._computed_once(rows)
         blocks = rows.withColumns({"_block": self._block(), "_own": F.lit(True)})
         if self.crowded:
             lead_ins = self._lead_ins(rows, column, len(names))
@@ -121,6 +124,16 @@ class OrderedGroups:
         lagged = {name: F.lag(column, offset).over(window) for offset, name in enumerate(names, 1)}
         return blocks.withColumns(lagged).where("_own").drop("_block", "_own")
 
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add a `part_no` from 0 that cuts each group into small parts, in the order of time."""
+        blocks = rows.withColumn("_block", self._block())
+        part_no = F.col("_block").cast("bigint") * max(self.lanes) + self._lane(rows)
+        return blocks.select(*rows.columns, part_no.alias("part_no"))
+
+    def _computed_once(self, rows: DataFrame) -> DataFrame:
+        """Store rows that would otherwise be computed both for the blocks and for the stand-ins."""
+        return materialize(rows, "ordered-rows") if self.crowded else rows
+
     def _is_crowded(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.crowded)
 
