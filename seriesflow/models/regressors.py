@@ -7,8 +7,9 @@ it was trained on, in their order.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError, MissingInputError
+from seriesflow.functions import metrics
+from seriesflow.functions.readings import is_finite
 from seriesflow.schemas import HOURLY_INPUTS
 from seriesflow.session import cached, in_parallel
 from seriesflow.sources.storage import Folder
@@ -48,11 +51,12 @@ _VECTOR = "input_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
 
 # A forest's tasks share the rows, but each adds a whole set of histograms to the shuffle. So their
-# number grows with the square root of the rows, until a task holds as many as it can cache.
-_FOREST_ONE_TASK_ROWS = 200
+# number grows with the cube root of the rows, until a task holds as many as it can cache.
+_FOREST_ONE_TASK_ROWS = 500
 _FOREST_MOST_TASK_ROWS = 2_000_000
 # The histograms of one pass: more of them mean fewer passes, but also more cache misses.
 _FOREST_HISTOGRAM_MB = 64
+_GLANCE_ROWS = 10_000
 
 
 def model_name(alias: str) -> str:
@@ -65,8 +69,22 @@ def model_name(alias: str) -> str:
 
 
 def complete_rows(features: DataFrame, inputs: Sequence[str] = HOURLY_INPUTS) -> DataFrame:
-    """The rows without a null or NaN input or label."""
-    return features.dropna(subset=[*inputs, LABEL])
+    """The rows whose inputs and label are all finite numbers."""
+    return finite_rows(features, [*inputs, LABEL])
+
+
+def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(reduce(operator.and_, map(is_finite, columns)))
+
+
+def _constant_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The floating-point columns that never vary. A few rows usually show that there are none."""
+    suspects = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
+    for examined in (rows.limit(_GLANCE_ROWS), rows):
+        if suspects:
+            varying = examined.agg(*[metrics.varies(F.col(name)) for name in suspects]).first()
+            suspects = [name for name, varies in zip(suspects, varying) if not varies]
+    return suspects
 
 
 def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -86,7 +104,11 @@ def fit_linear(
     """Ridge regression on the standardised inputs of complete rows, solved exactly in one pass.
 
     `LinearRegression` gives the same model, but reads the rows again for a training summary.
+    Constant inputs get a coefficient of exactly 0, as do all inputs under a constant label.
     """
+    constant = _constant_columns(train, [*inputs, LABEL])
+    # Rounding would give these a tiny variance, which standardising then blows up.
+    train = train.withColumns(dict.fromkeys(inputs if LABEL in constant else constant, F.lit(0.0)))
     regression = GeneralizedLinearRegression(family="gaussian", regParam=penalty, **_COLUMNS)
     return _with_inputs(regression.fit(_examples(train, inputs)), inputs)
 
@@ -120,12 +142,11 @@ def fit_forests(
 def _arranged(train: DataFrame) -> DataFrame:
     """Feature rows spread evenly over the tasks, in a fixed order with similar rows together.
 
-    Bagging draws by partition and position, so the same rows give the same forest whatever their
-    files, and after a lost executor too. Similar rows update the same histograms, which is faster.
+    Bagging draws by partition and position, so the same rows give the same forest on any cluster,
+    and after a lost executor too. Similar rows update the same histograms, which is faster.
     """
     rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    balanced = min(cores, math.isqrt(rows // _FOREST_ONE_TASK_ROWS))
+    balanced = round(math.cbrt(rows / _FOREST_ONE_TASK_ROWS))
     tasks = max(1, balanced, math.ceil(rows / _FOREST_MOST_TASK_ROWS))
     level = F.floor(3 * F.log2(2 * F.col("lag_1") + F.col("lag_2") + F.col("lag_3")))
     key = ["sensor_id", "datetime"]

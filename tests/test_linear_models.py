@@ -203,3 +203,14 @@ def test_metrics_equal_those_of_the_spark_evaluator(spark):
     result = rows.agg(*regression_metrics("label", "prediction")).first().asDict()
     expected = {name: RegressionEvaluator(metricName=name).evaluate(rows) for name in result}
     assert result == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("label", ["12.3D", "double(id % 7)"])
+def test_constant_inputs_get_exactly_zero(spark, label):
+    rows = spark.range(5_000).selectExpr(f"{label} AS pm25", "12.3D AS flat", "id % 7 AS moving")
+    terms = regressors.linear_terms(regressors.fit_linear(rows, ["flat", "moving"]))
+    assert terms["flat"] == 0
+    if label == "12.3D":
+        assert (terms["intercept"], terms["moving"]) == (pytest.approx(12.3, abs=1e-9), 0)
+    else:
+        assert terms["moving"] > 0.9
