@@ -20,6 +20,11 @@ def stamped_name(prefix: str, sensor_id: Column, interval: Column, instant: Colu
     return F.concat(F.lit(prefix), middle, F.lit(".json"))
 
 
+def as_path_segment(name: Column | str) -> Column:
+    """A name whose slashes open no folder. Different names stay different."""
+    return F.replace(F.regexp_replace(name, "%(?=2[F5])", "%25"), F.lit("/"), F.lit("%2F"))
+
+
 def _name_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 

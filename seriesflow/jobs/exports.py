@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from seriesflow import schemas
 from seriesflow.operators import envelopes, lags
 from seriesflow.operators.split import find_split
+from seriesflow.sources import raw_folder
 from seriesflow.sources.tables import write_table
 
 
-def write_envelopes(
-    measurements: DataFrame, folder: str, max_readings: int = envelopes.MAX_ENVELOPE_READINGS
-) -> DataFrame:
-    """Overwrite `folder` with one line of JSON per sensor and day; return them as read back."""
-    writer = envelopes.pack(measurements, max_readings).write.mode("overwrite")
-    writer.json(folder, encoding="UTF-8", ignoreNullFields=False)
-    return measurements.sparkSession.read.json(folder, schemas.ENVELOPE, mode="FAILFAST")
+def write_envelopes(measurements: DataFrame, folder: str) -> DataFrame:
+    """Land one envelope per sensor and day in `<folder>/<date>`; return the folder's envelopes.
+
+    The folder is a raw folder that the ETL can read. Exporting a sensor's day again replaces it.
+    """
+    raw_folder.land_in_parts(envelopes.daily_parts(measurements), folder, envelopes.SEPARATOR)
+    return envelopes.parse(raw_folder.read_filled(measurements.sparkSession, folder))
 
 
 def write_training_sets(hourly: DataFrame, path: str) -> DataFrame:
