@@ -6,26 +6,31 @@ Every row records in `load_id` the load that last changed it.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow import schemas
 from seriesflow.errors import InvalidSettingError
 from seriesflow.functions import utc
 from seriesflow.jobs.layout import Layout
+from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays
 from seriesflow.operators import deliveries, lags, rollups
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.session import broadcast_if_small, cached, in_parallel
 from seriesflow.sources.incremental import MergeTable
+from seriesflow.sources.storage import Folder
+from seriesflow.sources.tables import materialize
 
 FIRST_LOAD = "first"
 BACKFILL_LOAD = "backfill"
 
-_SENSOR_DAY = ("sensor_id", "date")
-
 
 class LatestReadings:
     """One row per sensor and instant, holding its newest valid delivery."""
@@ -39,8 +44,8 @@ class LatestReadings:
 
     def merge(self, readings: DataFrame, load_id: str) -> None:
         """Upsert clean readings that carry their `received_at`."""
-        dates = self.table.partitions_of(readings)
-        self.table.merge(load_id, dates, lambda stored: self._winners(readings, stored, load_id))
+        combine = partial(self._winners, readings, load_id=load_id)
+        self.table.merge(load_id, self.table.partitions_of(readings), combine, near=readings)
 
     @staticmethod
     def _winners(readings: DataFrame, stored: DataFrame, load_id: str) -> DataFrame:
@@ -92,64 +97,41 @@ class HourlyTable:
             totals = pairs.select(*READING_KEY, *sums, *newest)
             return rollups.hourly_means(totals, "pm25_sum", *kept)
 
-        self.table.merge(load_id, dates, combine)
+        self.table.merge(load_id, dates, combine, near=hours)
 
     def backfill(self, readings: DataFrame, date_from: str, date_to: str) -> None:
         """Recompute the dates from `date_from` up to, but not including, `date_to`."""
-        first, end = _parse_date(date_from), _parse_date(date_to)
-        if first >= end:
-            raise InvalidSettingError(f"the range must end after it starts, not {first} to {end}")
-        start_at, end_at = (F.lit(f"{day}T00:00:00Z").cast("timestamp") for day in (first, end))
-        # The date prunes the folders of a clean table; the instant, the row groups of a feed.
-        in_range = readings.where((F.col("date") >= first) & (F.col("date") < end)).where(
-            (F.col("datetime") >= start_at) & (F.col("datetime") < end_at)
-        )
-        dates = [first + timedelta(days) for days in range((end - first).days)]
-        with cached(self.increment(in_range, BACKFILL_LOAD)) as hours:
-            self.table.replace(dates, hours)
-
-
-def _parse_date(text: str) -> date:
-    try:
-        return date.fromisoformat(text)
-    except ValueError:
-        raise InvalidSettingError(f"{text!r} is not a date of the form yyyy-MM-dd") from None
+        dates = _date_range(date_from, date_to)
+        self.table.replace(dates, self.increment(_on_dates(readings, dates), BACKFILL_LOAD))
 
 
 class FeatureTables:
-    """The hourly table and the feature table that follows from it.
+    """The hourly table, its index of sensor-days, and the feature table that follows from it.
 
     A changed hour changes its own feature row and the 24 after it, and these need the 24 hours
-    before it. Across a gap such neighbours can lie on any date. `sensor_days` records, as a bit
-    mask, which hours of each day a sensor has, so they are found without reading the hours.
+    before it. The index tells on which dates they lie.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         layout = Layout(folder)
         self.hourly = HourlyTable(spark, layout.hourly)
-        self.sensor_days = MergeTable(
-            spark,
-            layout.sensor_days,
-            "sensor_id string, date date, hours int, month_start date",
-            partition_by="month_start",
-            order_by=_SENSOR_DAY,
-        )
+        self.sensor_days = SensorDays(spark, layout.sensor_days)
         self.features = MergeTable(
             spark, layout.features, f"{schemas.FEATURES}, load_id string, date date"
         )
 
     @property
     def tables(self) -> list[MergeTable]:
-        return [self.hourly.table, self.sensor_days, self.features]
+        return [self.hourly.table, self.sensor_days.table, self.features]
 
     def rebuild(self, readings: DataFrame) -> None:
         with cached(HourlyTable.increment(readings, FIRST_LOAD)) as hours:
-            contents = {
-                self.hourly.table: hours,
-                self.sensor_days: _merge_masks(_hour_masks(hours)),
-                self.features: lags.row_lags(hours, F.col("load_id"), F.col("date")),
-            }
-            writes = [partial(table.overwrite, rows) for table, rows in contents.items()]
+            features = lags.row_lags(hours, F.col("load_id"), F.col("date"))
+            writes = [
+                partial(self.hourly.table.overwrite, hours),
+                partial(self.sensor_days.rebuild, hours),
+                partial(self.features.overwrite, features),
+            ]
             in_parallel(readings.sparkSession, writes)
 
     def merge(self, readings: DataFrame, load_id: str) -> list[date]:
@@ -158,63 +140,111 @@ class FeatureTables:
             dates = self.hourly.table.partitions_of(hours)
             if not dates:
                 return []
-            masks = _hour_masks(hours)
             updates = [
                 partial(self.hourly.add_hours, hours, load_id, dates),
-                partial(self._add_masks, masks, load_id, dates),
+                partial(self.sensor_days.update, hours, dates, load_id),
+            ]
+            in_parallel(readings.sparkSession, updates)
+            with self._affected_hours(hours, dates) as context:
+                rows = _affected_features(context, load_id)
+                changed = self.features.partitions_of(rows)
+                self.features.upsert(rows, READING_KEY, load_id, changed)
+        return changed
+
+    def correct(self, outdated: DataFrame, readings: DataFrame, load_id: str) -> None:
+        """Make `readings` all that the `outdated` hours hold; an hour without any disappears.
+
+        `outdated` is a stored table of `sensor_id`, `datetime` and `date` that covers the readings'
+        hours. Correcting again under a new load id changes no value, also after a stop.
+        """
+        dates = self.hourly.table.partitions_of(outdated)
+        if not dates:
+            return
+        with cached(HourlyTable.increment(readings, load_id)) as hours:
+            updates = [
+                partial(self.hourly.table.upsert, hours, READING_KEY, load_id, dates, outdated),
+                partial(self.sensor_days.update, hours, dates, load_id, outdated),
             ]
             in_parallel(readings.sparkSession, updates)
-            with cached(self._days_around(masks)) as days:
-                return self._refresh_features(days, load_id)
+        with self._affected_hours(outdated, dates) as context:
+            rows, affected = _affected_features(context, load_id), context.where("is_affected")
+            changed = self.features.partitions_of(affected)
+            self.features.upsert(rows, READING_KEY, load_id, changed, affected)
 
-    def _add_masks(self, masks: DataFrame, load_id: str, dates: list[date]) -> None:
-        months = {day.replace(day=1) for day in dates}
-        self.sensor_days.merge(
-            load_id, months, lambda stored: _merge_masks(stored.unionByName(masks))
+    def backfill(self, readings: DataFrame, date_from: str, date_to: str) -> None:
+        """Recompute the hours from `date_from` up to `date_to`, and the features that use them."""
+        dates = _date_range(date_from, date_to)
+        self.sensor_days.table.claim()
+        in_range = _on_dates(readings, dates)
+        stored = self.sensor_days.table.read({day.replace(day=1) for day in dates})
+        days = stored.where(F.col("date").between(dates[0], dates[-1])).select(*SENSOR_DAY)
+        midnight = F.unix_date("date").cast("bigint") * utc.DAY
+        hours = F.transform(F.lit(list(range(24))), lambda hour: midnight + hour * utc.HOUR)
+        outdated = (
+            days.union(in_range.select(*SENSOR_DAY))
+            .distinct()
+            .select("*", F.explode(hours).alias("datetime"))
+            .withColumn("datetime", F.timestamp_micros("datetime"))
         )
+        load_id = f"{BACKFILL_LOAD}-{uuid.uuid4().hex}"
+        self.correct(materialize(outdated, "backfilled-hours"), in_range, load_id)
+
+    @contextmanager
+    def _affected_hours(self, changed: DataFrame, dates: list[date]) -> Iterator[DataFrame]:
+        """The stored hours around `changed` ones, with `is_affected` on these and the next 24.
+
+        A changed hour that is stored no longer counts as a row too, with a null `pm25`.
+        """
+        table = self.hourly.table
+        with self.sensor_days.around(changed, dates) as days:
+            stored = table.read(table.partitions_of(days), near=days)
+            context = stored.join(broadcast_if_small(days), list(SENSOR_DAY), "left_semi")
+            marks = changed.select(*READING_KEY, "date", F.lit(True).alias("is_changed"))
+            with_lags = lags.series_window().rowsBetween(-schemas.LAG_COUNT, 0)
+            hours = (
+                context.unionByName(marks, allowMissingColumns=True)
+                .repartition("sensor_id")
+                .groupBy(*READING_KEY, "date")
+                .agg(F.max("pm25").alias("pm25"), F.max("is_changed").alias("is_changed"))
+                .withColumn("is_affected", F.max("is_changed").over(with_lags))
+            )
+            # Only the narrow hours are cached; the wide feature rows go straight to their table.
+            with cached(hours):
+                yield hours
+
+
+def hourly_table_at(spark: SparkSession, path: str) -> HourlyTable | FeatureTables:
+    """The hourly table at `path`, together with its feature tables if it has any beside it."""
+    own = Folder(spark, path).path
+    tables = FeatureTables(spark, posixpath.dirname(own))
+    has_features = tables.hourly.table.path == own and tables.sensor_days.table.is_claimed()
+    return tables if has_features else HourlyTable(spark, path)
+
+
+def _affected_features(context: DataFrame, load_id: str) -> DataFrame:
+    hours = context.where(F.col("pm25").isNotNull())
+    rows = lags.row_lags(hours, F.col("date"), F.col("is_affected")).where("is_affected")
+    return rows.drop("is_affected").withColumn("load_id", F.lit(load_id))
+
+
+def _date_range(date_from: str, date_to: str) -> list[date]:
+    first, end = _parse_date(date_from), _parse_date(date_to)
+    if first >= end:
+        raise InvalidSettingError(f"the range must end after it starts, not {first} to {end}")
+    return [first + timedelta(days) for days in range((end - first).days)]
 
-    def _days_around(self, masks: DataFrame) -> DataFrame:
-        """The sensor-days that can hold a row within 24 rows of one in `masks`."""
-        flagged = self.sensor_days.read().unionByName(
-            masks.withColumn("touched", F.lit(True)), allowMissingColumns=True
-        )
-        days = (
-            flagged.repartition("sensor_id")
-            .groupBy(*_SENSOR_DAY)
-            .agg(F.bit_count(F.bit_or("hours")).alias("rows"), F.max("touched").alias("touched"))
-        )
-        # Positions are those of a day's last row, which is up to 23 rows after its first.
-        reach = schemas.LAG_COUNT + 23
-        nearby = Window.partitionBy("sensor_id").orderBy("position").rangeBetween(-reach, reach)
-        return (
-            days.withColumn("position", F.sum("rows").over(lags.series_window("date")))
-            .withColumn("is_near", F.max("touched").over(nearby))
-            .where("is_near")
-            .select(*_SENSOR_DAY)
-        )
 
-    def _refresh_features(self, days: DataFrame, load_id: str) -> list[date]:
-        stored = self.hourly.table.read(self.hourly.table.partitions_of(days))
-        context = stored.join(broadcast_if_small(days), list(_SENSOR_DAY), "left_semi")
-        with_lags = lags.series_window().rowsBetween(-schemas.LAG_COUNT, 0)
-        is_affected = F.max(F.col("load_id") == load_id).over(with_lags).alias("is_affected")
-        # Only the narrow hours are cached; the wide feature rows go straight to their table.
-        with cached(context.select(*READING_KEY, "pm25", "date", is_affected)) as hours:
-            rows = lags.row_lags(hours, F.col("date"), F.col("is_affected")).where("is_affected")
-            rows = rows.drop("is_affected").withColumn("load_id", F.lit(load_id))
-            dates = self.features.partitions_of(rows)
-            self.features.upsert(rows, READING_KEY, load_id, dates)
-        return dates
-
-
-def _hour_masks(hours: DataFrame) -> DataFrame:
-    """Hourly rows as rows of `sensor_days`, each with the one bit of its hour."""
-    return hours.select(
-        *_SENSOR_DAY,
-        F.call_function("shiftleft", F.lit(1), F.col("hour")).alias("hours"),
-        F.trunc("date", "month").alias("month_start"),
-    )
+def _parse_date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise InvalidSettingError(f"{text!r} is not a date of the form yyyy-MM-dd") from None
 
 
-def _merge_masks(masks: DataFrame) -> DataFrame:
-    return masks.groupBy(*_SENSOR_DAY, "month_start").agg(F.bit_or("hours").alias("hours"))
+def _on_dates(readings: DataFrame, dates: list[date]) -> DataFrame:
+    first, end = dates[0], dates[-1] + timedelta(1)
+    start_at, end_at = (F.lit(f"{day}T00:00:00Z").cast("timestamp") for day in (first, end))
+    # The date prunes the folders of a clean table; the instant, the row groups of a feed.
+    return readings.where((F.col("date") >= first) & (F.col("date") < end)).where(
+        (F.col("datetime") >= start_at) & (F.col("datetime") < end_at)
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import utc
 from seriesflow.operators.ordered_groups import OrderedGroups, after, before
+from seriesflow.session import broadcast_if_small
 
 READING_KEY = ("sensor_id", "datetime")
 
@@ -43,6 +44,16 @@ def earliest(readings: DataFrame) -> DataFrame:
     )
 
 
+def not_yet_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cached rows of `arrived` whose reading `stored` lacks.
+
+    The stored rows are narrowed to the arrived keys first, so a small batch shuffles few of them.
+    """
+    keys = list(READING_KEY)
+    repeats = stored.join(broadcast_if_small(arrived.select(*keys)), keys, "left_semi")
+    return arrived.join(repeats, keys, "left_anti")
+
+
 def versions(readings: DataFrame) -> DataFrame:
     """The history of each reading whose value changed: what was known from when until when."""
     delivery = [*READING_KEY, "received_at"]

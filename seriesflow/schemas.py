@@ -41,6 +41,7 @@ POLLS = (
 
 # Stored tables.
 CLEAN = "sensor_id string, datetime timestamp, pm25 double, date date"
+TRACED_CLEAN = f"file_path string, {CLEAN}, load_id string"
 QUARANTINE = "file_path string, reason string, body string"
 HOURLY = "sensor_id string, datetime timestamp, hour int, day_of_week int, month int, pm25 double"
 FEATURES = (

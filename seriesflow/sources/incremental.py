@@ -1,38 +1,40 @@
 """Partitioned Parquet tables that change one load at a time.
 
 A load is one increment or micro-batch, named by a load id. Applying a load again, also after a
-stop half way, leaves the table as if it had been applied once. Both kinds of table stay plain
-partitioned Parquet that any reader can open, and both expect one writer at a time.
+stop half way, leaves the table as if it had been applied once. The tables stay plain partitioned
+Parquet that any reader can open, and expect one writer at a time.
 """
 
 from __future__ import annotations
 
+import io
+import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from typing import Any
-from urllib.parse import quote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seriesflow.errors import TableStateError
 from seriesflow.session import job_settings
-from seriesflow.sources.storage import Folder, TemporaryFolder
-from seriesflow.sources.tables import as_struct, clustered, read_table, write_table
+from seriesflow.sources.journal import JOURNAL, Journal
+from seriesflow.sources.storage import Folder
+from seriesflow.sources.tables import as_struct, clustered
 
-SENSOR_BUCKETS = 8
+# Into how many folders of sensors a new merged table divides each partition.
+SENSOR_BUCKETS_SETTING = "spark.seriesflow.sensorBuckets"
+# A table with one row per sensor has no other partitions, so it gets this many times more.
+SENSOR_TABLE_BUCKETS = 8
 
-# Bookkeeping inside the table's folder. Readers skip names that start with an underscore.
-_JOURNAL = "_journal"
-_LATEST_LOAD = f"{_JOURNAL}/latest.json"
-
-
-def sensor_bucket() -> Column:
-    """Partition column of the tables that hold one row per sensor."""
-    return F.pmod(F.xxhash64("sensor_id"), F.lit(SENSOR_BUCKETS)).cast("int")
+_BUCKET = "sensor_bucket"
+_LAYOUT_NOTE = f"{JOURNAL}/layout.json"
 
 
 class PartitionedTable:
-    """A table whose partitions can be read and replaced without listing the others."""
+    """A table whose partitions can be read and replaced without listing the others' files."""
 
     def __init__(
         self,
@@ -47,160 +49,168 @@ class PartitionedTable:
         self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.order_by = tuple(order_by)
+        self.journal = Journal(spark, path)
         self._folder = Folder(spark, path)
 
     def is_claimed(self) -> bool:
         """Whether the folder holds a table of this kind, and no batch job has replaced it."""
-        return self._folder.has(_JOURNAL)
+        return self._folder.has(_LAYOUT_NOTE)
 
     def has_data(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self._folder.names())
+        return bool(self._folder.matching("[^_.]*"))
 
     def claim(self) -> None:
-        """Mark an unused folder as this table's; refuse one that holds something else."""
+        """Prepare a change: finish a stopped one, or mark an unused folder as this table's."""
         if self.is_claimed():
-            return
-        if self.has_data():
+            self.journal.recover()
+        elif self.has_data():
             raise TableStateError(
                 f"{self.path} holds a table that was not written load by load; use another folder"
             )
-        self._folder.touch(_LATEST_LOAD)
+        else:
+            self._record_layout()
+
+    def partitions(self) -> list[str]:
+        """The stored partitions, as the texts in their folders' names."""
+        return [name.partition("=")[2] for name in self._folder.matching(f"{self.partition_by}=*")]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that `rows` fall into: a list of dates or buckets, so a short one."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
+    def read(
+        self, partitions: Collection[Any] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The stored rows: all, those of some partitions, or of the buckets `near` some rows."""
         if partitions is None:
-            paths = [self.path] if self._folder.exists() else []
-        else:
-            paths = [f"{self.path}/{name}" for name in self._stored(partitions)]
+            return self._read_paths([self.path] if self._folder.exists() else [])
+        return self._read_paths([f"{self.path}/{name}" for name in self._folders(partitions, near)])
+
+    @cached_property
+    def _buckets(self) -> int:
+        """A table keeps the number that it was created with, whatever the setting is later."""
+        layout = self._folder.read_note(_LAYOUT_NOTE)
+        return layout["buckets"] if layout else self._buckets_if_new()
+
+    def _buckets_if_new(self) -> int:
+        return 1
+
+    def _record_layout(self) -> None:
+        self._folder.write_note(_LAYOUT_NOTE, {"buckets": self._buckets})
+
+    def _subfolders(self) -> dict[str, Column]:
+        """The columns that divide a partition further."""
+        return {_BUCKET: _sensor_bucket(self._buckets)} if self._buckets > 1 else {}
+
+    def _folders(self, partitions: Collection[Any], near: DataFrame | None) -> list[str]:
+        stored = set(self.partitions()).intersection(map(str, partitions))
+        if near is None or not self._subfolders():
+            return [f"{self.partition_by}={value}" for value in sorted(stored)]
+        cells = near.select(self.partition_by, *self._subfolders().values()).distinct().collect()
+        names = [f"{self.partition_by}={value}/{_BUCKET}={bucket}" for value, bucket in cells]
+        return sorted(filter(self._folder.has, names))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self._no_rows()
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*columns).limit(0)
         with job_settings(self.spark):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             return reader.parquet(*paths).select(*self.schema.names)
 
-    def _folder_columns(self) -> list[str]:
-        return [self.partition_by]
-
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)
-
-    def _stored(self, partitions: Collection[Any]) -> list[str]:
-        names = (f"{self.partition_by}={value}" for value in partitions)
-        return [name for name in names if self._folder.has(name)]
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Replace the whole table (`static`) or the folders that `rows` fall into (`dynamic`)."""
-        folders = self._folder_columns()
-        arranged = clustered(rows.select(*self.schema.names), folders, self.order_by)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        subfolders = self._subfolders()
+        folders = [self.partition_by, *subfolders]
+        placed = rows[self.schema.names].withColumns(subfolders)
+        arranged = clustered(placed, folders, self.order_by)
         with job_settings(rows.sparkSession):
-            writer = arranged.write.mode("overwrite").partitionBy(*folders)
-            writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
-        if overwrite_mode == "static":
-            self._folder.touch(_LATEST_LOAD)
+            writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*folders).parquet(path)
 
+    def _commit(self, rows: DataFrame, load_id: str, replaced: Collection[str] = ()) -> None:
+        no_rows = io.BytesIO()
+        pq.write_table(to_arrow_schema(self.schema).empty_table().drop(self.partition_by), no_rows)
+        with self.journal.staging() as staged:
+            self._write(rows, staged.path)
+            self.journal.commit_files(load_id, staged, replaced, no_rows.getvalue())
 
-class AppendTable(PartitionedTable):
-    """A table that only grows. Its schema must have a `load_id` column.
 
-    Each load has its own folder inside a partition, so a repeated load replaces its earlier self.
-    """
+class AppendTable(PartitionedTable):
+    """A table that grows by new files in the partitions of each load. It has a `load_id` column."""
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         self.claim()
-        self._write(rows.withColumn("load_id", F.lit(load_id)), "dynamic")
+        if not self.journal.has_applied(load_id):
+            self._commit(rows.withColumn("load_id", F.lit(load_id)), load_id)
 
     def read_others(self, load_id: str, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The stored rows without what an interrupted attempt at this load has left."""
+        """The stored rows without what an earlier attempt at this load has added."""
+        self.claim()
         return self.read(partitions).where(F.col("load_id") != load_id)
 
-    def _folder_columns(self) -> list[str]:
-        return [self.partition_by, "load_id"]
-
 
 class MergeTable(PartitionedTable):
-    """A table whose rows are corrected by rewriting the partitions that a load touches."""
+    """A table whose rows are corrected by rewriting, once, the folders that a load touches."""
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table and forget all loads."""
-        self._write(rows, "static")
-
-    def has_applied(self, load_id: str) -> bool:
-        return self._folder.has(self._receipt(load_id))
+        self._buckets = self._buckets_if_new()
+        self._write(rows, self.path)
+        self._record_layout()
 
     def merge(
         self,
         load_id: str,
         partitions: Collection[Any],
         combine: Callable[[DataFrame], DataFrame],
+        near: DataFrame | None = None,
     ) -> None:
-        """Replace `partitions` by `combine(their stored rows)`, once per load id.
-
-        Spark swaps partition folders one by one, so a stop can leave some old, some new and one
-        missing. The stored rows are therefore copied aside first, and every attempt at the load
-        combines from that copy.
-        """
-        if not partitions or self.has_applied(load_id):
+        """Replace the rows of `read(partitions, near)` by `combine(them)`, once per load id."""
+        if not partitions:
             return
-        names = sorted(map(str, partitions))
-        own_copy = TemporaryFolder(self.spark, f"{self.path}/{_JOURNAL}")
-        entry = self._interrupted_load(allowed=load_id)
-        if entry is None:
-            copy_name = self._copy_aside(partitions, own_copy)
-            entry = {"load_id": load_id, "partitions": names, "copy": copy_name}
-            self._folder.write_note(_LATEST_LOAD, entry)
-        elif entry["partitions"] != names:
-            raise TableStateError(
-                f"load {load_id!r} of {self.path} was interrupted; complete it with the same rows"
-            )
-        self._write(combine(self._read_copy(entry["copy"])), "dynamic")
-        self._folder.touch(self._receipt(load_id))
-        own_copy.remove()
+        self.claim()
+        if not self.journal.has_applied(load_id):
+            folders = self._folders(partitions, near)
+            stored = self._read_paths([f"{self.path}/{name}" for name in folders])
+            self._commit(combine(stored), load_id, folders)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], load_id: str, partitions: Collection[Any]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load_id: str,
+        partitions: Collection[Any],
+        outdated: DataFrame | None = None,
     ) -> None:
-        """Insert `rows`, which lie in `partitions`, in place of stored rows with equal keys."""
+        """Put `rows` in place of the stored rows with their keys, or the wider `outdated` ones."""
+        outdated = rows if outdated is None else outdated
 
         def combine(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+            return stored.join(outdated, list(keys), "left_anti").unionByName(rows[stored.columns])
 
-        self.merge(load_id, partitions, combine)
+        self.merge(load_id, partitions, combine, near=outdated)
 
     def replace(self, partitions: Collection[Any], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `partitions`. Safe to repeat, as it reads none."""
-        self._interrupted_load(allowed=None)
-        self._write(rows, "dynamic")
-        for name in self._stored(set(partitions) - set(self.partitions_of(rows))):
-            write_table(self._no_rows().drop(self.partition_by), f"{self.path}/{name}")
-
-    @staticmethod
-    def _receipt(load_id: str) -> str:
-        return f"{_JOURNAL}/applied/load-{quote(load_id, safe='')}"
-
-    def _interrupted_load(self, allowed: str | None) -> dict[str, Any] | None:
-        """The journal entry of an unfinished merge. Only that same load may go on."""
-        self.claim()
-        latest = self._folder.read_note(_LATEST_LOAD)
-        if latest is None or self.has_applied(latest["load_id"]):
-            return None
-        if latest["load_id"] != allowed:
-            raise TableStateError(
-                f"load {latest['load_id']!r} of {self.path} was interrupted; run it again first"
-            )
-        return latest
-
-    def _copy_aside(self, partitions: Collection[Any], copy: TemporaryFolder) -> str | None:
-        if not self._stored(partitions):
-            return None
-        write_table(self.read(partitions), copy.path)
-        return copy.name
-
-    def _read_copy(self, name: str | None) -> DataFrame:
-        if name is None:
-            return self._no_rows()
-        return read_table(self.spark, f"{self.path}/{_JOURNAL}/{name}", self.schema)
+        """Make `rows` the whole content of `partitions`. Safe to repeat, as it uses no old row."""
+        self.merge(f"replacement-{uuid.uuid4().hex}", partitions, lambda stored: rows)
+
+    def _buckets_if_new(self) -> int:
+        has_sensors = "sensor_id" in self.schema.names
+        return int(self.spark.conf.get(SENSOR_BUCKETS_SETTING, "1")) if has_sensors else 1
+
+
+class SensorTable(MergeTable):
+    """One row per sensor, partitioned by a column that holds its `bucket`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, bucket int", "bucket", ["sensor_id"])
+
+    def bucket(self) -> Column:
+        return _sensor_bucket(SENSOR_TABLE_BUCKETS * self._buckets)
+
+    def _subfolders(self) -> dict[str, Column]:
+        return {}
+
+
+def _sensor_bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("sensor_id"), F.lit(count)).cast("int")

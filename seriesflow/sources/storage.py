@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,12 +19,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._gateway = context._jvm, context._gateway
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         given = self._new_path(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
 
-    @property
+    @cached_property
     def path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files below."""
         return self._root.toString()
@@ -38,38 +42,68 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._root)
+    def create(self, subfolder: str = ".") -> None:
+        self._files.mkdirs(self._child(subfolder))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """Names of the files and folders directly inside."""
-        if not self.exists():
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a Hadoop glob."""
+        found = self._files.globStatus(self._new_path(f"{_glob_escaped(self.path)}/{pattern}"))
+        if not found:
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        paths = self._hadoop.FileUtil.stat2Paths(found)
+        # All paths cross from the JVM as one text, `{first,second}`, instead of in four calls each.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:])
 
     def touch(self, name: str) -> None:
         self._files.create(self._child(name), True).close()
 
     def write_note(self, name: str, content: Any) -> None:
-        """Store a small JSON value, replacing an earlier one."""
+        """Store a small JSON value. An earlier one stays readable until the new one is whole."""
+        unfinished = f"{name}.{uuid.uuid4().hex}.tmp"
+        self.write_bytes(unfinished, json.dumps(content).encode())
+        self.publish(unfinished, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._child(name), True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> Any:
-        """A value stored by `write_note`; None if there is none or its writing was cut short."""
-        if not self.has(name):
+    def publish(self, finished: str, name: str) -> None:
+        """Rename a finished file to `name`, in an existing folder, as that name's new content."""
+        source, target = self._child(finished), self._child(name)
+        files = self._local_files or self._files
+        if self._local_files or not files.exists(target):
+            if not files.rename(source, target):
+                raise OSError(f"cannot rename {finished} to {name} in {self.path}")
+            return
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._root.toUri(), files.getConf())
+        context.rename(source, target, overwrite)
+
+    @cached_property
+    def _local_files(self) -> Any:
+        """On a local disk, the file system whose plain and fast rename replaces a file at once."""
+        if not self.path.startswith("file:"):
             return None
+        files = self._hadoop.LocalFileSystem()
+        files.initialize(self._root.toUri(), self._files.getConf())
+        return files
+
+    def read_note(self, name: str) -> Any:
+        """A value stored by `write_note`; None if there is none."""
+        return json.loads(self.read_bytes(name)) if self.has(name) else None
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
-        except json.JSONDecodeError:
-            return None
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -85,6 +119,10 @@ class TemporaryFolder(Folder):
         self._files.delete(self._root, True)
 
 
+def _glob_escaped(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path for intermediate tables, in the shared folder `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -13,7 +13,7 @@ from seriesflow.operators import polls as poll_operators
 from seriesflow.operators.deliveries import AVAILABILITY_LAG_HOURS
 from seriesflow.session import cached, in_parallel
 from seriesflow.sources import raw_folder
-from seriesflow.sources.incremental import AppendTable, MergeTable, sensor_bucket
+from seriesflow.sources.incremental import AppendTable, SensorTable
 from seriesflow.streaming.runner import for_each_load
 
 # The pollers' subfolder of the raw folder.
@@ -30,13 +30,10 @@ def poll_log(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/poll_log", schema, order_by=["poll_id"])
 
 
-def cursor_table(spark: SparkSession, output: str) -> MergeTable:
+def cursor_table(spark: SparkSession, output: str) -> SensorTable:
     """Per sensor, `next_from` of its latest poll without an error."""
-    schema = (
-        "sensor_id bigint, next_from timestamp, polled_at timestamp, poll_id bigint, bucket int"
-    )
-    path = f"{output}/poll_cursors"
-    return MergeTable(spark, path, schema, partition_by="bucket", order_by=["sensor_id"])
+    schema = "sensor_id bigint, next_from timestamp, polled_at timestamp, poll_id bigint"
+    return SensorTable(spark, f"{output}/poll_cursors", schema)
 
 
 def land_polls(
@@ -95,10 +92,10 @@ def _with_paths(new: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _move_cursors(cursors: MergeTable, outcomes: DataFrame, load_id: str) -> None:
+def _move_cursors(cursors: SensorTable, outcomes: DataFrame, load_id: str) -> None:
     position = ["polled_at", "poll_id", "next_from"]
     answered = outcomes.where(F.col("outcome") != "error").select(
-        "sensor_id", *position, sensor_bucket().alias("bucket")
+        "sensor_id", *position, cursors.bucket().alias("bucket")
     )
 
     def latest(stored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,16 @@ from seriesflow.errors import TableStateError
 from seriesflow.jobs.layout import Layout
 from seriesflow.jobs.maintained_tables import FeatureTables
 from seriesflow.operators import raw_documents
+from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.session import cached, in_parallel
 from seriesflow.sources import raw_folder
 from seriesflow.sources.incremental import AppendTable, PartitionedTable
 from seriesflow.sources.storage import Folder
-from seriesflow.streaming.runner import for_each_load
+from seriesflow.streaming.runner import for_each_load, listed_files
 
 
 def clean_table(spark: SparkSession, output: str) -> AppendTable:
-    schema = f"file_path string, {schemas.CLEAN}, load_id string"
-    return AppendTable(spark, Layout(output).clean, schema)
+    return AppendTable(spark, Layout(output).clean, schemas.TRACED_CLEAN)
 
 
 def quarantine_table(spark: SparkSession, output: str) -> AppendTable:
@@ -38,12 +39,15 @@ def append_clean_readings(
     output: str,
     every_seconds: int | None = None,
     max_files: int | None = None,
+    parameter: str = PARAMETER,
 ) -> StreamingQuery:
     """Append the valid readings of each new file to the clean table below `output`."""
 
     def apply(files: DataFrame, load_id: str) -> None:
         with cached(_checked(files)) as checked:
-            in_parallel(files.sparkSession, _appends(checked, raw, output, load_id))
+            readings = raw_documents.clean_readings(checked, parameter)
+            faulty = _faulty_files(checked, raw, checkpoint, load_id)
+            in_parallel(files.sparkSession, _appends(readings, faulty, output, load_id))
 
     checkpoint = _checkpoint(spark, output, "clean", [])
     return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
@@ -55,21 +59,24 @@ def keep_tables_current(
     output: str,
     every_seconds: int | None = None,
     max_files: int | None = None,
-    on_new_features: Callable[[SparkSession, str], None] | None = None,
+    parameter: str = PARAMETER,
+    on_new_features: Callable[[SparkSession, str, list[date]], None] | None = None,
 ) -> StreamingQuery:
     """Fold each new file into the clean, hourly and feature tables below `output`.
 
-    `on_new_features(session, load_id)` runs inside each batch that changed a feature row.
+    `on_new_features(session, load_id, dates)` runs in each batch that changed features on `dates`.
     """
 
     def apply(files: DataFrame, load_id: str) -> None:
         session = files.sparkSession
         with cached(_checked(files)) as checked:
-            readings = raw_documents.clean_readings(checked)
+            readings = raw_documents.clean_readings(checked, parameter)
+            faulty = _faulty_files(checked, raw, checkpoint, load_id)
             merge = partial(FeatureTables(session, output).merge, readings, load_id)
-            changed, *_ = in_parallel(session, [merge, *_appends(checked, raw, output, load_id)])
+            appends = _appends(readings, faulty, output, load_id)
+            changed, *_ = in_parallel(session, [merge, *appends])
         if changed and on_new_features:
-            on_new_features(session, load_id)
+            on_new_features(session, load_id, changed)
 
     checkpoint = _checkpoint(spark, output, "features", FeatureTables(spark, output).tables)
     return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
@@ -101,19 +108,20 @@ def _checked(files: DataFrame) -> DataFrame:
     return raw_documents.with_faults(raw_documents.parse(files))
 
 
-def _appends(checked: DataFrame, raw: str, output: str, load_id: str) -> list[Callable[[], None]]:
+def _faulty_files(checked: DataFrame, raw: str, checkpoint: str, load_id: str) -> DataFrame:
+    """A batch's quarantine rows. A file that was listed for it but gave no row has zero bytes."""
+    listed = raw_folder.sensor_paths(listed_files(checked.sparkSession, checkpoint, load_id), raw)
+    empty = listed.join(checked, "file_path", "left_anti")
+    empty = empty.withColumns({"reason": F.lit("empty"), "body": F.lit("")})
+    return raw_documents.faulty_files(checked).unionByName(empty)
+
+
+def _appends(
+    readings: DataFrame, faulty: DataFrame, output: str, load_id: str
+) -> list[Callable[[], None]]:
     """The steps that append a batch's clean readings and quarantine its faulty files."""
-    clean = clean_table(checked.sparkSession, output)
+    spark = readings.sparkSession
     return [
-        partial(clean.append, raw_documents.clean_readings(checked), load_id),
-        partial(_quarantine, checked, raw, output, load_id),
+        partial(clean_table(spark, output).append, readings, load_id),
+        partial(quarantine_table(spark, output).append, faulty, load_id),
     ]
-
-
-def _quarantine(checked: DataFrame, raw: str, output: str, load_id: str) -> None:
-    spark = checked.sparkSession
-    table = quarantine_table(spark, output)
-    known = table.read_others(load_id, ["empty"])
-    newly_empty = raw_folder.read_empty(spark, raw).join(known, "file_path", "left_anti")
-    faulty = raw_documents.faulty_files(checked)
-    table.append(faulty.unionByName(newly_empty.withColumn("reason", F.lit("empty"))), load_id)

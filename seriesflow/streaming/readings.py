@@ -79,12 +79,13 @@ def append_first_deliveries(
     measurements: DataFrame, path: str, checkpoint: str, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Append each reading the first time it arrives, and drop repeats however late they come."""
+    date = utc.date_of("datetime")
 
     def apply(readings: DataFrame, load_id: str) -> None:
         table = first_deliveries_table(readings.sparkSession, path)
-        known = table.read_others(load_id, table.partitions_of(readings))
-        new = deliveries.earliest(readings).join(known, list(READING_KEY), "left_anti")
-        table.append(new.withColumn("date", utc.date_of("datetime")), load_id)
+        with cached(deliveries.earliest(readings).withColumn("date", date)) as arrived:
+            stored = table.read_others(load_id, table.partitions_of(arrived))
+            table.append(deliveries.not_yet_stored(arrived, stored), load_id)
 
     readings = cleaning.clean(measurements, "received_at")
     return for_each_load(readings, apply, checkpoint, every_seconds)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesflow.functions import utc
 from seriesflow.session import job_settings
 from seriesflow.sources import raw_folder
-from seriesflow.sources.tables import watch_table
+from seriesflow.sources.storage import Folder, TemporaryFolder
+from seriesflow.sources.tables import clustered, watch_table
 
 ARRIVALS = 3
 
@@ -52,3 +54,20 @@ def replay_files(
         for arrival in arrivals(files, "modified_at", count):
             raw_folder.land(arrival, raw)
             job().awaitTermination()
+
+
+def write_as_appended(rows: DataFrame, arrived_at: str, path: str) -> None:
+    """Write a new table by `date` as daily appends would leave it, but in a single pass."""
+    staged = TemporaryFolder(rows.sparkSession, f"{path}/_arrivals")
+    days = rows.withColumn("arrival", utc.date_of(arrived_at))
+    with job_settings(rows.sparkSession):
+        writer = clustered(days, ["date", "arrival"], []).write.partitionBy("date", "arrival")
+        writer.parquet(staged.path)
+    table = Folder(rows.sparkSession, path)
+    for folder in staged.matching("date=*"):
+        table.create(folder)
+    for file in staged.matching("date=*/arrival=*/*.parquet"):
+        folder, arrival, name = file.split("/")
+        target = f"{folder}/{arrival.removeprefix('arrival=')}-{name}"
+        table.publish(f"_arrivals/{staged.name}/{file}", target)
+    staged.remove()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -13,15 +14,18 @@ from seriesflow import schemas
 from seriesflow.errors import EmptySplitError
 from seriesflow.jobs import predict, train
 from seriesflow.jobs.layout import Layout
+from seriesflow.jobs.maintained_tables import FeatureTables
+from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.sources.incremental import AppendTable
 from seriesflow.sources.storage import Folder
-from seriesflow.sources.tables import read_table
 from seriesflow.streaming import raw_files
 
 log = logging.getLogger(__name__)
 
 CURRENT_MODEL_NOTE = "current_model.json"
+# The dates whose features have changed since the last model was trained.
+_UNSCORED_NOTE = "_unscored_dates.json"
 
 
 def prediction_log(spark: SparkSession, output: str) -> AppendTable:
@@ -40,29 +44,36 @@ def retrain_and_score(
     output: str,
     every_seconds: int | None = None,
     max_files: int | None = None,
+    parameter: str = PARAMETER,
 ) -> StreamingQuery:
     """After each arrival that changes the features, retrain and score the hours not yet scored.
 
     Each version is saved in `<output>/versions/<load_id>`. `current_model.json` is switched to
     its better model only when the version is complete, so the one in use is never half written.
     """
-    step = partial(_retrain, output)
-    return raw_files.keep_tables_current(spark, raw, output, every_seconds, max_files, step)
+    return raw_files.keep_tables_current(
+        spark, raw, output, every_seconds, max_files, parameter, partial(_retrain, output)
+    )
 
 
-def _retrain(output: str, spark: SparkSession, load_id: str) -> None:
-    feature_table = Layout(output).features
+def _retrain(output: str, spark: SparkSession, load_id: str, changed: list[date]) -> None:
+    folder = Folder(spark, output)
+    dates = sorted({*(folder.read_note(_UNSCORED_NOTE) or []), *map(str, changed)})
+    folder.write_note(_UNSCORED_NOTE, dates)
+
+    features = FeatureTables(spark, output).features
     version = Layout(f"{output}/versions/{load_id}")
     try:
-        report = train.run(spark, feature_table, version.models, version.metrics)
+        report = train.run(spark, features.path, version.models, version.metrics)
     except EmptySplitError as error:
         log.warning("waiting for more data: %s", error)
         return
     best = train.best_model(spark, version.metrics)
-    Folder(spark, output).write_note(CURRENT_MODEL_NOTE, {"version": load_id, "model": best})
+    folder.write_note(CURRENT_MODEL_NOTE, {"version": load_id, "model": best})
 
     table = prediction_log(spark, output)
-    features = read_table(spark, feature_table, schemas.FEATURES)
-    unscored = features.join(table.read_others(load_id), list(READING_KEY), "left_anti")
+    logged = table.read_others(load_id, dates)
+    unscored = features.read(dates).join(logged, list(READING_KEY), "left_anti")
     scored = predict.predictions(report.models[best], unscored)
     table.append(scored.withColumns({"model": F.lit(best), "side": report.split.side()}), load_id)
+    folder.write_note(_UNSCORED_NOTE, [])

@@ -6,11 +6,15 @@ new data at that interval. Either way it resumes from its checkpoint when it is
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seriesflow.sources.storage import Folder
+
 POLL_SECONDS = 600
 
 
@@ -42,3 +46,24 @@ def for_each_load(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     return start(writer, checkpoint, every_seconds)
+
+
+def listed_files(spark: SparkSession, checkpoint: str, load_id: str) -> DataFrame:
+    """The `uri` of every file that a stream of one file source took into a load, even an empty one.
+
+    The source records its listing in the checkpoint, so the folder need not be walked again.
+    """
+    folder = Folder(spark, checkpoint)
+
+    def listings_until(batch_id: int) -> int:
+        if batch_id < 0:
+            return 0
+        offsets = folder.read_bytes(f"offsets/{batch_id}").decode()
+        return int(re.search(r'"logOffset":(\d+)', offsets)[1]) + 1
+
+    batch_id = int(load_id.rpartition("-")[2])
+    listings = range(listings_until(batch_id - 1), listings_until(batch_id))
+    names = folder.matching(f"sources/0/{{{','.join(f'{n},{n}.compact' for n in listings)}}}")
+    logs = [f"{checkpoint}/{name}" for name in names]
+    entries = spark.read.json(logs, "path string, batchId long")
+    return entries.where(F.col("batchId").isin(list(listings))).select(F.col("path").alias("uri"))

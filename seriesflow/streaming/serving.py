@@ -12,16 +12,16 @@ from seriesflow.jobs.maintained_tables import FeatureTables
 from seriesflow.models import evaluation, forecasting, regressors
 from seriesflow.operators import cleaning, rollups
 from seriesflow.session import cached
-from seriesflow.sources.incremental import MergeTable, sensor_bucket
+from seriesflow.sources.incremental import MergeTable, SensorTable
 from seriesflow.streaming.runner import for_each_load
 
 
-def _forecast_table(spark: SparkSession, path: str) -> MergeTable:
+def _forecast_table(spark: SparkSession, path: str) -> SensorTable:
     schema = (
         "sensor_id string, datetime timestamp, predicted_pm25 double, "
-        "recent array<struct<datetime timestamp, pm25_sum double, n bigint>>, bucket int"
+        "recent array<struct<datetime timestamp, pm25_sum double, n bigint>>"
     )
-    return MergeTable(spark, path, schema, partition_by="bucket", order_by=["sensor_id"])
+    return SensorTable(spark, path, schema)
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def update_forecasts(
     def apply(readings: DataFrame, load_id: str) -> None:
         table = _forecast_table(readings.sparkSession, path)
         arrived = forecasting.recent_hours(rollups.hourly_totals(readings))
-        with cached(arrived.withColumn("bucket", sensor_bucket())) as touched:
+        with cached(arrived.withColumn("bucket", table.bucket())) as touched:
 
             def combine(stored: DataFrame) -> DataFrame:
                 earlier = stored.join(touched, "sensor_id", "left_semi").select(*touched.columns)
@@ -63,7 +63,7 @@ def update_forecasts(
                 )
                 updated = forecasting.with_next_hour(model, forecasting.recent_hours(totals))
                 others = stored.join(touched, "sensor_id", "left_anti")
-                return others.unionByName(updated.withColumn("bucket", sensor_bucket()))
+                return others.unionByName(updated.withColumn("bucket", table.bucket()))
 
             table.merge(load_id, table.partitions_of(touched), combine)
 

@@ -1,11 +1,13 @@
-"""Stopping a job at its most delicate moment."""
+"""Stopping a job at its most delicate moments."""
 
 from __future__ import annotations
 
+import itertools
 from contextlib import AbstractContextManager
 from unittest import mock
 
-from seriesflow.sources.incremental import PartitionedTable
+from seriesflow.sources.journal import Journal
+from seriesflow.sources.storage import Folder
 
 
 class Stop(Exception):
@@ -14,11 +16,23 @@ class Stop(Exception):
 
 def stop_after_write(path_ending: str) -> AbstractContextManager:
     """Fail when a table's files have been replaced, but before anything has recorded that."""
-    write = PartitionedTable._write
+    apply = Journal._apply
 
-    def write_then_stop(table: PartitionedTable, *arguments: object) -> None:
-        write(table, *arguments)
-        if table.path.endswith(path_ending):
-            raise Stop(f"stopped after writing {table.path}")
+    def apply_then_stop(journal: Journal, entry: dict) -> None:
+        apply(journal, entry)
+        if journal._path.endswith(path_ending):
+            raise Stop(f"stopped after writing {journal._path}")
 
-    return mock.patch.object(PartitionedTable, "_write", write_then_stop)
+    return mock.patch.object(Journal, "_apply", apply_then_stop)
+
+
+def stop_at_rename(number: int) -> AbstractContextManager:
+    """Let so many files be renamed into place, notes included, and fail at the next."""
+    publish, counter = Folder.publish, itertools.count()
+
+    def publish_or_stop(folder: Folder, finished: str, name: str) -> None:
+        if next(counter) == number:
+            raise Stop(f"stopped before {name}")
+        publish(folder, finished, name)
+
+    return mock.patch.object(Folder, "publish", publish_or_stop)

@@ -1,14 +1,17 @@
-import shutil
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seriesflow.errors import TableStateError
-from seriesflow.sources.incremental import AppendTable, MergeTable
+from seriesflow.session import default_settings
+from seriesflow.sources.incremental import SENSOR_BUCKETS_SETTING, AppendTable, MergeTable
+from seriesflow.sources.storage import Folder
 from seriesflow.sources.tables import local_table, write_table
 from tests.comparing import as_tuples
-from tests.stopping import Stop, stop_after_write
+from tests.stopping import Stop, stop_after_write, stop_at_rename
 
 SCHEMA = "key string, n bigint, date date"
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -41,35 +44,72 @@ def test_a_merge_counts_once_and_leaves_other_partitions_alone(spark, table, tmp
     assert not list((tmp_path / "_journal").rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("lost", [[], [TUESDAY], [TUESDAY, WEDNESDAY]])
-def test_a_rerun_completes_a_merge_that_stopped_between_partitions(table, tmp_path, lost):
-    with pytest.raises(Stop), stop_after_write(table.path):
+@pytest.mark.parametrize("renames", [0, 1, 2, "all"])
+def test_a_rerun_completes_a_merge_that_stopped_at_any_step(table, renames):
+    stop = stop_after_write(table.path) if renames == "all" else stop_at_rename(renames)
+    with pytest.raises(Stop), stop:
         add_increment(table)
-    for day in lost:
-        shutil.rmtree(tmp_path / f"date={day}")
+    assert {key for key, _, day in as_tuples(table.read()) if day == TUESDAY} == {"a", "b"}
     add_increment(table)
     assert as_tuples(table.read()) == MERGED
 
 
-def test_no_other_change_is_allowed_while_a_merge_is_unfinished(table):
-    with pytest.raises(Stop), stop_after_write(table.path):
+def test_another_change_first_completes_an_unfinished_merge(table):
+    with pytest.raises(Stop), stop_at_rename(2):
         add_increment(table)
-    with pytest.raises(TableStateError, match="load/1"):
-        add_increment(table, "load/2")
-    with pytest.raises(TableStateError, match="load/1"):
-        table.replace([MONDAY], table.read([]))
+    table.replace([MONDAY], table.read([]))
+    assert as_tuples(table.read()) == MERGED[1:]
 
 
-def test_an_unfinished_merge_cannot_go_on_into_partitions_that_it_has_not_copied(table):
-    with pytest.raises(Stop), stop_after_write(table.path):
+def test_an_unfinished_merge_ends_with_its_own_rows_whatever_the_rerun_brings(table):
+    with pytest.raises(Stop), stop_at_rename(1):
         add_increment(table)
     other_rows = local_table(table.spark, [("z", 9, MONDAY)], SCHEMA)
-    with pytest.raises(TableStateError, match="same rows"):
-        table.upsert(other_rows, ["key"], "load/1", [MONDAY])
+    table.upsert(other_rows, ["key"], "load/1", [MONDAY])
+    assert as_tuples(table.read()) == MERGED
+
+
+def test_a_merge_writes_its_rows_once(table):
+    parquet = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as write:
+        add_increment(table)
+    assert write.call_count == 1
+
+
+def test_a_merge_works_where_a_plain_rename_replaces_no_file(table):
+    table.journal._table._local_files = None
     add_increment(table)
     assert as_tuples(table.read()) == MERGED
 
 
+def test_with_sensor_buckets_a_merge_rewrites_only_those_of_its_sensors(spark, tmp_path):
+    schema = "sensor_id string, n bigint, date date"
+
+    def open_table():
+        return MergeTable(spark, str(tmp_path), schema, order_by=["sensor_id"])
+
+    def contents():
+        return {(path, path.read_bytes()) for path in tmp_path.rglob("*.parquet")}
+
+    rows = [(f"{sensor:02d}", 1, MONDAY) for sensor in range(20)] + [("00", 1, TUESDAY)]
+    with default_settings(spark, {SENSOR_BUCKETS_SETTING: "4"}):
+        open_table().overwrite(local_table(spark, rows, schema))
+    before, changes = contents(), [("07", 2, MONDAY), *[(s, 2, TUESDAY) for s, _, _ in rows[1:20]]]
+    increment = local_table(spark, changes, schema)
+    open_table().upsert(increment, ["sensor_id", "date"], "1", [MONDAY, TUESDAY])
+
+    assert len(before) == 5 and len(before & contents()) == 3
+    assert as_tuples(open_table().read()) == sorted({*rows, *changes} - {("07", 1, MONDAY)})
+
+
+def test_a_stop_while_writing_a_note_leaves_the_earlier_one(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("note.json", {"version": 1})
+    with pytest.raises(Stop), stop_at_rename(0):
+        folder.write_note("note.json", {"version": 2})
+    assert folder.read_note("note.json") == {"version": 1}
+
+
 def test_replacing_empties_the_partitions_without_new_rows(spark, table):
     table.replace([TUESDAY, WEDNESDAY], local_table(spark, [("z", 9, WEDNESDAY)], SCHEMA))
     assert as_tuples(table.read()) == [("a", 1, MONDAY), ("z", 9, WEDNESDAY)]
@@ -82,7 +122,7 @@ def test_a_table_written_by_a_batch_job_is_not_merged_into(spark, table):
     assert as_tuples(table.read()) == MERGED
 
 
-def test_appending_a_load_again_replaces_it(spark, tmp_path):
+def test_appending_a_load_again_adds_nothing(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), f"{SCHEMA}, load_id string", order_by=["key"])
     rows = local_table(spark, MERGED[:1], SCHEMA)
     for load_id in ("01", "02", "02"):

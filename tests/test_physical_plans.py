@@ -2,8 +2,11 @@
 
 import pytest
 
+from seriesflow.operators import deliveries
 from seriesflow.plans import feature_queries, feed_queries, inputs, landing_folder, statistics
+from seriesflow.plans.catalog import all_queries
 from seriesflow.session import default_settings
+from tests import builders
 
 
 @pytest.fixture
@@ -57,4 +60,22 @@ def test_following_the_pages_reads_one_leaf_of_their_readings(plan_of):
 def test_each_body_is_scanned_once_and_parsed_by_one_schema_or_its_fallback(plan_of, name):
     plan = plan_of(getattr(landing_folder, name))
     assert plan.count("FileScan") == 1
-    assert plan.count("from_json(") == 2
+    assert [plan.count(f"from_json(StructField({key},") for key in ("frame", "_frame")] == [1, 1]
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize(
+    "name",
+    ["revised_readings", "moving_average_24h", "lag_features_readings", "cursor_missed_readings"],
+)
+def test_crowded_groups_are_windowed_from_one_stored_pass_over_the_feed(plan_of, name):
+    plan = plan_of(all_queries()[name])
+    assert "ordered-rows" in plan and "measurements.parquet" not in plan
+
+
+def test_stored_readings_are_narrowed_to_a_small_batch_before_any_shuffle(spark, data_dir, plan_of):
+    stored = inputs.valid_readings(spark, data_dir)
+    arrived = builders.clean(spark, builders.series("a", range(3)))
+    plan = plan_of(lambda *_: deliveries.not_yet_stored(arrived, stored))
+    down_to_scan = plan[plan.index("LeftSemi") : plan.index("FileScan")]
+    assert "BuildRight" in down_to_scan and "Exchange" not in down_to_scan

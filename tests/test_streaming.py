@@ -1,7 +1,9 @@
 """Late rows, restarts and stops in the middle of a batch."""
 
 import json
+import math
 import os
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,9 @@ from seriesflow.jobs import etl
 from seriesflow.jobs.maintained_tables import HourlyTable
 from seriesflow.operators import rollups
 from seriesflow.plans import streams
+from seriesflow.session import default_settings
+from seriesflow.sources import raw_folder
+from seriesflow.sources.incremental import PartitionedTable
 from seriesflow.sources.tables import watch_table
 from seriesflow.streaming import polling, raw_files, readings, replay, retraining
 from tests import brute_force, builders
@@ -212,6 +217,20 @@ def test_every_file_counts_once_even_an_old_or_broken_one(spark, tmp_path):
     ]
 
 
+def test_empty_files_come_from_the_streams_own_listing_even_once_it_is_compacted(spark, tmp_path):
+    raw, output = tmp_path / "raw folder", str(tmp_path / "output")
+    names = sorted(["sensor_a.json", "däch/sensor_ 1+%41.json", "_deep/er/sensor_c.json"])
+    files = builders.frame(spark, "raw_files", [builders.raw_file(name, "") for name in names])
+    raw_folder.land(files, str(raw))
+    with (
+        default_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}),
+        mock.patch.object(raw_folder, "read_empty", side_effect=AssertionError("a second listing")),
+    ):
+        raw_files.append_clean_readings(spark, str(raw), output, max_files=1).awaitTermination()
+    quarantined = raw_files.quarantine_table(spark, output).read()
+    assert as_tuples(quarantined, "file_path", "reason") == [(name, "empty") for name in names]
+
+
 def test_a_stream_leaves_the_tables_of_a_batch_job_alone(spark, tmp_path):
     raw, output = tmp_path / "raw", str(tmp_path / "output")
     land_hours(raw, "sensor_a_1.json", [1])
@@ -243,6 +262,25 @@ def test_the_retraining_loop_scores_each_hour_once_across_a_stop(spark, tmp_path
     assert metrics.orderBy("rmse").first().model == current["model"]
 
 
+def test_the_retraining_loop_outlives_non_numbers_and_rescores_only_changed_dates(spark, tmp_path):
+    raw, output = tmp_path / "raw", str(tmp_path / "output")
+    land_hours(raw, "sensor_a_1.json", [*range(26), *range(960, 963)])
+    for number, value in enumerate(["Infinity", "+INF", math.inf]):
+        body = envelope("a", [builders.reading(at(3), value)])
+        write_file(raw / f"sensor_a_odd{number}.json", body)
+    retraining.retrain_and_score(spark, str(raw), output).awaitTermination()
+
+    land_hours(raw, "sensor_a_2.json", [963])
+    read = PartitionedTable.read
+    with mock.patch.object(PartitionedTable, "read", autospec=True, side_effect=read) as reads:
+        retraining.retrain_and_score(spark, str(raw), output).awaitTermination()
+
+    opened = {os.path.basename(call.args[0].path): call.args[1] for call in reads.call_args_list}
+    assert opened["features"] == opened["prediction_log"] == [str(at(963).date())]
+    scored = as_tuples(retraining.prediction_log(spark, output).read(), "datetime")
+    assert scored == [(at(hour),) for hour in (24, 25, 960, 961, 962, 963)]
+
+
 def test_the_retraining_loop_waits_for_enough_data_and_then_forecasts_well(spark, tmp_path):
     spans = [range(25), range(25, 90), range(90, 110)]
     files = [
