@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions import file_names, readings, utc
+from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.operators.deliveries import AVAILABILITY_LAG_HOURS
-from seriesflow.operators.rollups import WINDOW_HOURS
+from seriesflow.operators.ordered_groups import OrderedGroups, before
+from seriesflow.operators.rollups import FALLBACK_DAYS, WINDOW_HOURS
 
 REPLIES = ("hourly_reply", "daily_reply")
+# The readings that a poll asks for at most.
+PAGE_LIMIT = 200
 
 
 def _is_ok(reply: str) -> Column:
@@ -30,8 +36,9 @@ def outcomes(
     fallback: bool = True,
     save_empty: bool = False,
     lag_hours: int = AVAILABILITY_LAG_HOURS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row of the log: the reply that counts, its file and `body`, and the next cursor.
+    """Per row of the log: the reply that counts, its file and `body`, the next cursor, and `keep`.
 
     With `fallback`, the daily reply stands in for an hourly one that succeeded but was empty.
     """
@@ -45,6 +52,7 @@ def outcomes(
         "poll_id",
         "sensor_id",
         "polled_at",
+        *keep,
         F.when(falls_back, "daily").otherwise("hourly").alias("interval_used"),
         F.when(falls_back, F.col("daily_reply")).otherwise(F.col("hourly_reply")).alias("reply"),
     )
@@ -67,7 +75,74 @@ def outcomes(
         F.when(is_saved, name).alias("file_name"),
         F.when(ok, F.coalesce(utc.shifted(latest, utc.SECOND), window_end)).alias("next_from"),
         F.when(is_saved, body).alias("body"),
+        *keep,
+    )
+
+
+def requests(
+    polls: DataFrame,
+    parameter: str = PARAMETER,
+    lag_hours: int = AVAILABILITY_LAG_HOURS,
+    window_hours: int = WINDOW_HOURS,
+    fallback_days: int = FALLBACK_DAYS,
+    page_limit: int = PAGE_LIMIT,
+    fallback: bool = True,
+) -> DataFrame:
+    """What each poll asked for under these settings, and how much of the reply matches that.
+
+    The hourly request runs from the cursor to `lag_hours` before the poll. A poll that fell back
+    also asked for the `fallback_days` of daily readings before that end.
+    """
+
+    def digest(reply: str) -> Column:
+        results = F.when(_is_ok(reply), F.col(f"{reply}.results"))
+        wanted = F.filter(results, lambda reading: reading["parameter"]["name"] == parameter)
+        instants = F.transform(readings.period_end_text(wanted), utc.parse_instant)
+        return F.struct(readings.record_count(results).alias("records"), instants.alias("instants"))
+
+    answered = outcomes(polls, fallback, lag_hours=lag_hours, keep=REPLIES).select(
+        *("poll_id", "sensor_id", "polled_at", "interval_used", "next_from"),
+        *[digest(reply).alias(reply) for reply in REPLIES],
+    )
+    sensors = OrderedGroups.measure(polls, ["sensor_id"], "polled_at", merged_by=["poll_id"])
+    cursors = _with_cursor(answered.dropDuplicates(["poll_id"]), sensors, lag_hours + window_hours)
+    end = utc.shifted("polled_at", -lag_hours * utc.HOUR)
+
+    def request(interval: str, start: Column) -> Column:
+        reply = F.col(f"{interval}_reply")
+        since, until = (F.timestamp_micros(utc.floor_micros(at, utc.SECOND)) for at in (start, end))
+        matching = F.filter(reply["instants"], lambda at: (at >= since) & (at < until))
+        return F.struct(
+            F.lit(interval).alias("interval_asked"),
+            "sensor_id",
+            F.lit(parameter).alias("parameter"),
+            since.alias("datetime_from"),
+            until.alias("datetime_to"),
+            F.lit(page_limit).alias("page_limit"),
+            reply["records"].alias("records"),
+            F.coalesce(F.array_size(matching), F.lit(0)).cast("bigint").alias("matching_records"),
+        )
+
+    hourly = request("hourly", F.col("cursor"))
+    daily = request("daily", utc.shifted(end, -fallback_days * utc.DAY))
+    asked = F.when(F.col("interval_used") == "daily", F.array(hourly, daily))
+    return cursors.select("poll_id", F.inline(asked.otherwise(F.array(hourly))))
+
+
+def _with_cursor(polls: DataFrame, sensors: OrderedGroups, first_hours_back: int) -> DataFrame:
+    """Add the `cursor` before each poll: `next_from` of the sensor's last poll that has one."""
+    move = F.when(F.col("next_from").isNotNull(), F.struct("polled_at", "poll_id", "next_from"))
+    carried = sensors.running(
+        polls, last_move=before(F.max, move), first_polled=before(F.min, F.col("polled_at"))
+    )
+    same_instant = Window.partitionBy("sensor_id", "polled_at").orderBy("poll_id")
+    just_before = same_instant.rowsBetween(Window.unboundedPreceding, -1)
+    cursor = F.coalesce(
+        F.last("next_from", ignorenulls=True).over(just_before),
+        "last_move.next_from",
+        utc.shifted(F.coalesce("first_polled", "polled_at"), -first_hours_back * utc.HOUR),
     )
+    return carried.withColumn("cursor", cursor)
 
 
 def rebuilt_cursors(

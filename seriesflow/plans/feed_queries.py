@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.functions import utc
-from seriesflow.jobs import exports
+from seriesflow.jobs import exports, ingest
 from seriesflow.operators import combining, envelopes, polls, pulls, run_requests
 from seriesflow.plans import shared_sql as sql
-from seriesflow.sources import feeds
+from seriesflow.plans.data_quality import CURSOR_MISSED_READINGS_SQL, SERIES_GAPS_SQL
+from seriesflow.plans.inputs import valid_readings
+from seriesflow.plans.streams import INGEST_POLL_JOB_SQL
+from seriesflow.sources import feeds, raw_folder
 from seriesflow.sources.storage import work_folder
 from seriesflow.sources.tables import write_table
 
+CHOSEN_FROM, CHOSEN_TO = "2024-01-01", "2025-01-01"
+
 
 def _all_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read(spark, data_dir) for read in (feeds.measurements, feeds.api_pages, feeds.polls)]
@@ -143,6 +148,109 @@ QUALIFY page_no = max(page_no) OVER (PARTITION BY run_id, sensor_id)
 """
 
 
+def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written runs that fetch all gaps, missed readings and broken pulls again."""
+    pages, runs = feeds.api_pages(spark, data_dir), feeds.ingest_runs(spark, data_dir)
+    path = work_folder(spark, "catch-up")
+    return ingest.plan_catch_up(valid_readings(spark, data_dir), pages, runs, path).runs
+
+
+# All columns of `catch_up_runs` but the freely chosen `run_id` and `started_at`.
+CATCH_UP_RANGES_SQL = rf"""
+WITH ranges AS (
+    SELECT sensor_id, gap_start AS since, gap_end AS until FROM ({SERIES_GAPS_SQL})
+    UNION
+    SELECT sensor_id, date_trunc('hour', datetime), date_trunc('hour', datetime) + INTERVAL 1 HOUR
+    FROM ({CURSOR_MISSED_READINGS_SQL})
+    UNION
+    SELECT sensor_id, {_bound_sql("date_from", "-infinity")}, {_bound_sql("date_to", "infinity")}
+    FROM ({INCOMPLETE_PULLS_SQL}) JOIN ingest_runs USING (run_id)
+),
+compared AS (
+    SELECT *, coalesce(since > max(until) OVER (
+               PARTITION BY sensor_id ORDER BY since, until
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_apart
+    FROM ranges
+    WHERE since < until AND sensor_id NOT IN ('', 'unknown')
+      AND NOT regexp_matches(sensor_id, ',|^\s|\s$')
+),
+numbered AS (
+    SELECT *, sum(is_apart::INT) OVER (PARTITION BY sensor_id ORDER BY since, until) AS island
+    FROM compared
+)
+SELECT sensor_id AS sensor_ids, 5049 AS fallback_sensor_id,
+       if(isfinite(min(since)), strftime(min(since), '%Y-%m-%dT%H:%M:%SZ'), '') AS date_from,
+       if(isfinite(max(until)), strftime(max(until), '%Y-%m-%dT%H:%M:%SZ'), '') AS date_to
+FROM numbered GROUP BY sensor_id, island
+"""
+
+
+def pull_chosen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the year 2024 of every sensor that any run lists, and sum up each landed envelope."""
+    raw = work_folder(spark, "chosen")
+    lists = feeds.ingest_runs(spark, data_dir).select("sensor_ids")
+    report = ingest.pull_chosen(
+        feeds.api_pages(spark, data_dir), raw, lists, date_from=CHOSEN_FROM, date_to=CHOSEN_TO
+    )
+    landed = envelopes.parse(raw_folder.read_filled(spark, raw))
+    return envelopes.yield_by_sensor(report.sensors, landed)
+
+
+PULL_CHOSEN_SENSORS_SQL = f"""
+WITH {sql.RUN_SENSORS},
+named AS (SELECT DISTINCT unnest(listed) AS sensor_id FROM run_lists),
+chosen AS (FROM named UNION ALL SELECT '5049' WHERE NOT EXISTS (FROM named)),
+newest AS (
+    SELECT items.* FROM ({EXPLODE_READINGS_SQL}) AS items JOIN api_pages USING (response_id)
+    WHERE datetime >= '{CHOSEN_FROM}' AND datetime < '{CHOSEN_TO}'
+    QUALIFY row_number() OVER (
+        PARTITION BY items.sensor_id, datetime, parameter
+        ORDER BY fetched_at DESC, response_id DESC, item_no DESC) = 1
+)
+SELECT sensor_id, count(datetime) AS records,
+       min(datetime) AS first_datetime, max(datetime) AS last_datetime,
+       count(*) FILTER ({sql.IS_VALID} AND isfinite(value)) AS clean_records,
+       avg(value) FILTER ({sql.IS_VALID} AND isfinite(value)) AS pm25_avg
+FROM chosen LEFT JOIN newest USING (sensor_id) GROUP BY sensor_id
+"""
+
+
+def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of the pollers, and how much of its reply is what was asked for."""
+    return polls.requests(feeds.polls(spark, data_dir))
+
+
+POLL_REQUESTS_SQL = f"""
+WITH {sql.POLLS},
+cursors AS (
+    SELECT *, polled_at - INTERVAL 24 HOURS AS until,
+           coalesce(last_value(next_from IGNORE NULLS) OVER (
+                        PARTITION BY sensor_id ORDER BY polled_at, poll_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                    min(polled_at) OVER (PARTITION BY sensor_id) - INTERVAL 48 HOURS) AS since
+    FROM distinct_polls JOIN ({INGEST_POLL_JOB_SQL}) USING (poll_id, sensor_id)
+),
+asked AS (
+    SELECT poll_id, 'hourly' AS interval_asked, sensor_id, since, until, hourly_reply AS reply
+    FROM cursors
+    UNION ALL
+    SELECT poll_id, 'daily', sensor_id, until - INTERVAL 30 DAYS, until, daily_reply
+    FROM cursors WHERE interval_used = 'daily'
+),
+bounded AS (
+    SELECT poll_id, interval_asked, sensor_id, 'pm25' AS parameter,
+           date_trunc('second', since) AS datetime_from, date_trunc('second', until) AS datetime_to,
+           200 AS page_limit, CASE WHEN reply.http_status = 200 THEN reply.results END AS results
+    FROM asked
+)
+SELECT * EXCLUDE (results), coalesce(len(results), 0) AS records,
+       coalesce(len(list_filter(results, lambda r: r.parameter.name = 'pm25'
+           AND {sql.READING_INSTANT} >= datetime_from
+           AND {sql.READING_INSTANT} < datetime_to)), 0) AS matching_records
+FROM bounded
+"""
+
+
 def ingest_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's polling cursor, rebuilt from the log."""
     return polls.rebuilt_cursors(feeds.polls(spark, data_dir))

@@ -1,19 +1,30 @@
-"""The maintained tables at work: built from one part of the flat feed, updated with the rest."""
+"""The maintained tables at work: built from the feeds, then updated, corrected or compacted."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow import schemas
 from seriesflow.functions import utc
+from seriesflow.jobs import compaction, withdrawal
 from seriesflow.jobs.maintained_tables import (
     BACKFILL_LOAD,
+    FIRST_LOAD,
     FeatureTables,
     HourlyTable,
     LatestReadings,
 )
+from seriesflow.operators import raw_documents
 from seriesflow.plans import shared_sql as sql
 from seriesflow.plans.inputs import new_layout, valid_readings
+from seriesflow.plans.landing_folder import QUARANTINE_FILES_SQL
+from seriesflow.session import in_parallel
+from seriesflow.sources import feeds
+from seriesflow.sources.tables import local_table, materialize, read_table
+from seriesflow.streaming import raw_files, replay
 
 # Readings received before this UTC date form the first load; all others are the increment.
 CUTOFF = "2025-01-01"
@@ -122,3 +133,54 @@ SELECT sensor_id, datetime, pm25, {sql.CALENDAR}, {sql.ROW_LAGS},
            PARTITION BY sensor_id ORDER BY datetime ROWS 24 PRECEDING) >= '{CUTOFF}' AS refreshed
 FROM hourly WINDOW {sql.SERIES} QUALIFY lag_24 IS NOT NULL
 """
+
+
+def compact_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table of daily appends, compacted, with each date's files before and after."""
+    path = new_layout(spark, "compact").clean
+    replay.write_as_appended(valid_readings(spark, data_dir), "received_at", path)
+    before = compaction.files_per_date(spark, path)
+    compaction.run(spark, path)
+    after = compaction.files_per_date(spark, path)
+
+    counts = [(day, count, after[day]) for day, count in before.items()]
+    files = local_table(spark, counts, "date date, files_before bigint, files_after bigint")
+    stored = read_table(spark, path, f"{schemas.CLEAN}, received_at timestamp")
+    return stored.join(F.broadcast(files), "date").select(
+        "sensor_id", "datetime", "pm25", "received_at", *files.columns
+    )
+
+
+def withdraw_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of all raw files after the quarantined ones were taken out again."""
+    output = new_layout(spark, "withdraw").root
+    parsed = raw_documents.parse(feeds.raw_files(spark, data_dir))
+    checked = materialize(raw_documents.with_faults(parsed), "parsed-files")
+    readings, tables = raw_documents.clean_readings(checked), FeatureTables(spark, output)
+    append = partial(raw_files.clean_table(spark, output).append, readings, FIRST_LOAD)
+    in_parallel(spark, [append, partial(tables.rebuild, readings)])
+
+    withdrawal.run(raw_documents.faulty_files(checked), output)
+    refreshed = F.col("load_id").startswith(withdrawal.LOAD_PREFIX)
+    return tables.features.read().withColumn("refreshed", refreshed).drop("load_id", "date")
+
+
+WITHDRAW_FILES_JOB_SQL = f"""
+WITH {sql.FILE_READINGS},
+marked AS (
+    SELECT *, file_path IN (SELECT file_path FROM ({QUARANTINE_FILES_SQL})) AS is_withdrawn
+    FROM file_readings WHERE {sql.IS_VALID}
+),
+hourly AS (
+    SELECT sensor_id, date_trunc('hour', datetime) AS datetime,
+           avg(value) FILTER (NOT is_withdrawn) AS pm25, bool_or(is_withdrawn) AS has_lost
+    FROM marked GROUP BY 1, 2
+),
+remaining AS (
+    SELECT *, bool_or(has_lost) OVER (
+               PARTITION BY sensor_id ORDER BY datetime ROWS 24 PRECEDING) AS refreshed
+    FROM hourly QUALIFY pm25 IS NOT NULL
+)
+SELECT sensor_id, datetime, pm25, {sql.CALENDAR}, {sql.ROW_LAGS}, refreshed
+FROM remaining WINDOW {sql.SERIES} QUALIFY lag_24 IS NOT NULL
+"""
