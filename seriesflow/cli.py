@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow import schemas
-from seriesflow.errors import SeriesflowError
+from seriesflow.errors import InvalidSettingError, SeriesflowError
 from seriesflow.jobs import (
     chain,
+    compaction,
     daily_model,
     eda,
     etl,
@@ -23,14 +24,21 @@ from seriesflow.jobs import (
     refresh,
     train,
     views,
+    withdrawal,
+)
+from seriesflow.jobs.maintained_tables import (
+    FeatureTables,
+    HourlyTable,
+    LatestReadings,
+    hourly_table_at,
 )
-from seriesflow.jobs.maintained_tables import FeatureTables, HourlyTable, LatestReadings
 from seriesflow.models.regressors import FOREST, LINEAR
-from seriesflow.operators import cleaning
+from seriesflow.operators import cleaning, polls, rollups, run_requests
 from seriesflow.operators.deliveries import AVAILABILITY_LAG_HOURS
 from seriesflow.plans.catalog import all_queries
 from seriesflow.session import job_settings, session_builder
-from seriesflow.sources.tables import read_table, watch_table, write_table
+from seriesflow.sources.storage import Folder
+from seriesflow.sources.tables import local_table, read_table, watch_table, write_table
 from seriesflow.streaming import polling, raw_files, readings, retraining, serving
 from seriesflow.streaming.runner import POLL_SECONDS
 
@@ -62,6 +70,59 @@ def _pull(spark: SparkSession, args: Arguments) -> None:
     _show_or_write(report.runs.orderBy("run_id"), args.summary)
 
 
+def _pull_sensors(spark: SparkSession, args: Arguments) -> None:
+    """Land one JSON envelope per chosen sensor, with all that the fetched pages offer for it."""
+    report = ingest.pull_chosen(
+        read_table(spark, args.pages, schemas.API_PAGES),
+        args.raw,
+        local_table(spark, [(args.sensors,)], "sensor_ids string"),
+        args.fallback_sensor,
+        args.date_from,
+        args.date_to,
+    )
+    print(f"sensors: {report.sensors.count()}, records: {report.records}, files: {report.files}")
+
+
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Write new runs that fetch gaps, missed readings and broken pulls again."""
+    if Folder(spark, args.output).path == Folder(spark, args.runs).path:
+        raise InvalidSettingError("the new runs need a table of their own")
+    report = ingest.plan_catch_up(
+        _valid_readings(spark, args),
+        read_table(spark, args.pages, schemas.API_PAGES),
+        read_table(spark, args.runs, schemas.INGEST_RUNS),
+        args.output,
+    )
+    print(f"runs: {report.runs.count()}, sensors left out: {report.sensors_left_out.count()}")
+    _show_or_write(report.sensors_left_out, args.left_out)
+
+
+def _poll_requests(spark: SparkSession, args: Arguments) -> None:
+    """Derive each poll's requests from the settings, and count the matching readings."""
+    requests = polls.requests(
+        read_table(spark, args.polls, schemas.POLLS),
+        args.parameter,
+        args.lag_hours,
+        args.window_hours,
+        args.fallback_days,
+        args.page_limit,
+        args.fallback,
+    )
+    _show_or_write(requests, args.output)
+
+
+def _cursors(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild every sensor's polling cursor from the log."""
+    logged = read_table(spark, args.polls, schemas.POLLS)
+    _show_or_write(polls.rebuilt_cursors(logged, args.lag_hours, args.window_hours), args.output)
+
+
+def _recent(spark: SparkSession, args: Arguments) -> None:
+    """Show each sensor's last available hours, or its last days where it has none."""
+    windows = args.lag_hours, args.window_hours, args.fallback_days
+    _show_or_write(rollups.recent_view(_valid_readings(spark, args), *windows), args.output)
+
+
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Land the replies of the arriving polls and move the sensors' cursors."""
     polling.land_polls(
@@ -78,7 +139,7 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _etl(spark: SparkSession, args: Arguments) -> None:
     """Read the raw folder and write the clean and hourly tables."""
-    print(etl.run(spark, args.raw, args.output))
+    print(etl.run(spark, args.raw, args.output, args.parameter))
 
 
 def _eda(spark: SparkSession, args: Arguments) -> None:
@@ -120,7 +181,7 @@ def _daily_model(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export_envelopes(spark: SparkSession, args: Arguments) -> None:
-    """Write flat readings as lines of JSON, one envelope per sensor and day."""
+    """Write flat readings as a raw folder with one JSON envelope per sensor and day."""
     exports.write_envelopes(read_table(spark, args.measurements, schemas.MEASUREMENTS), args.output)
 
 
@@ -143,19 +204,30 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge an increment of measurements into a maintained table, once per load id."""
     target = MERGED_TABLES[args.kind](spark, args.target)
-    target.merge(_valid_readings(spark, args.measurements), args.load_id)
+    target.merge(_valid_readings(spark, args), args.load_id)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Recompute a date range of a maintained hourly table."""
-    valid = _valid_readings(spark, args.measurements)
-    HourlyTable(spark, args.hourly).backfill(valid, args.date_from, args.date_to)
+    """Recompute a date range of a maintained hourly table, and any features beside it."""
+    target = hourly_table_at(spark, args.hourly)
+    target.backfill(_valid_readings(spark, args), args.date_from, args.date_to)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take the readings of some raw files back out of the clean, hourly and feature tables."""
+    files = read_table(spark, args.files, "file_path string")
+    print(f"withdrawn readings: {withdrawal.run(files, args.tables)}")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of each date of an appended table."""
+    print(f"compacted dates: {len(compaction.run(spark, args.table))}")
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Process the files that arrive in the raw folder."""
     job = FOLDER_STREAMS[args.kind]
-    job(spark, args.raw, args.output, args.every, args.max_files).awaitTermination()
+    job(spark, args.raw, args.output, args.every, args.max_files, args.parameter).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -182,8 +254,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _show_or_write(spark.sql(args.statement), args.output)
 
 
-def _valid_readings(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.clean(read_table(spark, path, schemas.MEASUREMENTS), "received_at")
+def _valid_readings(spark: SparkSession, args: Arguments) -> DataFrame:
+    measurements = read_table(spark, args.measurements, schemas.MEASUREMENTS)
+    return cleaning.clean(measurements, "received_at", parameter=args.parameter)
 
 
 def _show_or_write(rows: DataFrame, path: str | None) -> None:
@@ -200,6 +273,7 @@ _REQUIRED_OPTIONS = {
     "date-from": "first date of the range, yyyy-MM-dd",
     "date-to": "first date after the range, yyyy-MM-dd",
     "features": "the feature table",
+    "files": "table with a file_path column, such as the quarantine",
     "hourly": "the hourly table",
     "inbox": "folder in which the Parquet files arrive",
     "load-id": "name of this increment; a name that was merged before is skipped",
@@ -209,35 +283,55 @@ _REQUIRED_OPTIONS = {
     "models": "folder of the saved models",
     "output": "where the results go",
     "pages": "table of fetched pages",
+    "polls": "table of logged polls",
     "raw": "the raw JSON folder",
     "runs": "table of the runs' settings",
+    "table": "a table with one folder per date",
     "tables": "the output folder of earlier jobs",
     "target": "the maintained table; for features, the folder of its tables",
 }
+# The default and the meaning of each setting.
+_SETTINGS = {
+    "fallback-days": (rollups.FALLBACK_DAYS, "days of daily readings in place of hourly ones"),
+    "fallback-sensor": (run_requests.FALLBACK_SENSOR_ID, "the sensor if the list names none"),
+    "lag-hours": (AVAILABILITY_LAG_HOURS, "the availability lag"),
+    "page-limit": (polls.PAGE_LIMIT, "the most readings that a request asks for"),
+    "parameter": (cleaning.PARAMETER, "the measured quantity; its column is always named pm25"),
+    "window-hours": (rollups.WINDOW_HOURS, "the length of the first or the most recent window"),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler: Handler, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, handler: Handler, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
-        for option in required:
-            added.add_argument(f"--{option}", required=True, help=_REQUIRED_OPTIONS[option])
+        for option in options:
+            _add_option(added, option)
         return added
 
     pull = command("pull", _pull, "runs", "pages", "raw")
     pull.add_argument("--summary", help="write the summary per run here instead of showing it")
-    poll = command("poll", _poll, "inbox", "raw", "output", "checkpoint")
-    poll.add_argument(
-        "--no-fallback", dest="fallback", action="store_false", help="ignore the daily replies"
-    )
+    chosen = command("pull-sensors", _pull_sensors, "pages", "raw", "fallback-sensor")
+    chosen.add_argument("--sensors", default="", help="comma list of sensor ids")
+    chosen.add_argument("--date-from", default="", help="first date or UTC time; open if left out")
+    chosen.add_argument("--date-to", default="", help="first date or UTC time after the range")
+    feeds = ("measurements", "pages", "runs")
+    catch_up = command("catch-up", _catch_up, *feeds, "output", "parameter")
+    catch_up.add_argument("--left-out", help="write the sensors that no run can ask for here")
+    poll = command("poll", _poll, "inbox", "raw", "output", "checkpoint", "lag-hours")
     poll.add_argument("--save-empty", action="store_true", help="also land empty replies")
-    poll.add_argument(
-        "--lag-hours", type=int, default=AVAILABILITY_LAG_HOURS, help="the availability lag"
-    )
-    command("etl", _etl, "raw", "output")
+    windows = ("parameter", "lag-hours", "window-hours", "fallback-days")
+    requests = command("poll-requests", _poll_requests, "polls", *windows, "page-limit")
+    for polling_command in (poll, requests):
+        polling_command.add_argument(
+            "--no-fallback", dest="fallback", action="store_false", help="ignore the daily replies"
+        )
+    cursors = command("cursors", _cursors, "polls", "lag-hours", "window-hours")
+    recent = command("recent", _recent, "measurements", *windows)
+    command("etl", _etl, "raw", "output", "parameter")
     command("eda", _eda, "clean", "output")
     command("features", _features, "hourly", "features")
     command("train", _train, "features", "models", "metrics").add_argument(
@@ -254,10 +348,12 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=chain.STAGES, help="run only this stage")
     run.add_argument("--restart", action="store_true", help="start over instead of resuming")
     command("refresh", _refresh, "raw", "output")
-    merge = command("merge", _merge, "measurements", "target", "load-id")
+    merge = command("merge", _merge, "measurements", "target", "load-id", "parameter")
     merge.add_argument("kind", choices=MERGED_TABLES)
-    command("backfill", _backfill, "measurements", "hourly", "date-from", "date-to")
-    watch = command("watch", _watch, "raw", "output")
+    command("backfill", _backfill, "measurements", "hourly", "date-from", "date-to", "parameter")
+    command("withdraw", _withdraw, "files", "tables")
+    command("compact", _compact, "table")
+    watch = command("watch", _watch, "raw", "output", "parameter")
     watch.add_argument("kind", choices=FOLDER_STREAMS)
     stream = command("stream", _stream, "inbox", "output", "checkpoint")
     stream.add_argument("kind", choices=FEED_STREAMS)
@@ -269,11 +365,20 @@ def build_parser() -> argparse.ArgumentParser:
     _add_queries(query)
     sql = command("sql", _sql, "tables")
     sql.add_argument("statement")
-    for asking in (query, sql):
+    for asking in (requests, cursors, recent, query, sql):
         asking.add_argument("--output", help="write the result here instead of showing its start")
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, option: str) -> None:
+    if option in _SETTINGS:
+        default, meaning = _SETTINGS[option]
+        text = f"{meaning} (default: {default})"
+        command.add_argument(f"--{option}", type=type(default), default=default, help=text)
+    else:
+        command.add_argument(f"--{option}", required=True, help=_REQUIRED_OPTIONS[option])
+
+
 def _add_schedule(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--every",

@@ -7,6 +7,7 @@ from seriesflow import cli
 from seriesflow.plans.catalog import all_queries
 from tests import builders
 from tests.builders import at, envelope, readings, series
+from tests.comparing import as_tuples
 
 
 @pytest.fixture
@@ -82,8 +83,68 @@ def test_the_commands_over_stored_tables(spark, tmp_path, run):
 def test_envelopes_are_exported(tmp_path, run):
     builders.deliver(tmp_path / "feed", "measurements", series("a", range(30)))
     run("export-envelopes --measurements @feed --output @export")
-    texts = [path.read_text() for path in (tmp_path / "export").glob("*.json")]
-    assert sorted(json.loads(line)["count"] for line in "".join(texts).splitlines()) == [6, 24]
+    paths = sorted((tmp_path / "export").rglob("*.json"))
+    assert [json.loads(path.read_text())["count"] for path in paths] == [24, 6]
+
+
+def test_chosen_sensors_dates_and_parameter(tmp_path, run):
+    ozone = builders.reply([builders.reading(at(hour), 5.0, "o3") for hour in range(30)])
+    pages = [builders.page(n, 1, sensor, 1, ozone) for n, sensor in enumerate(["a", "b", "9"])]
+    builders.write_feeds(tmp_path, api_pages=pages)
+    pull = "pull-sensors --pages @api_pages.parquet --raw @raw"
+
+    dates = "--date-from 2024-03-08T20:00:00 --date-to 2024-03-09"
+    assert "sensors: 2, records: 4, files: 1" in run(f"{pull} --sensors 'a, x' {dates}")
+    assert "sensors: 1, records: 30, files: 1" in run(f"{pull} --fallback-sensor 9")
+    assert "a bound must be" in run(f"{pull} --date-to tomorrow", status=1)
+    assert "clean_rows=34" in run("etl --raw @raw --output @ --parameter o3")
+
+
+def test_the_settings_of_the_pollers(spark, tmp_path, run):
+    daily = builders.reply([builders.reading(at(60), 1.0, "o3")])
+    builders.write_feeds(
+        tmp_path,
+        polls=[
+            builders.poll(1, 7, at(100), builders.reply([]), daily),
+            builders.poll(2, 8, at(100), builders.reply(None, 500)),
+        ],
+        measurements=[
+            *series("a", [96, 97, 100], parameter="o3"),
+            *series("b", [1, 60], parameter="o3"),
+        ],
+    )
+
+    def result(line, *columns):
+        run(f"{line} --lag-hours 1 --window-hours 2 --output @result")
+        return as_tuples(spark.read.parquet(str(tmp_path / "result")), *columns)
+
+    ozone = "--parameter o3 --fallback-days 3"
+    assert result(f"poll-requests --polls @polls.parquet {ozone} --page-limit 9")[:2] == [
+        (1, "daily", 7, "o3", at(27), at(99), 9, 1, 1),
+        (1, "hourly", 7, "o3", at(97), at(99), 9, 0, 0),
+    ]
+    assert result("poll-requests --polls @polls.parquet --no-fallback", "poll_id") == [(1,), (2,)]
+    assert result("cursors --polls @polls.parquet", "next_from")[1] == (at(97),)
+    recent = f"recent --measurements @measurements.parquet {ozone}"
+    assert result(recent, "sensor_id", "datetime") == [
+        ("a", at(97)),
+        ("b", at(48)),
+    ]
+
+
+def test_the_upkeep_commands(tmp_path, run):
+    builders.write_feeds(tmp_path, measurements=series("a", [1, 5]) + series(None, [1, 5]))
+    feeds = "--measurements @measurements.parquet --pages @api_pages.parquet"
+    catch_up = f"catch-up {feeds} --runs @ingest_runs.parquet --output"
+    assert "runs: 1, sensors left out: 1" in run(f"{catch_up} @new")
+    assert "of their own" in run(f"{catch_up} @ingest_runs.parquet", status=1)
+
+    for hour, count in enumerate([1, 9]):
+        body = envelope("a", [builders.reading(at(hour), 1.0, "o3")], count=count)
+        builders.write_file(tmp_path / f"raw/sensor_a_{hour}.json", body)
+    run("watch features --raw @raw --output @out --max-files 1 --parameter o3")
+    assert "withdrawn readings: 1" in run("withdraw --files @out/quarantine --tables @out")
+    assert "compacted dates: 1" in run("compact --table @out/pm25_clean")
 
 
 def test_a_query_is_shown_or_written(spark, tmp_path, run):
