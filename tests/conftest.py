@@ -34,9 +34,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+def samples() -> Path:
+    """The folder of the smallest sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample feeds, together with the hand-made odd rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
     folder = tmp_path_factory.mktemp("feeds")
     for feed, rows in odd_rows.FEEDS.items():
         odd = builders.feed_table(feed, rows)
