@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,9 +8,8 @@ from tests.llm.corpus import ODD_DOCS, Doc, write_documents
 
 
 @pytest.fixture(scope="session")
-def sample_docs():
-    path = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / "documents.parquet"
-    return [Doc(**row) for row in pq.read_table(path).to_pylist()]
+def sample_docs(samples):
+    return [Doc(**row) for row in pq.read_table(samples / "documents.parquet").to_pylist()]
 
 
 @pytest.fixture(scope="session")

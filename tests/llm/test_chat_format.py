@@ -56,7 +56,8 @@ def test_turns_are_ordered_and_odd_rows_kept(spark, template):
         (2, 0, None, "first"),
         (None, 0, "user", "stray"),
     ]
-    assert [(part.conv_id, turns_of(template, part)) for part in formatted(spark, template, turns)] == [
+    parts = formatted(spark, template, turns)
+    assert [(part.conv_id, turns_of(template, part)) for part in parts] == [
         (None, [("user", "stray")]),
         (1, [("assistant", text or "") for text in ODD_TEXTS]),
         (2, [("", "first"), ("user", "a"), ("user", "a"), ("user", "b")]),

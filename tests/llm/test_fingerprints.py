@@ -16,7 +16,8 @@ def compare(spark, sketcher, pairs):
     rows = local_table(spark, pairs, "a string, b string")
     rows = rows.select(*[sketcher.sketch(F.col(name)).alias(name) for name in "ab"])
     a, b = F.col("a"), F.col("b")
-    return [tuple(r) for r in rows.select(sketcher.resemblance(a, b), sketcher.containment(a, b)).collect()]
+    estimates = rows.select(sketcher.resemblance(a, b), sketcher.containment(a, b))
+    return [tuple(row) for row in estimates.collect()]
 
 
 def shingles(text):
@@ -59,7 +60,8 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     sketches = [SKETCHER.sketch(F.lit(text)) for text in (first, second, " ".join(whole))]
     merged, expected = spark.range(1).select(SKETCHER.merge(*sketches[:2]), sketches[2]).first()
     assert merged == expected
-    halves = SKETCHER.with_sketch(frame(spark, [Doc(1, first, source=None), Doc(2, second, source=None)]))
+    halves = frame(spark, [Doc(1, first, source=None), Doc(2, second, source=None)])
+    halves = SKETCHER.with_sketch(halves)
     assert as_tuples(SKETCHER.merge_groups(halves, "source")) == [(None, h) for h in expected]
 
 

@@ -14,7 +14,8 @@ def profile(texts, size):
     counts = Counter()
     for word in regex.findall(r"\p{L}+", " ".join(filter(None, texts)).lower()):
         padded = f" {word} "
-        counts.update([*word, *(padded[at : at + n] for n in (2, 3) for at in range(len(word) + 3 - n))])
+        counts.update(word)
+        counts.update(padded[at : at + n] for n in (2, 3) for at in range(len(padded) + 1 - n))
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 

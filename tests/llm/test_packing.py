@@ -66,8 +66,8 @@ def test_many_ranges_pack_within_a_percent_of_sequential_best_fit(spark, shape):
     lengths = [LENGTHS[shape](draw) for _ in range(20_000)]
     pieces = packing.pack_pieces(lengths_table(spark, lengths), 512, range_pieces=2_000).collect()
     assert Counter(piece.length for piece in pieces) == Counter(lengths)
-    n_ranges = len(lengths) // 2_000
-    assert count_gapless_sequences(pieces, 512) <= 1.01 * best_fit_decreasing(lengths, 512) + n_ranges
+    sequential = best_fit_decreasing(lengths, 512)
+    assert count_gapless_sequences(pieces, 512) <= math.ceil(1.01 * sequential)
 
 
 def test_sequences_hold_the_ids_of_all_rows_whatever_their_keys(spark, word_tokenizer):

@@ -68,7 +68,7 @@ def plain_counts(text):
 
 @pytest.mark.parametrize("order, broadcast_entries", [(4, 10**6), (6, 0)])
 def test_perplexities_equal_the_textbook_model(spark, sample_docs, order, broadcast_entries):
-    learned = [Doc(n % 2, doc.text[:400]) for n, doc in enumerate(sample_docs[:30])] + [Doc(0, None)]
+    learned = [Doc(0, None), *(Doc(n % 2, d.text[:400]) for n, d in enumerate(sample_docs[:30]))]
     texts = [*ODD_TEXTS[:-2], *(doc.text[:200] for doc in sample_docs[25:35])]
     asked = [Doc(model, text) for model in (0, 1, 7) for text in texts]
 
@@ -76,7 +76,10 @@ def test_perplexities_equal_the_textbook_model(spark, sample_docs, order, broadc
     rows = frame(spark, asked, clashing=["perplexity", "found", "key", "model"])
     scored = kneser_ney.with_perplexity(rows, models, F.col("doc_id"), broadcast_entries).collect()
 
-    plain = {m: PlainKneserNey([d.text for d in learned if d.doc_id == m], order) for m in (0, 1, 7)}
+    plain = {
+        model: PlainKneserNey([doc.text for doc in learned if doc.doc_id == model], order)
+        for model in (0, 1, 7)
+    }
     assert sum(plain[0].probability(b" th" + bytes([n])) for n in range(256)) == pytest.approx(1)
     assert len(scored) == len(asked)
     for row in scored:

@@ -58,10 +58,12 @@ def test_null_and_repeated_ids_are_all_written(spark, tmp_path, byte_tokenizer,
 
 
 def test_an_end_id_beyond_16_bits_widens_the_ids(spark, tmp_path, byte_tokenizer):
-    token_files.write_token_files(frame(spark, ODD_DOCS[:1]), str(tmp_path), byte_tokenizer, end_id=2**20)
+    rows = frame(spark, ODD_DOCS[:1])
+    token_files.write_token_files(rows, str(tmp_path), byte_tokenizer, end_id=2**20)
     assert token_files.read_documents(spark, str(tmp_path)).first().ids == b"\0\0\x10\0"
 
 
 def test_an_empty_table_writes_no_file(spark, tmp_path, byte_tokenizer):
-    manifest = token_files.write_token_files(frame(spark, []), str(tmp_path), byte_tokenizer, end_id=0)
+    rows = frame(spark, [])
+    manifest = token_files.write_token_files(rows, str(tmp_path), byte_tokenizer, end_id=0)
     assert manifest.count() == token_files.read_documents(spark, str(tmp_path)).count() == 0
