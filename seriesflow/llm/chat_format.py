@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.columns import text_or_empty
+from seriesflow.llm.running_totals import totals_before
 from seriesflow.llm.text_arrays import list_array, offsets_of, slices
 from seriesflow.llm.tokenizing import SharedTokenizer
+from seriesflow.session import broadcast_if_small
+from seriesflow.sources.tables import materialize
 
 MARKERS = ("<turn>", "<text>", "</turn>")
 TURNS_PER_BLOCK = 1_024
 PART_TOKENS = 1 << 18
 FORMATTED = "conv_id long, block long, part int, input_ids array<int>, loss_mask array<boolean>"
+_ORDERING_CHARS = 32
 
 
 class ChatTemplate:
@@ -99,24 +103,46 @@ def format_conversations(
     """From rows of `conv_id`, `turn`, `role` and `text`, make `input_ids` and `loss_mask`.
 
     An ordinary conversation gives one row. An endless one is shared among tasks in blocks of 1,024
-    turn numbers, and continues in a new part after the turn that reaches `part_tokens`. Its rows in
-    the order of `block` and `part` are the whole conversation; no turn is ever cut or dropped.
+    turns, and continues in a new part after the turn that reaches `part_tokens`. Its rows in the
+    order of `block` and `part` are the whole conversation; no turn is ever cut or dropped.
 
-    A null role or text counts as empty. Null turn numbers come last, in a null block. Turns of one
-    number are ordered by role and text, and repeated rows are all kept. Rows with a null `conv_id`
-    form one conversation. Other columns are ignored, and an empty table gives an empty result.
+    A null role or text counts as empty, and null turn numbers come last. Turns of one number are
+    ordered by role and the start of their text, and repeated rows are all kept. Rows with a null
+    `conv_id` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
+    text = text_or_empty()
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / TURNS_PER_BLOCK).alias("block"),
-        "turn",
         text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
+        text.alias("text"),
+        F.struct(
+            F.col("turn").isNull().alias("is_unnumbered"),
+            "turn",
+            text_or_empty("role").alias("role"),
+            F.left(text, F.lit(_ORDERING_CHARS)).alias("start"),
+            F.xxhash64(text).alias("hash"),
+        ).alias("place"),
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    blocks = _with_blocks(rows).repartition("conv_id", "block")
+    ordered = blocks.sortWithinPartitions("conv_id", "block", "place").drop("place")
     return ordered.mapInArrow(partial(_format, template, part_tokens), FORMATTED)
 
 
+def _with_blocks(rows: DataFrame) -> DataFrame:
+    """Add each turn's `block`. Only the conversations with several have their turns counted off."""
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(sizes.where(F.col("count") > TURNS_PER_BLOCK), "long-conversations")
+    if long_ids.isEmpty():
+        return rows.withColumn("block", F.lit(0).cast("long"))
+    long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = rows.join(long_ids, is_long, "left_anti").withColumn("block", F.lit(0).cast("long"))
+    # The row id lets even countless copies of one turn spread over several ranges.
+    long = rows.withColumn("row_id", F.monotonically_increasing_id())
+    long = long.join(long_ids, is_long, "left_semi")
+    counted = totals_before(long, {"before": F.lit(1)}, ["place", "row_id"], within=["conv_id"])
+    return short.union(counted.select(*rows.columns, F.floor(F.col("before") / TURNS_PER_BLOCK)))
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """A mask of disjoint ranges: the prefix sum of +1 at each start and -1 at each end."""
     steps = np.zeros(length + 1, np.int8)

@@ -24,7 +24,7 @@ def template(byte_tokenizer):
 def formatted(spark, template, turns, **options):
     rows = local_table(spark, turns, CONVERSATIONS).withColumn("block", F.lit("extra"))
     parts = format_conversations(rows.repartition(3), template, **options)
-    return parts.orderBy("conv_id", F.col("block").asc_nulls_last(), "part").collect()
+    return parts.orderBy("conv_id", "block", "part").collect()
 
 
 def turns_of(template, part):
@@ -52,7 +52,8 @@ def test_the_loss_can_include_the_end_of_a_turn(byte_tokenizer):
 def test_turns_are_ordered_and_odd_rows_kept(spark, template):
     turns = [
         *[(1, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)],
-        *[(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a")],
+        *[(2, 10**9, "user", text) for text in "baa"],
+        (2, None, "user", "last"),
         (2, 0, None, "first"),
         (None, 0, "user", "stray"),
     ]
@@ -60,15 +61,16 @@ def test_turns_are_ordered_and_odd_rows_kept(spark, template):
     assert [(part.conv_id, turns_of(template, part)) for part in parts] == [
         (None, [("user", "stray")]),
         (1, [("assistant", text or "") for text in ODD_TEXTS]),
-        (2, [("", "first"), ("user", "a"), ("user", "a"), ("user", "b")]),
-        (2, [("user", "last")]),
+        (2, [("", "first"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),
     ]
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_an_endless_conversation_comes_whole_in_bounded_parts(spark, template):
     turns = [(1, number, "user", f"turn {number}") for number in range(3_000)]
+    turns += [(1, 3_000, "user", "again")] * 2_000 + [(2, 0, "user", "short")]
     parts = formatted(spark, template, turns, part_tokens=1_000)
-    assert {part.block for part in parts} == {0, 1, 2}
+    assert {part.block for part in parts} == set(range(5))
     assert max(len(part.input_ids) for part in parts) < 1_010
     assert [turn for part in parts for turn in turns_of(template, part)] == [t[2:] for t in turns]
 
