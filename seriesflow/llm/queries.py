@@ -1,7 +1,9 @@
-"""Ready-made reports: each applies one operator to the whole `documents` table of a data folder."""
+"""Ready-made reports: each applies one operator to a whole table of a data folder."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from seriesflow.llm import (
     sharding,
     token_files,
 )
-from seriesflow.llm.columns import text_or_empty
+from seriesflow.llm.chat_format import ChatTemplate, format_conversations
+from seriesflow.llm.columns import WORD, text_or_empty
+from seriesflow.llm.fingerprints import Sketcher
 from seriesflow.llm.minmax_hash import Similarity
 from seriesflow.llm.text_sizes import with_size_and_quality
 from seriesflow.llm.tokenizing import SharedTokenizer, tokenizer_file
@@ -85,12 +89,60 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as token ids, with a loss mask over what the assistant says."""
+    template = ChatTemplate(SharedTokenizer(spark, tokenizer_file(BYTE_VOCABULARY)))
+    return format_conversations(conversations(spark, data_dir), template)
+
+
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch, from which likeness and containment can be estimated."""
+    return Sketcher().with_sketch(documents(spark, data_dir)).select("doc_id", "sketch")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's family of copies, linked by 80% of their four-word shingles."""
     docs = documents(spark, data_dir)
     return near_duplicates.find_near_duplicates(docs, Similarity(shingle_words=4))
 
 
+# The same result from all pairs that share a shingle (DuckDB dialect).
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+               translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents
+),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+           unnest(words) AS word
+    FROM texts
+),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                      lead(word, 3) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 1)
+),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+members AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS linked
+    FROM members AS one JOIN members AS other USING (shingle) WHERE one.doc_id <> other.doc_id
+    GROUP BY 1, 2, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+),
+reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT linked, reached FROM reachable JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = min(reached) AS kept
+FROM reachable LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     sized = materialize(with_size_and_quality(documents(spark, data_dir)).drop("text"), "sizes")

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,7 +41,10 @@ def test_components_equal_those_of_all_pairs(spark, tmp_path, docs):
     short = ["Ab c", "aB\n c", "ab", "É", "é", "", ""]
     rows = docs + numbered([*chain, *at_and_under_80_percent, *short], 10_000)
     result = queries.near_duplicate_components(spark, write_documents(tmp_path, rows))
-    assert as_tuples(result) == by_all_pairs(rows, 4)
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(tmp_path / "documents.parquet")).create_view("documents")
+        by_sql = sorted(connection.sql(queries.NEAR_DUPLICATE_COMPONENTS_SQL).fetchall())
+    assert as_tuples(result) == by_all_pairs(rows, 4) == by_sql
 
 
 @pytest.mark.usefixtures("no_broadcasts")
