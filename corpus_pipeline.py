@@ -6,10 +6,12 @@ last return the columns of `documents`, and ignore any others. An empty table st
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import language_id, mixing, near_duplicates, packing, personal_data
+from seriesflow.llm import cli, language_id, mixing, near_duplicates, packing, personal_data
 from seriesflow.llm.queries import SOURCE_WEIGHTS, WORD_END_ID, WORD_VOCABULARY, documents
 from seriesflow.llm.text_sizes import with_size_and_quality
 from seriesflow.llm.tokenizing import SharedTokenizer, tokenizer_file
@@ -85,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main({"pipeline": run}))
