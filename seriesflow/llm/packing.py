@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import spare_name, unit_hash
 from seriesflow.llm.text_arrays import binary_array, offsets_of, owners, slices
-from seriesflow.llm.tokenizing import SharedTokenizer
+from seriesflow.llm.tokenizing import ENCODED_SLICE_BYTES, SharedTokenizer
 from seriesflow.sources.tables import local_table, materialize
 
 CAPACITY = 4_096
@@ -44,8 +44,8 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Encode each `text`, append `end_id`, and cut only what is longer than `capacity`.
 
-    A row has `doc_id`, `piece` from 0, its `start` in the document, `length`, and `ids` as the bytes
-    of the NumPy type `id_type`. A null or empty text is one piece with just `end_id`. Every row is a
+    A row has `doc_id`, `piece` from 0, its `start` in the document, `length`, and `ids` as bytes
+    of the NumPy type `id_type`. A null or empty text is one piece of just `end_id`. Every row is a
     document, whether its id is repeated or null. Other columns are ignored.
     """
     if capacity < 1:
@@ -94,7 +94,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `length` and `ids`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), pieces.alias("pieces")
@@ -259,7 +259,7 @@ def _cut(
     id_type: str,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
+    for rows in slices(batches, ENCODED_SLICE_BYTES):
         ids, offsets = tokenizer.encoder().encode_documents(rows["text"], end_id)
         first_pieces = offsets_of(-(-np.diff(offsets) // capacity))
         documents = owners(first_pieces)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
-# Every row counts this much on top of its text, so a slice has at most 32,768 rows.
+# Working on a slice takes up to about 50 times its size in memory.
+SLICE_BYTES = 1 << 20
+# Every row counts this much on top of its text, so such a slice has at most 16,384 rows.
 _ROW_BYTES = 64
 
 
@@ -30,20 +31,21 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds at most `SLICE_BYTES` of `text`, plus one more text."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds at most `size` bytes of `text`, plus one more text."""
     for batch in batches:
         if len(batch):
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(_ROW_BYTES)
-            cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1
             for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def per_text(
     compute: Callable[[pa.RecordBatch], Mapping[str, Any]], fields: str, **inputs: Column
 ) -> Column:
-    """A struct column of `fields`, computed slice by slice from `inputs`, of which one is `text`."""
+    """A struct column of `fields`, computed slice by slice from `text` and any other `inputs`."""
     struct, names = StructType.fromDDL(fields), list(inputs)
     schema = pa.schema(to_arrow_type(struct))
 
@@ -80,7 +82,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per run of `values`, without copying them."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -104,7 +107,7 @@ def hash_each(values: pa.Array) -> np.ndarray:
 
 
 def sorted_search(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Like `np.searchsorted`, but in sorted order, which keeps a large array's part in the cache."""
+    """Like `np.searchsorted`, but in sorted order, which spares most misses of the CPU cache."""
     order = np.argsort(wanted)
     places = np.empty_like(order)
     places[order] = np.searchsorted(ascending, wanted[order])

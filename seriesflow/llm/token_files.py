@@ -1,7 +1,7 @@
 """A corpus as Arrow files of equal-length token sequences, ready for a trainer to memory-map.
 
 A folder holds `manifest`, a Parquet table with one row per file, and the files under `sequences/`.
-Each is an uncompressed Arrow IPC file: a stream of record batches with an index in its footer. A row
+Each is an uncompressed Arrow IPC file: a stream of record batches with an index at its end. A row
 is one sequence:
 
     input_ids        fixed-size list of uint16, or of uint32 for a large vocabulary
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.text_arrays import binary_array, list_array, owners, slices
-from seriesflow.llm.tokenizing import SharedTokenizer
+from seriesflow.llm.tokenizing import ENCODED_SLICE_BYTES, SharedTokenizer
 from seriesflow.sources.storage import Folder
 from seriesflow.sources.tables import read_table, write_table
 from seriesflow.sources.task_files import open_folder
@@ -149,7 +149,7 @@ def _sequence_batches(
     size = SEQUENCES_PER_BATCH * layout.sequence_length
     ids, ends = np.empty(0, layout.id_type), np.empty(0, np.int64)
     doc_ids = pa.array([], pa.int64())
-    for rows in slices(batches):
+    for rows in slices(batches, ENCODED_SLICE_BYTES):
         more_ids, offsets = tokenizer.encoder().encode_documents(rows["text"], layout.end_id)
         ends = np.concatenate([ends, len(ids) + offsets[1:]])
         ids = np.concatenate([ids, more_ids.astype(layout.id_type)])

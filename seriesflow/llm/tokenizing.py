@@ -22,6 +22,8 @@ from seriesflow.llm.text_arrays import (
 )
 
 REMEMBERED_BYTES = 96 << 20
+# Encoding needs little memory per byte, and a larger slice repeats more of its words.
+ENCODED_SLICE_BYTES = 2 << 20
 _TEXTS_PER_CALL = 1_000
 # Every kind of place where `_cuts` cuts, next to characters that tokenizers treat specially.
 _PROBE = "It's 12 345.\n\n  Éa, ß  b... c,d.e ́f\t\r\n ΑΣ ΑΣ. x.'s <|endoftext|>  a.\n{ }\n"
