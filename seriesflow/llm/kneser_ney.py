@@ -16,7 +16,7 @@ unigrams are all that an n-gram's probability needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import spare_name, text_or_empty, with_fields
-from seriesflow.llm.text_arrays import flat_bytes, owners, per_text, scramble, slices, sorted_search
+from seriesflow.llm.text_arrays import (
+    binary_array,
+    flat_bytes,
+    owners,
+    per_text,
+    scramble,
+    slices,
+    sorted_search,
+)
 from seriesflow.sources.tables import materialize
 
 ORDER = 4
@@ -69,7 +77,8 @@ def fit(docs: DataFrame, model: Column, order: int = ORDER) -> KneserNey:
         continuations = F.count("*").alias("count"), F.lit(length).alias("length")
         levels.append(levels[-1].groupBy("model", suffix).agg(*continuations))
     entries = _weights(reduce(DataFrame.unionByName, levels))
-    shards = entries.groupBy("model", "shard").applyInArrow(_sorted_arrays, SHARDS)
+    ranged = entries.repartitionByRange("model", "shard", "gram")
+    shards = ranged.sortWithinPartitions("model", "shard").mapInArrow(_sorted_arrays, SHARDS)
     return KneserNey(materialize(shards, "ngram-model"), order)
 
 
@@ -93,11 +102,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     """Per model and length, the three discounts, from how many n-grams occur one to four times."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimated = F.array(
-        *[times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
-          for times in (1, 2, 3)]
-    )
-    discounts = counts.groupBy("model", "length").agg(estimated.alias("discounts"))
+    estimated = [k - (k + 1) * scale * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)]
+    discounts = counts.groupBy("model", "length").agg(F.array(*estimated).alias("discounts"))
     is_usable = F.forall("discounts", lambda discount: discount > 0)
     fallback = F.lit(list(_FALLBACK_DISCOUNTS))
     return discounts.withColumn(
@@ -212,18 +218,23 @@ def _hashes(models: np.ndarray, kinds: np.ndarray | int, grams: np.ndarray) -> n
     return scramble(scramble(models.view(np.uint64)) + tagged.view(np.uint64))
 
 
-def _sorted_arrays(entries: pa.Table) -> pa.Table:
-    hashes = _hashes(*(entries[name].to_numpy() for name in ("model", "kind", "gram")))
-    order = np.argsort(hashes)
-    return pa.table(
-        {
-            "model": entries["model"][:1],
-            "shard": entries["shard"][:1],
-            "n_entries": [len(entries)],
-            "hashes": [hashes[order].astype("<u8").tobytes()],
-            "weights": [entries["weight"].to_numpy()[order].astype("<f4").tobytes()],
-        }
-    )
+def _sorted_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pair of arrays for each shard, or part of one, that a batch of entries holds."""
+    for entries in batches:
+        models, shards, kinds, grams, weights = (column.to_numpy() for column in entries.columns)
+        hashes = _hashes(models, kinds, grams)
+        order = np.lexsort((hashes, shards, models))
+        is_first = (np.diff(models[order]) != 0) | (np.diff(shards[order]) != 0)
+        offsets = np.flatnonzero(np.concatenate([[True], is_first, [True]]))
+        yield pa.record_batch(
+            {
+                "model": models[order[offsets[:-1]]],
+                "shard": shards[order[offsets[:-1]]],
+                "n_entries": np.diff(offsets),
+                "hashes": binary_array(hashes[order].astype("<u8"), offsets),
+                "weights": binary_array(weights[order].astype("<f4"), offsets),
+            }
+        )
 
 
 def _merged(shards: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -267,7 +278,7 @@ def _perplexities(arrays: Broadcast, order: int, rows: pa.RecordBatch) -> dict[s
     return {"perplexity": np.exp(-np.add.reduceat(log_p, offsets[:-1]) / np.diff(offsets))}
 
 
-def _shard_lookup(order: int):
+def _shard_lookup(order: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def look_up(wanted: pa.Table, shards: pa.Table) -> pa.Table:
         model, grams = wanted["model"][:1].to_numpy(), wanted["gram"].to_numpy()
         log_p = _log_probabilities(_merged(shards), order, model, grams)
