@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.llm.joins import join_groups
 from seriesflow.sources.tables import materialize
 
 LINKS = "node long, root long"
@@ -26,7 +27,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's link to its smallest root, and link its other roots to that one."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.col("root") != F.col("smallest")
-    return links.join(smallest, "node").select(
+    return join_groups(links, smallest, ["node"]).select(
         F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("smallest").alias("root"),
         moved.alias("moved"),
@@ -35,9 +36,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its root to that root's own smallest root."""
-    onward = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("onward"))
+    onward = links.groupBy("node").agg(F.min("root").alias("onward"))
     return (
-        links.join(onward, F.col("root") == F.col("via"), "left")
+        join_groups(links, onward.withColumnRenamed("node", "root"), ["root"], "left")
         .groupBy("node", F.coalesce("onward", "root").alias("root"))
         .agg(F.bool_or(F.col("moved") | F.col("onward").isNotNull()).alias("moved"))
     )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.columns import spare_name, with_fields
 from seriesflow.llm.components import LINKS, connected_components
+from seriesflow.llm.joins import join_groups
 from seriesflow.llm.minmax_hash import Similarity
 from seriesflow.llm.text_arrays import list_array, per_text
 from seriesflow.session import broadcast_if_small
@@ -60,9 +61,8 @@ def find_near_duplicates(
     digest = ["digest_high", "digest_low"]
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     linkable = sketches.where(can_link)
-    first_ids = linkable.groupBy(*digest).agg(F.min("doc_id").alias("root"), F.max("doc_id"))
-    shared = first_ids.where(F.col("root") != F.col("max(doc_id)"))
-    copies = linkable.join(shared, digest).where("doc_id != root")
+    ids = linkable.groupBy(*digest).agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
+    copies = join_groups(linkable, ids.where("root != last"), digest).where("doc_id != root")
     copies = materialize(copies.select("doc_id", "text_hash", "root"), "copies")
 
     copy_keys = broadcast_if_small(copies.drop("root"))
@@ -138,8 +138,8 @@ def _candidate_groups(representatives: DataFrame) -> DataFrame:
         .agg(F.max("n_shingles").alias("n_shingles"))
     )
     led = materialize(led, "leaders")
-    groups = led.groupBy(F.col("doc_id").alias("head")).agg(F.min("leader").alias("group"))
-    grouped = led.join(groups, F.col("leader") == F.col("head"))
+    groups = led.groupBy("doc_id").agg(F.min("leader").alias("group"))
+    grouped = join_groups(led, groups.withColumnRenamed("doc_id", "leader"), ["leader"])
     return grouped.groupBy("group", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
 
 
@@ -157,7 +157,7 @@ def _in_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> Data
     """Deal the members with equal `keys` into `blocks` blocks, and add each one's `block`."""
     room = F.sum(F.col("n_shingles") + _ROW_SHINGLES)
     needed = F.least(F.ceil(room / block_shingles), F.count("*")).cast("int")
-    sized = members.join(members.groupBy(*keys).agg(needed.alias("blocks")), keys)
+    sized = join_groups(members, members.groupBy(*keys).agg(needed.alias("blocks")), keys)
     return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 
 
@@ -182,7 +182,8 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_shingles: int)
     labelled = materialize(labelled, "crowded")
     largest = labelled.groupBy("group", "component").count().groupBy("group")
     largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    sides = labelled.join(largest, "group").withColumn("outside", F.expr("component != largest"))
+    sides = join_groups(labelled, largest, ["group"])
+    sides = sides.withColumn("outside", F.col("component") != F.col("largest"))
     blocked = materialize(_in_blocks(sides, ["group", "outside"], block_shingles), "blocks")
 
     # Outsiders' blocks are numbered from 0 upwards, and the others' from -1 downwards.
@@ -197,7 +198,7 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_shingles: int)
     def tile(partner: Column) -> Column:
         return F.shiftleft(F.least(own, partner).cast("long"), 32) + F.greatest(own, partner)
 
-    unsettled = blocked.join(extents.where("highest IS NOT NULL"), "group")
+    unsettled = join_groups(blocked, extents.where("highest IS NOT NULL"), ["group"])
     return unsettled.select("group", F.explode(F.transform(partners, tile)).alias("tile"), "doc_id")
 
 
