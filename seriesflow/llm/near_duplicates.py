@@ -7,8 +7,9 @@
    in memory, and returns one link per document at most. Pairs never become rows.
 4. Neighbouring blocks are compared first. That settles every group of up to three blocks, and
    connects a huge family of near copies in linear time.
-5. In larger groups, the documents outside the largest component are then compared with all others,
-   unless their own rare shingles rule out any link, as when many texts share only a passage.
+5. In larger groups, counting shingles then rules out the documents that have too few in common
+   with other components, as when many texts share only a passage. Of the rest, those outside the
+   largest component are compared with all others.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def find_near_duplicates(
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest id that links lead to, and the document with that id is kept.
-    Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer words
+    ASCII white space separates words, and A to Z count as lower case. A text with fewer words
     than a shingle is one shingle. A text that is null or has no word is linked with nothing, and so
     is a row without an id, whose component is null; both are kept. Repeated rows get equal results.
     Different texts under one id are each compared, and join their components. Other columns are
@@ -61,7 +62,7 @@ def find_near_duplicates(
     digest = ["digest_high", "digest_low"]
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     linkable = sketches.where(can_link)
-    ids = linkable.groupBy(*digest).agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
+    ids = linkable.groupBy(digest).agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
     copies = join_groups(linkable, ids.where("root != last"), digest).where("doc_id != root")
     copies = materialize(copies.select("doc_id", "text_hash", "root"), "copies")
 
@@ -112,13 +113,14 @@ def _connect(
     blocked = materialize(_in_blocks(members, ["group"], block_shingles), "blocks")
     block, blocks = F.col("block"), F.col("blocks")
     ring = F.when(blocks <= 2, F.array(F.lit(0))).otherwise(F.array(block, (block + 1) % blocks))
-    links = _confirm(blocked.select("group", F.explode(ring).alias("tile"), "doc_id"), sets, similarity)
+    tiles = blocked.select("group", F.explode(ring).alias("tile"), "doc_id")
+    links = _confirm(tiles, sets, similarity)
     roots = connected_components(links.unionByName(known_links))
 
     crowded = blocked.where(blocks > _RING_BLOCKS).select(*members.columns)
     if crowded.isEmpty():
         return roots
-    tiles = _remaining_tiles(_without_loners(crowded, sets, similarity), roots, block_shingles)
+    tiles = _remaining_tiles(_unsettled(crowded, roots, sets, similarity), block_shingles)
     return connected_components(_confirm(tiles, sets, similarity).unionByName(roots))
 
 
@@ -129,7 +131,9 @@ def _candidate_groups(representatives: DataFrame) -> DataFrame:
     Going just this one step unites a family without letting chance collisions snowball.
     """
     entries = representatives.select(F.explode("keys").alias("key"), "doc_id")
-    buckets = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    buckets = entries.groupBy("key").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("size")
+    )
     buckets = materialize(buckets.where("size > 1").drop("size"), "buckets")
     led = (
         representatives.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
@@ -161,25 +165,36 @@ def _in_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> Data
     return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 
 
-def _without_loners(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the documents with so many shingles of their own that no link is possible."""
-    shingles = sets.join(crowded, "doc_id", "left_semi").select(
-        "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    users = shingles.groupBy("shingle").agg(
-        F.count("*").alias("users"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+def _unsettled(
+    crowded: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that could still link with another `component` than their own.
+
+    That takes a group with several components, and enough shingles that another component has too.
+    """
+    labelled = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
+    labelled = labelled.select(*crowded.columns, F.coalesce("root", "doc_id").alias("component"))
+    labelled = materialize(_across_components(labelled, "group"), "crowded")
+
+    shingles = sets.join(labelled.select("doc_id", "component").distinct(), "doc_id").select(
+        "doc_id",
+        "component",
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
-    own = users.where("users = 1").groupBy("doc_id", "size").count()
-    loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.min_percent * F.col("size"))
-    ambiguous_ids = sets.groupBy("doc_id").count().where("count > 1")
-    return crowded.join(loners.join(ambiguous_ids, "doc_id", "left_anti"), "doc_id", "left_anti")
+    shared = _across_components(shingles, "shingle").groupBy("doc_id", "size").count()
+    hopeful = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
+    return materialize(labelled.join(hopeful, "doc_id", "left_semi"), "unsettled")
+
 
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in more than one component."""
+    keys = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("is_spread"))
+    return join_groups(rows, keys.where("is_spread"), [key], "left_semi")
 
-def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+
+def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which each outsider of a group's largest component meets every other member."""
-    labelled = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.select(*crowded.columns, F.coalesce("root", "doc_id").alias("component"))
-    labelled = materialize(labelled, "crowded")
     largest = labelled.groupBy("group", "component").count().groupBy("group")
     largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     sides = join_groups(labelled, largest, ["group"])
