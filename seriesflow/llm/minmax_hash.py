@@ -17,13 +17,13 @@ class Similarity:
     """When two texts are linked: at least `min_percent` of all their shingles are in both.
 
     Each permutation of the shingles contributes its smallest and its largest value. Either agrees
-    between two sets with a probability of exactly their Jaccard similarity, so 96 permutations give
-    the 192 values of 32 bands of 6. A pair at 80% shares a band with a probability above 0.9999.
+    between two sets with a probability of exactly their Jaccard similarity, so 144 permutations
+    give the 288 values of 48 bands of 6. Only one in two million pairs at 80% shares no band.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    bands: int = 32
+    bands: int = 48
     permutations_per_band: int = 3
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
