@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import spare_name, text_or_empty, with_fields
+from seriesflow.llm.joins import join_groups
 from seriesflow.llm.text_arrays import (
     binary_array,
     flat_bytes,
@@ -120,7 +121,7 @@ def _weights(counts: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("model", "length", "context")
     total = F.sum(count).over(siblings)
     weighted = (
-        counts.join(_discounts(counts), ["model", "length"])
+        join_groups(counts, _discounts(counts), ["model", "length"])
         .withColumn("context", context)
         .withColumns(
             {
@@ -168,9 +169,9 @@ def _with_perplexity_by_shard(docs: DataFrame, models: KneserNey, model: Column)
     scored = uses.join(answers, ["model", "gram"]).groupBy("key")
     scored = scored.agg(F.exp(-mean_log_p).alias("perplexity"))
 
-    found = spare_name(docs, "found")
-    joined = docs.join(scored.select(F.struct("*").alias(found)), key == F.col(found)["key"])
-    return joined.withColumn("perplexity", F.col(found)["perplexity"]).drop(found)
+    name = spare_name(docs, "key")
+    keyed = docs.withColumn(name, key).drop("perplexity")
+    return join_groups(keyed, scored.withColumnRenamed("key", name), [name]).drop(name)
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
