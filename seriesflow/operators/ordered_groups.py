@@ -106,7 +106,9 @@ class OrderedGroups:
         """Add aggregates over the rows `before` or `after` each row."""
         rows = self._computed_once(rows)
         values = rows.withColumns({name: run.column for name, run in aggregates.items()})
-        blocks = values.withColumn("_block", self._block()).withColumn("_lane", self._lane(rows))
+        # Stored rows are always read in one order, so a repeated task deals them out alike.
+        lane = self._lane(F.monotonically_increasing_id())
+        blocks = values.withColumn("_block", self._block()).withColumn("_lane", lane)
         if self.crowded:
             blocks = blocks.unionByName(self._carries(values, aggregates), allowMissingColumns=True)
         place, position = [*self.keys, "_block", "_lane"], F.unix_micros(self.time)
@@ -127,7 +129,9 @@ class OrderedGroups:
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add a `part_no` from 0 that cuts each group into small parts, in the order of time."""
         blocks = rows.withColumn("_block", self._block())
-        part_no = F.col("_block").cast("bigint") * max(self.lanes) + self._lane(rows)
+        # The partition keeps exact copies as spread out as they came.
+        lane = self._lane(*rows.columns, F.spark_partition_id())
+        part_no = F.col("_block").cast("bigint") * max(self.lanes) + lane
         return blocks.select(*rows.columns, part_no.alias("part_no"))
 
     def _computed_once(self, rows: DataFrame) -> DataFrame:
@@ -153,11 +157,10 @@ class OrderedGroups:
     def _lane_count(self) -> Column:
         return F.get(_array_of(self.lanes), "_block")
 
-    def _lane(self, rows: DataFrame) -> Column:
-        """The lane of each row. The partition keeps exact copies as spread out as they came."""
+    def _lane(self, *dealt_by: Column | str) -> Column:
         if max(self.lanes) == 1:
             return F.lit(0)
-        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._lane_count())
+        return F.pmod(F.hash(*dealt_by), self._lane_count())
 
     def _crowded_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._is_crowded()).withColumn("_block", self._block())
