@@ -103,12 +103,17 @@ class PartitionedTable:
         return {_BUCKET: _sensor_bucket(self._buckets)} if self._buckets > 1 else {}
 
     def _folders(self, partitions: Collection[Any], near: DataFrame | None) -> list[str]:
-        stored = set(self.partitions()).intersection(map(str, partitions))
-        if near is None or not self._subfolders():
-            return [f"{self.partition_by}={value}" for value in sorted(stored)]
+        """The innermost stored folders of `partitions`, or only those that `near` falls into."""
+        stored = sorted(set(self.partitions()).intersection(map(str, partitions)))
+        names = [f"{self.partition_by}={value}" for value in stored]
+        if not names or not self._subfolders():
+            return names
+        buckets = self._folder.matching(f"{{{','.join(names)}}}/{_BUCKET}=*")
+        if near is None:
+            return buckets
         cells = near.select(self.partition_by, *self._subfolders().values()).distinct().collect()
-        names = [f"{self.partition_by}={value}/{_BUCKET}={bucket}" for value, bucket in cells]
-        return sorted(filter(self._folder.has, names))
+        wanted = {f"{self.partition_by}={value}/{_BUCKET}={bucket}" for value, bucket in cells}
+        return sorted(wanted.intersection(buckets))
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -100,6 +100,8 @@ def test_with_sensor_buckets_a_merge_rewrites_only_those_of_its_sensors(spark, t
 
     assert len(before) == 5 and len(before & contents()) == 3
     assert as_tuples(open_table().read()) == sorted({*rows, *changes} - {("07", 1, MONDAY)})
+    open_table().replace([MONDAY, TUESDAY], local_table(spark, rows[:1], schema))
+    assert as_tuples(open_table().read()) == rows[:1]
 
 
 def test_a_stop_while_writing_a_note_leaves_the_earlier_one(spark, tmp_path):
