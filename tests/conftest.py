@@ -15,6 +15,9 @@ from tests import builders, odd_rows
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder()
         .master("local[*]")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
