@@ -109,10 +109,9 @@ def _checked(files: DataFrame) -> DataFrame:
 
 
 def _faulty_files(checked: DataFrame, raw: str, checkpoint: str, load_id: str) -> DataFrame:
-    """A batch's quarantine rows. A file that was listed for it but gave no row has zero bytes."""
-    listed = raw_folder.sensor_paths(listed_files(checked.sparkSession, checkpoint, load_id), raw)
-    empty = listed.join(checked, "file_path", "left_anti")
-    empty = empty.withColumns({"reason": F.lit("empty"), "body": F.lit("")})
+    """A batch's quarantine rows."""
+    listed = listed_files(checked.sparkSession, checkpoint, load_id)
+    empty = raw_folder.empty_files(listed, checked, raw).withColumn("reason", F.lit("empty"))
     return raw_documents.faulty_files(checked).unionByName(empty)
 
 
