@@ -183,8 +183,17 @@ def _unsettled(
         F.explode("shingles").alias("shingle"),
     )
     shared = _across_components(shingles, "shingle").groupBy("doc_id", "size").count()
-    hopeful = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
-    return materialize(labelled.join(hopeful, "doc_id", "left_semi"), "unsettled")
+
+    def could_link(partner_size: Column) -> Column:
+        return similarity.is_linked(F.col("count"), F.col("size") + partner_size)
+
+    # The best partner has nothing but the shared shingles, yet none is smaller than the smallest.
+    hopeful = labelled.join(shared.where(could_link(F.col("count"))), "doc_id")
+    hopeful = materialize(hopeful, "unsettled")
+    smallest = hopeful.groupBy("group").agg(F.min("size").alias("smallest"))
+    left = join_groups(hopeful, smallest, ["group"])
+    left = left.where(could_link(F.greatest("count", "smallest")))
+    return materialize(left.select(*labelled.columns).distinct(), "unsettled")
 
 
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
