@@ -81,14 +81,12 @@ class ChatTemplate:
 
     def render(self, ids: np.ndarray) -> str:
         """The formatted text that `ids` stand for, with markers and escapes."""
-        decode = self._tokenizer.encoder().tokenizer.decode
-        pieces = []
-        for is_marker, run in itertools.groupby(ids.tolist(), key=self.turn_id.__le__):
-            if is_marker:
-                pieces += [MARKERS[marker_id - self.turn_id] for marker_id in run]
-            else:
-                pieces.append(decode(list(run), skip_special_tokens=False))
-        return "".join(pieces)
+        decode = partial(self._tokenizer.encoder().tokenizer.decode, skip_special_tokens=False)
+        pieces, start, listed = [], 0, ids.tolist()
+        for at in np.flatnonzero(ids >= self.turn_id).tolist():
+            pieces += [decode(listed[start:at]), MARKERS[listed[at] - self.turn_id]]
+            start = at + 1
+        return "".join(pieces) + decode(listed[start:])
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The original role and text of each turn of a formatted text."""
