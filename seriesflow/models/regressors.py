@@ -11,6 +11,7 @@ import operator
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -56,7 +57,7 @@ _FOREST_ONE_TASK_ROWS = 500
 _FOREST_MOST_TASK_ROWS = 2_000_000
 # The histograms of one pass: more of them mean fewer passes, but also more cache misses.
 _FOREST_HISTOGRAM_MB = 64
-_GLANCE_ROWS = 10_000
+_GLANCE_ROWS = 500
 
 
 def model_name(alias: str) -> str:
@@ -80,11 +81,12 @@ def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _constant_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The floating-point columns that never vary. A few rows usually show that there are none."""
     suspects = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
-    for examined in (rows.limit(_GLANCE_ROWS), rows):
-        if suspects:
-            varying = examined.agg(*[metrics.varies(F.col(name)) for name in suspects]).first()
-            suspects = [name for name, varies in zip(suspects, varying) if not varies]
-    return suspects
+    glance = rows.select(*suspects).take(_GLANCE_ROWS)
+    suspects = [name for name, seen in zip(suspects, zip(*glance)) if np.allclose(seen, seen[0])]
+    if not suspects:
+        return []
+    varying = rows.agg(*[metrics.varies(F.col(name)) for name in suspects]).first()
+    return [name for name, varies in zip(suspects, varying) if not varies]
 
 
 def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
