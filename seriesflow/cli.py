@@ -6,6 +6,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -192,13 +193,14 @@ def _export_vectors(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run the whole batch chain, or resume it where it stopped."""
-    for stage, counts in chain.run(spark, args.data, args.output, args.stage, args.restart).items():
+    finished = chain.run(spark, args.data, args.output, args.stage, args.restart, args.parameter)
+    for stage, counts in finished.items():
         print(f"{stage}: {counts}")
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Take in the new raw files, retrain, and rewrite the predictions."""
-    print(f"predictions: {refresh.run(spark, args.raw, args.output).count()} rows")
+    print(f"predictions: {refresh.run(spark, args.raw, args.output, args.parameter).count()} rows")
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -233,13 +235,14 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the arriving measurements."""
     stream = watch_table(spark, args.inbox, schemas.MEASUREMENTS, args.max_files)
-    FEED_STREAMS[args.kind](stream, args.output, args.checkpoint, args.every).awaitTermination()
+    job = partial(FEED_STREAMS[args.kind], parameter=args.parameter)
+    job(stream, args.output, args.checkpoint, args.every).awaitTermination()
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Apply a saved linear model to the arriving measurements."""
     stream = watch_table(spark, args.inbox, schemas.MEASUREMENTS, args.max_files)
-    job = MODEL_STREAMS[args.kind]
+    job = partial(MODEL_STREAMS[args.kind], parameter=args.parameter)
     job(stream, args.model, args.output, args.checkpoint, args.every).awaitTermination()
 
 
@@ -344,10 +347,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("daily-model", _daily_model, "clean", "output")
     command("export-envelopes", _export_envelopes, "measurements", "output")
     command("export-vectors", _export_vectors, "hourly", "output")
-    run = command("run", _run, "data", "output")
+    run = command("run", _run, "data", "output", "parameter")
     run.add_argument("--stage", choices=chain.STAGES, help="run only this stage")
     run.add_argument("--restart", action="store_true", help="start over instead of resuming")
-    command("refresh", _refresh, "raw", "output")
+    command("refresh", _refresh, "raw", "output", "parameter")
     merge = command("merge", _merge, "measurements", "target", "load-id", "parameter")
     merge.add_argument("kind", choices=MERGED_TABLES)
     command("backfill", _backfill, "measurements", "hourly", "date-from", "date-to", "parameter")
@@ -355,9 +358,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, "table")
     watch = command("watch", _watch, "raw", "output", "parameter")
     watch.add_argument("kind", choices=FOLDER_STREAMS)
-    stream = command("stream", _stream, "inbox", "output", "checkpoint")
+    stream = command("stream", _stream, "inbox", "output", "checkpoint", "parameter")
     stream.add_argument("kind", choices=FEED_STREAMS)
-    serve = command("serve", _serve, "inbox", "model", "output", "checkpoint")
+    serve = command("serve", _serve, "inbox", "model", "output", "checkpoint", "parameter")
     serve.add_argument("kind", choices=MODEL_STREAMS)
     for streaming_command in (poll, watch, stream, serve):
         _add_schedule(streaming_command)

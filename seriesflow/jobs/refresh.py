@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.errors import TableStateError
 from seriesflow.jobs import etl, features, predict, train
 from seriesflow.jobs.layout import Layout
+from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.session import job_settings
 from seriesflow.streaming import raw_files
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, raw: str, output: str) -> DataFrame:
+def run(spark: SparkSession, raw: str, output: str, parameter: str = PARAMETER) -> DataFrame:
     """Update the tables, retrain both models, and return the new linear predictions.
 
     The first refresh of an output folder builds it. Later ones parse only the new files, and
@@ -25,10 +26,11 @@ def run(spark: SparkSession, raw: str, output: str) -> DataFrame:
     layout = Layout(output)
     try:
         with job_settings(spark):
-            raw_files.keep_tables_current(spark, raw, output).awaitTermination()
+            stream = raw_files.keep_tables_current(spark, raw, output, parameter=parameter)
+            stream.awaitTermination()
     except TableStateError as reason:
         log.warning("rebuilding from all files: %s", reason)
-        etl.run(spark, raw, output)
+        etl.run(spark, raw, output, parameter)
         features.run(spark, layout.hourly, layout.features)
     train.run(spark, layout.features, layout.models, layout.metrics)
     return predict.run(spark, layout.features, layout.models, output)

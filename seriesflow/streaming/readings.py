@@ -31,25 +31,35 @@ SENSOR_STATUS = (
 
 
 def upsert_hours(
-    measurements: DataFrame, path: str, checkpoint: str, every_seconds: int | None = None
+    measurements: DataFrame,
+    path: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep the hourly table current, correcting earlier hours when late readings come."""
 
     def apply(readings: DataFrame, load_id: str) -> None:
         HourlyTable(readings.sparkSession, path).merge(readings, load_id)
 
-    return for_each_load(cleaning.clean(measurements), apply, checkpoint, every_seconds)
+    valid = cleaning.clean(measurements, parameter=parameter)
+    return for_each_load(valid, apply, checkpoint, every_seconds)
 
 
 def upsert_features(
-    measurements: DataFrame, folder: str, checkpoint: str, every_seconds: int | None = None
+    measurements: DataFrame,
+    folder: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep the hourly and feature tables below `folder` current."""
 
     def apply(readings: DataFrame, load_id: str) -> None:
         FeatureTables(readings.sparkSession, folder).merge(readings, load_id)
 
-    return for_each_load(cleaning.clean(measurements), apply, checkpoint, every_seconds)
+    valid = cleaning.clean(measurements, parameter=parameter)
+    return for_each_load(valid, apply, checkpoint, every_seconds)
 
 
 def append_closed_hours(
@@ -58,10 +68,11 @@ def append_closed_hours(
     checkpoint: str,
     every_seconds: int | None = None,
     lag_hours: int = AVAILABILITY_LAG_HOURS,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Append each hour's mean for good, once readings `lag_hours` past its end have arrived."""
     hours = (
-        cleaning.clean(measurements)
+        cleaning.clean(measurements, parameter=parameter)
         .withWatermark("datetime", f"{lag_hours} hours")
         .groupBy("sensor_id", F.window("datetime", "1 hour"))
         .agg(F.avg("pm25").alias("pm25"), F.count("*").alias("n"))
@@ -76,7 +87,11 @@ def first_deliveries_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def append_first_deliveries(
-    measurements: DataFrame, path: str, checkpoint: str, every_seconds: int | None = None
+    measurements: DataFrame,
+    path: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Append each reading the first time it arrives, and drop repeats however late they come."""
     date = utc.date_of("datetime")
@@ -87,19 +102,23 @@ def append_first_deliveries(
             stored = table.read_others(load_id, table.partitions_of(arrived))
             table.append(deliveries.not_yet_stored(arrived, stored), load_id)
 
-    readings = cleaning.clean(measurements, "received_at")
+    readings = cleaning.clean(measurements, "received_at", parameter=parameter)
     return for_each_load(readings, apply, checkpoint, every_seconds)
 
 
 def update_daily_trend(
-    measurements: DataFrame, path: str, checkpoint: str, every_seconds: int | None = None
+    measurements: DataFrame,
+    path: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep the daily means and their moving average current."""
 
     def publish(days: DataFrame, _load_id: str) -> None:
         write_table(trends.with_moving_average(days), path)
 
-    days = trends.daily_means(cleaning.clean(measurements))
+    days = trends.daily_means(cleaning.clean(measurements, parameter=parameter))
     return for_each_load(days, publish, checkpoint, every_seconds, output_mode="complete")
 
 
@@ -109,6 +128,7 @@ def update_sensor_status(
     checkpoint: str,
     every_seconds: int | None = None,
     silence_hours: int = SILENCE_HOURS,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep each sensor's newest reading and cursor current, and flag the silent sensors.
 
@@ -132,7 +152,7 @@ def update_sensor_status(
 
     newest = F.max(F.struct("datetime", "received_at", "pm25"))
     sensors = (
-        cleaning.clean(measurements, "received_at")
+        cleaning.clean(measurements, "received_at", parameter=parameter)
         .groupBy("sensor_id")
         .agg(F.count("*").alias("readings"), newest.alias("last"))
     )

@@ -38,6 +38,7 @@ def update_forecasts(
     path: str,
     checkpoint: str,
     every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep every sensor's forecast for its next hour current.
 
@@ -67,7 +68,8 @@ def update_forecasts(
 
             table.merge(load_id, table.partitions_of(touched), combine)
 
-    return for_each_load(cleaning.clean(measurements), apply, checkpoint, every_seconds)
+    valid = cleaning.clean(measurements, parameter=parameter)
+    return for_each_load(valid, apply, checkpoint, every_seconds)
 
 
 def _error_table(spark: SparkSession, folder: str) -> MergeTable:
@@ -86,6 +88,7 @@ def monitor_errors(
     folder: str,
     checkpoint: str,
     every_seconds: int | None = None,
+    parameter: str = cleaning.PARAMETER,
 ) -> StreamingQuery:
     """Keep a model's daily error current for all hours from its split time on.
 
@@ -106,4 +109,5 @@ def monitor_errors(
             {day.year for day in dates},
         )
 
-    return for_each_load(cleaning.clean(measurements), apply, checkpoint, every_seconds)
+    valid = cleaning.clean(measurements, parameter=parameter)
+    return for_each_load(valid, apply, checkpoint, every_seconds)

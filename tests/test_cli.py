@@ -49,7 +49,8 @@ def test_the_batch_commands_one_after_the_other(spark, tmp_path, run):
 
 
 def test_the_incremental_and_streaming_commands(spark, tmp_path, run):
-    builders.deliver(tmp_path / "feed", "measurements", series("a", range(3)))
+    feed = series("a", range(3)) + series("a", range(5), parameter="o3")
+    builders.deliver(tmp_path / "feed", "measurements", feed)
     answer = builders.reply(readings("7", [1, 2]))
     builders.deliver(tmp_path / "polls", "polls", [builders.poll(1, 7, at(30), answer)])
 
@@ -58,10 +59,11 @@ def test_the_incremental_and_streaming_commands(spark, tmp_path, run):
     run(f"{backfill} 2024-03-09")
     assert "must end after" in run(f"{backfill} 2024-03-01", status=1)
     run("stream hourly --inbox @feed --output @streamed --checkpoint @c1")
+    run("stream dedupe --inbox @feed --output @ozone --checkpoint @c3 --parameter o3")
     run("poll --inbox @polls --raw @raw --output @polled --checkpoint @c2")
     run("watch clean --raw @raw --output @watched")
 
-    tables = {"merged": 3, "streamed": 3, "watched/pm25_clean": 2}
+    tables = {"merged": 3, "streamed": 3, "ozone": 5, "watched/pm25_clean": 2}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in tables} == tables
 
 
