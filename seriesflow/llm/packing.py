@@ -11,6 +11,7 @@ Only a census of sizes, with at most two rows per possible length, reaches the c
 from __future__ import annotations
 
 import bisect
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
@@ -81,10 +82,12 @@ def pack_pieces(
             break
         if max(waiting) > capacity:
             raise InvalidSettingError(f"a piece of {max(waiting)} does not fit into {capacity}")
+        n_waiting = sum(waiting.values())
+        even_size = math.ceil(n_waiting / math.ceil(n_waiting / range_pieces))
         routes, openings = _plan_ranges(waiting, gaps, capacity)
         useful = state.where(F.col("size") >= min(waiting))
-        ranged = _with_range(useful, routes, range_pieces, salt=len(placed))
-        sweep = _range_sweep(capacity, range_pieces, openings)
+        ranged = _with_range(useful, routes, even_size, salt=len(placed))
+        sweep = _range_sweep(capacity, even_size, openings)
         swept = ranged.where("range IS NOT NULL").groupBy("range").applyInArrow(sweep, _STATE)
         state = materialize(swept.union(ranged.where("range IS NULL").drop("range")), "packing")
         placed.append(state.where("offset IS NOT NULL"))
