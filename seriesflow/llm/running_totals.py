@@ -32,6 +32,7 @@ def totals_before(
     sums = ranged.groupBy(block, *within).agg(
         F.struct(*[F.sum(amount).alias(name) for name, amount in amounts.items()]).alias(carry)
     )
+    # Even without groups, this window has at most one row per range.
     earlier_blocks = _earlier(Window.partitionBy(*within).orderBy(block))
     carried = sums.select(
         F.col(block).alias("block"),

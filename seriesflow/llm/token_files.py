@@ -74,6 +74,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, _FILES)
     )
+    # This window has one row per shuffle partition.
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     manifest = files.select(
         "*",
