@@ -30,6 +30,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
+# A text is heavy in symbols above this share of its bytes, which is about one in eight words.
+HEAVY_SYMBOL_PERCENT = 2
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -47,16 +49,19 @@ def judge_quality(
     its language's band from `min_perplexity` to `max_perplexity`; see `perplexity_bands`. Too high
     a value means noise or another language, too low a one boilerplate.
 
-    Texts fall into two halves by their hash, and each is scored by the Kneser-Ney model of its
-    language's other half. All texts are thus counted, yet none is flattered by a model that has
-    seen it or its exact copies. Junk that is common in the corpus looks ordinary to such a model;
-    to reject that too, have the models learn from a `trusted` corpus instead.
+    Texts fall into two halves, and each is scored by the Kneser-Ney model of its language's other
+    half. All texts are thus counted, yet none is flattered by a model that has seen it or its exact
+    copies. Texts heavy in symbols share one half, so that menus and markup cannot vouch for each
+    other, however common they are. To reject other common junk, or to tell good from bad in a
+    language where symbols are the rule, have the models learn from a `trusted` corpus instead.
 
     Each input row gives one output row, whatever its id, and other columns are ignored. A null
     `lang` is a language of its own. A null or empty text fails the rules. A perplexity on the edge
     of the band is kept. Where no document of a language passes the rules, its band is null.
     """
     half = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
+    if trusted is None:
+        half = F.when(_is_heavy_in_symbols(F.col("text")), 0).otherwise(half)
     rows = docs.select("doc_id", "lang", "text")
     models = kneser_ney.fit(rows if trusted is None else trusted, F.xxhash64("lang", half), order)
     scored = kneser_ney.with_perplexity(rows, models, F.xxhash64("lang", 1 - half))
@@ -108,6 +113,11 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
 
 
+def _is_heavy_in_symbols(text: Column) -> Column:
+    n_symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS.decode()}]"))
+    return 100 * n_symbols.cast("long") > HEAVY_SYMBOL_PERCENT * F.octet_length(text).cast("long")
+
+
 def _fails(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 

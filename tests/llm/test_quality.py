@@ -117,6 +117,26 @@ def test_each_language_rejects_noise_above_and_boilerplate_below_its_own_band(sp
     assert verdicts[300].perplexity > verdicts[300].max_perplexity
 
 
+def test_common_symbol_junk_cannot_vouch_for_itself(spark):
+    rows = [
+        *[Doc(n, prose(n, 200)) for n in range(80)],
+        Doc(80, f"{prose('price', 100)} 5% of $20 & more"),
+        *[Doc(100 + n, " | ".join(words(prose(100 + n, 200)))) for n in range(10)],
+        *[Doc(110 + n, "### ".join(words(prose(110 + n, 200)))) for n in range(10)],
+        *[Doc(200 + n, " | ".join(words(prose(200 + n, 200))), "tables") for n in range(10)],
+    ]
+    verdicts = by_id(quality.judge_quality(frame(spark, rows)))
+    assert {key for key, row in verdicts.items() if not row.kept} == set(range(100, 120))
+    assert not any(row.base_failed for row in verdicts.values())
+
+
+def test_a_trusted_corpus_exposes_any_common_junk(spark):
+    trusted = frame(spark, [Doc(n, prose(-n, 200)) for n in range(1, 60)])
+    rows = [Doc(n, prose(n, 200).upper() if n < 10 else prose(n, 200)) for n in range(50)]
+    verdicts = by_id(quality.judge_quality(frame(spark, rows), trusted=trusted))
+    assert {key for key, row in verdicts.items() if not row.kept} == set(range(10))
+
+
 def test_exactly_a_fifth_of_repeated_words_passes(spark):
     texts = [f"a b c d e\n{prose(n, n)}\na b c d e" for n in (39, 40)]
     counted = quality.with_text_counts(frame(spark, [Doc(0, text) for text in texts]))
