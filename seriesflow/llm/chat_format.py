@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.columns import text_or_empty
+from seriesflow.llm.columns import text_or_empty, text_order
 from seriesflow.llm.running_totals import totals_before
 from seriesflow.llm.text_arrays import list_array, offsets_of, slices
 from seriesflow.llm.tokenizing import SharedTokenizer
@@ -29,7 +29,6 @@ MARKERS = ("<turn>", "<text>", "</turn>")
 TURNS_PER_BLOCK = 1_024
 PART_TOKENS = 1 << 18
 FORMATTED = "conv_id long, block long, part int, input_ids array<int>, loss_mask array<boolean>"
-_ORDERING_CHARS = 32
 
 
 class ChatTemplate:
@@ -117,8 +116,7 @@ def format_conversations(
             F.col("turn").isNull().alias("is_unnumbered"),
             "turn",
             text_or_empty("role").alias("role"),
-            F.left(text, F.lit(_ORDERING_CHARS)).alias("start"),
-            F.xxhash64(text).alias("hash"),
+            *text_order(text),
         ).alias("place"),
     )
     blocks = _with_blocks(rows).repartition("conv_id", "block")
@@ -134,10 +132,8 @@ def _with_blocks(rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.lit(0).cast("long"))
     long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
     short = rows.join(long_ids, is_long, "left_anti").withColumn("block", F.lit(0).cast("long"))
-    # The row id lets even countless copies of one turn spread over several ranges.
-    long = rows.withColumn("row_id", F.monotonically_increasing_id())
-    long = long.join(long_ids, is_long, "left_semi")
-    counted = totals_before(long, {"before": F.lit(1)}, ["place", "row_id"], within=["conv_id"])
+    long = rows.join(long_ids, is_long, "left_semi")
+    counted = totals_before(long, {"before": F.lit(1)}, ["place"], within=["conv_id"])
     return short.union(counted.select(*rows.columns, F.floor(F.col("before") / TURNS_PER_BLOCK)))
 
 

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_ORDERING_CHARS = 32
 
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_order(text: Column) -> list[Column]:
+    """Short sort keys that stand in for a text of any length: its start, then its hash."""
+    return [F.left(text, F.lit(_ORDERING_CHARS)), F.xxhash64(text)]
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a temporary column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -1,4 +1,4 @@
-"""Prefix sums over groups of any size."""
+"""Sorted ranges and prefix sums over groups of any size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,15 @@ from seriesflow.llm.columns import spare_name
 from seriesflow.sources.tables import materialize
 
 
+def in_ranges(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows into ascending ranges of `keys`, cutting even through countless ties.
+
+    Ties are told apart by the partition that they come from. Unlike a row number, that is the same
+    when a lost task is repeated and meets its rows in another order.
+    """
+    return rows.repartitionByRange(*keys, F.spark_partition_id())
+
+
 def totals_before(
     rows: DataFrame,
     amounts: Mapping[str, Column],
@@ -26,7 +35,7 @@ def totals_before(
     `rows` is read twice, first to choose the ranges. Rows that tie in `order_by` come in any order.
     """
     block, carry = spare_name(rows, "block"), spare_name(rows, "carry")
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn(block, F.spark_partition_id())
+    ranged = in_ranges(rows, *within, *order_by).withColumn(block, F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
 
     sums = ranged.groupBy(block, *within).agg(

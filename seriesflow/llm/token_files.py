@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
+from seriesflow.llm.columns import text_or_empty, text_order
+from seriesflow.llm.running_totals import in_ranges
 from seriesflow.llm.text_arrays import binary_array, list_array, owners, slices
 from seriesflow.llm.tokenizing import ENCODED_SLICE_BYTES, SharedTokenizer
 from seriesflow.sources.storage import Folder
@@ -61,19 +63,17 @@ def write_token_files(
     lost executor cannot leave half a file in the corpus.
 
     A null or empty text is just `end_id`, and a long one spans as many sequences as it needs. Every
-    row is written, repeated or not. Null ids come first, and rows with one id in the order of their
-    texts. Other columns are ignored. An empty table gives an empty manifest and no file.
+    row is written, repeated or not. Null ids come first. Rows with one id are ordered by the start
+    of their texts, and spread over several files if they are many. Other columns are ignored. An
+    empty table gives an empty manifest and no file.
     """
     if sequence_length < 1:
         raise InvalidSettingError("sequence_length must be at least 1")
     layout = _Layout(sequence_length, end_id, tokenizer.narrowest_id_type(end_id))
     write = partial(_write_file, Folder(docs.sparkSession, folder).uri, tokenizer, layout)
-    files = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, _FILES)
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    order = ["doc_id", *text_order(text_or_empty())]
+    files = in_ranges(rows, *order).sortWithinPartitions(*order).mapInArrow(write, _FILES)
     # This window has one row per shuffle partition.
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     manifest = files.select(

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seriesflow.llm import queries, token_files
@@ -57,6 +58,16 @@ def test_null_and_repeated_ids_are_all_written(spark, tmp_path, byte_tokenizer,
     ]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("n_texts", [1, 4_000])
+def test_the_rows_of_one_id_spread_over_many_files(spark, tmp_path, byte_tokenizer, n_texts):
+    text = (F.col("id") % n_texts).cast("string").alias("text")
+    rows = spark.range(4_000, numPartitions=16).select(F.lit(7).alias("doc_id"), text)
+    manifest = token_files.write_token_files(rows, str(tmp_path), byte_tokenizer, end_id=0)
+    sizes = [entry.n_documents for entry in manifest.collect()]
+    assert sum(sizes) == 4_000 and max(sizes) <= 1_000
+
+
 def test_an_end_id_beyond_16_bits_widens_the_ids(spark, tmp_path, byte_tokenizer):
     rows = frame(spark, ODD_DOCS[:1])
     token_files.write_token_files(rows, str(tmp_path), byte_tokenizer, end_id=2**20)
