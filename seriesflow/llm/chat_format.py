@@ -28,7 +28,10 @@ from seriesflow.sources.tables import materialize
 MARKERS = ("<turn>", "<text>", "</turn>")
 TURNS_PER_BLOCK = 1_024
 PART_TOKENS = 1 << 18
-FORMATTED = "conv_id long, block long, part int, input_ids array<int>, loss_mask array<boolean>"
+FORMATTED = (
+    "conv_id long, block long, part int, is_whole boolean, "
+    "input_ids array<int>, loss_mask array<boolean>"
+)
 
 
 class ChatTemplate:
@@ -99,9 +102,9 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, make `input_ids` and `loss_mask`.
 
-    An ordinary conversation gives one row. An endless one is shared among tasks in blocks of 1,024
-    turns, and continues in a new part after the turn that reaches `part_tokens`. Its rows in the
-    order of `block` and `part` are the whole conversation; no turn is ever cut or dropped.
+    An ordinary conversation gives one row, marked `is_whole`. An endless one is shared among tasks
+    in blocks of 1,024 turns, and continues in a new part after the turn that reaches `part_tokens`.
+    Its rows in the order of `block` and `part` are all of it; no turn is ever cut or dropped.
 
     A null role or text counts as empty, and null turn numbers come last. Turns of one number are
     ordered by role and the start of their text, and repeated rows are all kept. Rows with a null
@@ -125,16 +128,21 @@ def format_conversations(
 
 
 def _with_blocks(rows: DataFrame) -> DataFrame:
-    """Add each turn's `block`. Only the conversations with several have their turns counted off."""
+    """Add each turn's `block`, and `is_sole`: whether its conversation has no other.
+
+    Only the conversations with several blocks have their turns counted off.
+    """
+    sole_block = {"block": F.lit(0).cast("long"), "is_sole": F.lit(True)}
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = materialize(sizes.where(F.col("count") > TURNS_PER_BLOCK), "long-conversations")
     if long_ids.isEmpty():
-        return rows.withColumn("block", F.lit(0).cast("long"))
+        return rows.withColumns(sole_block)
     long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = rows.join(long_ids, is_long, "left_anti").withColumn("block", F.lit(0).cast("long"))
+    short = rows.join(long_ids, is_long, "left_anti").withColumns(sole_block)
     long = rows.join(long_ids, is_long, "left_semi")
     counted = totals_before(long, {"before": F.lit(1)}, ["place"], within=["conv_id"])
-    return short.union(counted.select(*rows.columns, F.floor(F.col("before") / TURNS_PER_BLOCK)))
+    block = F.floor(F.col("before") / TURNS_PER_BLOCK)
+    return short.union(counted.select(*rows.columns, block, F.lit(False)))
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -150,13 +158,15 @@ class _Parts:
 
     def __init__(self) -> None:
         self.keys: list[tuple] = []
+        self.are_whole: list[bool] = []
         self.lengths: list[int] = []
         self.ids: list[np.ndarray] = []
         self.masks: list[np.ndarray] = []
         self.n_tokens = 0
 
-    def begin(self, key: tuple) -> None:
+    def begin(self, key: tuple, is_whole: bool) -> None:
         self.keys.append(key)
+        self.are_whole.append(is_whole)
         self.lengths.append(0)
 
     def extend(self, ids: np.ndarray, mask: np.ndarray) -> None:
@@ -173,6 +183,7 @@ class _Parts:
                 "conv_id": pa.array(conv_ids, pa.int64()),
                 "block": pa.array(blocks, pa.int64()),
                 "part": pa.array(parts, pa.int32()),
+                "is_whole": self.are_whole,
                 "input_ids": list_array(np.concatenate(self.ids), offsets),
                 "loss_mask": list_array(np.concatenate(self.masks), offsets),
             }
@@ -181,25 +192,28 @@ class _Parts:
 
 def _assembled_turns(
     template: ChatTemplate, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[tuple, bool, np.ndarray, np.ndarray]]:
     for rows in slices(batches):
         ids, mask, offsets = template.assemble(rows["role"], rows["text"])
         blocks = zip(rows["conv_id"].to_pylist(), rows["block"].to_pylist())
-        for block, (start, end) in zip(blocks, itertools.pairwise(offsets)):
-            yield block, ids[start:end], mask[start:end]
+        bounds = itertools.pairwise(offsets.tolist())
+        for block, is_sole, (start, end) in zip(blocks, rows["is_sole"].to_pylist(), bounds):
+            yield block, is_sole, ids[start:end], mask[start:end]
 
 
 def _format(
     template: ChatTemplate, part_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts, last_block, number = _Parts(), None, 0
-    for block, ids, mask in _assembled_turns(template, batches):
+    for block, is_sole, ids, mask in _assembled_turns(template, batches):
         if block != last_block or parts.lengths[-1] >= part_tokens:
+            number = number + 1 if block == last_block else 0
+            if number:
+                parts.are_whole[-1] = False
             if parts.n_tokens >= PART_TOKENS:
                 yield parts.as_batch()
                 parts = _Parts()
-            number = number + 1 if block == last_block else 0
-            parts.begin((*block, number))
+            parts.begin((*block, number), is_whole=is_sole and not number)
             last_block = block
         parts.extend(ids, mask)
     if parts.keys:

@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seriesflow.llm.chat_format import MARKERS, ChatTemplate, format_conversations
+from seriesflow.llm.chat_format import (
+    MARKERS,
+    PART_TOKENS,
+    TURNS_PER_BLOCK,
+    ChatTemplate,
+    format_conversations,
+)
 from seriesflow.llm.queries import CONVERSATIONS
 from seriesflow.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS
@@ -75,5 +81,18 @@ def test_an_endless_conversation_comes_whole_in_bounded_parts(spark, template):
     assert [turn for part in parts for turn in turns_of(template, part)] == [t[2:] for t in turns]
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark, template):
+    turns = [(1, number, "user", "") for number in range(TURNS_PER_BLOCK)]
+    turns += [(2, number, "user", "") for number in range(TURNS_PER_BLOCK + 1)]
+    turns += [(3, number, "user", " a" * PART_TOKENS) for number in range(2)]
+    turns += [(4, 0, "user", " a" * PART_TOKENS)]
+    assert [part[:4] for part in formatted(spark, template, turns)] == [
+        (1, 0, 0, True),
+        *[(2, block, 0, False) for block in (0, 1)],
+        *[(3, 0, part, False) for part in (0, 1)],
+        (4, 0, 0, True),
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark, template):
     assert formatted(spark, template, []) == []
