@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.operators import cleaning, coverage, deliveries, distributions
+from seriesflow.operators import cleaning, coverage, deliveries, distributions, sensor_faults
 from seriesflow.plans import shared_sql as sql
 from seriesflow.plans.inputs import hourly_rows, new_layout, valid_readings
 from seriesflow.sources import feeds
@@ -162,3 +162,42 @@ SELECT sensor_id, raw_rows, coalesce(sum(n), 0)::BIGINT AS valid_rows,
        count(*) FILTER (in_last_day = 25) AS gap_free_rows
 FROM sensors LEFT JOIN hours USING (sensor_id) GROUP BY 1, 2
 """
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of six or more hours in which a sensor repeats one value."""
+    return sensor_faults.stuck_runs(valid_readings(spark, data_dir))
+
+
+STUCK_SENSORS_SQL = f"""
+WITH {sql.VALID},
+flat AS (
+    SELECT sensor_id, date_trunc('hour', datetime) AS datetime, min(pm25) AS pm25, count(*) AS n
+    FROM valid GROUP BY 1, 2 HAVING count(DISTINCT pm25) = 1
+),
+steps AS (
+    SELECT *, (lag(pm25) OVER series = pm25
+               AND lag(datetime) OVER series = datetime - INTERVAL 1 HOUR) IS NOT TRUE AS begins
+    FROM flat WINDOW {sql.SERIES}
+),
+runs AS (SELECT *, count(*) FILTER (begins) OVER series AS run FROM steps WINDOW {sql.SERIES})
+SELECT sensor_id, min(datetime) AS stuck_from, max(datetime) + INTERVAL 1 HOUR AS stuck_until,
+       count(*) AS hours, min(pm25) AS pm25, sum(n)::BIGINT AS n
+FROM runs GROUP BY sensor_id, run HAVING count(*) >= 6
+"""
+
+
+def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means that lie far from the median of the twelve hours on either side."""
+    return sensor_faults.spikes(hourly_rows(spark, data_dir))
+
+
+SENSOR_SPIKES_SQL = f"""
+WITH {sql.HOURLY}
+SELECT sensor_id, datetime, pm25, median(pm25) OVER nearby AS expected,
+       greatest(1.4826 * mad(pm25) OVER nearby, 1) AS spread
+FROM hourly
+WINDOW nearby AS (PARTITION BY sensor_id ORDER BY datetime
+                  RANGE BETWEEN INTERVAL 12 HOURS PRECEDING AND INTERVAL 12 HOURS FOLLOWING)
+QUALIFY count(*) OVER nearby > 12 AND abs(pm25 - expected) > 5 * spread
+"""

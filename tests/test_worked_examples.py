@@ -241,3 +241,29 @@ def test_the_newest_offer_of_each_reading_is_pulled(given):
         ("a", 4, at(1), at(3), 2, 3),
         ("b", 0, None, None, 0, None),
     ]
+
+
+def test_a_stuck_run_ends_at_an_absent_hour_or_at_one_other_value(given):
+    rows = [measurement("a", at(hour), 7.0, at(99)) for hour in [0, *range(6), *range(7, 20)]]
+    rows += [measurement("a", at(12.5), 7.5, at(99))]
+    rows += [measurement("b", at(hour), 7.0 + hour % 2, at(99)) for hour in range(20)]
+    assert given(measurements=rows)("stuck_sensors") == [
+        ("a", at(0), at(6), 6, 7.0, 7),
+        ("a", at(13), at(20), 7, 7.0, 7),
+    ]
+
+
+def test_a_spike_stands_out_from_enough_surroundings_and_a_step_does_not(given):
+    series = {
+        "edge": [10.0] * 12 + [15.0],
+        "flat": [10.0] * 12 + [15.5],
+        "noisy": [100.0, 104.0] * 5 + [102.0, 90.0, 80.0],
+        "sparse": [10.0] * 11 + [900.0],
+        "step": [10.0] * 30 + [80.0] * 30,
+    }
+    rows = [
+        measurement(sensor, at(hour), value, at(99))
+        for sensor, values in series.items()
+        for hour, value in enumerate(values)
+    ]
+    assert given(measurements=rows)("sensor_spikes") == [("flat", at(12), 15.5, 10.0, 1.0)]
