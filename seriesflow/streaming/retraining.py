@@ -6,15 +6,16 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesflow import schemas
 from seriesflow.errors import EmptySplitError
 from seriesflow.jobs import predict, train
-from seriesflow.jobs.layout import Layout
+from seriesflow.jobs.layout import Layout, model_path
 from seriesflow.jobs.maintained_tables import FeatureTables
+from seriesflow.models import regressors
 from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.sources.incremental import AppendTable
@@ -24,6 +25,7 @@ from seriesflow.streaming import raw_files
 log = logging.getLogger(__name__)
 
 CURRENT_MODEL_NOTE = "current_model.json"
+FORECAST = "forecast_pm25"
 # The dates whose features have changed since the last model was trained.
 _UNSCORED_NOTE = "_unscored_dates.json"
 
@@ -32,9 +34,10 @@ def prediction_log(spark: SparkSession, output: str) -> AppendTable:
     """One prediction per sensor and hour, never revised.
 
     `load_id` is the version of the `model` that made it, and `side` says whether that model was
-    trained on the hour or only tested on it.
+    trained on the hour or only tested on it. `forecast_pm25` comes from the model that was in use
+    when the hour arrived, and so measures forecasts on either side. It is null until there is one.
     """
-    schema = f"{schemas.PREDICTIONS}, model string, side string, load_id string"
+    schema = f"{schemas.PREDICTIONS}, {FORECAST} double, model string, side string, load_id string"
     return AppendTable(spark, f"{output}/prediction_log", schema)
 
 
@@ -62,18 +65,43 @@ def _retrain(output: str, spark: SparkSession, load_id: str, changed: list[date]
     folder.write_note(_UNSCORED_NOTE, dates)
 
     features = FeatureTables(spark, output).features
-    version = Layout(f"{output}/versions/{load_id}")
+    version = _version(output, load_id)
     try:
         report = train.run(spark, features.path, version.models, version.metrics)
     except EmptySplitError as error:
         log.warning("waiting for more data: %s", error)
         return
     best = train.best_model(spark, version.metrics)
-    folder.write_note(CURRENT_MODEL_NOTE, {"version": load_id, "model": best})
+    previous = _switch_model(folder, load_id, best)
 
     table = prediction_log(spark, output)
     logged = table.read_others(load_id, dates)
     unscored = features.read(dates).join(logged, list(READING_KEY), "left_anti")
-    scored = predict.predictions(report.models[best], unscored)
+    forecast = _with_forecast(unscored, output, previous)
+    scored = predict.predictions(report.models[best], forecast, FORECAST)
     table.append(scored.withColumns({"model": F.lit(best), "side": report.split.side()}), load_id)
     folder.write_note(_UNSCORED_NOTE, [])
+
+
+def _version(output: str, load_id: str) -> Layout:
+    return Layout(f"{output}/versions/{load_id}")
+
+
+def _switch_model(folder: Folder, load_id: str, model: str) -> dict | None:
+    """Put a version into use and return the one before it, the same if the batch is repeated."""
+    previous = folder.read_note(CURRENT_MODEL_NOTE)
+    if previous:
+        before_that = previous.pop("previous", None)
+        previous = before_that if previous["version"] == load_id else previous
+    current = {"version": load_id, "model": model, "previous": previous}
+    folder.write_note(CURRENT_MODEL_NOTE, current)
+    return previous
+
+
+def _with_forecast(features: DataFrame, output: str, previous: dict | None) -> DataFrame:
+    if previous is None:
+        return features.withColumn(FORECAST, F.lit(None).cast("double"))
+    path = model_path(_version(output, previous["version"]).models, previous["model"])
+    model = regressors.load(features.sparkSession, path)
+    scorable = regressors.finite_rows(features, regressors.inputs_of(model))
+    return regressors.score(model, scorable, FORECAST)

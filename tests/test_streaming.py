@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from seriesflow import schemas
 from seriesflow.errors import TableStateError
-from seriesflow.jobs import etl
-from seriesflow.jobs.maintained_tables import HourlyTable
+from seriesflow.jobs import etl, predict
+from seriesflow.jobs.layout import Layout, model_path
+from seriesflow.jobs.maintained_tables import FeatureTables, HourlyTable
+from seriesflow.models import regressors
 from seriesflow.operators import rollups
 from seriesflow.plans import streams
 from seriesflow.session import default_settings
@@ -258,6 +260,14 @@ def test_the_retraining_loop_scores_each_hour_once_across_a_stop(spark, tmp_path
     metrics = spark.read.parquet(str(output / "versions" / current["version"] / "model_metrics"))
     assert metrics.orderBy("rmse").first().model == current["model"]
 
+    *_, first_model, _, first_version = first[0]
+    assert current["previous"] == {"version": first_version, "model": first_model}
+    saved = model_path(Layout(str(output / "versions" / first_version)).models, first_model)
+    features = FeatureTables(spark, str(output)).features.read()
+    foreseen = as_tuples(predict.predictions(regressors.load(spark, saved), features))
+    forecasts = [None] * len(first) + [row[-1] for row in foreseen[len(first) :]]
+    assert [row[-4] for row in second] == pytest.approx(forecasts)
+
 
 def test_the_retraining_loop_outlives_non_numbers_and_rescores_only_changed_dates(spark, tmp_path):
     raw, output = tmp_path / "raw", str(tmp_path / "output")
