@@ -61,16 +61,22 @@ def spikes(
     spread = F.greatest(MAD_TO_SIGMA * _median(F.col("distances")), F.lit(MIN_SPREAD))
     surroundings = F.collect_list(pm25).over(by_hour.rangeBetween(-reach_hours, reach_hours))
     return (
-        hourly.withColumn("nearby", F.sort_array(surroundings))
+        hourly.withColumn("nearby", surroundings)
+        .withColumn("nearby", _once(F.sort_array(nearby)))
         .withColumn("expected", _median(nearby))
         # Most hours are too near the median for any spread, so theirs is never computed.
         .where((F.size(nearby) > reach_hours) & (F.abs(pm25 - expected) > deviations * MIN_SPREAD))
-        .withColumn("distances", distances)
+        .withColumn("distances", _once(distances))
         .select("sensor_id", "datetime", pm25, expected, spread.alias("spread"))
         .where(F.abs(pm25 - expected) > deviations * F.col("spread"))
     )
 
 
+def _once(value: Column) -> Column:
+    """The same value, from a generator. Spark would copy a plain expression into each filter."""
+    return F.explode(F.array(value))
+
+
 def _median(ascending: Column) -> Column:
     upper = F.shiftright(F.size(ascending), 1)
     return (F.get(ascending, F.size(ascending) - 1 - upper) + F.get(ascending, upper)) / 2
