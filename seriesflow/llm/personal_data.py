@@ -86,6 +86,10 @@ def _is_social_security_number(match: Column) -> Column:
 
 _DIGITS = "0123456789"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_QUOTE = """["']"""
+_ASSIGNS = f"[=:] ?{_QUOTE}?"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard")
+_PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax")
 
 # These four score so high that no surroundings can push a valid match below `MIN_SCORE`.
 CORE_RECOGNIZERS = (
@@ -109,7 +113,7 @@ CORE_RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){15,}+",
         needs=_DIGITS,
         score=0.8,
-        context_words=("card", "credit", "debit", "visa", "mastercard"),
+        context_words=_CARD_WORDS,
         is_valid=_is_card(16, 19),
     ),
     Recognizer(
@@ -117,7 +121,7 @@ CORE_RECOGNIZERS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         needs="+",
         score=0.75,
-        context_words=("phone", "tel", "call", "mobile", "fax"),
+        context_words=_PHONE_WORDS,
         is_valid=_has_digits(8, 15),
     ),
 )
@@ -147,9 +151,25 @@ RECOGNIZERS = (
         r"[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",
         needs=_DIGITS,
         score=0.3,
-        context_words=("phone", "tel", "call", "mobile", "fax"),
+        context_words=_PHONE_WORDS,
         is_valid=_has_digits(10, 11),
     ),
+    # A number next to a card or phone number runs into its core match, which then fails as a whole.
+    Recognizer(
+        "adjoining_card",
+        r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -].)[0-9]{15,18}+(?![0-9])|[0-9]{15,18}+(?=[ -][0-9]))",
+        needs=_DIGITS,
+        score=0.6,
+        context_words=_CARD_WORDS,
+        is_valid=passes_luhn,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?=[ ().-]++[0-9])",
+        needs="+",
+        score=0.6,
+        context_words=_PHONE_WORDS,
+    ),
     Recognizer(
         "ssn",
         r"[0-9](?<![\w-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -166,6 +186,24 @@ RECOGNIZERS = (
         context_words=("token", "key", "secret", "password", "bearer"),
         is_valid=lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
     ),
+    Recognizer(
+        "password",
+        rf"(?<={_ASSIGNS})(?<=(?i:password|passphrase|passwd|pwd){_QUOTE}? ?{_ASSIGNS})"
+        r"""[^\s"']{6,}+""",
+        needs="=:",
+        score=0.6,
+        context_words=("user", "username", "login", "account"),
+        # Without a digit it is more often prose or code, as in "Password: required".
+        is_valid=lambda match: match.rlike("[0-9]"),
+    ),
+    Recognizer(
+        "access_key",
+        # The published format of cloud access key ids.
+        r"A(?<!\wA)[KS]IA[A-Z0-9]{16}\b",
+        needs="I",
+        score=0.8,
+        context_words=("key", "access", "credentials"),
+    ),
 )
 
 
