@@ -1,4 +1,4 @@
-"""Run a corpus job over a data folder and write its result as Parquet."""
+"""Run a corpus job over a data folder and write its result into a new folder."""
 
 from __future__ import annotations
 
@@ -9,41 +9,55 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.errors import SeriesflowError
-from seriesflow.llm import queries
+from seriesflow.llm import exports, queries
+from seriesflow.llm.outputs import require_empty, write_new_table
 from seriesflow.session import job_settings, session_builder
-from seriesflow.sources.tables import write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
+Export = Callable[[SparkSession, str, str], DataFrame]
 
 JOBS: Mapping[str, Job] = {
     "token-ids": queries.stored_token_ids,
     "languages": queries.predicted_languages,
     "quality": queries.quality_verdicts,
     "personal-data": queries.personal_data_report,
+    "redact": queries.redacted_documents,
     "chat": queries.chat_sequences,
     "near-duplicates": queries.near_duplicate_components,
     "sketches": queries.document_sketches,
     "mix": queries.source_mix,
     "pack": queries.packed_pieces,
+    "sequences": queries.packed_sequences,
     "shards": queries.balanced_shards,
 }
+# These lay out the output folder themselves; the result of any other job is one Parquet table.
+EXPORTS: Mapping[str, Export] = {
+    "export-tokens": exports.export_token_files,
+    "export-shards": exports.export_shards,
+}
 
 
 def main(jobs: Mapping[str, Job] = JOBS, argv: Sequence[str] | None = None) -> int:
-    """Run one of `jobs`; return 0, or 1 after a failure that the user can put right."""
+    """Run one of `jobs` or an export; return 0, or 1 after a failure that the user can mend."""
+    offered = {**jobs, **EXPORTS}
     parser = argparse.ArgumentParser(
         description=__doc__,
-        epilog="\n".join(f"{name:16} {job.__doc__}" for name, job in jobs.items()),
+        epilog="\n".join(f"{name:16} {job.__doc__}" for name, job in offered.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs)
+    parser.add_argument("job", choices=offered)
     parser.add_argument("--data", required=True, help="folder that holds the input tables")
-    parser.add_argument("--output", required=True, help="the table to overwrite with the result")
+    parser.add_argument("--output", required=True, help="a new or empty folder for the result")
     args = parser.parse_args(argv)
     spark = session_builder().getOrCreate()
     try:
+        require_empty(spark, args.output)
         with job_settings(spark):
-            print(f"rows: {write_table(jobs[args.job](spark, args.data), args.output).count()}")
+            if args.job in EXPORTS:
+                written = EXPORTS[args.job](spark, args.data, args.output)
+            else:
+                written = write_new_table(jobs[args.job](spark, args.data), args.output)
+            print(f"rows: {written.count()}")
     except SeriesflowError as error:
         print(f"seriesflow: {error}", file=sys.stderr)
         return 1

@@ -89,6 +89,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with placeholders for their personal data, and `n_chars` recounted."""
+    redacted = personal_data.redact(personal_data.find_personal_data(documents(spark, data_dir)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).drop("spans")
+
+
 def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as token ids, with a loss mask over what the assistant says."""
     template = ChatTemplate(SharedTokenizer(spark, tokenizer_file(BYTE_VOCABULARY)))
@@ -159,15 +165,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of up to 4,096 little-endian 32-bit ids, and where their documents begin."""
+    tokenizer = SharedTokenizer(spark, tokenizer_file(WORD_VOCABULARY))
+    pieces = packing.cut_into_pieces(documents(spark, data_dir), tokenizer, end_id=WORD_END_ID)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
+def with_shard_loads(docs: DataFrame) -> DataFrame:
+    """Add what sharding needs: equal texts form a `group`, and words stand in for tokens."""
+    text = text_or_empty()
+    return with_size_and_quality(docs).withColumns(
+        {
+            "group": F.md5(text),
+            "n_bytes": F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES,
+            "n_tokens": F.col("size"),
+        }
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes, with equal texts kept together."""
-    text = text_or_empty()
-    loads = with_size_and_quality(documents(spark, data_dir)).select(
-        "doc_id",
-        F.md5(text).alias("group"),
-        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("n_bytes"),
-        F.col("size").alias("n_tokens"),
-        F.crc32(text).alias("text_crc32"),
+    loads = with_shard_loads(documents(spark, data_dir)).select(
+        "doc_id", "group", "n_bytes", "n_tokens", F.crc32(text_or_empty()).alias("text_crc32")
     )
     return sharding.assign_shards(loads, N_SHARDS).select(
         "doc_id",

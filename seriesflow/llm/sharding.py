@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import spare_name
+from seriesflow.llm.outputs import write_new_table
 from seriesflow.llm.running_totals import totals_before
-from seriesflow.sources.tables import materialize, write_table
+from seriesflow.sources.tables import materialize
 
 LOADS = ("n_bytes", "n_tokens", "n_rows")
 # How much each load counts in the dot product. Where not all can be even, bytes prevail.
@@ -58,9 +59,12 @@ def assign_shards(rows: DataFrame, n_shards: int, lane_groups: int = LANE_GROUPS
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet folder per `shard`, whose files in name order hold its rows by `slot`."""
+    """Write one Parquet folder per `shard`, whose files in name order hold its rows by `slot`.
+
+    `path` must be new or empty.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_table(ordered, path, ["shard"])
+    return write_new_table(ordered, path, ["shard"])
 
 
 def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFrame:

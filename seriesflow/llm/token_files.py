@@ -19,24 +19,27 @@ import itertools
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.errors import InvalidSettingError
 from seriesflow.llm.columns import text_or_empty, text_order
+from seriesflow.llm.outputs import write_new_table
 from seriesflow.llm.running_totals import in_ranges
-from seriesflow.llm.text_arrays import binary_array, list_array, owners, slices
+from seriesflow.llm.text_arrays import binary_array, list_array, offsets_of, owners, slices
 from seriesflow.llm.tokenizing import ENCODED_SLICE_BYTES, SharedTokenizer
 from seriesflow.sources.storage import Folder
-from seriesflow.sources.tables import read_table, write_table
+from seriesflow.sources.tables import read_table
 from seriesflow.sources.task_files import open_folder
 
 SEQUENCES_PER_BATCH = 256
+MAX_OPEN_FILES = 256
 _FILES = "file string, n_documents long, n_sequences long, n_tokens long"
 MANIFEST = f"{_FILES}, first_sequence long, first_token long"
 
@@ -60,7 +63,7 @@ def write_token_files(
 
     Texts are shuffled once, into ranges of `doc_id`, and every range becomes one file. Each attempt
     of a task writes under a name of its own and the manifest lists only the successful ones, so a
-    lost executor cannot leave half a file in the corpus.
+    lost executor cannot leave half a file in the corpus. A folder that has a manifest is refused.
 
     A null or empty text is just `end_id`, and a long one spans as many sequences as it needs. Every
     row is written, repeated or not. Null ids come first. Rows with one id are ordered by the start
@@ -81,7 +84,7 @@ def write_token_files(
         F.coalesce(F.sum("n_sequences").over(earlier_files), F.lit(0)).alias("first_sequence"),
         F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0)).alias("first_token"),
     )
-    return write_table(manifest, f"{folder}/manifest")
+    return write_new_table(manifest, f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +122,31 @@ class TokenFile:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
+class TokenCorpus:
+    """Random access to the sequences of all files of a local folder, numbered through from 0.
+
+    Files are mapped when they are first needed. A copy sent to a loader's process maps its own.
+    """
+
+    def __init__(self, folder: str) -> None:
+        manifest = pq.read_table(f"{folder}/manifest").sort_by("first_sequence")
+        self._folder = folder
+        self._files = manifest["file"].to_pylist()
+        self._offsets = offsets_of(manifest["n_sequences"].to_numpy())
+        self._open = lru_cache(MAX_OPEN_FILES)(TokenFile)
+
+    def __reduce__(self) -> tuple:
+        return TokenCorpus, (self._folder,)
+
+    def __len__(self) -> int:
+        return int(self._offsets[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        index = range(len(self))[index]
+        number = np.searchsorted(self._offsets, index, side="right") - 1
+        return self._open(f"{self._folder}/{self._files[number]}")[index - self._offsets[number]]
+
+
 def _write_file(
     uri: str, tokenizer: SharedTokenizer, layout: _Layout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

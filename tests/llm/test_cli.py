@@ -1,6 +1,17 @@
+from collections import Counter
+
 import pytest
 
-from seriesflow.llm import cli
+from seriesflow.llm import cli, exports, queries
+from seriesflow.llm.token_files import TokenCorpus
+from tests.comparing import as_tuples
+from tests.llm.corpus import ODD_DOCS, UNKEYED_DOCS, Doc, write_documents
+
+
+def run(job, tmp_path, docs):
+    output = str(tmp_path / "output")
+    assert cli.main(argv=[job, "--data", write_documents(tmp_path, docs), "--output", output]) == 0
+    return output
 
 
 @pytest.mark.parametrize(
@@ -16,3 +27,36 @@ def test_a_job_writes_one_row_per_key(spark, samples, tmp_path, job, table, key)
 def test_a_missing_table_is_reported(spark, tmp_path, capsys):
     assert cli.main(argv=["mix", "--data", str(tmp_path), "--output", str(tmp_path / "mix")]) == 1
     assert "there is no table" in capsys.readouterr().err
+
+
+def test_a_folder_that_holds_anything_is_left_alone(spark, tmp_path, capsys):
+    folder = write_documents(tmp_path, UNKEYED_DOCS)
+    assert cli.main(argv=["redact", "--data", folder, "--output", folder]) == 1
+    assert "is not empty" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["documents.parquet"]
+
+
+def test_redaction_gives_documents_again(spark, tmp_path):
+    # The address is made up.
+    output = run("redact", tmp_path, [Doc(1, "to someone@example.org"), Doc(2, None)])
+    assert as_tuples(spark.read.parquet(output)) == [Doc(1, "to [EMAIL]", n_chars=10), Doc(2, None)]
+
+
+def test_short_documents_share_one_sequence(spark, tmp_path):
+    (sequence,) = spark.read.parquet(run("sequences", tmp_path, UNKEYED_DOCS)).collect()
+    assert Counter(sequence.doc_ids) == Counter(doc.doc_id for doc in UNKEYED_DOCS)
+    assert len(sequence.ids) == 4 * sequence.length
+
+
+@pytest.mark.parametrize("docs", [UNKEYED_DOCS, []], ids=["unkeyed", "empty"])
+def test_exported_tokens_end_every_document(spark, tmp_path, docs):
+    corpus = TokenCorpus(run("export-tokens", tmp_path, docs))
+    tokens = [token for ids, mask in corpus for token in ids[mask.to_pylist()]]
+    assert tokens.count(exports.END_OF_TEXT_ID) == len(docs)
+
+
+def test_exported_shards_hold_every_row_once(spark, tmp_path):
+    docs = ODD_DOCS + UNKEYED_DOCS
+    rows = spark.read.parquet(run("export-shards", tmp_path, docs)).collect()
+    assert Counter(row[:5] for row in rows) == Counter(docs)
+    assert len({(row.shard, row.slot) for row in rows}) == len(docs)

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from seriesflow.errors import TableStateError
 from seriesflow.llm import queries, token_files
 from seriesflow.llm.tokenizing import tokenizer_file
 from tests.comparing import as_tuples
@@ -47,6 +49,22 @@ def test_any_sequence_is_read_without_a_copy(spark, tmp_path, byte_tokenizer, en
     assert np.frombuffer(b"".join(row.ids for row in stored), "<u4").tolist() == stream
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_corpus_is_numbered_through_and_never_replaced(spark, tmp_path, byte_tokenizer, encode):
+    def write(docs):
+        return token_files.write_token_files(
+            frame(spark, docs), str(tmp_path), byte_tokenizer, end_id=0, sequence_length=50
+        )
+
+    assert write(ODD_DOCS).count() > 1
+    with pytest.raises(TableStateError):
+        write(UNKEYED_DOCS)
+    corpus = pickle.loads(pickle.dumps(token_files.TokenCorpus(str(tmp_path))))
+    stream = [token for doc in sorted(ODD_DOCS) for token in encode(doc.text)]
+    assert [token for ids, mask in corpus for token in ids[mask.to_pylist()]] == stream
+    assert corpus[-1][0].tolist() == corpus[len(corpus) - 1][0].tolist()
+
+
 def test_null_and_repeated_ids_are_all_written(spark, tmp_path, byte_tokenizer, encode):
     rows = frame(spark, UNKEYED_DOCS, clashing=["file", "n_tokens", "ids"])
     token_files.write_token_files(rows, str(tmp_path), byte_tokenizer, end_id=0)
