@@ -6,7 +6,9 @@ says where each text's values begin and end. A null text counts as empty through
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
@@ -39,7 +41,14 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1
             for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, stop - start)
-            pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
+            _trim_heap()
+
+
+def _trim_heap() -> None:
+    """Hand freed memory back to the system. A worker would keep its peak even while it is idle."""
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def per_text(

@@ -21,7 +21,7 @@ from seriesflow.llm.text_arrays import (
     sorted_search,
 )
 
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 24 << 20
 # Encoding needs little memory per byte, and a larger slice repeats more of its words.
 ENCODED_SLICE_BYTES = 2 << 20
 _TEXTS_PER_CALL = 1_000
@@ -65,6 +65,13 @@ class _Memory:
         self.ids = pa.concat_arrays([self.ids, ids])
         return rows
 
+    def forget_newer_half(self) -> None:
+        """Frequent pieces are met early, so the older half serves most searches."""
+        count = (len(self.pieces) + 1) // 2
+        stays = self._rows < count
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        self.pieces, self.ids = self.pieces[:count], self.ids[:count]
+
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, only faster.
@@ -105,7 +112,7 @@ class Encoder:
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of these distinct pieces, as one binary value."""
         if self._memory.nbytes > REMEMBERED_BYTES:
-            self._memory = _Memory()
+            self._memory.forget_newer_half()
         hashes = hash_each(pieces)
         rows, is_known = self._memory.find(pieces, hashes)
         if not is_known.all():
