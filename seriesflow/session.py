@@ -59,6 +59,8 @@ def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
             # Size the partitions of cached results adaptively too.
             "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+            # A batch of long texts is held several times over, outside the heap and in Python.
+            "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
         },
     )
 
