@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm import kneser_ney
 from seriesflow.llm.columns import text_or_empty, with_fields
+from seriesflow.llm.joins import join_groups
+from seriesflow.llm.minmax_hash import Similarity
+from seriesflow.llm.near_duplicates import find_near_duplicates
 from seriesflow.llm.text_arrays import (
     Words,
     count_per_text,
@@ -32,6 +35,8 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 # A text is heavy in symbols above this share of its bytes, which is about one in eight words.
 HEAVY_SYMBOL_PERCENT = 2
+# Looser than for dropping duplicates, where one changed word sets apart texts of under 49 words.
+COPIES = Similarity(shingle_words=3, min_percent=50)
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -42,6 +47,7 @@ def judge_quality(
     fence: float = 3.0,
     min_factor: float = 1.35,
     order: int = kneser_ney.ORDER,
+    similarity: Similarity = COPIES,
 ) -> DataFrame:
     """Decide for each row of `doc_id`, `text` and `lang` whether it is `kept`.
 
@@ -49,31 +55,50 @@ def judge_quality(
     its language's band from `min_perplexity` to `max_perplexity`; see `perplexity_bands`. Too high
     a value means noise or another language, too low a one boilerplate.
 
-    Texts fall into two halves, and each is scored by the Kneser-Ney model of its language's other
-    half. All texts are thus counted, yet none is flattered by a model that has seen it or its exact
-    copies. Texts heavy in symbols share one half, so that menus and markup cannot vouch for each
-    other, however common they are. To reject other common junk, or to tell good from bad in a
+    Exact and near copies, linked by `similarity`, form a family. In each language it weighs as one
+    document: one member teaches the model, and the members' mean counts once in the quartiles.
+    Families fall into two halves, and every row is scored on its own text by the Kneser-Ney model
+    of its language's other half, so none is flattered by a model that has seen it or its copies.
+    Families with a text heavy in symbols share one half, so that menus and markup cannot vouch for
+    each other, however common they are. To reject other common junk, or to tell good from bad in a
     language where symbols are the rule, have the models learn from a `trusted` corpus instead.
 
     Each input row gives one output row, whatever its id, and other columns are ignored. A null
     `lang` is a language of its own. A null or empty text fails the rules. A perplexity on the edge
     of the band is kept. Where no document of a language passes the rules, its band is null.
     """
-    half = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
+    # Ids may be null or repeated, so texts are told apart by their content.
+    text_id = F.xxhash64("lang", text_or_empty()).alias("text_id")
+    rows = docs.select("doc_id", "lang", "text", text_id)
     if trusted is None:
-        half = F.when(_is_heavy_in_symbols(F.col("text")), 0).otherwise(half)
-    rows = docs.select("doc_id", "lang", "text")
-    models = kneser_ney.fit(rows if trusted is None else trusted, F.xxhash64("lang", half), order)
+        learned, is_heavy = rows, _is_heavy_in_symbols(F.col("text"))
+        texts = rows.withColumn("is_learned", F.lit(True))
+    else:
+        learned, is_heavy = trusted.select("lang", "text", text_id), F.lit(False)
+        texts = rows.drop("doc_id").withColumn("is_learned", F.lit(False))
+        texts = texts.unionByName(learned.withColumn("is_learned", F.lit(True)))
+    copies = broadcast_if_small(_copies(texts.withColumn("is_heavy", is_heavy), similarity))
+
+    half = F.pmod(F.coalesce("family", F.xxhash64(text_or_empty())), F.lit(2))
+    half = F.when(F.coalesce("has_heavy", is_heavy), 0).otherwise(half)
+    teachers = _one_per_family(learned.join(copies, "text_id", "left"))
+    models = kneser_ney.fit(teachers, F.xxhash64("lang", half), order)
+    rows = rows.join(copies, "text_id", "left")
     scored = kneser_ney.with_perplexity(rows, models, F.xxhash64("lang", 1 - half))
-    scored = materialize(with_text_counts(scored).drop("text"), "quality")
+    scored = materialize(with_text_counts(scored).drop("text", "has_heavy", "teaches"), "quality")
 
-    bands = perplexity_bands(scored.where(~F.col("base_failed")), fence, min_factor)
+    families = (
+        scored.where(~F.col("base_failed"))
+        .groupBy("lang", F.coalesce("family", "text_id"))
+        .agg(F.exp(F.avg(F.log("perplexity"))).alias("perplexity"))
+    )
+    bands = perplexity_bands(families, fence, min_factor)
     bands = materialize(bands.withColumnRenamed("lang", "band_lang"), "bands")
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
         scored.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & in_band)
-        .drop("band_lang")
+        .drop("band_lang", "text_id", "family")
     )
 
 
@@ -113,6 +138,40 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
 
 
+def _copies(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per `text_id` whose `family` has several rows, with `has_heavy` for that family.
+
+    Of a family's learned texts in one language, the one with the smallest id `teaches`.
+    """
+    found = find_near_duplicates(texts.select(F.col("text_id").alias("doc_id"), "text"), similarity)
+    links = found.where(~F.col("kept")).groupBy(F.col("doc_id").alias("text_id"))
+    links = links.agg(F.min("component_id").alias("family"))
+    distinct = texts.groupBy("text_id").agg(
+        F.min(F.xxhash64("lang")).alias("lang_id"),
+        F.count("*").alias("n_rows"),
+        F.bool_or("is_heavy").alias("is_heavy"),
+        F.bool_or("is_learned").alias("is_learned"),
+    )
+    members = distinct.join(links, "text_id", "left")
+    members = materialize(members.withColumn("family", F.coalesce("family", "text_id")), "members")
+
+    families = members.groupBy("family").agg(
+        F.sum("n_rows").alias("size"), F.bool_or("is_heavy").alias("has_heavy")
+    )
+    teachers = members.where("is_learned").groupBy("family", "lang_id")
+    teachers = teachers.agg(F.min("text_id").alias("teacher"))
+    copies = join_groups(members, families.where("size > 1"), ["family"])
+    copies = join_groups(copies, teachers, ["family", "lang_id"], "left")
+    teaches = F.col("text_id").eqNullSafe(F.col("teacher")).alias("teaches")
+    return materialize(copies.select("text_id", "family", "has_heavy", teaches), "families")
+
+
+def _one_per_family(rows: DataFrame) -> DataFrame:
+    """One row of each family in each language. Texts without copies are not shuffled."""
+    teachers = rows.where("teaches").dropDuplicates(["text_id"])
+    return rows.where(F.col("family").isNull()).unionByName(teachers)
+
+
 def _is_heavy_in_symbols(text: Column) -> Column:
     n_symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS.decode()}]"))
     return 100 * n_symbols.cast("long") > HEAVY_SYMBOL_PERCENT * F.octet_length(text).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm import kneser_ney, quality, queries
 from tests.comparing import as_tuples
-from tests.llm.corpus import ODD_TEXTS, UNKEYED_DOCS, Doc, by_id, frame, prose, words
+from tests.llm.corpus import ODD_TEXTS, UNKEYED_DOCS, Doc, by_id, edited, frame, prose, words
 
 
 class PlainKneserNey:
@@ -130,6 +130,42 @@ def test_common_symbol_junk_cannot_vouch_for_itself(spark):
     assert not any(row.base_failed for row in verdicts.values())
 
 
+@pytest.mark.parametrize("is_trusted", [False, True], ids=["own", "trusted"])
+def test_a_family_with_a_third_of_the_rows_weighs_as_one_document(spark, is_trusted):
+    # The noise and all copies are made up for the test.
+    draw = random.Random(0)
+    noise = " ".join("".join(draw.choices("qzxjvkwQZ0189", k=6)) for _ in range(200))
+
+    def reworded(n_words, seed):
+        found = words(prose(f"copied {n_words}", n_words))
+        found[seed % n_words] = prose(f"word {seed}", 1)
+        return " ".join(found)
+
+    families = {
+        "exact": [prose("copied", 200)] * 40,
+        "near": [reworded(200, n) for n in range(40)],
+        "short": [reworded(20, n) for n in range(40)],
+        "junk": [edited(noise, n, 1) for n in range(40)],
+    }
+    rows = [Doc(n, prose((lang, n), 200), lang) for lang in families for n in range(80)]
+    rows += [Doc(None, text, lang) for lang, texts in families.items() for text in texts]
+    # The same texts again, with a single member of each family.
+    rows += [doc._replace(lang=f"{doc.lang} once") for doc in rows[:320] + rows[320::40]]
+    docs = frame(spark, rows)
+    verdicts = quality.judge_quality(docs, trusted=docs if is_trusted else None).collect()
+
+    assert len(verdicts) == len(rows)
+    assert Counter((r.doc_id, r.lang) for r in verdicts if not r.kept) == {
+        (None, "junk"): 40,
+        (None, "junk once"): 1,
+    }
+    bands = {row.lang: (row.min_perplexity, row.max_perplexity) for row in verdicts}
+    scores = {(row.lang, row.doc_id): row.perplexity for row in verdicts}
+    for lang in families:
+        assert bands[lang] == pytest.approx(bands[f"{lang} once"], rel=0.02)
+    assert all(scores["exact", n] == pytest.approx(scores["exact once", n]) for n in range(80))
+
+
 def test_a_trusted_corpus_exposes_any_common_junk(spark):
     trusted = frame(spark, [Doc(n, prose(-n, 200)) for n in range(1, 60)])
     rows = [Doc(n, prose(n, 200).upper() if n < 10 else prose(n, 200)) for n in range(50)]
