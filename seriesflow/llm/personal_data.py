@@ -245,23 +245,25 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
     """The spans of one kind, with a null score if invalid; null if there is no match.
 
     The matches and the gaps between them tile the text, so their lengths give the positions.
+    The surroundings are cut from the text itself, and so reach past neighbouring matches.
     """
 
     def locate(tiles: Column) -> Column:
-        gaps, matches = tiles["gaps"], tiles["matches"]
+        gaps, matches, wide = tiles["gaps"], tiles["matches"], tiles["wide"]
 
         def span(end: Column, at: Column) -> Column:
-            before = F.right(gaps[at], F.lit(CHARS_BEFORE))
-            nearby = F.concat_ws(" ", before, F.left(gaps[at + 1], F.lit(CHARS_AFTER)))
-            score = F.when(recognizer.is_valid(matches[at]), _score(recognizer, nearby))
             start = end - F.length(matches[at])
+            before = _between(wide, F.greatest(start - CHARS_BEFORE, F.lit(0)), start)
+            nearby = F.concat_ws(" ", before, _between(wide, end, end + CHARS_AFTER))
+            score = F.when(recognizer.is_valid(matches[at]), _score(recognizer, nearby))
             return F.struct(F.lit(recognizer.kind), start, end, score)
 
         strides = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         return F.transform(running(strides, operator.add), span)
 
     def from_matches(matches: Column) -> Column:
-        tiles = F.struct(F.split(text, recognizer.pattern).alias("gaps"), matches.alias("matches"))
+        gaps = F.split(text, recognizer.pattern)
+        tiles = F.struct(gaps.alias("gaps"), matches.alias("matches"), _wide(text).alias("wide"))
         return F.when(F.size(matches) > 0, let(tiles, locate).cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), from_matches)
@@ -279,20 +281,14 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rewrite(given: Column) -> Column:
         ordered, wide = given["ordered"], given["wide"]
 
-        def between(start: Column, end: Column) -> Column:
-            # The decoder swallows one byte order mark, so that none of the text's own is lost.
-            part = F.substr(wide, 4 * start + 1, 4 * (end - start))
-            marked = F.concat(F.lit(b"\0\0\xfe\xff"), part)
-            return F.decode(marked, "UTF-32")
-
         def join(covered: Column) -> Column:
             def up_to(span: Column, at: Column) -> Column:
                 done = F.coalesce(F.get(covered, at - 1), F.lit(0))
                 placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-                kept = between(done, span["start"])
+                kept = _between(wide, done, span["start"])
                 return F.when(span["start"] >= done, F.concat(kept, placeholder))
 
-            rest = between(F.element_at(covered, -1), F.length(text))
+            rest = _between(wide, F.element_at(covered, -1), F.length(text))
             return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
         return let(running(ordered["end"], F.greatest), join)
@@ -302,5 +298,16 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.struct(start, (-span["end"]).alias("longest_first"), end, kind)
 
     ordered = F.sort_array(F.transform(spans, sortable))
+    return let(F.struct(ordered.alias("ordered"), _wide(text).alias("wide")), rewrite)
+
+
+def _wide(text: Column) -> Column:
     # Cutting fixed-width bytes takes constant time, whereas a string is scanned from its start.
-    return let(F.struct(ordered.alias("ordered"), F.encode(text, "UTF-32").alias("wide")), rewrite)
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    # The decoder swallows one byte order mark, so that none of the text's own is lost.
+    part = F.substr(wide, 4 * start + 1, 4 * (end - start))
+    marked = F.concat(F.lit(b"\0\0\xfe\xff"), part)
+    return F.decode(marked, "UTF-32")
