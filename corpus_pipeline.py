@@ -18,7 +18,8 @@ from seriesflow.llm.tokenizing import SharedTokenizer, tokenizer_file
 from seriesflow.sources.tables import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MIN_LANGUAGE_SCORE = 0.3
+# Sharing only an alphabet with a language, as foreign text and noise do, scores up to about 0.4.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

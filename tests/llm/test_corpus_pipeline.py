@@ -1,4 +1,7 @@
+import base64
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import corpus_pipeline
 from seriesflow.sources.tables import materialize
@@ -37,5 +40,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_docs, corpus_di
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
 
 
+def test_foreign_text_and_letter_noise_go_while_the_corpus_stays(spark, sample_docs, corpus_dir):
+    # The passages and the noise are made up for the test.
+    draw = random.Random(0)
+    texts = [
+        "Ieri sera abbiamo mangiato gli gnocchi in una piazza vicino alla chiesa.",
+        "Kemarin kami pergi ke pasar untuk membeli sayur dan buah yang segar bersama keluarga.",
+        "Jana tulikwenda sokoni kununua matunda na mboga kwa ajili ya watoto wetu.",
+        "Eilen kävimme torilla ostamassa tuoreita vihanneksia ja hedelmiä koko perheelle.",
+        "Dün akşam çocuklarla birlikte çarşıya gidip taze sebze ve meyve aldık.",
+        base64.b64encode(draw.randbytes(3_000)).decode(),
+        " ".join("".join(draw.choices(ascii_lowercase, k=6)) for _ in range(2_000)),
+    ]
+    docs = frame(spark, sample_docs + [Doc(-1 - n, text, None) for n, text in enumerate(texts)])
+    kept = corpus_pipeline.identify_languages(spark, docs, corpus_dir).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(doc.doc_id for doc in sample_docs)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
