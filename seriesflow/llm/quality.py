@@ -32,12 +32,18 @@ from seriesflow.sources.tables import materialize
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+MAX_STUTTER_PERCENT = 20
+# In prose, half of the steps from word to word go up the alphabet. A few can all do so by chance.
+MAX_SORTED_PERCENT, MIN_SORTED_STEPS = 90, 9
 SYMBOLS = b"#*$%&|<>"
 # A text is heavy in symbols above this share of its bytes, which is about one in eight words.
 HEAVY_SYMBOL_PERCENT = 2
 # Looser than for dropping duplicates, where one changed word sets apart texts of under 49 words.
 COPIES = Similarity(shingle_words=3, min_percent=50)
-_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_COUNTS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "order_failed boolean"
+)
 
 
 def judge_quality(
@@ -87,8 +93,9 @@ def judge_quality(
     scored = kneser_ney.with_perplexity(rows, models, F.xxhash64("lang", 1 - half))
     scored = materialize(with_text_counts(scored).drop("text", "has_heavy", "teaches"), "quality")
 
+    passes_rules = ~F.col("base_failed") & ~F.col("order_failed")
     families = (
-        scored.where(~F.col("base_failed"))
+        scored.where(passes_rules)
         .groupBy("lang", F.coalesce("family", "text_id"))
         .agg(F.exp(F.avg(F.log("perplexity"))).alias("perplexity"))
     )
@@ -97,7 +104,7 @@ def judge_quality(
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
         scored.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-        .withColumn("kept", ~F.col("base_failed") & in_band)
+        .withColumn("kept", passes_rules & in_band)
         .drop("band_lang", "text_id", "family")
     )
 
@@ -132,6 +139,9 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     n_symbols        characters among `SYMBOLS`
     n_dup_lines      lines with a word that equal an earlier line
     n_repeat_words   words in a five-word window that occurs more than once
+    order_failed     whether over 20% of the words repeat the one before, or over 90% of the other
+                     steps, at least nine, go one way through the alphabet; a model of a few bytes
+                     sees neither such stutter nor such word lists
     base_failed      whether there are under 10 words, or over 20% of them are such repeats
     """
     counted = with_fields(docs, per_text(_text_counts, _COUNTS, text=F.col("text")))
@@ -191,9 +201,28 @@ def _text_counts(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         "n_symbols": count_per_text(is_symbol.take(data), byte_offsets),
         "n_dup_lines": _repeated_lines(rows["text"]),
         "n_repeat_words": _repeated_words(found),
+        "order_failed": _is_stuttered_or_sorted(rows["text"]),
     }
 
 
+def _is_stuttered_or_sorted(texts: pa.Array) -> np.ndarray:
+    parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
+    coded, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy().astype(np.int64)
+    n_words = np.diff(offsets)
+    failed = np.zeros(len(texts), bool)
+    # Lists are sorted with or without regard to case.
+    for spelled in (coded.dictionary, pc.utf8_lower(coded.dictionary)):
+        ranks = pc.rank(spelled, tiebreaker="dense").to_numpy().astype(np.int64)
+        steps = np.diff(ranks[coded.indices.to_numpy()], prepend=0)
+        steps[offsets[:-1]] = 0
+        up, down = count_per_text(steps > 0, offsets), count_per_text(steps < 0, offsets)
+        n_steps = up + down
+        is_one_way = 100 * np.maximum(up, down) > MAX_SORTED_PERCENT * n_steps
+        failed |= is_one_way & (n_steps >= MIN_SORTED_STEPS)
+        failed |= 100 * (n_words - 1 - n_steps) > MAX_STUTTER_PERCENT * n_words
+    return failed
+
+
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     coded = lines.flatten().dictionary_encode()

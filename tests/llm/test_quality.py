@@ -166,6 +166,21 @@ def test_a_family_with_a_third_of_the_rows_weighs_as_one_document(spark, is_trus
     assert all(scores["exact", n] == pytest.approx(scores["exact once", n]) for n in range(80))
 
 
+def test_stutter_and_sorted_lists_of_well_spelled_words_go(spark):
+    # The junk is made up for the test.
+    junk = [
+        [word for word in words(prose("doubled", 100)) for _ in range(2)],
+        [word for word in words(prose("tripled", 100)) for _ in range(3)],
+        sorted(set(words(prose("list", 200)))),
+        sorted(words(prose("backwards", 200)), reverse=True),
+    ]
+    rows = [Doc(n, prose(n, 200)) for n in range(60)]
+    rows += [Doc(100 + n, " ".join(found)) for n, found in enumerate(junk)]
+    verdicts = by_id(quality.judge_quality(frame(spark, rows)))
+    assert {key for key, row in verdicts.items() if not row.kept} == set(range(100, 104))
+    assert not any(row.base_failed for row in verdicts.values())
+
+
 def test_a_trusted_corpus_exposes_any_common_junk(spark):
     trusted = frame(spark, [Doc(n, prose(-n, 200)) for n in range(1, 60)])
     rows = [Doc(n, prose(n, 200).upper() if n < 10 else prose(n, 200)) for n in range(50)]
