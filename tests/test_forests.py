@@ -1,8 +1,15 @@
 """The forest has no closed form, so it is judged by held-out accuracy and by invariants."""
 
+from unittest import mock
+
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 
 from seriesflow.models import evaluation, regressors
+from seriesflow.models import forest as growing
+from seriesflow.models.forest_export import as_model
 from seriesflow.operators import lags, rollups
 from seriesflow.plans import batch_jobs, model_queries
 from seriesflow.schemas import HOURLY_INPUTS, METRICS
@@ -94,3 +101,43 @@ def test_a_tie_goes_to_the_forest(spark):
     tied = [(name, 2.0, 1.0, None) for name in (regressors.LINEAR, regressors.FOREST)]
     marked = evaluation.mark_best_model(local_table(spark, tied, METRICS))
     assert as_tuples(marked.where("is_best"), "model") == [(regressors.FOREST,)]
+
+
+@pytest.fixture(scope="module")
+def feature_rows(spark):
+    return lags.row_lags(rollups.hourly(builders.clean(spark, ROWS)))
+
+
+def test_a_forest_keeps_one_byte_per_input_of_a_row(feature_rows):
+    kept, next_splits = [], growing._next_splits
+
+    def measured(blocks, *more):
+        size = "sum(length(draws) + length(labels) + length(bins))"
+        kept.append(blocks.selectExpr(size).first()[0])
+        return next_splits(blocks, *more)
+
+    with mock.patch.object(growing, "_next_splits", measured):
+        forest = regressors.fit_forest(feature_rows, max_depth=2).stages[-1]
+    assert kept == [feature_rows.count() * (len(HOURLY_INPUTS) + 16)] * 2
+    assert [tree.depth for tree in forest.trees] == [2] * 100
+
+
+def test_trees_from_several_shards_recover_a_step_function(spark):
+    rows = spark.range(120_000).selectExpr("id", "id % 10 AS x", "(id % 10) div 3 AS y")
+    grown = growing.grow(rows, ["id"], ["x"], "y", trees=40, max_depth=4, seed=1)
+    model = as_model(spark, grown, 40, 4)
+    assert [model.predict(Vectors.dense(x)) for x in range(10)] == [x // 3 for x in range(10)]
+    assert model.totalNumNodes == 40 * 7
+    bags = [tree[0]["total"][1].real for tree in grown.trees]
+    assert np.allclose(bags, 120_000, rtol=0.02) and len(set(bags)) > 30
+
+
+def test_a_forest_fits_as_closely_as_that_of_spark_ml(feature_rows):
+    own = regressors.fit_forest(feature_rows, max_depth=4)
+    vectors = own.stages[0].transform(feature_rows)
+    columns = {"featuresCol": own.stages[0].getOutputCol(), "labelCol": "pm25"}
+    stock = RandomForestRegressor(numTrees=100, maxDepth=4, seed=42, **columns).fit(vectors)
+    both = stock.transform(own.stages[-1].transform(vectors))
+    both = as_pandas(both.select("pm25", "prediction", "predicted_pm25"))
+    expected = scores(both.pm25, both.prediction)["rmse"]
+    assert scores(both.pm25, both.predicted_pm25)["rmse"] == pytest.approx(expected, rel=0.15)
