@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow import schemas
+from seriesflow.errors import TableStateError
 from seriesflow.operators import envelopes, lags
 from seriesflow.operators.split import find_split
 from seriesflow.sources import raw_folder
+from seriesflow.sources.storage import Folder
 from seriesflow.sources.tables import write_table
 
 
-def write_envelopes(measurements: DataFrame, folder: str) -> DataFrame:
+def write_envelopes(measurements: DataFrame, folder: str, bundled: bool = False) -> DataFrame:
     """Land one envelope per sensor and day in `<folder>/<date>`; return the folder's envelopes.
 
     The folder is a raw folder that the ETL can read. Exporting a sensor's day again replaces it.
+    With many sensors, a file for each envelope is slow to write, list and read. `bundled` envelopes
+    share files of a few megabytes instead. They cannot be replaced singly, so need a new folder.
     """
-    raw_folder.land_in_parts(envelopes.daily_parts(measurements), folder, envelopes.SEPARATOR)
+    if not bundled:
+        raw_folder.land_in_parts(envelopes.daily_parts(measurements), folder, envelopes.SEPARATOR)
+    elif Folder(measurements.sparkSession, folder).matching("[^_.]*"):
+        raise TableStateError(f"{folder} is not empty, so bundles could repeat its envelopes")
+    else:
+        raw_folder.land_in_parts(envelopes.daily_bundles(measurements), folder)
     return envelopes.parse(raw_folder.read_filled(measurements.sparkSession, folder))
 
 

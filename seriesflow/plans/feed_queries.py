@@ -87,7 +87,7 @@ QUALIFY row_number() OVER (
 def pack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat feed as one envelope per sensor and day, and describe what was written."""
     measurements = feeds.measurements(spark, data_dir)
-    written = exports.write_envelopes(measurements, work_folder(spark, "envelopes"))
+    written = exports.write_envelopes(measurements, work_folder(spark, "envelopes"), bundled=True)
     return envelopes.describe(written)
 
 
