@@ -5,6 +5,8 @@ Both searches run over hourly rows, so the calendar bounds what a task holds of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ MIN_SPREAD = 1.0
 # For normal noise, this turns the median absolute deviation into the standard deviation.
 MAD_TO_SIGMA = 1.4826
 
+_TASK_READINGS = 500_000
+_WEEK_HOURS = 7 * 24
+
 
 def stuck_runs(readings: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
     """The runs of at least `min_hours` successive hours in which a sensor reports just one value.
@@ -25,11 +30,9 @@ def stuck_runs(readings: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFra
     An absent hour ends a run, and so does a single other value. `stuck_until` is exclusive, and `n`
     counts the run's readings, repeats included.
     """
-    flat_hours = (
-        readings.groupBy("sensor_id", utc.hour_start("datetime").alias("datetime"))
-        .agg(F.min("pm25").alias("pm25"), F.max("pm25").alias("highest"), F.count("*").alias("n"))
-        .where("pm25 = highest")
-    )
+    flat_hours = _flat_hours(readings)
+    if min_hours > 1:
+        flat_hours = _without_lone_hours(flat_hours)
     # Along a run, the hour and the row number rise in step.
     number = F.row_number().over(Window.partitionBy("sensor_id", "pm25").orderBy("datetime"))
     return (
@@ -46,6 +49,28 @@ def stuck_runs(readings: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFra
     )
 
 
+def _flat_hours(readings: DataFrame) -> DataFrame:
+    """The hours with just one value. More readings make more tasks of sensor-weeks, not larger."""
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(readings.count() / _TASK_READINGS))
+    week = F.floor(utc.hour_number("datetime") / _WEEK_HOURS).alias("week")
+    return (
+        readings.select("sensor_id", week, utc.hour_start("datetime").alias("datetime"), "pm25")
+        .repartition(tasks, "sensor_id", "week")
+        .groupBy("sensor_id", "week", "datetime")
+        .agg(F.min("pm25").alias("pm25"), F.max("pm25").alias("highest"), F.count("*").alias("n"))
+        .where("pm25 = highest")
+    )
+
+
+def _without_lone_hours(flat_hours: DataFrame) -> DataFrame:
+    """Drop the hours whose value neither neighbour has. At a week's edge that is not known yet."""
+    in_week = Window.partitionBy("sensor_id", "week").orderBy("datetime")
+    repeats = F.col("pm25").isin(F.lag("pm25").over(in_week), F.lead("pm25").over(in_week))
+    at_edge = F.pmod(utc.hour_number("datetime"), F.lit(_WEEK_HOURS)).isin(0, _WEEK_HOURS - 1)
+    return flat_hours.withColumn("may_repeat", repeats | at_edge).where("may_repeat")
+
+
 def spikes(
     hourly: DataFrame, reach_hours: int = SPIKE_REACH_HOURS, deviations: float = SPIKE_DEVIATIONS
 ) -> DataFrame:
