@@ -13,14 +13,14 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow import schemas
 from seriesflow.errors import InvalidSettingError
 from seriesflow.functions import utc
 from seriesflow.jobs.layout import Layout
-from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays
+from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays, hour_masks, is_in_mask
 from seriesflow.operators import deliveries, lags, rollups
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.session import broadcast_if_small, cached, in_parallel
@@ -87,7 +87,9 @@ class HourlyTable:
         """Add the result of `increment`, which lies in `dates`."""
 
         def combine(stored: DataFrame) -> DataFrame:
-            pairs = stored.alias("stored").join(hours.alias("new"), list(READING_KEY), "full")
+            is_late = self.table.is_stored(dates)
+            late = hours.where(is_late)
+            pairs = stored.alias("stored").join(late.alias("new"), list(READING_KEY), "full")
             sums = [
                 (F.zeroifnull(f"stored.{name}") + F.zeroifnull(f"new.{name}")).alias(name)
                 for name in ("pm25_sum", "n")
@@ -95,7 +97,8 @@ class HourlyTable:
             kept = ("n_added", "load_id", "date")
             newest = [F.coalesce(f"new.{name}", f"stored.{name}").alias(name) for name in kept]
             totals = pairs.select(*READING_KEY, *sums, *newest)
-            return rollups.hourly_means(totals, "pm25_sum", *kept)
+            merged = rollups.hourly_means(totals, "pm25_sum", *kept)
+            return merged.unionByName(hours.where(~is_late))
 
         self.table.merge(load_id, dates, combine, near=hours)
 
@@ -134,8 +137,12 @@ class FeatureTables:
             ]
             in_parallel(readings.sparkSession, writes)
 
-    def merge(self, readings: DataFrame, load_id: str) -> list[date]:
-        """Add clean readings; return the dates on which feature rows were inserted or replaced."""
+    def merge(self, readings: DataFrame, load_id: str, since: date | None = None) -> list[date]:
+        """Add clean readings; return the dates on which feature rows were inserted or replaced.
+
+        With the same `since` in every load, the feature table starts on that date. Earlier hours
+        are still stored, and count in the lags.
+        """
         with cached(HourlyTable.increment(readings, load_id)) as hours:
             dates = self.hourly.table.partitions_of(hours)
             if not dates:
@@ -147,9 +154,8 @@ class FeatureTables:
             in_parallel(readings.sparkSession, updates)
             with self._affected_hours(hours, dates) as context:
                 rows = _affected_features(context, load_id)
-                changed = self.features.partitions_of(rows)
-                self.features.upsert(rows, READING_KEY, load_id, changed)
-        return changed
+                rows = rows.where(F.col("date") >= since) if since else rows
+                return self._upsert_features(rows, rows, load_id)
 
     def correct(self, outdated: DataFrame, readings: DataFrame, load_id: str) -> None:
         """Make `readings` all that the `outdated` hours hold; an hour without any disappears.
@@ -166,10 +172,9 @@ class FeatureTables:
                 partial(self.sensor_days.update, hours, dates, load_id, outdated),
             ]
             in_parallel(readings.sparkSession, updates)
-        with self._affected_hours(outdated, dates) as context:
+        with self._affected_hours(outdated, dates, may_be_gone=True) as context:
             rows, affected = _affected_features(context, load_id), context.where("is_affected")
-            changed = self.features.partitions_of(affected)
-            self.features.upsert(rows, READING_KEY, load_id, changed, affected)
+            self._upsert_features(rows, affected, load_id)
 
     def backfill(self, readings: DataFrame, date_from: str, date_to: str) -> None:
         """Recompute the hours from `date_from` up to `date_to`, and the features that use them."""
@@ -189,24 +194,56 @@ class FeatureTables:
         load_id = f"{BACKFILL_LOAD}-{uuid.uuid4().hex}"
         self.correct(materialize(outdated, "backfilled-hours"), in_range, load_id)
 
+    def _upsert_features(self, rows: DataFrame, outdated: DataFrame, load_id: str) -> list[date]:
+        """Put `rows` in place of the feature rows of the `outdated` hours; return their dates.
+
+        As masks per day, the outdated hours are mostly few enough to be sent to the wide rows.
+        """
+        table = self.features
+        with cached(hour_masks(outdated, "outdated").drop("month_start")) as days:
+            dates = table.partitions_of(days)
+
+            def combine(stored: DataFrame) -> DataFrame:
+                masks = broadcast_if_small(days.where(table.is_stored(dates)))
+                kept = stored.join(masks, list(SENSOR_DAY), "left").where(~is_in_mask("outdated"))
+                return kept.drop("outdated").unionByName(rows)
+
+            table.merge(load_id, dates, combine, near=days)
+        return dates
+
     @contextmanager
-    def _affected_hours(self, changed: DataFrame, dates: list[date]) -> Iterator[DataFrame]:
+    def _affected_hours(
+        self, changed: DataFrame, dates: list[date], may_be_gone: bool = False
+    ) -> Iterator[DataFrame]:
         """The stored hours around `changed` ones, with `is_affected` on these and the next 24.
 
-        A changed hour that is stored no longer counts as a row too, with a null `pm25`.
+        With `may_be_gone`, a changed hour that is stored no longer is a row with a null `pm25`.
         """
         table = self.hourly.table
-        with self.sensor_days.around(changed, dates) as days:
+        masks = hour_masks(changed, "changed")
+        with cached(masks), self.sensor_days.around(masks, dates) as days:
             stored = table.read(table.partitions_of(days), near=days)
-            context = stored.join(broadcast_if_small(days), list(SENSOR_DAY), "left_semi")
-            marks = changed.select(*READING_KEY, "date", F.lit(True).alias("is_changed"))
-            with_lags = lags.series_window().rowsBetween(-schemas.LAG_COUNT, 0)
+            marked = days.unionByName(masks, allowMissingColumns=True).groupBy(*SENSOR_DAY)
+            marked = broadcast_if_small(marked.agg(F.max("changed").alias("changed")))
+            hours = stored.join(marked, list(SENSOR_DAY)).select(
+                *READING_KEY, "date", "pm25", is_in_mask("changed").alias("is_changed")
+            )
+            if may_be_gone:
+                marks = changed.select(*READING_KEY, "date", F.lit(True).alias("is_changed"))
+                hours = (
+                    hours.unionByName(marks, allowMissingColumns=True)
+                    .repartition("sensor_id")
+                    .groupBy(*READING_KEY, "date")
+                    .agg(F.max("pm25").alias("pm25"), F.max("is_changed").alias("is_changed"))
+                )
+            # A running maximum takes one step per row, where a sliding one takes 25.
+            window, number = lags.series_window(), F.col("number")
+            so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+            last_change = F.max(F.when(F.col("is_changed"), number)).over(so_far)
             hours = (
-                context.unionByName(marks, allowMissingColumns=True)
-                .repartition("sensor_id")
-                .groupBy(*READING_KEY, "date")
-                .agg(F.max("pm25").alias("pm25"), F.max("is_changed").alias("is_changed"))
-                .withColumn("is_affected", F.max("is_changed").over(with_lags))
+                hours.withColumn("number", F.row_number().over(window))
+                .withColumn("is_affected", number - last_change <= schemas.LAG_COUNT)
+                .drop("number", "is_changed")
             )
             # Only the narrow hours are cached; the wide feature rows go straight to their table.
             with cached(hours):

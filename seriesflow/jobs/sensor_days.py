@@ -30,7 +30,7 @@ class SensorDays:
         self.table = MergeTable(spark, path, schema, "month_start", SENSOR_DAY)
 
     def rebuild(self, hours: DataFrame) -> None:
-        self.table.overwrite(_masks(hours, "hours"))
+        self.table.overwrite(hour_masks(hours, "hours"))
 
     def update(
         self,
@@ -40,8 +40,8 @@ class SensorDays:
         outdated: DataFrame | None = None,
     ) -> None:
         """Forget the `outdated` hours, then record the `present` ones. All lie in `dates`."""
-        gone = _masks(present.limit(0) if outdated is None else outdated, "gone")
-        changes = _masks(present, "added").unionByName(gone, allowMissingColumns=True)
+        gone = hour_masks(present.limit(0) if outdated is None else outdated, "gone")
+        changes = hour_masks(present, "added").unionByName(gone, allowMissingColumns=True)
 
         def bits(name: str) -> Column:
             return F.zeroifnull(F.bit_or(name))
@@ -110,8 +110,17 @@ def _months(dates: Iterable[date]) -> set[date]:
     return {day.replace(day=1) for day in dates}
 
 
-def _masks(hours: DataFrame, name: str) -> DataFrame:
-    hour_of_day = F.pmod(utc.hour_number("datetime"), F.lit(24)).cast("int")
+def hour_masks(hours: DataFrame, name: str) -> DataFrame:
+    """One row per sensor-day of `hours`, with a bit in the column `name` for each of them."""
     return hours.groupBy(*SENSOR_DAY, F.trunc("date", "month").alias("month_start")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)).alias(name)
+        F.bit_or(F.call_function("shiftleft", F.lit(1), _hour_of_day())).alias(name)
     )
+
+
+def is_in_mask(name: str) -> Column:
+    """Whether the mask in the column `name` holds the row's hour. A null mask holds none."""
+    return F.getbit(F.zeroifnull(name), _hour_of_day()) == 1
+
+
+def _hour_of_day() -> Column:
+    return F.pmod(utc.hour_number("datetime"), F.lit(24)).cast("int")

@@ -2,9 +2,9 @@
 
 1. One pass sketches all texts. Documents with equal shingle sets get one representative.
 2. Representatives that share a band meet in a bucket. The many buckets of one family of near
-   copies are gathered into one group, so that a set travels about once and not once per band.
-3. A group is cut into blocks of bounded size. A task receives two blocks, a tile, confirms links
-   in memory, and returns one link per document at most. Pairs never become rows.
+   copies are gathered into one group, so that a text travels about once and not once per band.
+3. A group is cut into blocks of bounded size. A task receives two blocks, a tile, shingles their
+   texts, confirms links in memory, and returns one per document at most. Pairs never become rows.
 4. Neighbouring blocks are compared first. That settles every group of up to three blocks, and
    connects a huge family of near copies in linear time.
 5. In larger groups, counting shingles then rules out the documents that have too few in common
@@ -28,7 +28,7 @@ from seriesflow.llm.columns import spare_name, with_fields
 from seriesflow.llm.components import LINKS, connected_components
 from seriesflow.llm.joins import join_groups
 from seriesflow.llm.minmax_hash import Similarity
-from seriesflow.llm.text_arrays import list_array, per_text
+from seriesflow.llm.text_arrays import list_array, per_text, slices
 from seriesflow.session import broadcast_if_small
 from seriesflow.sources.tables import materialize
 
@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 1_000_000
 _ROW_SHINGLES = 250
 # In a ring of up to three blocks, every block is the neighbour of every other.
 _RING_BLOCKS = 3
+# A bucket is huge from about a thousand documents on.
+_DRAW_ONE_IN, _HUGE_BUCKET_DRAWS = 100, 10
 
 
 def find_near_duplicates(
@@ -108,20 +110,20 @@ def _connect(
 ) -> DataFrame:
     """The components of `known_links` together with all links among the representatives."""
     members = materialize(_candidate_groups(representatives), "candidates")
-    sets = materialize(_shingle_sets(texts, members, similarity), "shingle-sets")
+    texts = materialize(_candidate_texts(texts, members), "candidate-texts")
 
     blocked = materialize(_in_blocks(members, ["group"], block_shingles), "blocks")
     block, blocks = F.col("block"), F.col("blocks")
     ring = F.when(blocks <= 2, F.array(F.lit(0))).otherwise(F.array(block, (block + 1) % blocks))
     tiles = blocked.select("group", F.explode(ring).alias("tile"), "doc_id")
-    links = _confirm(tiles, sets, similarity)
+    links = _confirm(tiles, texts, similarity)
     roots = connected_components(links.unionByName(known_links))
 
     crowded = blocked.where(blocks > _RING_BLOCKS).select(*members.columns)
     if crowded.isEmpty():
         return roots
-    tiles = _remaining_tiles(_unsettled(crowded, roots, sets, similarity), block_shingles)
-    return connected_components(_confirm(tiles, sets, similarity).unionByName(roots))
+    tiles = _remaining_tiles(_unsettled(crowded, roots, texts, similarity), block_shingles)
+    return connected_components(_confirm(tiles, texts, similarity).unionByName(roots))
 
 
 def _candidate_groups(representatives: DataFrame) -> DataFrame:
@@ -130,31 +132,39 @@ def _candidate_groups(representatives: DataFrame) -> DataFrame:
     A bucket's leader is its smallest id. Its group is the smallest leader of that leader's buckets.
     Going just this one step unites a family without letting chance collisions snowball.
     """
-    entries = representatives.select(F.explode("keys").alias("key"), "doc_id")
-    buckets = entries.groupBy("key").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("size")
-    )
-    buckets = materialize(buckets.where("size > 1").drop("size"), "buckets")
-    led = (
-        representatives.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
-        .join(broadcast_if_small(buckets), "key")
-        .groupBy("leader", "doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"))
-    )
+    led = _with_leaders(representatives).groupBy("leader", "doc_id")
+    led = led.agg(F.max("n_shingles").alias("n_shingles"))
     led = materialize(led, "leaders")
     groups = led.groupBy("doc_id").agg(F.min("leader").alias("group"))
     grouped = join_groups(led, groups.withColumnRenamed("doc_id", "leader"), ["leader"])
     return grouped.groupBy("group", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
 
 
-def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Shingle the candidates again, which is cheaper than having stored the sets of all texts."""
-    wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    full_set = per_text(
-        partial(_full_set, similarity), "shingles array<long>, keys array<long>", text=F.col("text")
+def _with_leaders(representatives: DataFrame) -> DataFrame:
+    """The members of all buckets that have several, each with its bucket's `leader`.
+
+    The band keys are shuffled once. Those of huge buckets, which would crowd a task, are aggregated
+    and joined instead. A sample finds these buckets; either way gives the same rows.
+    """
+    entries = representatives.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
+    drawn = entries.where(F.pmod(F.xxhash64("doc_id"), F.lit(_DRAW_ONE_IN)) == 0)
+    huge = drawn.groupBy("key").count().where(F.col("count") >= _HUGE_BUCKET_DRAWS).select("key")
+    huge = broadcast_if_small(materialize(huge, "huge-buckets"))
+    leaders = entries.join(huge, "key").groupBy("key").agg(F.min("doc_id").alias("leader"))
+    in_huge = entries.join(broadcast_if_small(materialize(leaders, "buckets")), "key")
+
+    bucket = Window.partitionBy("key")
+    in_others = entries.join(huge, "key", "left_anti").withColumns(
+        {"leader": F.min("doc_id").over(bucket), "size": F.count("*").over(bucket)}
     )
-    sets = with_fields(wanted.dropDuplicates(["doc_id", "text_hash"]), full_set)
-    return sets.select("doc_id", "shingles", "keys").where(F.size("shingles") > 0)
+    return in_others.where("size > 1").drop("size").unionByName(in_huge)
+
+
+def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' distinct texts that have a word. They take far less room than their sets."""
+    wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    worded = wanted.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return worded.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text")
 
 
 def _in_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
@@ -166,7 +176,7 @@ def _in_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> Data
 
 
 def _unsettled(
-    crowded: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
+    crowded: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The members that could still link with another `component` than their own.
 
@@ -176,7 +186,9 @@ def _unsettled(
     labelled = labelled.select(*crowded.columns, F.coalesce("root", "doc_id").alias("component"))
     labelled = materialize(_across_components(labelled, "group"), "crowded")
 
-    shingles = sets.join(labelled.select("doc_id", "component").distinct(), "doc_id").select(
+    members = texts.join(broadcast_if_small(labelled["doc_id", "component"].distinct()), "doc_id")
+    own_set = per_text(partial(_shingles, similarity), "shingles array<long>", text=F.col("text"))
+    shingles = with_fields(members, own_set).select(
         "doc_id",
         "component",
         F.size("shingles").cast("long").alias("size"),
@@ -199,7 +211,8 @@ def _unsettled(
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in more than one component."""
     keys = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("is_spread"))
-    return join_groups(rows, keys.where("is_spread"), [key], "left_semi")
+    spread = materialize(keys.where("is_spread").select(key), "spread-keys")
+    return join_groups(rows, broadcast_if_small(spread), [key], "left_semi")
 
 
 def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
@@ -226,20 +239,23 @@ def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
     return unsettled.select("group", F.explode(F.transform(partners, tile)).alias("tile"), "doc_id")
 
 
-def _confirm(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link every document of a tile to the smallest one that it is connected with there."""
 
     def link(tile: pa.Table) -> pa.Table:
-        ids, shingles = tile["doc_id"].to_numpy(), tile["shingles"].combine_chunks()
+        sets = [_full_set(similarity, rows) for rows in slices(tile.to_batches())]
+        sets = pa.concat_tables(map(pa.table, sets))
+        ids, shingles = tile["doc_id"].to_numpy(), sets["shingles"].combine_chunks()
         offsets = shingles.offsets.to_numpy().astype(np.int64)
-        keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        keys = sets["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         labels = similarity.components(shingles.flatten().to_numpy(), offsets - offsets[0], keys)
         smallest = np.full(len(ids), ids.max())
         np.minimum.at(smallest, labels, ids)
         is_linked = smallest[labels] != ids
         return pa.table({"node": ids[is_linked], "root": smallest[labels][is_linked]})
 
-    links = tiles.join(sets, "doc_id").groupBy("group", "tile").applyInArrow(link, LINKS)
+    placed = texts.join(broadcast_if_small(tiles), "doc_id")
+    links = placed.groupBy("group", "tile").applyInArrow(link, LINKS)
     return materialize(links, "links")
 
 
@@ -255,6 +271,11 @@ def _sketch(similarity: Similarity, rows: pa.RecordBatch) -> dict[str, Any]:
     }
 
 
+def _shingles(similarity: Similarity, rows: pa.RecordBatch) -> dict[str, Any]:
+    shingles, offsets = similarity.shingle_sets(rows["text"])
+    return {"shingles": list_array(shingles.view(np.int64), offsets)}
+
+
 def _full_set(similarity: Similarity, rows: pa.RecordBatch) -> dict[str, Any]:
     shingles, offsets = similarity.shingle_sets(rows["text"])
     return {

@@ -92,15 +92,15 @@ def monitor_errors(
 ) -> StreamingQuery:
     """Keep a model's daily error current for all hours from its split time on.
 
-    Each batch updates the feature table below `folder`, and the dates whose feature rows changed
-    are scored again.
+    Each batch updates the hourly table below `folder` and the feature rows from the split's date
+    on, and the dates whose feature rows changed are scored again.
     """
     model = regressors.load(measurements.sparkSession, saved_model)
     split = train.load_split(measurements.sparkSession, saved_model)
 
     def apply(readings: DataFrame, load_id: str) -> None:
         tables = FeatureTables(readings.sparkSession, folder)
-        dates = [day for day in tables.merge(readings, load_id) if day >= split.at.date()]
+        dates = tables.merge(readings, load_id, since=split.at.date())
         errors = evaluation.daily_errors(model, split.test(tables.features.read(dates)))
         _error_table(readings.sparkSession, folder).upsert(
             errors.withColumn("year", F.year("date")),

@@ -9,6 +9,7 @@ import pytest
 from seriesflow.llm import near_duplicates, queries
 from seriesflow.llm.minmax_hash import Similarity
 from tests.comparing import as_tuples
+from tests.costs import new_work_files
 from tests.llm.corpus import UNKEYED_DOCS, Doc, edited, frame, prose, words, write_documents
 
 
@@ -80,3 +81,21 @@ def test_null_and_repeated_ids(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates.find_near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_candidates_are_stored_in_less_room_than_their_shingle_hashes(spark):
+    originals = [prose(seed, 3_000) for seed in range(20)]
+    texts = originals + [edited(text, 0, 5) for text in originals]
+    with new_work_files(spark) as sizes:
+        found = near_duplicates.find_near_duplicates(frame(spark, numbered(texts))).collect()
+    assert {row.doc_id: row.component_id for row in found} == {no: no % 20 for no in range(40)}
+    stored = sum(size for path, size in sizes.items() if path.suffix == ".parquet")
+    assert stored < 4 * sum(row.n_shingles for row in found)
+
+
+def test_huge_and_small_buckets_both_find_their_leader(spark):
+    keys = "array(-1, if(id < 4, id div 2, id)) AS keys"
+    sketches = spark.range(3_000).selectExpr("id AS doc_id", "9L AS n_shingles", keys)
+    expected = [(-1, no, 0) for no in range(3_000)] + [(0, 0, 0), (0, 1, 0), (1, 2, 2), (1, 3, 2)]
+    found = as_tuples(near_duplicates._with_leaders(sketches), "key", "doc_id", "leader")
+    assert sorted(found) == expected

@@ -10,17 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from seriesflow import schemas
 from seriesflow.errors import TableStateError
-from seriesflow.jobs import etl, predict
+from seriesflow.jobs import etl, predict, train
 from seriesflow.jobs.layout import Layout, model_path
 from seriesflow.jobs.maintained_tables import FeatureTables, HourlyTable
-from seriesflow.models import regressors
-from seriesflow.operators import rollups
+from seriesflow.models import evaluation, regressors
+from seriesflow.operators import lags, rollups
+from seriesflow.operators.split import find_split
 from seriesflow.plans import streams
 from seriesflow.session import default_settings
 from seriesflow.sources import raw_folder
 from seriesflow.sources.incremental import PartitionedTable
 from seriesflow.sources.tables import watch_table
-from seriesflow.streaming import polling, raw_files, readings, replay, retraining
+from seriesflow.streaming import polling, raw_files, readings, replay, retraining, serving
 from tests import brute_force, builders
 from tests.builders import at, envelope, measurement, poll, reply, series, write_file
 from tests.comparing import as_pandas, as_tuples, assert_same_rows
@@ -299,3 +300,17 @@ def test_the_retraining_loop_waits_for_enough_data_and_then_forecasts_well(spark
     assert scored.groupby("batch_no").size().to_dict() == {1: 66, 2: 20}
     unseen = scored[scored.side == "test"]
     assert brute_force.scores(unseen.actual_pm25, unseen.predicted_pm25)["r2"] > 0.8
+
+
+def test_the_error_monitor_stores_no_features_before_its_split_date(spark, inbox, tmp_path):
+    first, late = series("a", range(150)), series("a", [5, 118.5])
+    features = lags.row_lags(rollups.hourly(builders.clean(spark, first + late)))
+    split, path = find_split(features), str(tmp_path / "model")
+    model = regressors.fit_linear(split.train(features))
+    train.save_model(spark, model, split, path)
+    for rows in (first, late):
+        inbox.run(lambda stream, *folders: serving.monitor_errors(stream, path, *folders), rows)
+
+    assert FeatureTables(spark, inbox.output).features.partitions()[0] == str(split.at.date())
+    expected = evaluation.daily_errors(model, split.test(features))
+    assert_same_rows(serving.read_daily_errors(spark, inbox.output), expected)
