@@ -314,3 +314,22 @@ def test_the_error_monitor_stores_no_features_before_its_split_date(spark, inbox
     assert FeatureTables(spark, inbox.output).features.partitions()[0] == str(split.at.date())
     expected = evaluation.daily_errors(model, split.test(features))
     assert_same_rows(serving.read_daily_errors(spark, inbox.output), expected)
+
+
+def test_tasks_send_no_statuses_of_watched_local_files_back(spark, tmp_path):
+    raw, seen = tmp_path / "raw", []
+    names = [f"sensor_{no}_hourly.json" for no in range(80)]
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    listing_jobs = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    jobs_before, settings_before = listing_jobs.getCount(), spark.conf.getAll
+    raw.mkdir()
+    for arrival in (names[:40], names[40:]):
+        for name in arrival:
+            (raw / name).write_text("{}")
+        writer = raw_folder.watch(spark, str(raw)).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    assert sorted(row.file_path for row in seen) == sorted(names)
+    assert listing_jobs.getCount() == jobs_before
+    assert spark.conf.getAll == settings_before
