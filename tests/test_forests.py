@@ -141,3 +141,13 @@ def test_a_forest_fits_as_closely_as_that_of_spark_ml(feature_rows):
     both = as_pandas(both.select("pm25", "prediction", "predicted_pm25"))
     expected = scores(both.pm25, both.prediction)["rmse"]
     assert scores(both.pm25, both.predicted_pm25)["rmse"] == pytest.approx(expected, rel=0.15)
+
+
+def test_forests_of_several_sizes_share_their_passes_over_the_rows(feature_rows):
+    with mock.patch.object(growing, "_next_splits", wraps=growing._next_splits) as passes:
+        small, large = regressors.fit_forests(feature_rows, [(2, 2), (5, 3)])
+    assert passes.call_count == 3
+    assert [tree.depth for tree in large.stages[-1].trees] == [3] * 5
+    alone = regressors.fit_forest(feature_rows, trees=2, max_depth=2)
+    expected = regressors.score(alone, feature_rows)
+    assert_same_rows(regressors.score(small, feature_rows), expected, 0)
