@@ -86,8 +86,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_candidates_are_stored_in_less_room_than_their_shingle_hashes(spark):
     originals = [prose(seed, 3_000) for seed in range(20)]
     texts = originals + [edited(text, 0, 5) for text in originals]
+    rows = [Doc(no, text) for no, text in enumerate(texts)]
     with new_work_files(spark) as sizes:
-        found = near_duplicates.find_near_duplicates(frame(spark, numbered(texts))).collect()
+        found = near_duplicates.find_near_duplicates(frame(spark, rows)).collect()
     assert {row.doc_id: row.component_id for row in found} == {no: no % 20 for no in range(40)}
     stored = sum(size for path, size in sizes.items() if path.suffix == ".parquet")
     assert stored < 4 * sum(row.n_shingles for row in found)
