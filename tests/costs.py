@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
@@ -17,3 +19,19 @@ def new_work_files(spark: SparkSession) -> Iterator[dict[Path, int]]:
     yield sizes
     added = set(folder.rglob("*")) - earlier
     sizes.update({path: path.stat().st_size for path in added if path.is_file()})
+
+
+def shuffle_files() -> set[Path]:
+    """The shuffle files in the session's own scratch folder."""
+    scratch = Path(SparkFiles.getRootDirectory()).parents[1]
+    return set(scratch.glob("blockmgr-*/*/shuffle_*.data"))
+
+
+def shuffles_left(earlier: set[Path], expected: int = 0) -> int:
+    """How many shuffles have files besides the `earlier` ones. Spark frees them with a delay."""
+    deadline = time.monotonic() + 2
+    while True:
+        left = len({path.name.split("_")[1] for path in shuffle_files() - earlier})
+        if left <= expected or time.monotonic() > deadline:
+            return left
+        time.sleep(0.05)

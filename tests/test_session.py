@@ -10,6 +10,8 @@ from seriesflow.session import (
     in_parallel,
 )
 from seriesflow.sources.storage import work_folder
+from seriesflow.sources.tables import write_table
+from tests.costs import shuffle_files, shuffles_left
 
 
 def test_defaults_yield_to_the_user_and_leave_no_trace(spark):
@@ -45,3 +47,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(InvalidSettingError, match="spark.checkpoint.dir"):
         work_folder(cluster, "label")
+
+
+def test_a_written_table_leaves_no_shuffle_files_behind(spark, tmp_path):
+    earlier = shuffle_files()
+    counts = spark.range(1_000).selectExpr("id % 50 AS key").groupBy("key").count()
+    stored = write_table(counts.repartition(3, "count"), str(tmp_path))
+    assert shuffles_left(earlier) == 0
+    assert sorted(stored.collect()) == [(key, 20) for key in range(50)]
