@@ -17,6 +17,7 @@ from seriesflow.sources.tables import local_table
 from tests import brute_force, builders
 from tests.brute_force import Ridge, scores
 from tests.comparing import as_pandas, as_tuples, assert_same_rows
+from tests.costs import shuffle_files, shuffles_left
 
 ROWS = [
     *builders.series("a", range(110)),
@@ -151,3 +152,18 @@ def test_forests_of_several_sizes_share_their_passes_over_the_rows(feature_rows)
     alone = regressors.fit_forest(feature_rows, trees=2, max_depth=2)
     expected = regressors.score(alone, feature_rows)
     assert_same_rows(regressors.score(small, feature_rows), expected, 0)
+
+
+def test_the_histograms_of_a_level_leave_the_disk_before_the_next(feature_rows):
+    left, next_splits = [], growing._next_splits
+
+    def measured(blocks, *more):
+        blocks.count()
+        earlier = shuffle_files()
+        splits = next_splits(blocks, *more)
+        left.append(shuffles_left(earlier))
+        return splits
+
+    with mock.patch.object(growing, "_next_splits", measured):
+        growing.grow(feature_rows, ["sensor_id", "datetime"], HOURLY_INPUTS, "pm25", 2, 3, 1)
+    assert left == [0, 0, 0]
