@@ -4,6 +4,8 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -167,3 +169,18 @@ def test_the_histograms_of_a_level_leave_the_disk_before_the_next(feature_rows):
     with mock.patch.object(growing, "_next_splits", measured):
         growing.grow(feature_rows, ["sensor_id", "datetime"], HOURLY_INPUTS, "pm25", 2, 3, 1)
     assert left == [0, 0, 0]
+
+
+def assert_scores_batches_like_spark_ml(forest, rows):
+    expected = forest.transform(rows).drop(forest.stages[0].getOutputCol())
+    with mock.patch.object(PipelineModel, "transform", side_effect=AssertionError("row by row")):
+        assert_same_rows(regressors.score(forest, rows), expected, 0)
+
+
+def test_a_loaded_forest_scores_batches_exactly_like_spark_ml(spark, feature_rows, tmp_path):
+    regressors.save(regressors.fit_forest(feature_rows, trees=7, max_depth=6), str(tmp_path))
+    loaded = regressors.load(spark, str(tmp_path))
+    assert_scores_batches_like_spark_ml(loaded, feature_rows)
+    incomplete = feature_rows.withColumn("lag_3", feature_rows.lag_3 * float("nan"))
+    with pytest.raises(PythonException, match="null or NaN"):
+        regressors.score(loaded, incomplete).collect()
