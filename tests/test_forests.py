@@ -184,3 +184,8 @@ def test_a_loaded_forest_scores_batches_exactly_like_spark_ml(spark, feature_row
     incomplete = feature_rows.withColumn("lag_3", feature_rows.lag_3 * float("nan"))
     with pytest.raises(PythonException, match="null or NaN"):
         regressors.score(loaded, incomplete).collect()
+
+
+def test_new_forests_score_batches_exactly_like_spark_ml(feature_rows):
+    for forest in regressors.fit_forests(feature_rows, [(2, 0), (3, 2), (7, 6)]):
+        assert_scores_batches_like_spark_ml(forest, feature_rows)
