@@ -18,7 +18,7 @@ from seriesflow.jobs.maintained_tables import FeatureTables
 from seriesflow.models import regressors
 from seriesflow.operators.cleaning import PARAMETER
 from seriesflow.operators.deliveries import READING_KEY
-from seriesflow.sources.incremental import AppendTable
+from seriesflow.sources.incremental import AppendTable, MergeTable
 from seriesflow.sources.storage import Folder
 from seriesflow.streaming import raw_files
 
@@ -75,14 +75,22 @@ def _retrain(output: str, spark: SparkSession, load_id: str, changed: list[date]
     previous = _switch_model(folder, load_id, best)
 
     table = prediction_log(spark, output)
-    logged = table.read_others(load_id, dates)
-    unscored = features.read(dates).join(logged, list(READING_KEY), "left_anti")
-    forecast = _with_forecast(unscored, output, previous)
+    forecast = _with_forecast(_unscored(features, table, load_id, dates), output, previous)
     scored = predict.predictions(report.models[best], forecast, FORECAST)
     table.append(scored.withColumns({"model": F.lit(best), "side": report.split.side()}), load_id)
     folder.write_note(_UNSCORED_NOTE, [])
 
 
+def _unscored(
+    features: MergeTable, table: AppendTable, load_id: str, dates: list[str]
+) -> DataFrame:
+    """The feature rows of `dates` that no other load has logged. New dates need no join."""
+    logged = table.read_others(load_id, dates)
+    rows, is_begun = features.read(dates), table.is_stored(list(map(date.fromisoformat, dates)))
+    late = rows.where(is_begun).join(logged, list(READING_KEY), "left_anti")
+    return rows.where(~is_begun).unionByName(late)
+
+
 def _version(output: str, load_id: str) -> Layout:
     return Layout(f"{output}/versions/{load_id}")
 
