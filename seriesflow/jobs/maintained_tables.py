@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from functools import partial
 
@@ -23,7 +23,7 @@ from seriesflow.jobs.layout import Layout
 from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays, hour_masks, is_in_mask
 from seriesflow.operators import deliveries, lags, rollups
 from seriesflow.operators.deliveries import READING_KEY
-from seriesflow.session import broadcast_if_small, cached, in_parallel
+from seriesflow.session import broadcast_if_small, cached, in_parallel, joined_by_group, short_tasks
 from seriesflow.sources.incremental import MergeTable
 from seriesflow.sources.storage import Folder
 from seriesflow.sources.tables import materialize
@@ -71,7 +71,11 @@ class HourlyTable:
     @staticmethod
     def increment(readings: DataFrame, load_id: str) -> DataFrame:
         """Clean readings rolled up into rows of this table."""
-        return rollups.hourly_means(rollups.hourly_totals(readings), "pm25_sum").withColumns(
+        return HourlyTable.from_totals(rollups.hourly_totals(readings), load_id)
+
+    @staticmethod
+    def from_totals(totals: DataFrame, load_id: str) -> DataFrame:
+        return rollups.hourly_means(totals, "pm25_sum").withColumns(
             {"n_added": F.col("n"), "load_id": F.lit(load_id), "date": utc.date_of("datetime")}
         )
 
@@ -143,7 +147,8 @@ class FeatureTables:
         With the same `since` in every load, the feature table starts on that date. Earlier hours
         are still stored, and count in the lags.
         """
-        with cached(HourlyTable.increment(readings, load_id)) as hours:
+        with short_tasks(readings.sparkSession), cached(rollups.hourly_totals(readings)) as totals:
+            hours = HourlyTable.from_totals(totals, load_id)
             dates = self.hourly.table.partitions_of(hours)
             if not dates:
                 return []
@@ -221,11 +226,11 @@ class FeatureTables:
         """
         table = self.hourly.table
         masks = hour_masks(changed, "changed")
-        with cached(masks), self.sensor_days.around(masks, dates) as days:
-            stored = table.read(table.partitions_of(days), near=days)
+        with cached(masks), self.sensor_days.around(masks, dates) as days, ExitStack() as blocks:
             marked = days.unionByName(masks, allowMissingColumns=True).groupBy(*SENSOR_DAY)
-            marked = broadcast_if_small(marked.agg(F.max("changed").alias("changed")))
-            hours = stored.join(marked, list(SENSOR_DAY)).select(
+            marked = blocks.enter_context(cached(marked.agg(F.max("changed").alias("changed"))))
+            stored = table.read(table.partitions_of(marked), near=marked)
+            hours = blocks.enter_context(joined_by_group(stored, marked, SENSOR_DAY)).select(
                 *READING_KEY, "date", "pm25", is_in_mask("changed").alias("is_changed")
             )
             if may_be_gone:
