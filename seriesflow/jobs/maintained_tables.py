@@ -20,7 +20,7 @@ from seriesflow import schemas
 from seriesflow.errors import InvalidSettingError
 from seriesflow.functions import utc
 from seriesflow.jobs.layout import Layout
-from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays, hour_masks, is_in_mask
+from seriesflow.jobs.sensor_days import SENSOR_DAY, SensorDays, hour_masks, is_in_mask, needed_since
 from seriesflow.operators import deliveries, lags, rollups
 from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.session import broadcast_if_small, cached, in_parallel, joined_by_group, short_tasks
@@ -157,7 +157,9 @@ class FeatureTables:
                 partial(self.sensor_days.update, hours, dates, load_id),
             ]
             in_parallel(readings.sparkSession, updates)
-            with self._affected_hours(hours, dates) as context:
+            if since and max(self.hourly.table.partitions()) < str(since):
+                return []
+            with self._affected_hours(hours, dates, since=since) as context:
                 rows = _affected_features(context, load_id)
                 rows = rows.where(F.col("date") >= since) if since else rows
                 return self._upsert_features(rows, rows, load_id)
@@ -218,17 +220,24 @@ class FeatureTables:
 
     @contextmanager
     def _affected_hours(
-        self, changed: DataFrame, dates: list[date], may_be_gone: bool = False
+        self,
+        changed: DataFrame,
+        dates: list[date],
+        may_be_gone: bool = False,
+        since: date | None = None,
     ) -> Iterator[DataFrame]:
         """The stored hours around `changed` ones, with `is_affected` on these and the next 24.
 
         With `may_be_gone`, a changed hour that is stored no longer is a row with a null `pm25`.
+        With `since`, only the hours that feature rows from that date on depend on are included.
         """
         table = self.hourly.table
         masks = hour_masks(changed, "changed")
         with cached(masks), self.sensor_days.around(masks, dates) as days, ExitStack() as blocks:
             marked = days.unionByName(masks, allowMissingColumns=True).groupBy(*SENSOR_DAY)
-            marked = blocks.enter_context(cached(marked.agg(F.max("changed").alias("changed"))))
+            marked = marked.agg(*[F.max(name).alias(name) for name in ("changed", "rows")])
+            marked = needed_since(marked, since) if since else marked
+            marked = blocks.enter_context(cached(marked.drop("rows")))
             stored = table.read(table.partitions_of(marked), near=marked)
             hours = blocks.enter_context(joined_by_group(stored, marked, SENSOR_DAY)).select(
                 *READING_KEY, "date", "pm25", is_in_mask("changed").alias("is_changed")

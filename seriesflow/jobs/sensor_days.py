@@ -59,6 +59,7 @@ class SensorDays:
 
         The search opens the months of these hours and the stored month on either side. It widens
         only from the days that are still short of 24 rows where more months could hold some.
+        Each day comes with its number of stored `rows`.
         """
         stored = sorted(map(date.fromisoformat, self.table.partitions()))
         pending, months, radius = hours.select(*SENSOR_DAY), _months(dates), 1
@@ -68,7 +69,7 @@ class SensorDays:
                 places = [bisect.bisect_left(stored, month) for month in months]
                 opened = {m for at in places for m in stored[max(at - radius, 0) : at + radius + 1]}
                 days = caches.enter_context(cached(self._search(pending, stored, opened)))
-                found.append(days.select(*SENSOR_DAY))
+                found.append(days.select(*SENSOR_DAY, "rows"))
                 pending, radius = days.where("is_short").select(*SENSOR_DAY), radius * _WIDENING
                 months = _months(row.date for row in pending.select("date").distinct().collect())
             yield reduce(DataFrame.union, found)
@@ -99,6 +100,7 @@ class SensorDays:
             days.withColumn("position", F.sum("rows").over(own_run.orderBy("date")))
             .select(
                 *SENSOR_DAY,
+                "rows",
                 F.max("touched").over(nearby).alias("is_near"),
                 (F.col("touched") & (lacks_earlier | lacks_later)).alias("is_short"),
             )
@@ -117,6 +119,16 @@ def hour_masks(hours: DataFrame, name: str) -> DataFrame:
     )
 
 
+def needed_since(days: DataFrame, since: date) -> DataFrame:
+    """Of distinct sensor-days, those from `since` on and those with the 24 `rows` before them."""
+    newest_first = Window.partitionBy("sensor_id").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    is_wanted = F.col("date") >= since
+    rows_between = F.zeroifnull(F.sum(F.when(~is_wanted, F.col("rows"))).over(later))
+    leads_in = F.max(is_wanted).over(later) & (rows_between < LAG_COUNT)
+    return days.withColumn("is_needed", is_wanted | leads_in).where("is_needed").drop("is_needed")
+
+
 def is_in_mask(name: str) -> Column:
     """Whether the mask in the column `name` holds the row's hour. A null mask holds none."""
     return F.getbit(F.zeroifnull(name), _hour_of_day()) == 1
