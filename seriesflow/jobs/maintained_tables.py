@@ -152,11 +152,15 @@ class FeatureTables:
             dates = self.hourly.table.partitions_of(hours)
             if not dates:
                 return []
+            self.hourly.table.claim()
+            is_first = not (self.hourly.table.has_data() or self.features.has_data())
             updates = [
                 partial(self.hourly.add_hours, hours, load_id, dates),
                 partial(self.sensor_days.update, hours, dates, load_id),
             ]
             in_parallel(readings.sparkSession, updates)
+            if is_first and not since:
+                return self._first_features(hours, dates, load_id)
             if since and max(self.hourly.table.partitions()) < str(since):
                 return []
             with self._affected_hours(hours, dates, since=since) as context:
@@ -201,6 +205,12 @@ class FeatureTables:
         load_id = f"{BACKFILL_LOAD}-{uuid.uuid4().hex}"
         self.correct(materialize(outdated, "backfilled-hours"), in_range, load_id)
 
+    def _first_features(self, hours: DataFrame, dates: list[date], load_id: str) -> list[date]:
+        """Store the features of a load that holds all hours so far; return their dates."""
+        rows = lags.row_lags(hours, F.col("load_id"), F.col("date"))
+        self.features.merge(load_id, dates, lambda stored: rows)
+        return list(map(date.fromisoformat, self.features.partitions()))
+
     def _upsert_features(self, rows: DataFrame, outdated: DataFrame, load_id: str) -> list[date]:
         """Put `rows` in place of the feature rows of the `outdated` hours; return their dates.
 

@@ -20,6 +20,7 @@ from seriesflow.session import cached, in_parallel
 from seriesflow.sources import raw_folder
 from seriesflow.sources.incremental import AppendTable, PartitionedTable
 from seriesflow.sources.storage import Folder
+from seriesflow.streaming import arrivals
 from seriesflow.streaming.runner import for_each_load, listed_files
 
 
@@ -43,14 +44,12 @@ def append_clean_readings(
 ) -> StreamingQuery:
     """Append the valid readings of each new file to the clean table below `output`."""
 
-    def apply(files: DataFrame, load_id: str) -> None:
-        with cached(_checked(files)) as checked:
-            readings = raw_documents.clean_readings(checked, parameter)
-            faulty = _faulty_files(checked, raw, checkpoint, load_id)
-            in_parallel(files.sparkSession, _appends(readings, faulty, output, load_id))
+    def apply(checked: DataFrame, faulty: DataFrame, load_id: str) -> None:
+        readings = raw_documents.clean_readings(checked, parameter)
+        in_parallel(checked.sparkSession, _appends(readings, faulty, output, load_id))
 
     checkpoint = _checkpoint(spark, output, "clean", [])
-    return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
+    return _follow(spark, raw, apply, checkpoint, every_seconds, max_files)
 
 
 def keep_tables_current(
@@ -67,19 +66,40 @@ def keep_tables_current(
     `on_new_features(session, load_id, dates)` runs in each batch that changed features on `dates`.
     """
 
-    def apply(files: DataFrame, load_id: str) -> None:
-        session = files.sparkSession
-        with cached(_checked(files)) as checked:
-            readings = raw_documents.clean_readings(checked, parameter)
-            faulty = _faulty_files(checked, raw, checkpoint, load_id)
-            merge = partial(FeatureTables(session, output).merge, readings, load_id)
-            appends = _appends(readings, faulty, output, load_id)
-            changed, *_ = in_parallel(session, [merge, *appends])
+    def apply(checked: DataFrame, faulty: DataFrame, load_id: str) -> None:
+        session = checked.sparkSession
+        readings = raw_documents.clean_readings(checked, parameter)
+        merge = partial(FeatureTables(session, output).merge, readings, load_id)
+        changed, *_ = in_parallel(session, [merge, *_appends(readings, faulty, output, load_id)])
         if changed and on_new_features:
+            checked.unpersist()
             on_new_features(session, load_id, changed)
 
     checkpoint = _checkpoint(spark, output, "features", FeatureTables(spark, output).tables)
-    return for_each_load(raw_folder.watch(spark, raw, max_files), apply, checkpoint, every_seconds)
+    return _follow(spark, raw, apply, checkpoint, every_seconds, max_files)
+
+
+def _follow(
+    spark: SparkSession,
+    raw: str,
+    apply: Callable[[DataFrame, DataFrame, str], None],
+    checkpoint: str,
+    every_seconds: int | None,
+    max_files: int | None,
+) -> StreamingQuery:
+    """Call `apply` with each load's checked and cached files, its quarantine rows and its id."""
+    in_tasks = arrivals.can_follow(spark, raw, checkpoint)
+
+    def check(files: DataFrame, load_id: str) -> None:
+        with cached(_checked(files)) as checked:
+            faulty = raw_documents.faulty_files(checked)
+            if not in_tasks:
+                faulty = faulty.unionByName(_skipped_files(checked, raw, checkpoint, load_id))
+            apply(checked, faulty, load_id)
+
+    if in_tasks:
+        return arrivals.for_each_arrival(spark, raw, check, checkpoint, every_seconds, max_files)
+    return for_each_load(raw_folder.watch(spark, raw, max_files), check, checkpoint, every_seconds)
 
 
 def _checkpoint(
@@ -108,11 +128,10 @@ def _checked(files: DataFrame) -> DataFrame:
     return raw_documents.with_faults(raw_documents.parse(files))
 
 
-def _faulty_files(checked: DataFrame, raw: str, checkpoint: str, load_id: str) -> DataFrame:
-    """A batch's quarantine rows."""
+def _skipped_files(checked: DataFrame, raw: str, checkpoint: str, load_id: str) -> DataFrame:
+    """The quarantine rows of a batch's empty files, for which Spark's file source gives no row."""
     listed = listed_files(checked.sparkSession, checkpoint, load_id)
-    empty = raw_folder.empty_files(listed, checked, raw).withColumn("reason", F.lit("empty"))
-    return raw_documents.faulty_files(checked).unionByName(empty)
+    return raw_folder.empty_files(listed, checked, raw).withColumn("reason", F.lit("empty"))
 
 
 def _appends(
