@@ -52,6 +52,8 @@ _UNIGRAM_SHARD = 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _GRAM_BITS = 8 * MAX_ORDER
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
+# A task gathers about this many of its slices' counts, of 24 bytes each, before it adds them up.
+_GATHERED_COUNTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -196,12 +198,24 @@ def _tagged_grams(rows: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndar
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts. Slices share most of their n-grams, so several are added up in the task."""
+    gathered = []
     for rows in slices(batches):
         models, tagged, _ = _tagged_grams(rows, order)
         tagged, counts = np.unique(tagged, return_counts=True)
-        yield pa.record_batch(
-            {"model": models[tagged >> _GRAM_BITS], "gram": tagged & _GRAM_MASK, "count": counts}
-        )
+        grams = {"model": models[tagged >> _GRAM_BITS], "gram": tagged & _GRAM_MASK}
+        gathered.append(pa.record_batch({**grams, "count": counts}))
+        if sum(map(len, gathered)) >= _GATHERED_COUNTS:
+            yield from _added_up(gathered)
+            gathered = []
+    if gathered:
+        yield from _added_up(gathered)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    grams = pa.Table.from_batches(counts).group_by(["model", "gram"], use_threads=False)
+    sums = grams.aggregate([("count", "sum")]).select(["model", "gram", "count_sum"])
+    return sums.rename_columns(["model", "gram", "count"]).to_batches()
 
 
 def _grams_by_text(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from seriesflow.llm.minmax_hash import Similarity
 from seriesflow.llm.near_duplicates import find_near_duplicates
 from seriesflow.llm.text_arrays import (
     Words,
+    coded_words,
     count_per_text,
     flat_bytes,
     offsets_of,
@@ -24,7 +27,6 @@ from seriesflow.llm.text_arrays import (
     per_text,
     scramble,
     word_windows,
-    words,
 )
 from seriesflow.session import broadcast_if_small
 from seriesflow.sources.tables import materialize
@@ -192,30 +194,37 @@ def _fails(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def _text_counts(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-    found = words(rows["text"])
+    spellings, codes, offsets = coded_words(rows["text"])
+    lengths = pc.utf8_length(spellings).to_numpy().take(codes)
+    # Codes tell a slice's words apart. The shift keeps them apart from the numbers of its texts.
+    hashes = scramble(np.arange(1, len(spellings) + 1, dtype=np.uint64) << 32)
     data, byte_offsets = flat_bytes(rows["text"])
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    is_symbol = reduce(operator.or_, (data == symbol for symbol in SYMBOLS))
     return {
-        "n_words": np.diff(found.offsets),
-        "word_chars": np.diff(offsets_of(found.lengths)[found.offsets]),
-        "n_symbols": count_per_text(is_symbol.take(data), byte_offsets),
+        "n_words": np.diff(offsets),
+        "word_chars": np.diff(offsets_of(lengths)[offsets]),
+        "n_symbols": count_per_text(is_symbol, byte_offsets),
         "n_dup_lines": _repeated_lines(rows["text"]),
-        "n_repeat_words": _repeated_words(found),
-        "order_failed": _is_stuttered_or_sorted(rows["text"]),
+        "n_repeat_words": _repeated_words(Words(hashes.take(codes), offsets)),
+        "order_failed": _is_stuttered_or_sorted(spellings, codes, offsets),
     }
 
 
-def _is_stuttered_or_sorted(texts: pa.Array) -> np.ndarray:
-    parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
-    coded, offsets = parts.flatten().dictionary_encode(), parts.offsets.to_numpy().astype(np.int64)
+def _is_stuttered_or_sorted(
+    spellings: pa.Array, codes: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
     n_words = np.diff(offsets)
-    failed = np.zeros(len(texts), bool)
+    is_within_text = np.diff(owners(offsets)) == 0
+
+    def count_steps(flags: pa.Array) -> np.ndarray:
+        return count_per_text(flags.to_numpy(zero_copy_only=False) & is_within_text, offsets)
+
+    failed = np.zeros(len(n_words), bool)
     # Lists are sorted with or without regard to case.
-    for spelled in (coded.dictionary, pc.utf8_lower(coded.dictionary)):
-        ranks = pc.rank(spelled, tiebreaker="dense").to_numpy().astype(np.int64)
-        steps = np.diff(ranks[coded.indices.to_numpy()], prepend=0)
-        steps[offsets[:-1]] = 0
-        up, down = count_per_text(steps > 0, offsets), count_per_text(steps < 0, offsets)
+    for spelled in (spellings, pc.utf8_lower(spellings)):
+        in_order = spelled.take(codes)
+        before, after = in_order[:-1], in_order[1:]
+        up, down = count_steps(pc.less(before, after)), count_steps(pc.greater(before, after))
         n_steps = up + down
         is_one_way = 100 * np.maximum(up, down) > MAX_SORTED_PERCENT * n_steps
         failed |= is_one_way & (n_steps >= MIN_SORTED_STEPS)

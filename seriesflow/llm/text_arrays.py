@@ -29,7 +29,6 @@ _ROW_BYTES = 64
 
 class Words(NamedTuple):
     hashes: np.ndarray
-    lengths: np.ndarray
     offsets: np.ndarray
 
 
@@ -123,22 +122,29 @@ def sorted_search(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
-def words(texts: pa.Array) -> Words:
-    """A 64-bit hash and the code points of each word. Every distinct word is hashed once."""
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct spellings in the texts, each word's place among them, and the words' offsets."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = parts.flatten().dictionary_encode()
-    hashes, codes = hash_each(coded.dictionary), coded.indices.to_numpy()
-    lengths = pc.utf8_length(coded.dictionary).to_numpy()[codes]
-    is_word = lengths > 0
+    pieces = parts.flatten()
+    coded, is_word = pieces.dictionary_encode(), pc.binary_length(pieces).to_numpy() > 0
     counts = count_per_text(is_word, parts.offsets.to_numpy())
-    return Words(hashes[codes[is_word]], lengths[is_word], offsets_of(counts))
+    return coded.dictionary, coded.indices.to_numpy()[is_word], offsets_of(counts)
+
+
+def words(texts: pa.Array) -> Words:
+    """A 64-bit hash of each word. Every distinct word is hashed once."""
+    spellings, codes, offsets = coded_words(texts)
+    return Words(hash_each(spellings).take(codes), offsets)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mixing of unsigned 64-bit integers."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def word_windows(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

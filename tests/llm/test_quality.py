@@ -1,7 +1,10 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +204,34 @@ def test_every_row_gets_a_verdict(spark, rows):
     assert Counter(as_tuples(verdicts, "doc_id", "kept")) == Counter(
         (doc.doc_id, doc.text is not None) for doc in rows
     )
+
+
+def test_all_counting_rules_share_one_split_and_sort_no_vocabulary():
+    texts = [None, "a a a b", "", " a b c d e f g h i j ", "\n", "j I h G f E d C b A", "", "é"]
+    with (
+        mock.patch.object(pc, "ascii_split_whitespace", wraps=pc.ascii_split_whitespace) as split,
+        mock.patch.object(pc, "rank", wraps=pc.rank) as rank,
+    ):
+        counts = quality._text_counts(pa.record_batch({"text": texts}))
+    assert (split.call_count, rank.call_count) == (1, 0)
+    assert counts["n_words"].tolist() == [0, 4, 0, 10, 0, 10, 0, 1]
+    assert counts["order_failed"].nonzero()[0].tolist() == [1, 3, 5]
+
+
+@pytest.mark.parametrize("texts", [[None], ["", " \n"], ["one"]])
+def test_a_slice_without_two_words_is_counted(texts):
+    counts = quality._text_counts(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    assert counts["n_words"].tolist() == [len(words(text)) for text in texts]
+    assert not counts["order_failed"].any()
+
+
+def test_a_task_adds_up_the_ngrams_of_its_slices_within_a_bound(monkeypatch):
+    batches = [pa.record_batch({"model": [-5, 7], "text": ["abab", "ab"]})] * 6
+
+    def counted():
+        table = pa.Table.from_batches(kneser_ney._count_grams(2, batches))
+        return sorted(zip(table["model"].to_pylist(), table["count"].to_pylist()))
+
+    assert counted() == [(-5, 6)] * 3 + [(-5, 12)] + [(7, 6)] * 3
+    monkeypatch.setattr(kneser_ney, "_GATHERED_COUNTS", 20)
+    assert counted() == [(-5, 3)] * 6 + [(-5, 6)] * 2 + [(7, 3)] * 6
