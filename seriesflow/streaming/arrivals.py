@@ -79,7 +79,7 @@ def _take_new_files(
     listed: DataFrame, taken: AppendTable, number: int, max_files: int | None
 ) -> bool:
     """Record files that no load has yet as the load `number`; return whether there were any."""
-    new = listed.join(taken.read(), "path", "left_anti")
+    new = listed.join(taken.read(range(number)), "path", "left_anti")
     if max_files:
         new = new.orderBy("modified", "path").limit(max_files)
     with short_tasks(listed.sparkSession), cached(new):
