@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from functools import partial
@@ -26,7 +26,7 @@ from seriesflow.operators.deliveries import READING_KEY
 from seriesflow.session import broadcast_if_small, cached, in_parallel, joined_by_group, short_tasks
 from seriesflow.sources.incremental import MergeTable
 from seriesflow.sources.storage import Folder
-from seriesflow.sources.tables import materialize
+from seriesflow.sources.tables import materialize, write_table
 
 FIRST_LOAD = "first"
 BACKFILL_LOAD = "backfill"
@@ -87,6 +87,13 @@ class HourlyTable:
         with cached(self.increment(readings, load_id)) as hours:
             self.add_hours(hours, load_id, self.table.partitions_of(hours))
 
+    def new_dates(self, dates: list[date], load_id: str) -> list[date]:
+        """Those `dates` of a load yet to be added on which its hours will be the only ones."""
+        if self.table.journal.has_applied(load_id):
+            return []
+        stored = set(self.table.partitions())
+        return [day for day in dates if str(day) not in stored]
+
     def add_hours(self, hours: DataFrame, load_id: str, dates: list[date]) -> None:
         """Add the result of `increment`, which lies in `dates`."""
 
@@ -147,26 +154,31 @@ class FeatureTables:
         With the same `since` in every load, the feature table starts on that date. Earlier hours
         are still stored, and count in the lags.
         """
-        with short_tasks(readings.sparkSession), cached(rollups.hourly_totals(readings)) as totals:
-            hours = HourlyTable.from_totals(totals, load_id)
-            dates = self.hourly.table.partitions_of(hours)
+        table, totals = self.hourly.table, rollups.hourly_totals(readings)
+        hours = HourlyTable.from_totals(totals, load_id)
+        masks = hour_masks(hours, "changed")
+        with short_tasks(readings.sparkSession), cached(totals), cached(masks):
+            dates = table.partitions_of(masks)
             if not dates:
                 return []
-            self.hourly.table.claim()
-            is_first = not (self.hourly.table.has_data() or self.features.has_data())
+            table.claim()
+            is_first = not (table.has_data() or self.features.has_data())
+            # With `since`, most hours of a load may be of no use; reading picks the others by date.
+            new_dates = [] if since else self.hourly.new_dates(dates, load_id)
             updates = [
                 partial(self.hourly.add_hours, hours, load_id, dates),
-                partial(self.sensor_days.update, hours, dates, load_id),
+                partial(self.sensor_days.update, masks, dates, load_id),
             ]
             in_parallel(readings.sparkSession, updates)
             if is_first and not since:
                 return self._first_features(hours, dates, load_id)
-            if since and max(self.hourly.table.partitions()) < str(since):
+            if since and max(table.partitions()) < str(since):
                 return []
-            with self._affected_hours(hours, dates, since=since) as context:
+            with self._affected_hours(hours, dates, masks, new_dates, since=since) as context:
                 rows = _affected_features(context, load_id)
-                rows = rows.where(F.col("date") >= since) if since else rows
-                return self._upsert_features(rows, rows, load_id)
+                outdated = context.where("is_affected").where(F.col("number") > schemas.LAG_COUNT)
+                is_kept = F.col("date") >= since if since else F.lit(True)
+                return self._upsert_features(rows.where(is_kept), outdated.where(is_kept), load_id)
 
     def correct(self, outdated: DataFrame, readings: DataFrame, load_id: str) -> None:
         """Make `readings` all that the `outdated` hours hold; an hour without any disappears.
@@ -178,9 +190,10 @@ class FeatureTables:
         if not dates:
             return
         with cached(HourlyTable.increment(readings, load_id)) as hours:
+            masks = hour_masks(hours, "changed")
             updates = [
                 partial(self.hourly.table.upsert, hours, READING_KEY, load_id, dates, outdated),
-                partial(self.sensor_days.update, hours, dates, load_id, outdated),
+                partial(self.sensor_days.update, masks, dates, load_id, outdated),
             ]
             in_parallel(readings.sparkSession, updates)
         with self._affected_hours(outdated, dates, may_be_gone=True) as context:
@@ -228,30 +241,55 @@ class FeatureTables:
             table.merge(load_id, dates, combine, near=days)
         return dates
 
+    @contextmanager
+    def _days_to_read(
+        self, masks: DataFrame, dates: list[date], new_dates: Collection[date], since: date | None
+    ) -> Iterator[DataFrame]:
+        """The sensor-days at and around `masks`, outside `new_dates`, with their `changed` hours.
+
+        They are stored, because a cache would carry the whole search into every later plan.
+        """
+        with self.sensor_days.table.journal.staging() as folder:
+            with self.sensor_days.around(masks, dates) as days:
+                marked = (
+                    days.unionByName(masks, allowMissingColumns=True)
+                    .where(~F.col("date").isin(*new_dates))
+                    .groupBy(*SENSOR_DAY)
+                    .agg(*[F.max(name).alias(name) for name in ("changed", "rows")])
+                )
+                marked = needed_since(marked, since) if since else marked
+                marked = write_table(marked.drop("rows"), folder.path)
+            yield marked
+
     @contextmanager
     def _affected_hours(
         self,
         changed: DataFrame,
         dates: list[date],
+        masks: DataFrame | None = None,
+        new_dates: Collection[date] = (),
         may_be_gone: bool = False,
         since: date | None = None,
     ) -> Iterator[DataFrame]:
         """The stored hours around `changed` ones, with `is_affected` on these and the next 24.
 
+        Each has its `number` among its sensor's. `masks` are those of `changed`, if already cached.
+        On `new_dates` the changed hours are all that is stored, so these dates are not read.
         With `may_be_gone`, a changed hour that is stored no longer is a row with a null `pm25`.
         With `since`, only the hours that feature rows from that date on depend on are included.
         """
         table = self.hourly.table
-        masks = hour_masks(changed, "changed")
-        with cached(masks), self.sensor_days.around(masks, dates) as days, ExitStack() as blocks:
-            marked = days.unionByName(masks, allowMissingColumns=True).groupBy(*SENSOR_DAY)
-            marked = marked.agg(*[F.max(name).alias(name) for name in ("changed", "rows")])
-            marked = needed_since(marked, since) if since else marked
-            marked = blocks.enter_context(cached(marked.drop("rows")))
+        with ExitStack() as blocks:
+            if masks is None:
+                masks = blocks.enter_context(cached(hour_masks(changed, "changed")))
+            marked = blocks.enter_context(self._days_to_read(masks, dates, new_dates, since))
             stored = table.read(table.partitions_of(marked), near=marked)
             hours = blocks.enter_context(joined_by_group(stored, marked, SENSOR_DAY)).select(
                 *READING_KEY, "date", "pm25", is_in_mask("changed").alias("is_changed")
             )
+            if new_dates:
+                new = changed.where(F.col("date").isin(*new_dates))
+                hours = hours.unionByName(new.withColumn("is_changed", F.lit(True))[hours.columns])
             if may_be_gone:
                 marks = changed.select(*READING_KEY, "date", F.lit(True).alias("is_changed"))
                 hours = (
@@ -267,7 +305,7 @@ class FeatureTables:
             hours = (
                 hours.withColumn("number", F.row_number().over(window))
                 .withColumn("is_affected", number - last_change <= schemas.LAG_COUNT)
-                .drop("number", "is_changed")
+                .drop("is_changed")
             )
             # Only the narrow hours are cached; the wide feature rows go straight to their table.
             with cached(hours):

@@ -34,20 +34,21 @@ class SensorDays:
 
     def update(
         self,
-        present: DataFrame,
+        masks: DataFrame,
         dates: Collection[date],
         load_id: str,
         outdated: DataFrame | None = None,
     ) -> None:
-        """Forget the `outdated` hours, then record the `present` ones. All lie in `dates`."""
-        gone = hour_masks(present.limit(0) if outdated is None else outdated, "gone")
-        changes = hour_masks(present, "added").unionByName(gone, allowMissingColumns=True)
+        """Forget the `outdated` hours, then record those `changed` in `masks`, all in `dates`."""
+        changes = masks.withColumn("gone", F.lit(0))
+        if outdated is not None:
+            changes = changes.unionByName(hour_masks(outdated, "gone"), allowMissingColumns=True)
 
         def bits(name: str) -> Column:
             return F.zeroifnull(F.bit_or(name))
 
         def combine(stored: DataFrame) -> DataFrame:
-            hours = bits("hours").bitwiseAND(F.bitwise_not(bits("gone"))).bitwiseOR(bits("added"))
+            hours = bits("hours").bitwiseAND(F.bitwise_not(bits("gone"))).bitwiseOR(bits("changed"))
             rows = stored.unionByName(changes, allowMissingColumns=True)
             return rows.groupBy(*SENSOR_DAY, "month_start").agg(hours.alias("hours"))
 
