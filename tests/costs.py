@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark import Accumulator, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -21,6 +21,18 @@ def new_work_files(spark: SparkSession) -> Iterator[dict[Path, int]]:
     sizes.update({path: path.stat().st_size for path in added if path.is_file()})
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many have been read over all passes."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def shuffle_files() -> set[Path]:
     """The shuffle files in the session's own scratch folder."""
     scratch = Path(SparkFiles.getRootDirectory()).parents[1]
