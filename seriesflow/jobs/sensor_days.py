features_incremental_merge: search the index without repeats

Symptom: Each widening of the search for neighbouring hours read all opened months again, repeated the earlier searches in its plan, and named days up to 47 rows away where 24 are needed.
Evidence: 500,272 readings took 1,397,418 rows read and 20.5 MB of logged plans.
Fix: The search goes on from the days it already holds, so it reads each month once; widened steps are stored until it ends, and it stops at 24 rows on either side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1786 -> 1454 s, shuffle 4.74 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.74 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8183 -> 7315 s, shuffle 31.32 -> 23.44 GB, spill 5.65 -> 2.66 GB, read 47.54 -> 27.82 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 1242 -> 1275 MB; with hot keys, at 1 GB of input CPU 1458 -> 1354 s, shuffle 4.08 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.14 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,6 +19,7 @@ from seriesflow.functions import utc
 from seriesflow.schemas import LAG_COUNT
 from seriesflow.session import broadcast_if_small, cached
 from seriesflow.sources.incremental import MergeTable
+from seriesflow.sources.tables import write_table
 
 SENSOR_DAY = ("sensor_id", "date")
 _WIDENING = 4
@@ -59,53 +60,76 @@ class SensorDays:
         """The sensor-days that can hold a row within 24 rows of `hours`, which lie in `dates`.
 
         The search opens the months of these hours and the stored month on either side. It widens
-        only from the days that are still short of 24 rows where more months could hold some.
-        Each day comes with its number of stored `rows`.
+        only from the days that are still short of 24 rows where more months could hold some, and
+        reads no month twice. Each day comes with its number of stored `rows`.
         """
         stored = sorted(map(date.fromisoformat, self.table.partitions()))
-        pending, months, radius = hours.select(*SENSOR_DAY), _months(dates), 1
+        pending = hours.select(*SENSOR_DAY, F.lit(True).alias("touched"))
+        sensors = hours.select("sensor_id").distinct()
+        months, radius, closed = _months(dates), 1, set(stored)
         found = []
-        with ExitStack() as caches:
+        with ExitStack() as blocks:
             while months:
                 places = [bisect.bisect_left(stored, month) for month in months]
-                opened = {m for at in places for m in stored[max(at - radius, 0) : at + radius + 1]}
-                days = caches.enter_context(cached(self._search(pending, stored, opened)))
-                found.append(days.select(*SENSOR_DAY, "rows"))
-                pending, radius = days.where("is_short").select(*SENSOR_DAY), radius * _WIDENING
-                months = _months(row.date for row in pending.select("date").distinct().collect())
+                wanted = {m for at in places for m in stored[max(at - radius, 0) : at + radius + 1]}
+                opened, closed = closed & wanted, closed - wanted
+                days = self._search(sensors, pending, opened, closed)
+                days = blocks.enter_context(self._set_aside(days) if found else cached(days))
+                found.append(days.where("is_near").select(*SENSOR_DAY, "rows"))
+                short, radius = days.where("is_short"), radius * _WIDENING
+                months = _months(row.date for row in short.select("date").distinct().collect())
+                sensors = short.select("sensor_id")
+                pending = days.where("is_pending").select(
+                    *SENSOR_DAY, "rows", F.col("is_short").alias("touched")
+                )
             yield reduce(DataFrame.union, found)
 
-    def _search(self, touched: DataFrame, stored: list[date], opened: set[date]) -> DataFrame:
-        """The days near `touched` ones in the `opened` months, and which touched ones are short."""
-        sensors = broadcast_if_small(touched.select("sensor_id").distinct())
-        known = self.table.read(opened).join(sensors, "sensor_id", "left_semi")
+    @contextmanager
+    def _set_aside(self, days: DataFrame) -> Iterator[DataFrame]:
+        """Store a widened search for a block. A cache would carry all earlier ones in its plan."""
+        with self.table.journal.staging() as folder:
+            yield write_table(days, folder.path)
+
+    def _search(
+        self, sensors: DataFrame, pending: DataFrame, opened: set[date], closed: set[date]
+    ) -> DataFrame:
+        """Of the days of `sensors`, `pending` or in newly `opened` months, those near touched ones.
+
+        A sensor with a touched day that `is_short` keeps all its days, as `is_pending`.
+        """
+        known = self.table.read(opened).join(broadcast_if_small(sensors), "sensor_id", "left_semi")
         # Rows are counted only within a run of opened months that no closed month interrupts.
-        closed = F.lit([month for month in stored if month not in opened]).cast("array<date>")
-        run = F.size(F.filter(closed, lambda month: month < F.col("date")))
+        breaks = F.lit(sorted(closed)).cast("array<date>")
+        run = F.size(F.filter(breaks, lambda month: month < F.col("date")))
         days = (
-            known.unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+            known.select(*SENSOR_DAY, F.bit_count("hours").alias("rows"))
+            .unionByName(pending, allowMissingColumns=True)
             .repartition("sensor_id")
             .groupBy(*SENSOR_DAY)
-            .agg(F.bit_count(F.max("hours")).alias("rows"), F.max("touched").alias("touched"))
+            .agg(F.zeroifnull(F.max("rows")).alias("rows"), F.max("touched").alias("touched"))
             .withColumn("run", run)
         )
 
-        own_run, position = Window.partitionBy("sensor_id", "run"), F.col("position")
-        # Positions are those of a day's last row, which is up to 23 rows after its first.
-        reach = LAG_COUNT + 23
-        nearby = own_run.orderBy("position").rangeBetween(-reach, reach)
-        lacks_earlier = (position - F.col("rows") < LAG_COUNT) & (F.col("run") > 0)
-        later_rows = F.sum("rows").over(own_run) - position
-        lacks_later = (later_rows < LAG_COUNT) & (F.col("run") < F.size(closed))
+        own_run = Window.partitionBy("sensor_id", "run")
+        forwards, backwards = own_run.orderBy("date"), own_run.orderBy(F.desc("date"))
+        # A day holds the rows of its run after `start`, up to `end`.
+        touched, end = F.col("touched"), F.col("end")
+        start = end - F.col("rows")
+        rows_since_touched = start - F.max(F.when(touched, end)).over(forwards)
+        rows_until_touched = F.min(F.when(touched, start)).over(backwards) - end
+        lacks_earlier = (start < LAG_COUNT) & (F.col("run") > 0)
+        later_rows = F.sum("rows").over(backwards) - F.col("rows")
+        lacks_later = (later_rows < LAG_COUNT) & (F.col("run") < len(closed))
         return (
-            days.withColumn("position", F.sum("rows").over(own_run.orderBy("date")))
+            days.withColumn("end", F.sum("rows").over(forwards))
             .select(
                 *SENSOR_DAY,
                 "rows",
-                F.max("touched").over(nearby).alias("is_near"),
-                (F.col("touched") & (lacks_earlier | lacks_later)).alias("is_short"),
+                (F.least(rows_since_touched, rows_until_touched) < LAG_COUNT).alias("is_near"),
+                (touched & (lacks_earlier | lacks_later)).alias("is_short"),
             )
-            .where("is_near")
+            .withColumn("is_pending", F.max("is_short").over(Window.partitionBy("sensor_id")))
+            .where("is_near OR is_pending")
         )
 
 
