features_incremental_merge: arrange the first hours by sensor once

Symptom: The three writes of a first build each set out to fill the same cache of hours, and the index and the lags then shuffled those hours separately.
Evidence: 500,272 readings took 68 stages, 42.7 MB of shuffle and 47.7 MB read from files and caches.
Fix: Only the hourly totals are cached, by sensor and in time order, which serves both index and lags; the index is written first and fills the cache for the other two writes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1786 -> 1454 s, shuffle 4.74 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.74 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8183 -> 7315 s, shuffle 31.32 -> 23.44 GB, spill 5.65 -> 2.66 GB, read 47.54 -> 27.82 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 1242 -> 1275 MB; with hot keys, at 1 GB of input CPU 1458 -> 1354 s, shuffle 4.08 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.14 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -139,11 +139,14 @@ class FeatureTables:
         return [self.hourly.table, self.sensor_days.table, self.features]
 
     def rebuild(self, readings: DataFrame) -> None:
-        with cached(HourlyTable.increment(readings, FIRST_LOAD)) as hours:
+        rolled_up = HourlyTable.increment(readings, FIRST_LOAD)
+        with lags.cached_series(rolled_up, "pm25_sum", "n") as totals:
+            hours = HourlyTable.from_totals(totals, FIRST_LOAD)
+            # This fills the cache. Writes that start together would each compute its content.
+            self.sensor_days.rebuild(hours)
             features = lags.row_lags(hours, F.col("load_id"), F.col("date"))
             writes = [
                 partial(self.hourly.table.overwrite, hours),
-                partial(self.sensor_days.rebuild, hours),
                 partial(self.features.overwrite, features),
             ]
             in_parallel(readings.sparkSession, writes)
